@@ -14,6 +14,8 @@ ONE_DAY = timedelta(days=1)
 # The daily job starts at this hour and loads the day before.
 RUN_HOUR = 6
 
+_LONGEST_TABLE = timedelta(days=20_000)
+
 
 def snapshot_date_for(run_time: datetime) -> date:
     """The day that a run loads."""
@@ -51,9 +53,10 @@ def first_on_or_after(day: Column, calendar: Sequence[date]) -> Column:
     """The first day of a sorted calendar that is not before ``day``; null if there is none.
 
     The answer for every day of the calendar's span is laid out in advance, so a row costs one array access.
+    A calendar that spans many decades is searched instead.
     """
-    if not calendar:
-        return F.lit(None).cast("date")
+    if not calendar or calendar[-1] - calendar[0] > _LONGEST_TABLE:
+        return F.get(F.filter(date_array(calendar), lambda each: each >= day), 0)
     answers = [calendar[bisect_left(calendar, each)] for each in days_from(calendar[0], calendar[-1])]
     offset = F.datediff(day, F.lit(calendar[0]))
     return F.get(date_array(answers), F.when(offset < 0, 0).otherwise(offset))

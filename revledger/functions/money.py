@@ -19,6 +19,11 @@ def difference(after: Column | str, before: Column | str, result_type: DecimalTy
     return (or_zero(after) - or_zero(before)).cast(result_type)
 
 
+def sum_amount(value: Column | str) -> Column:
+    """Aggregate: the sum of the known values, null if there are none."""
+    return F.sum(value).cast(AMOUNT)
+
+
 def sum_where(condition: Column, value: Column) -> Column:
     """Aggregate: the sum of ``value`` over the rows that meet ``condition``, 0 if there are none."""
     return or_zero(F.sum(F.when(condition, value))).cast(AMOUNT)

@@ -66,10 +66,8 @@ def field_changes(log: DataFrame, hot: HotKeys, columns: Sequence[str]) -> DataF
 
 def _real_changes(log: DataFrame, hot: HotKeys, columns: Sequence[str]) -> DataFrame:
     """The times at which a record's ``_values`` differ from those ``_before``, which are null at first."""
-    if not hot:
-        # With nothing to thin out ahead of the shuffle, one shuffle serves the aggregate and the windows.
-        log = log.repartition(*hot.columns)
-    moments = _sliced(log.groupBy(*hot.columns, CHANGED_AT).agg(F.max(F.struct(*columns)).alias("_values")), hot)
+    moments = hot.colocate(log).groupBy(*hot.columns, CHANGED_AT).agg(F.max(F.struct(*columns)).alias("_values"))
+    moments = _sliced(moments, hot)
     before = F.lag("_values").over(_in_slice(hot))
     if hot:
         carried = F.lag(F.max_by("_values", CHANGED_AT)).over(_across_slices(hot))

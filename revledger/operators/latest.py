@@ -63,18 +63,12 @@ def latest_non_null(
 def latest_then_and_now(log: DataFrame, keys: Sequence[str], columns: Sequence[str], seen_then: Column) -> DataFrame:
     """Two states of each record from one pass: among the rows that meet ``seen_then``, and among all.
 
-    Each column comes twice, ending in ``_then`` and ``_now``.
+    Each column comes twice, ending in ``_then`` and ``_now``. ``seen_then`` tells whether the record had a row then.
     """
     row = image(log, keys, columns)
     states = log.groupBy(*keys).agg(F.max(F.when(seen_then, row)).alias("_then"), F.max(row).alias("_now"))
-    return states.select(*keys, *unpack("_then", columns, "_then"), *unpack("_now", columns, "_now"))
-
-
-def newer_than_stored(changes: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each record's newest change, unless ``stored`` already has that row or a newer one."""
-    flagged = changes.select(*stored.columns, F.lit(False).alias("_stored"))
-    both = flagged.unionByName(stored.withColumn("_stored", F.lit(True)))
-    return latest_by_key(both, keys).filter(~F.col("_stored")).select(*stored.columns)
+    values = [*unpack("_then", columns, "_then"), *unpack("_now", columns, "_now")]
+    return states.select(*keys, *values, F.isnotnull("_then").alias("seen_then"))
 
 
 def compact_log(log: DataFrame, keys: Sequence[str], is_old: Column) -> DataFrame:

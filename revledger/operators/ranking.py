@@ -1,4 +1,4 @@
-"""Top-n selections and running totals."""
+"""Sorting, top-n selections and running totals."""
 
 from __future__ import annotations
 
@@ -13,6 +13,14 @@ def best_first(measure: str, tie_break: str) -> list[Column]:
     return [F.desc_nulls_last(measure), F.asc_nulls_last(tie_break)]
 
 
+def sort_with_ties(rows: DataFrame, *columns: str) -> DataFrame:
+    """``orderBy`` for rows of which very many may be equal in ``columns``.
+
+    A sort hands equal rows to one task. Breaking ties by input partition lets it cut between them.
+    """
+    return rows.orderBy(*columns, F.spark_partition_id())
+
+
 def top_n(rows: DataFrame, n: int, order_by: Sequence[Column]) -> DataFrame:
     """The first ``n`` rows. Each task keeps only its own first ``n``, so nothing is fully sorted."""
     return rows.orderBy(*order_by).limit(n)

@@ -8,7 +8,6 @@ list, because a snapshot without rows closes every version and cannot be told fr
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import date, datetime
 from enum import Enum
 
@@ -19,6 +18,7 @@ from revledger.functions.dates import first_after, instant, scheduled_run_time
 from revledger.operators.frames import stack
 from revledger.operators.joins import equi_join
 from revledger.operators.latest import latest_by_key
+from revledger.schemas import Dimension
 
 
 class Versioning(Enum):
@@ -28,19 +28,6 @@ class Versioning(Enum):
     ALWAYS = "always"
 
 
-@dataclass(frozen=True)
-class Dimension:
-    """The columns that identify a record, those whose changes are tracked, and the one naming a version."""
-
-    keys: tuple[str, ...]
-    tracked: tuple[str, ...]
-    surrogate_key: str
-
-    @property
-    def columns(self) -> tuple[str, ...]:
-        return (*self.keys, *self.tracked)
-
-
 def current(history: DataFrame) -> DataFrame:
     """The versions flagged as current."""
     return history.filter("is_current")

@@ -13,14 +13,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revledger.session import estimated_bytes
+
 SALT = "_salt"
 
+# An input of up to this size is a moment's work for one task, however its keys are distributed.
+SMALL_INPUT_BYTES = 16 * 2**20
+SAMPLE_FRACTION = 0.001
+# Fewer sampled rows than this say nothing about a key's frequency.
+MIN_SAMPLED_ROWS = 10
 # A key outside the most frequent thousand holds under 0.1% of the rows and is processed like any other.
 MAX_HOT_KEYS = 1000
 # A key is cut into pieces of at most this part of what a task would get if rows were spread evenly.
 PIECE_OF_FAIR_SHARE = 0.25
-# Fewer sampled rows than this say nothing about a key's frequency.
-MIN_SAMPLED_ROWS = 10
 
 
 @dataclass(frozen=True)
@@ -52,15 +57,25 @@ class HotKeys:
         last_piece = F.when(self.is_hot, self.pieces - 1).otherwise(0)
         return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_piece)) if self else F.lit(0))
 
+    def colocate(self, rows: DataFrame) -> DataFrame:
+        """Prepare ``rows`` for a chain of ever coarser groupings that ends at the key.
+
+        Without hot keys one shuffle by key serves the whole chain. With them the rows are left where they
+        are, so that each grouping thins out the hot keys ahead of a shuffle of its own.
+        """
+        return rows if self else rows.repartition(*self.columns)
+
 
-def find_hot_keys(rows: DataFrame, columns: Sequence[str], fraction: float = 0.01) -> HotKeys:
+def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
     """Estimate from a sample which keys would overload a task. Null is a key like any other.
 
     This runs one job that reads only ``columns`` and returns at most ``MAX_HOT_KEYS`` counts and their total.
     """
+    if estimated_bytes(rows) <= SMALL_INPUT_BYTES:
+        return HotKeys(tuple(columns))
     counts = dict(
         rows.select(*columns)
-        .sample(fraction, seed=0)
+        .sample(SAMPLE_FRACTION, seed=0)
         .select(F.xxhash64(*columns).alias("key"))
         .rollup("key")
         .count()

@@ -7,28 +7,44 @@ reduced to one per record and day before any window, so no window is longer than
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from revledger.functions.dates import date_array
 from revledger.operators.frames import stack
 from revledger.operators.joins import salted_join
 from revledger.operators.latest import image, unpack
-from revledger.operators.skew import SALT, HotKeys
+from revledger.operators.skew import SALT, HotKeys, find_hot_keys
 from revledger.schemas import FILED_ON
 
 
-def to_intervals(states: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+def to_intervals(states: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The longest intervals with equal ``columns``, from one row per record and ``valid_from``."""
-    in_order = Window.partitionBy(key).orderBy("valid_from")
+    in_order = Window.partitionBy(*keys).orderBy("valid_from")
     values = F.struct(*columns)
     return (
         states.withColumn("_unchanged", values.eqNullSafe(F.lag(values).over(in_order)))
         .filter(~F.col("_unchanged"))
-        .select(key, *columns, "valid_from", F.lead("valid_from").over(in_order).alias("valid_to"))
+        .select(*keys, *columns, "valid_from", F.lead("valid_from").over(in_order).alias("valid_to"))
     )
 
 
+def edges(intervals: DataFrame, day: str) -> DataFrame:
+    """Each interval as a row with ``sign`` 1 on the day it starts and, if it ends, one with -1 on that day."""
+    start = F.struct(F.col("valid_from").alias(day), F.lit(1).alias("sign"))
+    end = F.struct(F.col("valid_to").alias(day), F.lit(-1).alias("sign"))
+    both = intervals.select("*", F.inline(F.array(start, end)))
+    return both.filter(F.col(day).isNotNull()).drop("valid_from", "valid_to")
+
+
+def on_days(intervals: DataFrame, days: Sequence[date], day: str) -> DataFrame:
+    """Each interval once for every one of ``days`` that lies in it."""
+    inside = F.filter(date_array(days), lambda each: (F.col("valid_from") <= each) & _before(each, F.col("valid_to")))
+    return intervals.withColumn(day, F.explode(inside)).drop("valid_from", "valid_to")
+
+
 def known_states(key: str, seen_on: Column, *sources: tuple[DataFrame, Sequence[str]]) -> DataFrame:
     """Intervals of the newest known values of each record, across logs that share its key.
 
@@ -43,13 +59,14 @@ def known_states(key: str, seen_on: Column, *sources: tuple[DataFrame, Sequence[
     so_far = Window.partitionBy(key).orderBy("valid_from").rowsBetween(Window.unboundedPreceding, 0)
     values = [value for name, (_, columns) in zip(names, sources) for value in unpack(name, columns)]
     states = (
-        arrivals.filter(F.col("valid_from").isNotNull())
+        find_hot_keys(arrivals, [key])
+        .colocate(arrivals.filter(F.col("valid_from").isNotNull()))
         .groupBy(key, "valid_from")
         .agg(*[F.max(F.max(name)).over(so_far).alias(name) for name in names])
         .filter(F.col(names[0]).isNotNull())
         .select(key, "valid_from", *values)
     )
-    return to_intervals(states, key, states.columns[2:])
+    return to_intervals(states, [key], states.columns[2:])
 
 
 def overlap_join(facts: DataFrame, dimension: DataFrame, hot: HotKeys, spread_by: Sequence[str]) -> DataFrame:
@@ -70,7 +87,7 @@ def overlap_join(facts: DataFrame, dimension: DataFrame, hot: HotKeys, spread_by
             F.when(known, F.col("valid_to")).otherwise(F.col("valid_from")).alias("_to"),
         )
     )
-    overlaps = _starts_before("_from", "valid_to") & _starts_before("valid_from", "_to")
+    overlaps = _before(F.col("_from"), F.col("valid_to")) & _before(F.col("valid_from"), F.col("_to"))
     return (
         salted_join(facts, periods, hot, spread_by, condition=overlaps)
         .withColumns({"valid_from": F.greatest("valid_from", "_from"), "valid_to": F.least("valid_to", "_to")})
@@ -101,5 +118,6 @@ def as_of_join(
     )
 
 
-def _starts_before(start: str, end: str) -> Column:
-    return F.coalesce(F.col(start) < F.col(end), F.lit(True))
+def _before(start: Column, end: Column) -> Column:
+    """Whether a start precedes an end, where null is an open one."""
+    return F.coalesce(start < end, F.lit(True))

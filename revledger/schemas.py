@@ -52,6 +52,19 @@ class ChangeLog(Table):
         return [name for name in self.columns[1:] if name not in (CHANGED_AT, FILED_ON)]
 
 
+@dataclass(frozen=True)
+class Dimension:
+    """The columns that identify a record, those whose changes are tracked, and the one naming a version."""
+
+    keys: tuple[str, ...]
+    tracked: tuple[str, ...]
+    surrogate_key: str
+
+    @property
+    def columns(self) -> tuple[str, ...]:
+        return (*self.keys, *self.tracked)
+
+
 def struct_of(**columns: DataType) -> StructType:
     """A schema of nullable columns in the order given."""
     return StructType([StructField(name, data_type) for name, data_type in columns.items()])
@@ -91,6 +104,12 @@ LANDING = Table(
     struct_of(line_id=LongType(), log_name=StringType(), received_at=TimestampNTZType(), payload=StringType()),
 )
 
+SERIES = Dimension(
+    keys=("reference_date", "subsidiary"),
+    tracked=("gmv_daily", "gmv_accumulated", "transaction_count"),
+    surrogate_key="sk_gmv",
+)
+
 HISTORY = Table(
     "gmv_history",
     StructType(
@@ -111,10 +130,9 @@ HISTORY = Table(
     ),
 )
 
-SNAPSHOT = Table(
-    "gmv_snapshot",
+DAILY_SERIES = Table(
+    "gmv_series",
     struct_of(
-        snapshot_date=DateType(),
         reference_date=DateType(),
         subsidiary=StringType(),
         gmv_daily=AMOUNT,
@@ -123,6 +141,8 @@ SNAPSHOT = Table(
     ),
 )
 
+SNAPSHOT = Table("gmv_snapshot", StructType([StructField("snapshot_date", DateType()), *DAILY_SERIES.schema]))
+
 RUN_ATTEMPTS = Table(
     "etl_run",
     struct_of(

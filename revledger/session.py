@@ -56,6 +56,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the size of ``rows``, which starts from file sizes and runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for a block that reads them several times. Lost parts are recomputed from lineage."""

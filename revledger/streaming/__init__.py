@@ -2,4 +2,7 @@
 
 Corrections come a year late and more, so no job sets a watermark. State that grows with the number of
 records lives in Parquet tables, where it can be queried, and not in Spark's state store.
+
+Each job keeps its checkpoint below its own root and returns the started query. By default that takes in what
+has arrived and ends; with an ``interval`` such as ``"1 minute"`` it keeps running.
 """
