@@ -9,16 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from revledger.operators.frames import stack
+from revledger.operators.frames import distinct_days, stack
 from revledger.plans.gmv import subsidiary_series
 from revledger.plans.landing import ACCEPTED, LOG_FIELDS, validate
-from revledger.schemas import CHANGE_LOGS, DAILY_SERIES, LANDING, ChangeLog, Table
-from revledger.session import cached, side_by_side
-from revledger.sources.parquet import append_unseen, read_appended
+from revledger.schemas import CHANGE_LOGS, DAILY_SERIES, LANDING
+from revledger.session import checkpointed, side_by_side
+from revledger.sources import files
+from revledger.sources.parquet import AppendedFolder
 from revledger.sources.published import PublishedFolder
-from revledger.sources.tables import ChangeLogs
+from revledger.sources.tables import ChangeLogs, per_log
 
-QUARANTINE = Table("quarantine", StructType([*LANDING.schema, StructField("verdict", StringType())]))
+_QUARANTINE = "quarantine"
+_DELIVERY = [LANDING.schema["line_id"], LANDING.schema["received_at"]]
+_DESTINATIONS = {
+    **{log.name: StructType([*log.schema, *_DELIVERY]) for log in CHANGE_LOGS},
+    _QUARANTINE: StructType([*LANDING.schema, StructField("verdict", StringType())]),
+}
 
 
 @dataclass(frozen=True)
@@ -32,35 +38,39 @@ class IngestedLogs:
     root: str
 
     def ingest(self, lines: DataFrame) -> None:
-        """Validate lines and store those that are not stored yet. Each payload is parsed once."""
+        """Validate and store the lines that are not stored yet, parsing each once. Run one ingest at a time."""
+        days = distinct_days(lines, F.col("received_at").cast("date")) if files.exists(self.spark, self.root) else []
+        stored = stack(self._folder(name).read_around(days).select("line_id") for name in _DESTINATIONS)
         accepted = F.col("verdict") == ACCEPTED
-        with cached(validate(lines).withColumn("payload", F.when(~accepted, F.col("payload")))) as judged:
-            routes = [(_typed(log), accepted & (F.col("log_name") == log.name)) for log in CHANGE_LOGS]
-            routes.append((QUARANTINE, ~accepted))
-            side_by_side(self.spark, *[partial(self._append, table, judged.filter(rule)) for table, rule in routes])
+        routed = validate(lines.join(stored, "line_id", "left_anti")).withColumns(
+            {
+                "destination": F.when(accepted, F.col("log_name")).otherwise(_QUARANTINE),
+                "payload": F.when(~accepted, F.col("payload")),
+            }
+        )
+        routed, destination = checkpointed(routed), F.col("destination")
+        appends = [partial(self._folder(name).append, routed.filter(destination == name)) for name in _DESTINATIONS]
+        side_by_side(self.spark, *appends)
 
     def logs(self) -> ChangeLogs:
         """The accepted rows, in the schemas of their logs."""
-        return ChangeLogs(*(self._read(_typed(log)).select(*log.columns) for log in CHANGE_LOGS))
+        return self._accepted().map(lambda rows: rows.drop(*(field.name for field in _DELIVERY)))
 
     def quarantine(self) -> DataFrame:
         """The rejected lines."""
-        return self._read(QUARANTINE)
+        return self._folder(_QUARANTINE).read()
 
     def lines(self) -> DataFrame:
         """What became of every line: its verdict and, if it was accepted, its typed fields."""
-        accepted = [
-            self._read(_typed(log)).withColumns({"log_name": F.lit(log.name), "verdict": F.lit(ACCEPTED)})
-            for log in CHANGE_LOGS
-        ]
+        accepted = per_log(self._accepted(), lambda _, rows: rows).withColumn("verdict", F.lit(ACCEPTED))
         fields = [field.name for field in LOG_FIELDS]
-        return stack([*accepted, self.quarantine()]).select("line_id", "log_name", "verdict", *fields)
+        return stack([accepted, self.quarantine()]).select("line_id", "log_name", "verdict", *fields)
 
-    def _append(self, table: Table, rows: DataFrame) -> None:
-        append_unseen(rows.select(*table.columns), f"{self.root}/{table.name}", ["line_id"], dated_by="received_at")
+    def _accepted(self) -> ChangeLogs:
+        return ChangeLogs(*(self._folder(log.name).read() for log in CHANGE_LOGS))
 
-    def _read(self, table: Table) -> DataFrame:
-        return read_appended(self.spark, table.schema, f"{self.root}/{table.name}")
+    def _folder(self, name: str) -> AppendedFolder:
+        return AppendedFolder(self.spark, f"{self.root}/{name}", _DESTINATIONS[name], dated_by="received_at")
 
 
 def ingest_and_total(lines: DataFrame, logs: ChangeLogs, root: str) -> DataFrame:
@@ -69,7 +79,3 @@ def ingest_and_total(lines: DataFrame, logs: ChangeLogs, root: str) -> DataFrame
     ingested.ingest(lines)
     series.replace(DAILY_SERIES, subsidiary_series(logs.union(ingested.logs())))
     return series.read_table(DAILY_SERIES)
-
-
-def _typed(log: ChangeLog) -> Table:
-    return Table(log.name, StructType([*log.schema, LANDING.schema["line_id"], LANDING.schema["received_at"]]))

@@ -19,8 +19,8 @@ from revledger.functions.dates import instant, snapshot_date_for
 from revledger.plans import purchases
 from revledger.plans.gmv import as_snapshot, daily_series
 from revledger.schemas import Table, struct_of
-from revledger.session import checkpointed, side_by_side
-from revledger.sources.parquet import append_unseen, read_appended
+from revledger.session import checkpointed_with_count, side_by_side
+from revledger.sources.parquet import AppendedFolder
 from revledger.sources.snapshots import SnapshotFolder, check_snapshots
 from revledger.sources.tables import ChangeLogs, conform
 
@@ -76,11 +76,12 @@ class Stopwatch:
             ended = time.monotonic()
             stage.seconds, stage.elapsed_seconds = ended - started, ended - self._started
 
-    def computed(self, name: str, *results: DataFrame) -> list[DataFrame]:
+    def computed(self, name: str, *results: DataFrame) -> Sequence[DataFrame]:
         """A stage that computes some results, and stores them so that the next stage's time is its own."""
         with self.stage(name) as stage:
-            stored = side_by_side(results[0].sparkSession, *[partial(checkpointed, rows) for rows in results])
-            stage.rows_out = _row_count(stored)
+            storing = [partial(checkpointed_with_count, rows) for rows in results]
+            stored, row_counts = zip(*side_by_side(results[0].sparkSession, *storing))
+            stage.rows_out = sum(row_counts)
         return stored
 
 
@@ -104,19 +105,18 @@ def run_daily_measured(
         _run_stages(logs, output, run_time, watch)
     finally:
         alarm.cancel()
-        metrics = _as_rows(logs.spark, watch.stages, run_time, deadline)
-        append_unseen(metrics, metrics_folder, STAGE_METRICS.columns, dated_by="run_time")
+        stage_metrics(logs.spark, metrics_folder).append(_as_rows(logs.spark, watch.stages, run_time, deadline))
 
 
-def read_stage_metrics(spark: SparkSession, metrics_folder: str) -> DataFrame:
-    """The stages of all recorded runs."""
-    return read_appended(spark, STAGE_METRICS.schema, metrics_folder)
+def stage_metrics(spark: SparkSession, metrics_folder: str) -> AppendedFolder:
+    """The table with the stages of all recorded runs."""
+    return AppendedFolder(spark, metrics_folder, STAGE_METRICS.schema, dated_by="run_time")
 
 
 def _run_stages(logs: ChangeLogs, output: str, run_time: datetime, watch: Stopwatch) -> None:
     day = snapshot_date_for(run_time)
     with watch.stage("read") as stage:
-        stage.rows_in = stage.rows_out = _row_count([log for _, log in logs])
+        stage.rows_in = stage.rows_out = sum(side_by_side(logs.spark, *[log.count for _, log in logs]))
         hot_items = logs.hot_items
     sales, items, subsidiaries = watch.computed(
         "deduplicate",
@@ -135,10 +135,6 @@ def _run_stages(logs: ChangeLogs, output: str, run_time: datetime, watch: Stopwa
         stage.rows_out = stage.rows_in
 
 
-def _row_count(results: Sequence[DataFrame]) -> int:
-    return sum(side_by_side(results[0].sparkSession, *[rows.count for rows in results]))
-
-
 def _as_rows(spark: SparkSession, stages: Sequence[Stage], run_time: datetime, deadline: timedelta) -> DataFrame:
     rows = [F.struct(*[F.lit(value).alias(name) for name, value in asdict(stage).items()]) for stage in stages]
     metrics = spark.range(1).select(

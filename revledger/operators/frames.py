@@ -6,10 +6,15 @@ from collections.abc import Iterable
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from revledger.session import estimated_bytes
+
+# From this size per core on, reading alone keeps all cores busy.
+_AMPLE_BYTES_PER_CORE = 32 * 2**20
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name. A column that a frame lacks is null in its rows."""
@@ -26,6 +31,18 @@ def in_period(rows: DataFrame, column: str, first: date, last: date) -> DataFram
     return rows.filter(F.col(column).between(first, last))
 
 
-def distinct_days(rows: DataFrame, column: str) -> list[date]:
+def distinct_days(rows: DataFrame, day: Column | str) -> list[date]:
     """The days that occur in a date column, in rising order. The calendar bounds their number."""
-    return sorted(day for (day,) in rows.select(column).dropna().distinct().collect())
+    return sorted(each for (each,) in rows.select(day).distinct().collect() if each is not None)
+
+
+def unseen_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """One copy of each row that ``stored`` lacks: ``subtract``, but in one shuffle with copies combined first."""
+    both = rows.withColumn("_new", F.lit(True)).unionByName(stored.withColumn("_new", F.lit(False)))
+    return both.groupBy(*rows.columns).agg(F.bool_and("_new").alias("_new")).filter("_new").drop("_new")
+
+
+def on_all_cores(rows: DataFrame, unique_key: str) -> DataFrame:
+    """Ahead of costly work per row, spread an input that is too small on disk to be read by every core."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, unique_key) if estimated_bytes(rows) < cores * _AMPLE_BYTES_PER_CORE else rows

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revledger.operators.skew import SALT, HotKeys
-from revledger.session import checkpointed
+from revledger.session import checkpointed_with_count
 
 # As a hash table, this many rows of a few fixed-width columns take about 100 MB.
 MAX_BROADCAST_ROWS = 2_000_000
@@ -19,8 +19,8 @@ def lookup_side(rows: DataFrame) -> DataFrame:
 
     Adaptive execution makes the same choice, but only after it has shuffled the large side of the join too.
     """
-    rows = checkpointed(rows)
-    return rows.hint("broadcast" if rows.count() <= MAX_BROADCAST_ROWS else "merge")
+    rows, row_count = checkpointed_with_count(rows)
+    return rows.hint("broadcast" if row_count <= MAX_BROADCAST_ROWS else "merge")
 
 
 def key_set(rows: DataFrame, column: str) -> DataFrame:

@@ -1,10 +1,12 @@
-"""Sorting, top-n selections and running totals."""
+"""Sorting, top-n selections, running totals and comparisons with the row before."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -42,3 +44,9 @@ def running_total(value: Column | str, by: Sequence[str], order_by: str) -> Colu
     Apply it after aggregating to one row per period, so that the calendar bounds each group.
     """
     return F.sum(value).over(Window.partitionBy(*by).orderBy(order_by).rowsBetween(Window.unboundedPreceding, 0))
+
+
+def repeats_previous(columns: Sequence[str], in_order: WindowSpec) -> Column:
+    """Whether there is a row before this one that equals it in ``columns``, nulls included."""
+    equal = [F.col(name).eqNullSafe(F.lag(name).over(in_order)) for name in columns]
+    return reduce(and_, equal, F.row_number().over(in_order) > 1)

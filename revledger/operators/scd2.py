@@ -18,7 +18,9 @@ from revledger.functions.dates import first_after, instant, scheduled_run_time
 from revledger.operators.frames import stack
 from revledger.operators.joins import equi_join
 from revledger.operators.latest import latest_by_key
+from revledger.operators.ranking import repeats_previous
 from revledger.schemas import Dimension
+from revledger.session import checkpointed
 
 
 class Versioning(Enum):
@@ -76,21 +78,20 @@ def stamp_versions(versions: DataFrame, dimension: Dimension, now: datetime | No
 def from_snapshots(
     snapshots: DataFrame, days: Sequence[date], dimension: Dimension, versioning: Versioning = Versioning.CHANGED
 ) -> DataFrame:
-    """One interval per key and longest stretch of successive snapshots that hold it with equal figures.
+    """One interval per key and longest stretch of successive ``days`` whose snapshots hold it with equal figures.
 
     A key that is absent from a snapshot and then returns starts a new stretch.
     """
     day = F.col("snapshot_date")
-    last_day = day
+    snapshots, last_day = snapshots.filter(day.isin(list(days))), day
     if versioning is Versioning.CHANGED and len(days) > 1:
-        of_key = Window.partitionBy(*dimension.keys)
-        in_order = of_key.orderBy(day)
-        figures = F.struct(*dimension.tracked)
+        in_order = Window.partitionBy(*dimension.keys).orderBy(day)
+        in_all = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         snapshots = snapshots.withColumns(
             {
                 "_seen_before": F.lag(day).over(in_order),
-                "_same_figures": figures.eqNullSafe(F.lag(figures).over(in_order)),
-                "_seen_last": F.max(day).over(of_key),
+                "_same_figures": repeats_previous(dimension.tracked, in_order),
+                "_seen_last": F.max(day).over(in_all),
             }
         ).filter(~(F.col("_same_figures") & (first_after(F.col("_seen_before"), days) == day)))
         last_day = F.coalesce(F.lead("_seen_before").over(in_order), "_seen_last")
@@ -122,6 +123,9 @@ def merge(
     if versioning is Versioning.ALWAYS:
         open_versions, new_versions = current(history).withColumn("_closes_on", first_day), stretches
     else:
+        if len(days) > 1:
+            # They are read twice below, and are far fewer than the rows they were made from.
+            stretches = checkpointed(stretches)
         repeated = stretches.filter(F.col("valid_from") == first_day).select(
             *dimension.columns, F.struct("valid_to").alias("_stretch")
         )
@@ -182,7 +186,7 @@ def change_feed(snapshots: DataFrame, days: Sequence[date], dimension: Dimension
     neighbours = snapshots.withColumns(
         {
             "_seen_before": F.lag(day).over(in_order),
-            "_figures_before": F.lag(figures).over(in_order),
+            "_figures_before": F.struct(*[F.lag(name).over(in_order).alias(name) for name in dimension.tracked]),
             "_seen_next": F.lead(day).over(in_order),
             "_next_day": first_after(day, days),
         }

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revledger.session import estimated_bytes
+from revledger.session import estimated_bytes, shuffle_partitions
 
 SALT = "_salt"
 
@@ -83,7 +83,6 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
         .take(MAX_HOT_KEYS + 1)
     )
     sampled = counts.pop(None, 0)
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    piece_size = max(PIECE_OF_FAIR_SHARE * sampled / tasks, MIN_SAMPLED_ROWS)
+    piece_size = max(PIECE_OF_FAIR_SHARE * sampled / shuffle_partitions(rows.sparkSession), MIN_SAMPLED_ROWS)
     hot = {key: count for key, count in counts.items() if count > piece_size}
     return HotKeys(tuple(columns), tuple(hot), math.ceil(max(hot.values(), default=1) / piece_size))

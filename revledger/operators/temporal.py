@@ -16,6 +16,7 @@ from revledger.functions.dates import date_array
 from revledger.operators.frames import stack
 from revledger.operators.joins import salted_join
 from revledger.operators.latest import image, unpack
+from revledger.operators.ranking import repeats_previous
 from revledger.operators.skew import SALT, HotKeys, find_hot_keys
 from revledger.schemas import FILED_ON
 
@@ -23,9 +24,8 @@ from revledger.schemas import FILED_ON
 def to_intervals(states: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The longest intervals with equal ``columns``, from one row per record and ``valid_from``."""
     in_order = Window.partitionBy(*keys).orderBy("valid_from")
-    values = F.struct(*columns)
     return (
-        states.withColumn("_unchanged", values.eqNullSafe(F.lag(values).over(in_order)))
+        states.withColumn("_unchanged", repeats_previous(columns, in_order))
         .filter(~F.col("_unchanged"))
         .select(*keys, *columns, "valid_from", F.lead("valid_from").over(in_order).alias("valid_to"))
     )
@@ -49,24 +49,28 @@ def known_states(key: str, seen_on: Column, *sources: tuple[DataFrame, Sequence[
     """Intervals of the newest known values of each record, across logs that share its key.
 
     A source is a log and the columns to take from it. A row is known from the day ``seen_on``, or never if
-    that is null. A record's intervals start with its first row in the first source.
+    that is null. A record's intervals start with its first row in the first source, and a new one starts
+    whenever a row becomes known. ``to_intervals`` joins those that turn out equal.
     """
     names = [f"_source_{position}" for position in range(len(sources))]
     arrivals = stack(
         log.select(key, seen_on.alias("valid_from"), image(log, [key], columns).alias(name))
         for name, (log, columns) in zip(names, sources)
     )
-    so_far = Window.partitionBy(key).orderBy("valid_from").rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy(key).orderBy("valid_from")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     values = [value for name, (_, columns) in zip(names, sources) for value in unpack(name, columns)]
-    states = (
+    return (
         find_hot_keys(arrivals, [key])
         .colocate(arrivals.filter(F.col("valid_from").isNotNull()))
         .groupBy(key, "valid_from")
-        .agg(*[F.max(F.max(name)).over(so_far).alias(name) for name in names])
+        .agg(
+            *[F.max(F.max(name)).over(so_far).alias(name) for name in names],
+            F.lead("valid_from").over(in_order).alias("valid_to"),
+        )
         .filter(F.col(names[0]).isNotNull())
-        .select(key, "valid_from", *values)
+        .select(key, *values, "valid_from", "valid_to")
     )
-    return to_intervals(states, [key], states.columns[2:])
 
 
 def overlap_join(facts: DataFrame, dimension: DataFrame, hot: HotKeys, spread_by: Sequence[str]) -> DataFrame:

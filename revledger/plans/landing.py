@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from revledger.functions.json_text import nested_as_written, object_fields, strict_cast
+from revledger.operators.frames import on_all_cores
 from revledger.schemas import CHANGE_LOGS, CHANGED_AT, FILED_ON, ChangeLog
 
 ACCEPTED = "accepted"
@@ -32,7 +33,8 @@ def validate(lines: DataFrame) -> DataFrame:
     - ``bad_value``: a field does not fit its column. It is never loaded as null, which would lose revenue.
     - ``accepted``. Fields that the log does not declare are ignored.
     """
-    parsed = lines.withColumn("_fields", object_fields(F.col("payload"), [field.name for field in LOG_FIELDS]))
+    fields = object_fields(F.col("payload"), [field.name for field in LOG_FIELDS])
+    parsed = on_all_cores(lines, "line_id").withColumn("_fields", fields)
     typed = parsed.withColumns({field.name: _typed(field) for field in LOG_FIELDS})
     verdicts = [F.when(F.col("log_name") == log.name, _verdict(log)) for log in CHANGE_LOGS]
     return typed.withColumn("verdict", F.coalesce(*verdicts, F.lit("unknown_log"))).drop("_fields")
@@ -44,7 +46,8 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     names = F.when(object_fields(payload, []).isNotNull(), F.array_distinct(F.json_object_keys(payload)))
     declared = reduce(or_, [(F.col("log_name") == log.name) & name.isin(log.columns) for log in CHANGE_LOGS])
     return (
-        lines.select("log_name", "received_at", F.explode(names).alias("field_name"))
+        on_all_cores(lines, "line_id")
+        .select("log_name", "received_at", F.explode(names).alias("field_name"))
         .groupBy("log_name", name)
         .agg(
             F.count("*").alias("line_count"),

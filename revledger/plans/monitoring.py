@@ -14,9 +14,9 @@ from revledger.functions.dates import ONE_DAY, days_from, hour_start, seconds_be
 from revledger.functions.money import or_zero
 from revledger.operators.frames import distinct_days, in_period, stack
 from revledger.operators.ranking import running_total
-from revledger.plans.quality import partner_arrivals, per_log
+from revledger.plans.quality import partner_arrivals
 from revledger.schemas import CHANGED_AT, FILED_ON
-from revledger.sources.tables import ChangeLogs
+from revledger.sources.tables import ChangeLogs, per_log
 
 
 def freshness(logs: ChangeLogs, day: date) -> DataFrame:

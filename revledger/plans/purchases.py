@@ -80,7 +80,8 @@ def purchase_intervals(logs: ChangeLogs, seen_on: Column) -> DataFrame:
 
 def value_intervals(logs: ChangeLogs, seen_on: Column) -> DataFrame:
     """Each item's value over time, where a log row is known from the day ``seen_on``."""
-    return known_states("prod_item_id", seen_on, (logs.item, ["purchase_value"]))
+    states = known_states("prod_item_id", seen_on, (logs.item, ["purchase_value"]))
+    return to_intervals(states, ["prod_item_id"], ["purchase_value"])
 
 
 def timeline(logs: ChangeLogs) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -17,17 +16,12 @@ from revledger.operators.scd2 import current
 from revledger.operators.skew import find_hot_keys
 from revledger.plans.purchases import purchase_states, with_item
 from revledger.schemas import CHANGED_AT, EXTRA_INFO, FILED_ON, PRODUCT_ITEM, PURCHASE, SERIES, ChangeLog
-from revledger.sources.tables import ChangeLogs
+from revledger.sources.tables import ChangeLogs, per_log
 
 # The logs whose records a purchase waits for.
 PARTNER_LOGS = (PRODUCT_ITEM, EXTRA_INFO)
 
 
-def per_log(logs: ChangeLogs, measure: Callable[[ChangeLog, DataFrame], DataFrame]) -> DataFrame:
-    """The same measurement of each log, with its name in ``log_name``."""
-    return stack(measure(table, log).select(F.lit(table.name).alias("log_name"), "*") for table, log in logs)
-
-
 def log_rules(table: ChangeLog) -> dict[str, Column]:
     """What every row of a log should satisfy, by name."""
     release = F.col("release_date")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revledger.functions.dates import year_month
-from revledger.functions.money import difference, or_zero, sum_amount, sum_where
+from revledger.functions.money import difference, sum_amount, sum_where
 from revledger.operators.latest import latest_then_and_now
 from revledger.operators.ranking import best_first, top_n_per_group
 from revledger.plans.gmv import tally
@@ -97,7 +97,7 @@ def causes(logs: ChangeLogs, reported_on: date) -> DataFrame:
     return explained.filter(F.isnotnull("cause"))
 
 
-def rank_shift(logs: ChangeLogs, year: int, n: int) -> DataFrame:
+def rank_shift(logs: ChangeLogs, year: int, n: int = 50) -> DataFrame:
     """The producers among a year's first ``n`` at its close or now, with rank and revenue in both views."""
     seen_then = _filed_through(date(year, 12, 31))
     columns = ["prod_item_id", "release_date", "producer_id"]

@@ -11,6 +11,7 @@ from revledger.functions.dates import seconds_between, year_month
 from revledger.operators.frames import stack
 from revledger.plans.purchases import purchase_states, released, subsidiary_states, with_subsidiary
 from revledger.schemas import CHANGED_AT, FILED_ON
+from revledger.session import shuffle_partitions
 from revledger.sources.tables import ChangeLogs
 
 # 2**14 registers take 8 KB and give a standard error of 0.8%.
@@ -67,7 +68,8 @@ def heavy_keys(log: DataFrame, columns: Sequence[str], share: float) -> DataFram
     A first scan keeps a Misra-Gries summary, which misses no such value and names at most ``1 / share``
     candidates per column. A second scan counts only those, so no other value is ever shuffled.
     """
-    tasks = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # One task merges the summaries, so their number must follow the cluster's size and not the log's.
+    tasks = shuffle_partitions(log.sparkSession)
     summary = log.select(*columns).coalesce(tasks).freqItems(list(columns), share).toDF(*columns)
     candidates = summary.unpivot([], list(columns), "column_name", "values").select(
         "column_name", F.explode("values").alias("value")

@@ -81,7 +81,8 @@ def late_data_estimate(logs: ChangeLogs, today: date, settled_after: int = 90) -
         released(purchase_states(logs, *SALE_COLUMNS, summaries=[release_filed]))
         .filter(age >= 0)
         .withColumn("recent", age < settled_after)
-        .withColumns({"days": F.when(recent, age).otherwise(lag), "prod_item_id": F.when(recent, F.col("prod_item_id"))})
+        .withColumn("days", F.when(recent, age).otherwise(lag))
+        .withColumn("prod_item_id", F.when(recent, F.col("prod_item_id")))
         .groupBy("recent", "days", "prod_item_id")
         .count()
     )

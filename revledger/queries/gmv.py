@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from revledger.functions.dates import run_time_for
@@ -12,7 +14,8 @@ from revledger.plans import gmv
 from revledger.plans.purchases import consolidate
 from revledger.queries.periods import FIRST_LOAD, FIRST_QUARTER_CLOSE, HALF_YEAR_CLOSE, LAST_LOAD
 from revledger.schemas import RUN_ATTEMPTS, SERIES, SNAPSHOT
-from revledger.session import scratch_folder
+from revledger.session import scratch_folder, shuffle_partitions
+from revledger.sources.catalog import bucket_logs
 from revledger.sources.snapshots import SnapshotFolder
 from revledger.sources.tables import ChangeLogs, table_in
 
@@ -24,6 +27,13 @@ def gmv_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return gmv.subsidiary_series(ChangeLogs.in_folder(spark, data_dir))
 
 
+def gmv_from_bucketed_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same series from copies of the logs that are bucketed by key, which spares every run its largest shuffles."""
+    prefix, location = f"bucketed_{uuid.uuid4().hex}_", scratch_folder(spark, "bucketed")
+    logs = bucket_logs(ChangeLogs.in_folder(spark, data_dir), prefix, location, buckets=shuffle_partitions(spark))
+    return gmv.subsidiary_series(logs)
+
+
 def gmv_snapshot_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series as it stood at the close of the first quarter."""
     return gmv.snapshot_as_of(ChangeLogs.in_folder(spark, data_dir), FIRST_QUARTER_CLOSE)

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from revledger.functions.dates import run_time_for
-from revledger.jobs.measured import read_stage_metrics, run_daily_measured
+from revledger.jobs.measured import run_daily_measured, stage_metrics
 from revledger.plans import monitoring
 from revledger.queries.periods import FIRST_LOAD, LAST_LOAD
 from revledger.schemas import RUN_ATTEMPTS
@@ -42,4 +42,4 @@ def job_stage_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job, and report each stage's time and rows and whether it ended past the deadline."""
     logs, root = ChangeLogs.in_folder(spark, data_dir), scratch_folder(spark, "measured")
     run_daily_measured(logs, f"{root}/snapshots", run_time_for(LAST_LOAD), f"{root}/metrics", DEADLINE)
-    return read_stage_metrics(spark, f"{root}/metrics").orderBy("stage_number")
+    return stage_metrics(spark, f"{root}/metrics").read().orderBy("stage_number")

@@ -10,7 +10,8 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 Result = TypeVar("Result")
 
@@ -21,6 +22,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A job has more generated classes than the default of 100 holds, and would compile them anew for each batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -31,6 +34,11 @@ def build_session(app_name: str = "revledger", overrides: Mapping[str, str] | No
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a large shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -56,21 +64,18 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpointed_with_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``checkpointed``, and the number of rows as counted on the way."""
+    observation = Observation()
+    stored = checkpointed(rows.observe(observation, F.count("*").alias("rows")))
+    return stored, observation.get["rows"]
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of the size of ``rows``, which starts from file sizes and runs no job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for a block that reads them several times. Lost parts are recomputed from lineage."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 @contextmanager
 def tuned(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply performance settings for the length of a block, then restore the session's own."""

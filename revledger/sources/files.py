@@ -25,6 +25,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries)
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder, unless it exists."""
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file."""
     file_system, location = _locate(spark, path)

@@ -4,19 +4,22 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
-from revledger.operators.frames import distinct_days, no_rows
-from revledger.operators.joins import equi_join
+from revledger.operators.frames import no_rows
 from revledger.session import tuned
 from revledger.sources import files
 
 # Opening a file costs the same however few rows it gets, so even a small write should use every core.
 WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
+# So many that partitions seldom share one. Adaptive execution merges the small ones and splits the large ones.
+_SHUFFLE_BUCKETS = 1024
 _MONTH = "month"
 
 
@@ -36,7 +39,7 @@ def read_parquet(spark: SparkSession, schema: StructType | None, *paths: str, **
 
 def gathered(rows: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str] = ()) -> DataFrame:
     """Arrange rows for a partitioned write: one file for a small partition, several tasks for a large one."""
-    return rows.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *sort_by)
+    return rows.hint("rebalance", _SHUFFLE_BUCKETS, *partition_by).sortWithinPartitions(*partition_by, *sort_by)
 
 
 def write_new(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
@@ -62,23 +65,43 @@ def replace_partitions(rows: DataFrame, folder: str, partition_by: Sequence[str]
         _writer(rows, partition_by).option("partitionOverwriteMode", "dynamic").parquet(folder, mode="overwrite")
 
 
-def append_unseen(rows: DataFrame, folder: str, identity: Sequence[str], dated_by: str) -> None:
-    """Append those ``rows`` whose ``identity`` columns no stored row has, all of them or none.
+@dataclass(frozen=True)
+class AppendedFolder:
+    """A table that only grows, partitioned by load and by the month of the date or time ``dated_by``.
 
-    Copies of a row must agree in the date or time ``dated_by``. The folder is partitioned by its month, so
-    only the months that occur in ``rows`` are searched, however old they are. One writer at a time may append.
+    Spark's own append mode would pick up the finished tasks of a killed job along with those of its retry.
     """
-    spark = rows.sparkSession
-    rows = rows.withColumn(_MONTH, F.trunc(dated_by, "month"))
-    if files.exists(spark, folder):
-        stored = read_parquet(spark, rows.schema, folder).filter(F.col(_MONTH).isin(distinct_days(rows, _MONTH)))
-        rows = equi_join(rows, stored.select(*identity), identity, "left_anti", nulls_match=True)
-    write_new(gathered(rows, [_MONTH], [dated_by]), f"{folder}/load=l{uuid.uuid4().hex}", [_MONTH])
-
 
-def read_appended(spark: SparkSession, schema: StructType, folder: str) -> DataFrame:
-    """All that ``append_unseen`` has stored in a folder, which is nothing before the first time."""
-    return read_parquet(spark, schema, folder) if files.exists(spark, folder) else no_rows(spark, schema)
+    spark: SparkSession
+    folder: str
+    schema: StructType
+    dated_by: str
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows, all of them or none."""
+        rows = rows.select(*self.schema.fieldNames(), F.trunc(self.dated_by, "month").alias(_MONTH))
+        write_new(gathered(rows, [_MONTH], [self.dated_by]), f"{self.folder}/load=l{uuid.uuid4().hex}", [_MONTH])
+
+    def read(self) -> DataFrame:
+        """All rows; none before the first append."""
+        return self._with_month().drop(_MONTH)
+
+    def read_around(self, days: Sequence[date]) -> DataFrame:
+        """At least the rows of the sorted ``days``, however old, and none of other months."""
+        if not days:
+            return no_rows(self.spark, self.schema)
+        first, beyond = (
+            day.cast(self.schema[self.dated_by].dataType) for day in (F.lit(days[0]), F.date_add(F.lit(days[-1]), 1))
+        )
+        in_months = F.col(_MONTH).isin(list({day.replace(day=1) for day in days}))
+        in_span = (F.col(self.dated_by) >= first) & (F.col(self.dated_by) < beyond)
+        return self._with_month().filter(in_months & in_span).drop(_MONTH)
+
+    def _with_month(self) -> DataFrame:
+        schema = StructType([*self.schema, StructField(_MONTH, DateType())])
+        if not files.exists(self.spark, self.folder):
+            return no_rows(self.spark, schema)
+        return read_parquet(self.spark, schema, self.folder)
 
 
 def _writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:

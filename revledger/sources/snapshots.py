@@ -76,9 +76,9 @@ class SnapshotFolder:
             replace_partitions(snapshots.rows, self.folder, [PARTITION])
         else:
             self.write(snapshots.rows)
-        for day in (day for day, row_count in snapshots.row_counts.items() if row_count == 0):
-            empty = no_rows(self.spark, HISTORY.schema).drop(PARTITION)
-            empty.write.parquet(f"{self.folder}/{PARTITION}={day}", mode="overwrite", compression="snappy")
+        for day, row_count in snapshots.row_counts.items():
+            if row_count == 0:
+                self._save_empty(day)
 
     def days(self) -> list[date]:
         """The dates of the stored snapshots, in rising order, from the names of the partitions."""
@@ -100,6 +100,14 @@ class SnapshotFolder:
         """The last snapshot dated ``day`` or earlier."""
         return self.read_version(version_on(self.days(), day))
 
+    def _save_empty(self, day: date) -> None:
+        """Spark replaces only partitions for which it has rows, which would leave those of an earlier run."""
+        partition = f"{self.folder}/{PARTITION}={day}"
+        if files.names_in(self.spark, partition):
+            no_rows(self.spark, HISTORY.schema).drop(PARTITION).write.parquet(partition, mode="overwrite")
+        else:
+            files.make_folder(self.spark, partition)
+
 
 def _of_days(snapshots: DataFrame, days: Sequence[date]) -> DataFrame:
     return snapshots.filter(F.col(PARTITION).isin(list(days)))

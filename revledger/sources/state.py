@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -17,12 +17,11 @@ from revledger.sources.published import PublishedFolder, Version
 LAYER_RATIO = 8
 
 
-@dataclass(frozen=True)
-class Layers:
-    """The folders of a state table from oldest to newest, and how many changes went into each."""
+class Layer(NamedTuple):
+    """A folder with one row per key, and the number of changes that went into it."""
 
-    folders: list[str]
-    sizes: list[int]
+    folder: str
+    size: int
 
 
 @dataclass(frozen=True)
@@ -39,41 +38,44 @@ class StateTable:
     store: PublishedFolder
     table: Table
     combine: Callable[[DataFrame], DataFrame]
+    partition_by: Sequence[str] = ()
 
     @classmethod
     def latest_of(cls, store: PublishedFolder, log: ChangeLog) -> StateTable:
         """The newest row of each record of a change log. Older and repeated rows change nothing."""
         return cls(store, log, partial(latest_by_key, keys=[log.key]))
 
-    def layers(self, version: Version) -> Layers:
-        """What the table consists of at a version."""
-        return Layers(version.folders_of(self.table.name), list(version.notes.get(self.table.name, ())))
-
     def read(self) -> DataFrame:
         """The table as last published."""
-        version = self.store.latest()
-        rows = self.read_layered(self.layers(version))
-        return self.combine(rows) if len(self.layers(version).folders) > 1 else rows
-
-    def read_layered(self, layers: Layers) -> DataFrame:
-        """The rows of all layers, not yet combined, for readers that pick some keys first."""
-        return self.store.read(layers.folders, self.table.schema)
-
-    def stage(self, base: Version, changes: DataFrame) -> Layers:
-        """Write what the table consists of after ``changes``, without publishing it."""
-        stored, size = self.layers(base), changes.count()
-        if size == 0:
-            return stored
-        kept = len(stored.folders)
-        while kept and stored.sizes[kept - 1] <= LAYER_RATIO * size:
-            kept -= 1
-            size += stored.sizes[kept]
-        merged = changes.unionByName(self.store.read(stored.folders[kept:], self.table.schema))
-        folder = self.store.write(self.combine(merged.select(*self.table.columns)))
-        return Layers([*stored.folders[:kept], folder], [*stored.sizes[:kept], size])
-
-    def upsert(self, changes: DataFrame, **notes: Any) -> None:
-        """Apply a batch, wholly or not at all. ``notes`` are published with it."""
+        layers = self.layers(self.store.latest())
+        return self.combine(self.read_layers(layers)) if len(layers) > 1 else self.read_layers(layers)
+
+    def upsert(self, changes: DataFrame, size: int | None = None, **notes: Any) -> None:
+        """Apply a batch, wholly or not at all. ``size`` spares counting it; ``notes`` are published with it."""
         base = self.store.latest()
-        layers = self.stage(base, changes)
-        self.store.publish(base, {self.table.name: layers.folders}, {self.table.name: layers.sizes, **notes})
+        self.publish(base, self.stage(base, changes, size), {}, notes)
+
+    def layers(self, version: Version) -> list[Layer]:
+        """What the table consists of at a version, from oldest to newest."""
+        return list(map(Layer, version.folders_of(self.table.name), version.notes.get(self.table.name, ())))
+
+    def read_layers(self, layers: Sequence[Layer]) -> DataFrame:
+        """The rows of some layers, not yet combined, for readers that pick some keys first."""
+        return self.store.read([layer.folder for layer in layers], self.table.schema)
+
+    def stage(self, base: Version, changes: DataFrame, size: int | None = None) -> list[Layer]:
+        """The layers after ``changes``, which the last one holds. It is written but not yet published."""
+        kept, merged = self.layers(base), []
+        size = changes.count() if size is None else size
+        while kept and kept[-1].size <= LAYER_RATIO * size:
+            merged.append(kept.pop())
+            size += merged[-1].size
+        rows = self.combine(changes.select(*self.table.columns).unionByName(self.read_layers(merged)))
+        return [*kept, Layer(self.store.write(rows, self.partition_by), size)]
+
+    def publish(
+        self, base: Version, layers: Sequence[Layer], others: Mapping[str, Sequence[str]], notes: Mapping[str, Any]
+    ) -> Version:
+        """Publish staged layers, together with other datasets of the same folder."""
+        folders, sizes = zip(*layers)
+        return self.store.publish(base, {self.table.name: folders, **others}, {self.table.name: sizes, **notes})

@@ -10,6 +10,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revledger.operators.frames import stack
 from revledger.operators.skew import HotKeys, find_hot_keys
 from revledger.schemas import CHANGE_LOGS, CHANGED_AT, FILED_ON, PRODUCT_ITEM, ChangeLog, Table
 from revledger.sources.parquet import read_parquet
@@ -39,7 +40,8 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
     if absent := [name for name in required if name not in rows.columns]:
         raise ValueError(f"{table.name} needs the columns {absent}")
     given = {name: F.col(name) for name in rows.columns}
-    return rows.select([given.get(each.name, F.lit(None)).cast(each.dataType).alias(each.name) for each in table.schema])
+    typed = [given.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name) for field in table.schema]
+    return rows.select(*typed)
 
 
 @dataclass(frozen=True, eq=False)
@@ -87,3 +89,8 @@ class ChangeLogs:
     def filed_after(self, day: date) -> ChangeLogs:
         """The rows that the run that loads ``day`` did not see yet."""
         return self.map(lambda log: log.filter(F.col(FILED_ON) > day))
+
+
+def per_log(logs: ChangeLogs, derive: Callable[[ChangeLog, DataFrame], DataFrame]) -> DataFrame:
+    """What ``derive`` makes of each log, as one table with the log's name in ``log_name``."""
+    return stack(derive(table, log).select(F.lit(table.name).alias("log_name"), "*") for table, log in logs)

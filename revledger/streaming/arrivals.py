@@ -53,13 +53,13 @@ def arrival_matches(spark: SparkSession, root: str, together_within: timedelta =
     return _first_seen(spark, root).read().withColumn("match_state", match_state)
 
 
-def count_volume(streams: ChangeLogs, root: str, interval: str | None = None) -> StreamingQuery:
+def count_volume(logs: ChangeLogs, root: str, interval: str | None = None) -> StreamingQuery:
     """Keep each log's changes per clock hour, and how many of them were filed late.
 
     The calendar bounds these counts, so Spark's state store holds them and every batch publishes them whole.
     """
-    store = PublishedFolder(streams.spark, root)
-    return follow(hourly_volume(streams), root, lambda counts, _: store.replace(_VOLUME, counts), interval, "complete")
+    store = PublishedFolder(logs.spark, root)
+    return follow(hourly_volume(logs), root, lambda counts, _: store.replace(_VOLUME, counts), interval, "complete")
 
 
 def counted_volume(spark: SparkSession, root: str) -> DataFrame:

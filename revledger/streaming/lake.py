@@ -4,27 +4,33 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from revledger.jobs.ingest import IngestedLogs
+from revledger.operators.frames import distinct_days, unseen_rows
 from revledger.schemas import FILED_ON, ChangeLog
-from revledger.sources.parquet import append_unseen, read_appended
+from revledger.sources.parquet import AppendedFolder
 from revledger.sources.published import PublishedFolder
 from revledger.sources.state import StateTable
 from revledger.streaming.batches import follow, follow_once
 
 
 def append_changes(changes: DataFrame, root: str, interval: str | None = None) -> StreamingQuery:
-    """Append a change stream to a stored log, keeping one copy of each row however much later another comes."""
+    """Append a change stream to a stored log, keeping one copy of each row however much later another comes.
+
+    Copies share their filing day, so a batch is compared only with what is stored for its own days.
+    """
+    stored = _stored_log(changes.sparkSession, root, changes.schema)
 
     def apply(batch: DataFrame, _: int) -> None:
-        append_unseen(batch.distinct(), f"{root}/log", batch.columns, dated_by=FILED_ON)
+        stored.append(unseen_rows(batch, stored.read_around(distinct_days(batch, FILED_ON))))
 
     return follow(changes, root, apply, interval)
 
 
 def appended_changes(spark: SparkSession, root: str, log: ChangeLog) -> DataFrame:
     """The log that ``append_changes`` has stored."""
-    return read_appended(spark, log.schema, f"{root}/log")
+    return _stored_log(spark, root, log.schema).read()
 
 
 def ingest_lines(lines: DataFrame, root: str, interval: str | None = None) -> StreamingQuery:
@@ -41,3 +47,7 @@ def maintain_latest(changes: DataFrame, root: str, log: ChangeLog, interval: str
 def latest_states(spark: SparkSession, root: str, log: ChangeLog) -> DataFrame:
     """The states that ``maintain_latest`` has stored, as of its last finished batch."""
     return StateTable.latest_of(PublishedFolder(spark, root), log).read()
+
+
+def _stored_log(spark: SparkSession, root: str, schema: StructType) -> AppendedFolder:
+    return AppendedFolder(spark, f"{root}/log", schema, dated_by=FILED_ON)

@@ -2,30 +2,17 @@
 
 from __future__ import annotations
 
-from typing import Any
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from revledger.jobs.incremental import LiveSeries
-from revledger.plans.quality import per_log
-from revledger.schemas import CHANGE_LOGS
-from revledger.session import cached
+from revledger.jobs.incremental import LiveSeries, as_records
 from revledger.sources.tables import ChangeLogs
 from revledger.streaming.batches import follow_once
 
 
-def refresh_series(streams: ChangeLogs, root: str, interval: str | None = None) -> StreamingQuery:
+def refresh_series(logs: ChangeLogs, root: str, interval: str | None = None) -> StreamingQuery:
     """Keep the ``LiveSeries`` at ``root`` up to date.
 
     The three streams run as one query, so that a single checkpoint says which files the series has taken in.
     """
-    series = LiveSeries(streams.spark, root)
-
-    def refresh(mixed: DataFrame, **notes: Any) -> None:
-        with cached(mixed) as rows:
-            logs = (rows.filter(F.col("log_name") == log.name).select(*log.columns) for log in CHANGE_LOGS)
-            series.refresh(ChangeLogs(*logs), **notes)
-
-    return follow_once(per_log(streams, lambda _, stream: stream), series.store, refresh, interval)
+    series = LiveSeries(logs.spark, root)
+    return follow_once(as_records(logs), series.store, series.refresh_records, interval)

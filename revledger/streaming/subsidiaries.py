@@ -18,7 +18,7 @@ from revledger.operators.latest import unpack
 from revledger.operators.skew import find_hot_keys
 from revledger.plans.purchases import or_unknown
 from revledger.schemas import CHANGED_AT, Table, struct_of
-from revledger.session import checkpointed
+from revledger.session import checkpointed_with_count
 from revledger.sources.published import PublishedFolder
 from revledger.sources.state import StateTable
 from revledger.streaming.batches import follow_once
@@ -42,17 +42,17 @@ def maintain_subsidiary_history(extra_info: DataFrame, root: str, interval: str
     table = _table(extra_info.sparkSession, root)
 
     def merge(changes: DataFrame, batch: int) -> None:
-        layers = table.layers(table.store.latest())
-        if layers.folders:
-            changes = stack([changes, among(table.read_layered(layers), key_set(changes, "purchase_id"))])
-        moments = checkpointed(changes.groupBy("purchase_id", CHANGED_AT).agg(_subsidiary()))
+        stored = table.layers(table.store.latest())
+        if stored:
+            changes = stack([changes, among(table.read_layers(stored), key_set(changes, "purchase_id"))])
+        moments, size = checkpointed_with_count(changes.groupBy("purchase_id", CHANGED_AT).agg(_subsidiary()))
         named = moments.withColumn("subsidiary", or_unknown("subsidiary"))
         versions = version_history(named, find_hot_keys(moments, ["purchase_id"]), ["subsidiary"])
         openings = versions.select("purchase_id", F.col("valid_from").alias(CHANGED_AT), "valid_to")
         revised = stack(
             [moments.withColumn("opens_version", F.lit(False)), openings.withColumn("opens_version", F.lit(True))]
         )
-        table.upsert(revised.withColumn("merged_in_batch", F.lit(batch).cast("long")), batch=batch)
+        table.upsert(revised.withColumn("merged_in_batch", F.lit(batch).cast("long")), size, batch=batch)
 
     return follow_once(extra_info, table.store, merge, interval)
 
