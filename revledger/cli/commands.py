@@ -16,7 +16,7 @@ from revledger.jobs.measured import run_daily_measured
 from revledger.operators import scd2
 from revledger.operators.checks import interval_faults
 from revledger.operators.scd2 import Versioning
-from revledger.plans import gmv, landing, monitoring, quality, rankings, reports, restatements, trends
+from revledger.plans import bookings, gmv, landing, monitoring, quality, rankings, reports, restatements, trends
 from revledger.schemas import PURCHASE, SERIES
 from revledger.sources import catalog
 from revledger.sources.history import LiveHistory, write_history
@@ -142,12 +142,15 @@ REPORTS: dict[str, Command] = {
     "restated-days": restatements.restated_days,
     "restatement-causes": restatements.causes,
     "restatement-bridge": restatements.bridge,
+    "monthly-bookings": bookings.monthly_bookings,
+    "settlement-curve": bookings.settlement_curve,
     "late-data-estimate": trends.late_data_estimate,
     "duplicate-current": quality.duplicate_current,
     "repeated-keys": quality.repeated_surrogate_keys,
     "faulty-intervals": faulty_intervals,
     "wrong-running-totals": quality.wrong_running_totals,
     "rule-failures": quality.rule_failures,
+    "misspelt-subsidiaries": quality.misspelt_subsidiaries,
     "pending-arrivals": quality.pending_arrivals,
     "schema-drift": landing.schema_drift,
     "freshness": monitoring.freshness,

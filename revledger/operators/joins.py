@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revledger.operators.frames import stack
 from revledger.operators.skew import SALT, HotKeys
 from revledger.session import checkpointed_with_count
 
@@ -48,14 +49,28 @@ def equi_join(
     """
     renamed = {name: f"_right_{name}" for name in on}
     matches = [
-        F.col(name).eqNullSafe(F.col(other)) if nulls_match else F.col(name) == F.col(other)
-        for name, other in renamed.items()
+        F.equal_null(name, other) if nulls_match else F.col(name) == F.col(other) for name, other in renamed.items()
     ]
     if condition is not None:
         matches.append(condition)
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def full_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A full outer join, with null as a value, in which adaptive execution can split a hot key.
+
+    It never splits a real one. Here each side gets a row of nulls for the keys it lacks, and the join is inner.
+    """
+    sides = stack([left.select(*on, F.lit(1).alias("_left")), right.select(*on, F.lit(1).alias("_right"))])
+    keys = sides.groupBy(*on).agg(F.max("_left").alias("_left"), F.max("_right").alias("_right"))
+    one_sided = keys.filter(F.isnull("_left") != F.isnull("_right"))
+    padded = [
+        stack([rows, one_sided.filter(F.isnull(side)).select(*on)])
+        for rows, side in ((left, "_left"), (right, "_right"))
+    ]
+    return equi_join(*padded, on, "inner", nulls_match=True)
+
+
 def salted_join(
     facts: DataFrame,
     dimension: DataFrame,

@@ -29,7 +29,7 @@ def image(log: DataFrame, keys: Sequence[str], columns: Sequence[str], order_by:
 
 def unpack(struct: str, columns: Sequence[str], suffix: str = "") -> list[Column]:
     """Fields of a struct column as columns of their own."""
-    return [F.col(struct)[name].alias(name + suffix) for name in columns]
+    return [F.col(f"{struct}.{name}").alias(name + suffix) for name in columns]
 
 
 def latest_by_key(

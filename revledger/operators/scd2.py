@@ -114,7 +114,8 @@ def merge(
 
     A current version whose figures the first snapshot repeats lives on until that stretch of snapshots ends.
     Every other current version is closed on the first day, and every other stretch becomes a new version.
-    Closed versions pass through without a join.
+    Closed versions pass through without a join. The current ones reach theirs straight from a shuffle, so
+    adaptive execution splits the rows of a key that a damaged history holds very often.
     """
     if not days:
         return history

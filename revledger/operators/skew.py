@@ -7,8 +7,10 @@ freshly deduplicated log does not, and windows are never split, so those need th
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,38 +26,43 @@ SAMPLE_FRACTION = 0.001
 MIN_SAMPLED_ROWS = 10
 # A key outside the most frequent thousand holds under 0.1% of the rows and is processed like any other.
 MAX_HOT_KEYS = 1000
-# A key is cut into pieces of at most this part of what a task would get if rows were spread evenly.
-PIECE_OF_FAIR_SHARE = 0.25
+# Both are parts of what a task would get if rows were spread evenly: from where on a key is hot, and how large
+# its pieces may be. Together the hot keys thus get a few dozen pieces per task at most.
+HOT_FROM_FAIR_SHARE = 1 / 4
+PIECE_OF_FAIR_SHARE = 1 / 16
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of ``columns`` to spread, known by their hashes, and the number of pieces for each.
+    """The values of ``columns`` to spread. ``pieces`` gives their hashes for each number of pieces.
 
     They decide only where rows are processed. Results are the same for any choice, including none.
     """
 
     columns: tuple[str, ...]
-    hashes: tuple[int, ...] = ()
-    pieces: int = 1
+    pieces: Mapping[int, Sequence[int]] = field(default_factory=dict)
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.pieces)
+
+    @cached_property
+    def piece_count(self) -> Column:
+        """Into how many pieces a row's key is cut."""
+        key = F.xxhash64(*self.columns)
+        return F.coalesce(*[F.when(key.isin(*hashes), count) for count, hashes in self.pieces.items()], F.lit(1))
 
     @property
     def is_hot(self) -> Column:
         """Whether a row has one of the keys."""
-        return F.xxhash64(*self.columns).isin(*self.hashes) if self else F.lit(False)
+        return self.piece_count > 1
 
     def scatter(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
         """Assign each row to one piece of its key. The salt is a hash, so a retried task repeats it."""
-        piece = F.pmod(F.hash(*spread_by), F.lit(self.pieces))
-        return rows.withColumn(SALT, F.when(self.is_hot, piece).otherwise(0))
+        return rows.withColumn(SALT, F.pmod(F.xxhash64(*spread_by), self.piece_count).cast("int"))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every piece of its key."""
-        last_piece = F.when(self.is_hot, self.pieces - 1).otherwise(0)
-        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_piece)) if self else F.lit(0))
+        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self.piece_count - 1)))
 
     def colocate(self, rows: DataFrame) -> DataFrame:
         """Prepare ``rows`` for a chain of ever coarser groupings that ends at the key.
@@ -82,7 +89,10 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
         .orderBy(F.desc("count"), "key")
         .take(MAX_HOT_KEYS + 1)
     )
-    sampled = counts.pop(None, 0)
-    piece_size = max(PIECE_OF_FAIR_SHARE * sampled / shuffle_partitions(rows.sparkSession), MIN_SAMPLED_ROWS)
-    hot = {key: count for key, count in counts.items() if count > piece_size}
-    return HotKeys(tuple(columns), tuple(hot), math.ceil(max(hot.values(), default=1) / piece_size))
+    fair_share = counts.pop(None, 0) / shuffle_partitions(rows.sparkSession)
+    pieces = defaultdict(list)
+    for key, count in counts.items():
+        if count > max(HOT_FROM_FAIR_SHARE * fair_share, MIN_SAMPLED_ROWS):
+            # Powers of two keep the number of cases that a row is tested against small.
+            pieces[2 ** math.ceil(math.log2(count / (PIECE_OF_FAIR_SHARE * fair_share)))].append(key)
+    return HotKeys(tuple(columns), dict(pieces))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -33,11 +33,10 @@ def validate(lines: DataFrame) -> DataFrame:
     - ``bad_value``: a field does not fit its column. It is never loaded as null, which would lose revenue.
     - ``accepted``. Fields that the log does not declare are ignored.
     """
-    fields = object_fields(F.col("payload"), [field.name for field in LOG_FIELDS])
-    parsed = on_all_cores(lines, "line_id").withColumn("_fields", fields)
-    typed = parsed.withColumns({field.name: _typed(field) for field in LOG_FIELDS})
-    verdicts = [F.when(F.col("log_name") == log.name, _verdict(log)) for log in CHANGE_LOGS]
-    return typed.withColumn("verdict", F.coalesce(*verdicts, F.lit("unknown_log"))).drop("_fields")
+    judged = on_all_cores(lines, "line_id")
+    for columns in _validation_steps():
+        judged = judged.withColumns(columns)
+    return judged.drop("_fields")
 
 
 def schema_drift(lines: DataFrame) -> DataFrame:
@@ -58,8 +57,19 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     )
 
 
+@cache
+def _validation_steps() -> list[dict[str, Column]]:
+    """Parse, convert and judge. The expressions are large, so a stream should not build them for every batch."""
+    verdicts = [F.when(F.col("log_name") == log.name, _verdict(log)) for log in CHANGE_LOGS]
+    return [
+        {"_fields": object_fields(F.col("payload"), [field.name for field in LOG_FIELDS])},
+        {field.name: _typed(field) for field in LOG_FIELDS},
+        {"verdict": F.coalesce(*verdicts, F.lit("unknown_log"))},
+    ]
+
+
 def _text(name: str) -> Column:
-    return F.col("_fields")[name]
+    return F.col(f"_fields.{name}")
 
 
 def _typed(field: StructField) -> Column:

@@ -14,7 +14,7 @@ from revledger.operators.joins import equi_join
 from revledger.operators.ranking import running_total
 from revledger.operators.scd2 import current
 from revledger.operators.skew import find_hot_keys
-from revledger.plans.purchases import purchase_states, with_item
+from revledger.plans.purchases import purchase_states, subsidiary_states, with_item
 from revledger.schemas import CHANGED_AT, EXTRA_INFO, FILED_ON, PRODUCT_ITEM, PURCHASE, SERIES, ChangeLog
 from revledger.sources.tables import ChangeLogs, per_log
 
@@ -110,6 +110,19 @@ def orphan_records(logs: ChangeLogs) -> DataFrame:
     return stack(orphans(table, log) for table, log in logs if table in PARTNER_LOGS)
 
 
+def misspelt_subsidiaries(logs: ChangeLogs) -> DataFrame:
+    """The subsidiary names that differ from a more frequent one only in case, accents or surrounding spaces.
+
+    Names are compared exactly everywhere else, so each such spelling splits off GMV of its own.
+    """
+    names = subsidiary_states(logs).dropna().groupBy("subsidiary").agg(F.count("*").alias("purchases"))
+    names = names.withColumn("folded", F.collate(F.trim("subsidiary"), "UNICODE_CI_AI"))
+    most_frequent = F.min_by("subsidiary", F.struct(-F.col("purchases"), "subsidiary"))
+    usual = names.groupBy("folded").agg(most_frequent.alias("usual_spelling"))
+    variants = names.join(usual, "folded").filter(F.col("subsidiary") != F.col("usual_spelling"))
+    return variants.select("subsidiary", "usual_spelling", "purchases")
+
+
 def duplicate_current(history: DataFrame) -> DataFrame:
     """The days and subsidiaries with more than one current version, which every current report counts twice."""
     return duplicate_keys(current(history), SERIES.keys, count_as="current_versions")

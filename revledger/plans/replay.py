@@ -19,13 +19,30 @@ from revledger.operators.temporal import edges, on_days, overlap_join, to_interv
 from revledger.plans.gmv import TALLIES, known_amount, series_from_tallies, tally
 from revledger.plans.purchases import purchase_intervals, released, value_intervals
 from revledger.schemas import FILED_ON, SERIES, SNAPSHOT
+from revledger.session import shuffle_partitions
 from revledger.sources.tables import ChangeLogs
 
 
+def series_steps(logs: ChangeLogs, seen_on: Column) -> DataFrame:
+    """How the tallies of each day and subsidiary differ from the snapshot before, wherever they do.
+
+    ``seen_on`` is the first snapshot that sees a log row, or null if none does.
+    """
+    alike = ["order_date", "subsidiary", "valid_from", "valid_to"]
+    # Purchases that are alike are counted first, so that repricing a best seller doesn't multiply each of them.
+    sales = released(purchase_intervals(logs, seen_on)).groupBy("prod_item_id", *alike).count()
+    return (
+        edges(overlap_join(sales, value_intervals(logs, seen_on), logs.hot_items, alike), "snapshot_date")
+        .groupBy(F.col("order_date").alias("reference_date"), "subsidiary", "snapshot_date")
+        .agg(*tally(F.col("sign") * F.col("count")))
+        .filter(F.greatest(*map(F.abs, TALLIES)) > 0)
+    )
+
+
 def snapshots_on(logs: ChangeLogs, days: Sequence[date]) -> DataFrame:
     """For each of the sorted ``days``, the snapshot that a run for that day would give."""
     next_step = F.lead("snapshot_date").over(Window.partitionBy(*SERIES.keys).orderBy("snapshot_date"))
-    intervals = _steps(logs, days).select(
+    intervals = series_steps(logs, first_on_or_after(F.col(FILED_ON), days)).select(
         *SERIES.keys,
         *[_so_far(name).alias(name) for name in TALLIES],
         F.col("snapshot_date").alias("valid_from"),
@@ -41,7 +58,7 @@ def versions_on(logs: ChangeLogs, days: Sequence[date]) -> DataFrame:
     The snapshots themselves are never laid out, so the work grows with the number of versions only.
     """
     of_snapshot = ["subsidiary", "snapshot_date"]
-    steps = _with_later_days(_steps(logs, days)).withColumns(
+    steps = _with_later_days(series_steps(logs, first_on_or_after(F.col(FILED_ON), days))).withColumns(
         {f"{name}_to_date": running_total(name, of_snapshot, "reference_date") for name in ("amount", "priced")}
     )
     totals = steps.select(
@@ -57,20 +74,6 @@ def versions_on(logs: ChangeLogs, days: Sequence[date]) -> DataFrame:
     return to_intervals(totals.withColumns(figures), SERIES.keys, SERIES.tracked).filter("transaction_count > 0")
 
 
-def _steps(logs: ChangeLogs, days: Sequence[date]) -> DataFrame:
-    """How the tallies of each day and subsidiary differ from the snapshot before, wherever they do."""
-    seen_on = first_on_or_after(F.col(FILED_ON), days)
-    alike = ["order_date", "subsidiary", "valid_from", "valid_to"]
-    # Purchases that are alike are counted first, so that repricing a best seller doesn't multiply each of them.
-    sales = released(purchase_intervals(logs, seen_on)).groupBy("prod_item_id", *alike).count()
-    return (
-        edges(overlap_join(sales, value_intervals(logs, seen_on), logs.hot_items, alike), "snapshot_date")
-        .groupBy(F.col("order_date").alias("reference_date"), "subsidiary", "snapshot_date")
-        .agg(*tally(F.col("sign") * F.col("count")))
-        .filter(F.greatest(*map(F.abs, TALLIES)) > 0)
-    )
-
-
 def _with_later_days(steps: DataFrame) -> DataFrame:
     """Add a step of zero wherever a snapshot changed an earlier day, since that moves the running total.
 
@@ -81,7 +84,7 @@ def _with_later_days(steps: DataFrame) -> DataFrame:
     of_day = Window.partitionBy("subsidiary", day).orderBy(snapshot)
     is_earliest = F.row_number().over(Window.partitionBy("subsidiary", snapshot).orderBy(day)) == 1
     steps = (
-        steps.repartition("subsidiary")
+        steps.repartition(shuffle_partitions(steps.sparkSession), "subsidiary")
         .withColumn("_restatement", F.when(is_earliest, F.struct(snapshot.alias("on"), day.alias("since"))))
         .withColumns({"_previous": F.lag(snapshot).over(of_day), "_next": F.lead(snapshot).over(of_day)})
         .withColumn("_restatements", F.collect_list("_restatement").over(Window.partitionBy("subsidiary")))

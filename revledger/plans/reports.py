@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revledger.functions.dates import date_array, year_month
-from revledger.functions.money import difference
+from revledger.functions.money import difference, or_zero
 from revledger.operators.frames import in_period, stack
+from revledger.operators.joins import full_join
 from revledger.operators.ranking import best_first, running_total, sort_with_ties, top_n_per_group
 from revledger.operators.scd2 import as_of, believed_on, current, for_key
 from revledger.schemas import SERIES
@@ -75,8 +76,8 @@ def compare_views(history: DataFrame, first: date, last: date, seen_on: date) ->
     period = in_period(history, "reference_date", first, last)
     then = as_of(period, seen_on).select(*SERIES.keys, F.col("gmv_daily").alias("gmv_then"))
     now = current(period).select(*SERIES.keys, F.col("gmv_daily").alias("gmv_now"))
-    compared = then.join(now, list(SERIES.keys), "full").withColumn("difference", difference("gmv_now", "gmv_then"))
-    return compared.orderBy(*SERIES.keys)
+    compared = full_join(then, now, SERIES.keys).withColumn("difference", difference("gmv_now", "gmv_then"))
+    return sort_with_ties(compared, *SERIES.keys)
 
 
 def record_versions(history: DataFrame, day: date | None, subsidiary: str) -> DataFrame:
@@ -103,6 +104,36 @@ def drift(history: DataFrame) -> DataFrame:
     return keys.withColumn("drift", difference("gmv_current", "gmv_first"))
 
 
+def merge_preview(history: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Per subsidiary, what merging one snapshot would do to its days and its total, without doing it.
+
+    A load from an incomplete log shows here as many vanished days before it reaches any report.
+    """
+    sides = [
+        rows.select(*SERIES.columns, F.lit(1).alias(side))
+        for side, rows in (("before", current(history)), ("after", snapshot))
+    ]
+    before, after = F.col("before"), F.col("after")
+    days = (
+        stack(sides)
+        .groupBy(*SERIES.columns)
+        .agg(F.count(before).alias("before"), F.count(after).alias("after"))
+        .groupBy(*SERIES.keys)
+        .agg(
+            F.when(F.sum(before) == 0, "added")
+            .when(F.sum(after) == 0, "vanished")
+            .when(F.min(F.least(before, after)) == 0, "restated")
+            .otherwise("unchanged")
+            .alias("fate"),
+            *[F.sum(F.col("gmv_daily") * F.col(side)).alias(f"gmv_{side}") for side in ("before", "after")],
+        )
+    )
+    return days.groupBy("subsidiary").agg(
+        *[F.count_if(F.col("fate") == fate).alias(fate) for fate in ("added", "restated", "vanished", "unchanged")],
+        *[or_zero(F.sum(name)).alias(name) for name in ("gmv_before", "gmv_after")],
+    )
+
+
 def partition_summary(history: DataFrame) -> DataFrame:
     """What each ``snapshot_date`` partition holds."""
     return history.groupBy("snapshot_date").agg(

@@ -55,8 +55,8 @@ def forecast(series: DataFrame, today: date, horizon: int = 14, min_training_day
     ahead = F.col("days_ahead")
     weeks_back = -(ahead + weekday) / WEEK
     return (
-        model.withColumn("days_ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-        .filter((ahead + weekday) % WEEK == 0)
+        model.withColumn("days_ahead", F.explode(F.sequence(-weekday, F.lit(horizon), F.lit(WEEK))))
+        .filter(ahead > 0)
         .select(
             "subsidiary",
             F.date_add(F.lit(today), ahead).alias("forecast_date"),

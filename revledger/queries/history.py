@@ -12,15 +12,23 @@ from revledger.jobs.recovery import catch_up
 from revledger.operators import scd2
 from revledger.operators.frames import distinct_days
 from revledger.operators.scd2 import Versioning
-from revledger.plans.reports import partition_summary
+from revledger.plans.reports import merge_preview, partition_summary
 from revledger.queries.periods import FIRST_QUARTER_CLOSE
 from revledger.schemas import HISTORY, SERIES, SNAPSHOT
 from revledger.session import scratch_folder, side_by_side
 from revledger.sources.catalog import create_history_table, load_history_table
 from revledger.sources.history import LiveHistory, write_history
+from revledger.sources.snapshots import at_version
 from revledger.sources.tables import table_in
 
 
+def scd2_merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the history's current figures would gain, lose and have restated once it has caught up."""
+    snapshots = table_in(spark, data_dir, SNAPSHOT)
+    days = distinct_days(snapshots, "snapshot_date")
+    return merge_preview(table_in(spark, data_dir, HISTORY), at_version(snapshots, days, len(days) - 1))
+
+
 def scd2_merge_changed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after the next waiting snapshot, with new versions only where figures changed."""
     return _merge_next(spark, data_dir, Versioning.CHANGED)

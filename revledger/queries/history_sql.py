@@ -1,6 +1,6 @@
 """The results of ``queries.history`` in DuckDB SQL."""
 
-from revledger.queries.common_sql import FIRST_QUARTER_CLOSE, run_time, stretches
+from revledger.queries.common_sql import CURRENT, FIRST_QUARTER_CLOSE, run_time, stretches
 from revledger.schemas import HISTORY, SERIES
 
 _NEXT_SNAPSHOT = "(FROM gmv_snapshot WHERE snapshot_date = (SELECT min(snapshot_date) FROM gmv_snapshot))"
@@ -26,6 +26,22 @@ def _merged(snapshots: str, continues: str) -> str:
     """
 
 
+MERGE_PREVIEW = f"""
+SELECT subsidiary, count(*) FILTER (NOT was_there) AS added,
+       count(*) FILTER (was_there AND is_there AND NOT same) AS restated, count(*) FILTER (NOT is_there) AS vanished,
+       count(*) FILTER (same) AS unchanged, coalesce(sum(gmv_before), 0) AS gmv_before,
+       coalesce(sum(gmv_after), 0) AS gmv_after
+FROM (
+    SELECT coalesce(h.subsidiary, s.subsidiary) AS subsidiary, coalesce(h.reference_date, s.reference_date),
+           count(h.subsidiary) > 0 AS was_there, count(s.subsidiary) > 0 AS is_there, bool_and({_SAME_FIGURES}) AS same,
+           sum(h.gmv_daily) AS gmv_before, max(s.gmv_daily) AS gmv_after
+    FROM {CURRENT} h
+    FULL JOIN (FROM gmv_snapshot WHERE snapshot_date = (SELECT max(snapshot_date) FROM gmv_snapshot)) s
+        ON h.subsidiary = s.subsidiary AND h.reference_date IS NOT DISTINCT FROM s.reference_date
+    GROUP BY 1, 2
+) GROUP BY 1
+"""
+
 MERGED_WHERE_CHANGED = _merged(_NEXT_SNAPSHOT, _SAME_FIGURES)
 
 MERGED_ALWAYS = _merged(_NEXT_SNAPSHOT, "false")

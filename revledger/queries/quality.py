@@ -36,6 +36,11 @@ def check_log_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.rule_failures(ChangeLogs.in_folder(spark, data_dir))
 
 
+def check_subsidiary_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spellings of subsidiaries that split GMV off the usual one, with the number of purchases affected."""
+    return quality.misspelt_subsidiaries(ChangeLogs.in_folder(spark, data_dir))
+
+
 def cdc_duplicate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The redelivered, superseded and conflicting rows of each log."""
     return quality.duplicate_profile(ChangeLogs.in_folder(spark, data_dir))

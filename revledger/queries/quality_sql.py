@@ -51,6 +51,13 @@ RULE_FAILURES = " UNION ALL ".join(
     for log, name, rule in _RULES
 )
 
+MISSPELT_SUBSIDIARIES = f"""
+SELECT subsidiary, first(subsidiary) OVER alike AS usual_spelling, count(*) AS purchases
+FROM {latest(EXTRA_INFO)} GROUP BY subsidiary
+WINDOW alike AS (PARTITION BY lower(strip_accents(trim(subsidiary, ' '))) ORDER BY count(*) DESC, subsidiary)
+QUALIFY subsidiary <> usual_spelling
+"""
+
 DUPLICATE_PROFILE = " UNION ALL ".join(
     f"""
     SELECT '{log.name}' AS log_name, coalesce(sum(copies), 0)::BIGINT AS row_count,

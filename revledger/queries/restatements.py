@@ -1,10 +1,10 @@
-"""What has changed since the close of the first quarter, and why."""
+"""How reported figures have changed, why, and how long after the fact."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revledger.plans import restatements
+from revledger.plans import bookings, restatements
 from revledger.queries.periods import FIRST_QUARTER_CLOSE
 from revledger.sources.tables import ChangeLogs
 
@@ -22,3 +22,13 @@ def restatement_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 def gmv_restatement_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's way from its GMV at the close to the present one: added, removed, moved and repriced."""
     return restatements.bridge(ChangeLogs.in_folder(spark, data_dir), FIRST_QUARTER_CLOSE)
+
+
+def gmv_monthly_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each month-end close books for its own month, and as adjustments to months already closed."""
+    return bookings.monthly_bookings(ChangeLogs.in_folder(spark, data_dir))
+
+
+def gmv_settlement_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the present GMV was known a number of days after its order day."""
+    return bookings.settlement_curve(ChangeLogs.in_folder(spark, data_dir))

@@ -1,6 +1,7 @@
 """The results of ``queries.restatements`` in DuckDB SQL."""
 
-from revledger.queries.common_sql import FIRST_QUARTER_CLOSE, sales, series
+from revledger.queries.common_sql import ALL_ARRIVALS, FIRST_QUARTER_CLOSE, numbered, sales, series, snapshots
+from revledger.queries.purchases_sql import TIMELINE
 
 RESTATED_DAYS = f"""
 SELECT *, (coalesce(gmv_now, 0) - coalesce(gmv_then, 0))::DECIMAL(28, 2) AS difference
@@ -55,3 +56,31 @@ FROM (
     FROM n LEFT JOIN t ON t.purchase_id = n.purchase_id
 ) GROUP BY 1, 2
 """
+
+_CLOSES = f"(SELECT DISTINCT last_day(transaction_date) AS snapshot_date FROM {ALL_ARRIVALS})"
+
+MONTHLY_BOOKINGS = f"""
+WITH s AS (FROM {snapshots(_CLOSES)} JOIN {numbered(_CLOSES)} USING (snapshot_date)), moves AS (
+    SELECT snapshot_date AS closed_on, last_day(reference_date) AS due_on, subsidiary, gmv_daily AS amount FROM s
+    UNION ALL SELECT next_date, last_day(reference_date), subsidiary, -gmv_daily FROM s WHERE next_date IS NOT NULL
+), closes AS (
+    SELECT closed_on, subsidiary, coalesce(sum(amount) FILTER (due_on = closed_on), 0)::DECIMAL(28, 2) AS own_month,
+           coalesce(sum(amount) FILTER (due_on < closed_on), 0)::DECIMAL(28, 2) AS earlier_months,
+           coalesce(sum(amount) FILTER (due_on > closed_on OR due_on IS NULL), 0)::DECIMAL(28, 2) AS unassigned
+    FROM moves GROUP BY 1, 2
+)
+SELECT *, (sum(own_month + earlier_months + unassigned) OVER w)::DECIMAL(28, 2) AS gmv_to_date
+FROM closes WHERE own_month <> 0 OR earlier_months <> 0 OR unassigned <> 0
+WINDOW w AS (PARTITION BY subsidiary ORDER BY closed_on)
+"""
+
+SETTLEMENT_CURVE = f"""
+WITH t AS (FROM ({TIMELINE}) WHERE release_date IS NOT NULL), moves AS (
+    SELECT valid_from - order_date AS age, purchase_value AS amount FROM t
+    UNION ALL SELECT valid_to - order_date, -purchase_value FROM t
+)
+SELECT greatest(age, 0)::INT AS days_after_order, sum(amount)::DECIMAL(28, 2) AS net_change,
+       (sum(sum(amount)) OVER (ORDER BY days_after_order))::DECIMAL(28, 2) AS gmv_known,
+       gmv_known::DOUBLE / nullif(sum(sum(amount)) OVER (), 0)::DOUBLE AS known_share
+FROM moves WHERE age IS NOT NULL GROUP BY 1 HAVING sum(amount) <> 0
+"""

@@ -65,6 +65,7 @@ STATEMENTS = {
     purchases.purchase_version_history: purchases_sql.VERSION_HISTORY,
     purchases.purchase_timeline: purchases_sql.TIMELINE,
     purchases.item_value_at_order: purchases_sql.VALUE_AT_ORDER,
+    history.scd2_merge_preview: history_sql.MERGE_PREVIEW,
     history.scd2_merge_changed: history_sql.MERGED_WHERE_CHANGED,
     history.scd2_merge_always: history_sql.MERGED_ALWAYS,
     history.scd2_catch_up: history_sql.CAUGHT_UP,
@@ -82,6 +83,7 @@ STATEMENTS = {
     quality.check_scd2_intervals: quality_sql.INTERVAL_FAULTS,
     quality.check_accumulated: quality_sql.WRONG_RUNNING_TOTALS,
     quality.check_log_rules: quality_sql.RULE_FAILURES,
+    quality.check_subsidiary_spellings: quality_sql.MISSPELT_SUBSIDIARIES,
     quality.cdc_duplicate_profile: quality_sql.DUPLICATE_PROFILE,
     quality.pending_arrivals: quality_sql.PENDING_ARRIVALS,
     quality.orphan_records: quality_sql.ORPHAN_RECORDS,
@@ -91,6 +93,8 @@ STATEMENTS = {
     monitoring.run_health: monitoring_sql.RUN_HEALTH,
     restatements.gmv_late_restatement: restatements_sql.RESTATED_DAYS,
     restatements.restatement_causes: restatements_sql.CAUSES,
+    restatements.gmv_monthly_bookings: restatements_sql.MONTHLY_BOOKINGS,
+    restatements.gmv_settlement_curve: restatements_sql.SETTLEMENT_CURVE,
     restatements.gmv_restatement_bridge: restatements_sql.BRIDGE,
     estimates.approx_heavy_keys: estimates_sql.HEAVY_KEYS,
     estimates.gmv_late_data_estimate: estimates_sql.LATE_DATA_ESTIMATE,

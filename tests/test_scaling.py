@@ -8,22 +8,28 @@ import pytest
 from pyspark.sql import functions as F
 
 from revledger.functions.dates import first_on_or_after
+from revledger.operators import scd2
 from revledger.operators.joins import salted_join
 from revledger.operators.ranking import sort_with_ties
 from revledger.operators.skew import find_hot_keys
-from revledger.plans import gmv, rankings, reports
+from revledger.plans import gmv, quality, rankings, reports
 from revledger.plans.landing import validate
 from revledger.plans.replay import versions_on
-from revledger.schemas import HISTORY, LANDING
+from revledger.schemas import HISTORY, LANDING, SERIES
 from revledger.session import tuned
 from revledger.sources.catalog import bucket_logs
-from revledger.sources.history import write_history
+from revledger.sources.history import read_history, write_history
 from revledger.sources.tables import ChangeLogs, table_in
 from tests.compare import bag, listed, physical_plan
-from tests.made_up import day
+from tests.made_up import day, frame
 
 # Plan as for tables that are too large to broadcast and partitions that are too large to merge.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+TINY_PARTITIONS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+}
 
 
 @pytest.fixture(autouse=True)
@@ -53,10 +59,30 @@ def test_a_key_with_a_third_of_the_rows_is_found_and_spread(spark, hot_key):
     with tuned(spark, {"spark.sql.shuffle.partitions": "16"}):
         hot = find_hot_keys(facts, ["key"])
         joined = salted_join(facts, spark.range(5000).toDF("key"), hot, ["id"])
-        assert len(hot.hashes) == 1
+        assert sum(map(len, hot.pieces.values())) == 1
         assert largest_share(joined) < 0.15
 
 
+@pytest.mark.parametrize(
+    "plan",
+    [
+        lambda history: scd2.merge(history, history.distinct(), [day("2023-03-31")], SERIES),
+        lambda history: reports.compare_views(history, day("2023-01-01"), day("2023-01-31"), day("2023-01-31")),
+        quality.wrong_running_totals,
+    ],
+    ids=["merge", "compare_views", "running_totals"],
+)
+def test_joins_on_a_history_full_of_copies_are_split(spark, odd_tables, tmp_path, plan):
+    history = table_in(spark, odd_tables, HISTORY)
+    one = history.filter("is_current AND reference_date = '2023-01-20' AND snapshot_date > '2023-01-31'").first()
+    copies = frame(spark, HISTORY, [tuple(one)] * 20_000).repartition(8)
+    history.union(copies).write.parquet(f"{tmp_path}/history")
+    with tuned(spark, TINY_PARTITIONS):
+        result = plan(read_history(spark, f"{tmp_path}/history"))
+        result.collect()
+    assert "skew=true" in physical_plan(result)
+
+
 def test_sorting_spreads_equal_rows(spark):
     rows = spark.range(0, 80_000, numPartitions=16).select(F.least("id", F.lit(20_000)).alias("value"))
     assert largest_share(sort_with_ties(rows, "value")) < 0.4
