@@ -32,16 +32,23 @@ def daily_measured(logs: ChangeLogs, output: str, run_time: datetime, metrics: s
     run_daily_measured(logs, output, run_time, metrics, timedelta(minutes=deadline))
 
 
-def load(logs: ChangeLogs, root: str, run_time: datetime, versioning: Versioning = Versioning.CHANGED) -> None:
+def load(
+    logs: ChangeLogs,
+    root: str,
+    run_time: datetime,
+    seed: DataFrame | None = None,
+    versioning: Versioning = Versioning.CHANGED,
+) -> None:
     """Save the snapshot of the day before the run time in ROOT/snapshots and merge it into ROOT/history."""
-    Ledger(logs.spark, root, versioning).load(logs, run_time)
+    Ledger(logs.spark, root, versioning, seed).load(logs, run_time)
 
 
 def merge(
     snapshots: DataFrame, root: str, seed: DataFrame | None = None, versioning: Versioning = Versioning.CHANGED
 ) -> None:
-    """Merge the snapshots that the history at ROOT does not have yet."""
-    recovery.catch_up(LiveHistory(snapshots.sparkSession, root, seed), snapshots, versioning=versioning)
+    """Merge the snapshots that are newer than the history at ROOT."""
+    history = LiveHistory(snapshots.sparkSession, root, seed)
+    recovery.catch_up(history, snapshots, recovery.days_after(history.read(), snapshots), versioning)
 
 
 def refresh(logs: ChangeLogs, root: str, filed_after: date | None = None) -> None:
@@ -107,6 +114,7 @@ JOBS: dict[str, Command] = {
     "load": load,
     "backfill": recovery.backfill,
     "rebuild": recovery.rebuild_history,
+    "rebuild-from-snapshots": recovery.rebuild_from_snapshots,
     "merge": merge,
     "refresh": refresh,
     "ingest": ingest,

@@ -15,7 +15,7 @@ from revledger.plans.landing import ACCEPTED, LOG_FIELDS, validate
 from revledger.schemas import CHANGE_LOGS, DAILY_SERIES, LANDING
 from revledger.session import checkpointed, side_by_side
 from revledger.sources import files
-from revledger.sources.parquet import AppendedFolder
+from revledger.sources.appended import AppendedFolder
 from revledger.sources.published import PublishedFolder
 from revledger.sources.tables import ChangeLogs, per_log
 

@@ -20,7 +20,7 @@ from revledger.plans import purchases
 from revledger.plans.gmv import as_snapshot, daily_series
 from revledger.schemas import Table, struct_of
 from revledger.session import checkpointed_with_count, side_by_side
-from revledger.sources.parquet import AppendedFolder
+from revledger.sources.appended import AppendedFolder
 from revledger.sources.snapshots import SnapshotFolder, check_snapshots
 from revledger.sources.tables import ChangeLogs, conform
 

@@ -6,10 +6,11 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from revledger.operators.checks import require_unique
 from revledger.operators.frames import distinct_days
-from revledger.operators.scd2 import Versioning, current, stamp_versions
+from revledger.operators.scd2 import Versioning, current, from_snapshots, stamp_versions
 from revledger.plans.monitoring import loaded_days, missed_days
 from revledger.plans.replay import snapshots_on, versions_on
 from revledger.schemas import SERIES
@@ -35,9 +36,19 @@ def rebuild_history(logs: ChangeLogs, attempts: DataFrame, target: str) -> DataF
 
     Raises ``DuplicateKeyError`` if a key ends up with two current versions.
     """
-    history = write_history(stamp_versions(versions_on(logs, loaded_days(attempts)), SERIES), target)
-    require_unique(current(history), SERIES.keys)
-    return history
+    return _write_verified(versions_on(logs, loaded_days(attempts)), target)
+
+
+def rebuild_from_snapshots(snapshots: DataFrame, target: str, versioning: Versioning = Versioning.CHANGED) -> DataFrame:
+    """Write to a new folder the history of all snapshots, backfilled ones included, and return it read back."""
+    days = distinct_days(snapshots, "snapshot_date")
+    return _write_verified(from_snapshots(snapshots, days, SERIES, versioning), target)
+
+
+def days_after(history: DataFrame, snapshots: DataFrame) -> list[date]:
+    """The dates of those snapshots that are newer than every version of a history."""
+    reached = history.agg(F.max("snapshot_date")).first()[0]
+    return [day for day in distinct_days(snapshots, "snapshot_date") if reached is None or day > reached]
 
 
 def catch_up(
@@ -56,3 +67,9 @@ def catch_up(
     waiting = sorted(set(days).difference(history.runs()))
     for start in range(0, len(waiting), days_per_commit):
         history.merge(check_snapshots(snapshots, waiting[start : start + days_per_commit]), versioning)
+
+
+def _write_verified(versions: DataFrame, target: str) -> DataFrame:
+    history = write_history(stamp_versions(versions, SERIES), target)
+    require_unique(current(history), SERIES.keys)
+    return history

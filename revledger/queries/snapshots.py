@@ -51,7 +51,7 @@ def snapshot_partition_overwrite(spark: SparkSession, data_dir: str) -> DataFram
     folder.write(stamp_snapshot(snapshots, SERIES))
     if days:
         newest = at_version(snapshots, days, len(days) - 1)
-        folder.write(stamp_snapshot(newest, SERIES, run_time_for(days[-1]) + RETRY_DELAY))
+        folder.write_one(stamp_snapshot(newest, SERIES, run_time_for(days[-1]) + RETRY_DELAY))
     return folder.read()
 
 

@@ -1,12 +1,14 @@
 """The few file system calls that jobs need, made through Hadoop so that they work wherever Spark can read.
 
-Nothing here deletes. What a stopped or outrun job leaves behind has a hidden name, which readers skip.
+A job removes only the staging folders that it made itself. Those of a killed job are hidden from readers.
 """
 
 from __future__ import annotations
 
 import posixpath
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -51,22 +53,29 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def staging_for(folder: str) -> str:
-    """An unused hidden path next to ``folder``, in which to prepare its content."""
-    return posixpath.join(posixpath.dirname(folder.rstrip("/")), f".staging-{uuid.uuid4().hex}")
+@contextmanager
+def staging_for(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A new hidden path next to ``folder``, in which to prepare its content. What is left there is removed."""
+    staging = posixpath.join(posixpath.dirname(folder.rstrip("/")), f".staging-{uuid.uuid4().hex}")
+    try:
+        yield staging
+    finally:
+        file_system, made_here = _locate(spark, staging)
+        file_system.delete(made_here, True)
 
 
-def claim(spark: SparkSession, staging: str, folder: str) -> bool:
-    """Give a prepared folder its final name in one step. Of several rivals exactly one gets ``True``.
+def move_into_place(spark: SparkSession, staging: str, folder: str) -> None:
+    """Give a prepared folder its final name in one step. Of several rivals all but one get ``FileExistsError``.
 
     This needs an atomic rename of folders, as HDFS, POSIX and object stores with a hierarchical namespace have.
     """
     file_system, source = _locate(spark, staging)
     _, target = _locate(spark, folder)
-    if file_system.exists(target) or not file_system.rename(source, target):
-        return False
+    file_system.mkdirs(target.getParent())
+    moved = not file_system.exists(target) and file_system.rename(source, target)
     # If a rival came between the test and the rename, Hadoop has moved ours into theirs.
-    return not exists(spark, f"{folder}/{source.getName()}")
+    if not moved or exists(spark, f"{folder}/{source.getName()}"):
+        raise FileExistsError(folder)
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

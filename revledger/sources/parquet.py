@@ -1,17 +1,12 @@
-"""Plain Parquet folders that any tool can read, and three ways of writing them that are safe to retry."""
+"""Reading and writing plain Parquet folders, in ways that are safe to retry."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from revledger.operators.frames import no_rows
 from revledger.session import tuned
 from revledger.sources import files
 
@@ -20,7 +15,6 @@ WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k
 
 # So many that partitions seldom share one. Adaptive execution merges the small ones and splits the large ones.
 _SHUFFLE_BUCKETS = 1024
-_MONTH = "month"
 
 
 def read_parquet(spark: SparkSession, schema: StructType | None, *paths: str, **options: str) -> DataFrame:
@@ -47,10 +41,9 @@ def write_new(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) ->
     spark = rows.sparkSession
     if files.exists(spark, folder):
         raise FileExistsError(folder)
-    staging = files.staging_for(folder)
-    write_unpublished(rows, staging, partition_by)
-    if not files.claim(spark, staging, folder):
-        raise FileExistsError(folder)
+    with files.staging_for(spark, folder) as staging:
+        write_unpublished(rows, staging, partition_by)
+        files.move_into_place(spark, staging, folder)
 
 
 def write_unpublished(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
@@ -65,44 +58,5 @@ def replace_partitions(rows: DataFrame, folder: str, partition_by: Sequence[str]
         _writer(rows, partition_by).option("partitionOverwriteMode", "dynamic").parquet(folder, mode="overwrite")
 
 
-@dataclass(frozen=True)
-class AppendedFolder:
-    """A table that only grows, partitioned by load and by the month of the date or time ``dated_by``.
-
-    Spark's own append mode would pick up the finished tasks of a killed job along with those of its retry.
-    """
-
-    spark: SparkSession
-    folder: str
-    schema: StructType
-    dated_by: str
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows, all of them or none."""
-        rows = rows.select(*self.schema.fieldNames(), F.trunc(self.dated_by, "month").alias(_MONTH))
-        write_new(gathered(rows, [_MONTH], [self.dated_by]), f"{self.folder}/load=l{uuid.uuid4().hex}", [_MONTH])
-
-    def read(self) -> DataFrame:
-        """All rows; none before the first append."""
-        return self._with_month().drop(_MONTH)
-
-    def read_around(self, days: Sequence[date]) -> DataFrame:
-        """At least the rows of the sorted ``days``, however old, and none of other months."""
-        if not days:
-            return no_rows(self.spark, self.schema)
-        first, beyond = (
-            day.cast(self.schema[self.dated_by].dataType) for day in (F.lit(days[0]), F.date_add(F.lit(days[-1]), 1))
-        )
-        in_months = F.col(_MONTH).isin(list({day.replace(day=1) for day in days}))
-        in_span = (F.col(self.dated_by) >= first) & (F.col(self.dated_by) < beyond)
-        return self._with_month().filter(in_months & in_span).drop(_MONTH)
-
-    def _with_month(self) -> DataFrame:
-        schema = StructType([*self.schema, StructField(_MONTH, DateType())])
-        if not files.exists(self.spark, self.folder):
-            return no_rows(self.spark, schema)
-        return read_parquet(self.spark, schema, self.folder)
-
-
 def _writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
     return rows.write.option("compression", "snappy").partitionBy(*partition_by)

@@ -86,10 +86,12 @@ class PublishedFolder:
         """
         version = Version(base.number + 1, {**base.folders, **folders}, {**base.notes, **notes})
         target = self._version_folder(version.number)
-        staging = files.staging_for(target)
-        files.write_text(self.spark, f"{staging}/manifest.json", json.dumps(asdict(version), indent=1))
-        if not files.claim(self.spark, staging, target):
-            raise PublishConflictError(f"another run has published version {version.number} of {self.root}")
+        with files.staging_for(self.spark, target) as staging:
+            files.write_text(self.spark, f"{staging}/manifest.json", json.dumps(asdict(version), indent=1))
+            try:
+                files.move_into_place(self.spark, staging, target)
+            except FileExistsError as taken:
+                raise PublishConflictError(f"another run has published {target}") from taken
         return version
 
     def replace(self, table: Table, rows: DataFrame) -> None:

@@ -70,12 +70,14 @@ class SnapshotFolder:
         """Replace the partitions of the snapshots that occur in ``rows``, and no others."""
         replace_partitions(gathered(rows, [PARTITION], SERIES.keys), self.folder, [PARTITION])
 
+    def write_one(self, rows: DataFrame) -> None:
+        """``write`` for the rows of a single snapshot, which need no shuffle to find their partition."""
+        replace_partitions(rows, self.folder, [PARTITION])
+
     def save(self, snapshots: CheckedSnapshots) -> None:
         """Replace the partitions of checked snapshots. One without rows gets an empty partition."""
-        if len(snapshots.days) == 1:
-            replace_partitions(snapshots.rows, self.folder, [PARTITION])
-        else:
-            self.write(snapshots.rows)
+        write = self.write_one if len(snapshots.days) == 1 else self.write
+        write(snapshots.rows)
         for day, row_count in snapshots.row_counts.items():
             if row_count == 0:
                 self._save_empty(day)

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from revledger.jobs.ingest import IngestedLogs
 from revledger.operators.frames import distinct_days, unseen_rows
 from revledger.schemas import FILED_ON, ChangeLog
-from revledger.sources.parquet import AppendedFolder
+from revledger.sources.appended import AppendedFolder
 from revledger.sources.published import PublishedFolder
 from revledger.sources.state import StateTable
 from revledger.streaming.batches import follow, follow_once

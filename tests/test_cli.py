@@ -9,8 +9,9 @@ import pytest
 from revledger.cli.arguments import main
 from revledger.queries import gmv_sql, purchases_sql
 from revledger.schemas import PURCHASE, SERIES
+from revledger.sources.history import read_history
 from revledger.streaming.lake import latest_states
-from tests.compare import assert_agrees_with_sql
+from tests.compare import assert_agrees_with_sql, bag
 
 
 def run(command: str) -> None:
@@ -30,6 +31,14 @@ def test_load_and_report(spark, sample_tables, log_options, tmp_path):
     assert_agrees_with_sql(report, gmv_sql.DAILY_SERIES, sample_tables)
 
 
+def test_a_rolled_back_history_catches_up_with_only_the_newer_snapshots(spark, odd_tables, tmp_path):
+    snapshots = f"--snapshots {odd_tables}/gmv_snapshot.parquet"
+    run(f"job rebuild-from-snapshots {snapshots} --target {tmp_path}/whole")
+    run(f"job roll-back --history {tmp_path}/whole --day 2023-07-06 --target {tmp_path}/earlier")
+    run(f"job merge {snapshots} --seed {tmp_path}/earlier --root {tmp_path}/live")
+    assert bag(read_history(spark, f"{tmp_path}/live")) == bag(read_history(spark, f"{tmp_path}/whole"))
+
+
 def test_stream_ends_when_it_has_read_what_is_there(spark, sample_tables, tmp_path):
     (tmp_path / "inbox").mkdir()
     shutil.copyfile(f"{sample_tables}/purchase.parquet", tmp_path / "inbox" / "first.parquet")

@@ -11,7 +11,7 @@ from revledger.jobs.ingest import IngestedLogs
 from revledger.plans.landing import LOG_FIELDS, schema_drift
 from revledger.queries.landing import cdc_ingest, gmv_job_from_landing, landing_schema_drift
 from revledger.schemas import CHANGE_LOGS, LANDING
-from revledger.sources.parquet import AppendedFolder
+from revledger.sources.appended import AppendedFolder
 from tests import by_hand
 from tests.compare import bag, listed, sql_rows
 from tests.made_up import at, frame

@@ -67,7 +67,7 @@ def test_scratch_data_and_checkpoints_go_to_the_shared_folder(spark):
 
 def test_a_new_folder_appears_whole_and_is_never_overwritten(spark, tmp_path):
     target = tmp_path / "below" / "target"
-    with stopped_at(files, "claim"):
+    with stopped_at(files, "move_into_place"):
         write_new(spark.range(5), str(target))
     assert not target.exists()
     write_new(spark.range(3), str(target))

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from revledger.jobs.incremental import LiveSeries
 from revledger.jobs.ingest import IngestedLogs
 from revledger.schemas import CHANGE_LOGS, EXTRA_INFO, LANDING, PURCHASE, Table
-from revledger.sources.parquet import AppendedFolder
+from revledger.sources.appended import AppendedFolder
 from revledger.sources.published import PublishedFolder
 from revledger.sources.tables import ChangeLogs
 from revledger.streaming import arrivals, lake, series, subsidiaries
