@@ -43,6 +43,11 @@ def load(
     Ledger(logs.spark, root, versioning, seed).load(logs, run_time)
 
 
+def load_incrementally(logs: ChangeLogs, root: str, run_time: datetime, seed: DataFrame | None = None) -> None:
+    """Like load, but keep the latest states in ROOT/series and read only the rows filed since the last run."""
+    Ledger(logs.spark, root, seed=seed).load_incrementally(logs, run_time)
+
+
 def merge(
     snapshots: DataFrame, root: str, seed: DataFrame | None = None, versioning: Versioning = Versioning.CHANGED
 ) -> None:
@@ -112,6 +117,7 @@ JOBS: dict[str, Command] = {
     "daily": run_daily,
     "daily-measured": daily_measured,
     "load": load,
+    "load-incrementally": load_incrementally,
     "backfill": recovery.backfill,
     "rebuild": recovery.rebuild_history,
     "rebuild-from-snapshots": recovery.rebuild_from_snapshots,

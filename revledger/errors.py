@@ -10,7 +10,7 @@ class DuplicateKeyError(LedgerError):
 
 
 class OutOfOrderError(LedgerError):
-    """A snapshot is older than the history it should be merged into."""
+    """A snapshot or batch is older than the stored data that it should be applied to."""
 
 
 class PublishConflictError(LedgerError):

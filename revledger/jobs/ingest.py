@@ -13,9 +13,10 @@ from revledger.operators.frames import distinct_days, stack
 from revledger.plans.gmv import subsidiary_series
 from revledger.plans.landing import ACCEPTED, LOG_FIELDS, validate
 from revledger.schemas import CHANGE_LOGS, DAILY_SERIES, LANDING
-from revledger.session import checkpointed, side_by_side
+from revledger.session import scratch_folder, side_by_side
 from revledger.sources import files
 from revledger.sources.appended import AppendedFolder
+from revledger.sources.parquet import read_parquet, write_unpublished
 from revledger.sources.published import PublishedFolder
 from revledger.sources.tables import ChangeLogs, per_log
 
@@ -39,18 +40,16 @@ class IngestedLogs:
 
     def ingest(self, lines: DataFrame) -> None:
         """Validate and store the lines that are not stored yet, parsing each once. Run one ingest at a time."""
-        days = distinct_days(lines, F.col("received_at").cast("date")) if files.exists(self.spark, self.root) else []
-        stored = stack(self._folder(name).read_around(days).select("line_id") for name in _DESTINATIONS)
         accepted = F.col("verdict") == ACCEPTED
-        routed = validate(lines.join(stored, "line_id", "left_anti")).withColumns(
+        routed = validate(self._not_yet_stored(lines)).withColumns(
             {
                 "destination": F.when(accepted, F.col("log_name")).otherwise(_QUARANTINE),
                 "payload": F.when(~accepted, F.col("payload")),
             }
         )
-        routed, destination = checkpointed(routed), F.col("destination")
-        appends = [partial(self._folder(name).append, routed.filter(destination == name)) for name in _DESTINATIONS]
-        side_by_side(self.spark, *appends)
+        with files.staging_for(self.spark, scratch_folder(self.spark, "routed")) as staging:
+            write_unpublished(routed, staging, ["destination"])
+            side_by_side(self.spark, *[partial(self._append, name, staging) for name in _DESTINATIONS])
 
     def logs(self) -> ChangeLogs:
         """The accepted rows, in the schemas of their logs."""
@@ -66,6 +65,22 @@ class IngestedLogs:
         fields = [field.name for field in LOG_FIELDS]
         return stack([accepted, self.quarantine()]).select("line_id", "log_name", "verdict", *fields)
 
+    def verdict_counts(self) -> DataFrame:
+        """The number of stored lines per log and verdict."""
+        return self.lines().groupBy("log_name", "verdict").agg(F.count("*").alias("line_count"))
+
+    def _not_yet_stored(self, lines: DataFrame) -> DataFrame:
+        if not files.exists(self.spark, self.root):
+            return lines
+        days = distinct_days(lines, F.col("received_at").cast("date"))
+        stored = stack(self._folder(name).read_around(days).select("line_id") for name in _DESTINATIONS)
+        return lines.join(stored, "line_id", "left_anti")
+
+    def _append(self, name: str, staging: str) -> None:
+        routed = f"{staging}/destination={name}"
+        if files.exists(self.spark, routed):
+            self._folder(name).append(read_parquet(self.spark, _DESTINATIONS[name], routed))
+
     def _accepted(self) -> ChangeLogs:
         return ChangeLogs(*(self._folder(log.name).read() for log in CHANGE_LOGS))
 

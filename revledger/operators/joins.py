@@ -59,7 +59,7 @@ def equi_join(
 def full_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """A full outer join, with null as a value, in which adaptive execution can split a hot key.
 
-    It never splits a real one. Here each side gets a row of nulls for the keys it lacks, and the join is inner.
+    It cannot in Spark's own. So each side gets a row of nulls for the keys it lacks, and the join is inner.
     """
     sides = stack([left.select(*on, F.lit(1).alias("_left")), right.select(*on, F.lit(1).alias("_right"))])
     keys = sides.groupBy(*on).agg(F.max("_left").alias("_left"), F.max("_right").alias("_right"))
@@ -77,8 +77,6 @@ def salted_join(
     hot: HotKeys,
     spread_by: Sequence[str],
     how: str = "left",
-    *,
-    nulls_match: bool = False,
     condition: Column | None = None,
 ) -> DataFrame:
     """``equi_join`` on ``hot.columns``, with the facts of each hot key spread over several tasks.
@@ -91,4 +89,4 @@ def salted_join(
         raise TypeError(f"the two sides differ in the types of {on}")
     if hot:
         facts, dimension, on = hot.scatter(facts, spread_by), hot.replicate(dimension), [*on, SALT]
-    return equi_join(facts, dimension, on, how, nulls_match=nulls_match, condition=condition).drop(SALT)
+    return equi_join(facts, dimension, on, how, condition=condition).drop(SALT)

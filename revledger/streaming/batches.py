@@ -12,9 +12,10 @@ from revledger.schemas import Table
 from revledger.sources.published import PublishedFolder
 
 
-def read_stream(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
+def read_stream(spark: SparkSession, folder: str, table: Table, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that arrive in a folder, under a table's declared schema."""
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch or 1000).parquet(folder)
+    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder).selectExpr(*table.columns)
 
 
 def follow(

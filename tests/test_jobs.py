@@ -50,16 +50,17 @@ def test_daily_job_writes_nothing_if_a_surrogate_key_repeats(spark, tmp_path):
     assert data_files(tmp_path) == {}
 
 
-def test_stopped_and_faulty_loads_leave_no_trace(spark, rows, logs, tmp_path):
+@pytest.mark.parametrize("load", [Ledger.load, Ledger.load_incrementally])
+def test_stopped_and_faulty_loads_leave_no_trace(spark, rows, logs, tmp_path, load):
     ledger = Ledger(spark, str(tmp_path))
-    ledger.load(logs, run_time_for(FIRST))
+    load(ledger, logs, run_time_for(FIRST))
     first_snapshot = data_files(ledger.snapshots.folder)
-    ledger.load(replace(logs, extra_info=logs.extra_info.limit(0)), run_time_for(SECOND))
+    load(ledger, replace(logs, extra_info=logs.extra_info.limit(0)), run_time_for(SECOND))
     with stopped_at(PublishedFolder, "publish"):
-        ledger.load(logs, run_time_for(SECOND))
-    ledger.load(logs, run_time_for(SECOND))
+        load(ledger, logs, run_time_for(SECOND))
+    load(ledger, logs, run_time_for(SECOND))
     with pytest.raises(OutOfOrderError):
-        ledger.load(logs, run_time_for(FIRST))
+        load(ledger, logs, run_time_for(FIRST))
 
     expected = {on: series_through(rows, on) for on in (FIRST, SECOND)}
     assert {on: bag(ledger.snapshots.read_as_of(on).select(*SERIES.columns)) for on in expected} == expected

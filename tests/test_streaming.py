@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from revledger.jobs.incremental import LiveSeries
 from revledger.jobs.ingest import IngestedLogs
-from revledger.schemas import CHANGE_LOGS, EXTRA_INFO, LANDING, PURCHASE, Table
+from revledger.schemas import CHANGE_LOGS, EXTRA_INFO, FILED_ON, LANDING, PURCHASE, Table
 from revledger.sources.appended import AppendedFolder
 from revledger.sources.published import PublishedFolder
 from revledger.sources.tables import ChangeLogs
@@ -22,7 +22,7 @@ from revledger.streaming import arrivals, lake, series, subsidiaries
 from revledger.streaming.batches import read_stream
 from tests import by_hand
 from tests.compare import bag, listed, sql_rows
-from tests.made_up import arrow_table, info, odd_logs, purchase
+from tests.made_up import arrow_table, frame, info, odd_logs, purchase
 from tests.stops import stopped_at
 
 ROWS = odd_logs(Random(5))
@@ -143,6 +143,21 @@ def test_lines_are_routed_once(spark, inbox, root, sample_tables):
     assert bag(IngestedLogs(spark, root).lines().select("line_id", "verdict")) == expected
 
 
+def test_a_running_stream_follows_a_log_that_another_job_appends_to(spark, root, tmp_path):
+    log, rows = AppendedFolder(spark, str(tmp_path / "log"), PURCHASE.schema, FILED_ON), ROWS[PURCHASE.name]
+    log.append(frame(spark, PURCHASE, rows[:5]))
+    query = lake.maintain_latest(read_stream(spark, log.folder, PURCHASE), root, PURCHASE, interval="1 second")
+    try:
+        query.processAllAvailable()
+        log.append(frame(spark, PURCHASE, rows[5:]))
+        # A batch may have listed the folder just before the append ended, so wait for one that began after it.
+        for _ in range(2):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert bag(lake.latest_states(spark, root, PURCHASE)) == Counter(by_hand.newest(rows).values())
+
+
 def test_a_checkpoint_that_lags_behind_its_table_is_refused(spark, inbox, root):
     store = PublishedFolder(spark, root)
     store.publish(store.latest(), {}, {"batch": 5})
