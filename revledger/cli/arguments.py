@@ -15,7 +15,7 @@ from revledger.queries.index import ready_made
 from revledger.schemas import EXTRA_INFO, HISTORY, LANDING, PRODUCT_ITEM, PURCHASE, RUN_ATTEMPTS, SNAPSHOT
 from revledger.session import build_session
 from revledger.sources.history import read_history
-from revledger.sources.parquet import write_new
+from revledger.sources.parquet import read_parquet, write_new
 from revledger.sources.tables import ChangeLogs, read_table
 from revledger.streaming.batches import read_stream
 
@@ -100,6 +100,7 @@ def build_parser() -> ArgumentParser:
             if kind in ("report", "query"):
                 command.add_argument("--save-to", help="write all rows to this new Parquet folder")
                 command.add_argument("--show", type=int, default=50, help="otherwise print this many rows")
+                command.add_argument("--expect-none", action="store_true", help="end with an error if there are rows")
     return parser
 
 
@@ -129,5 +130,8 @@ def _argument(spark: SparkSession, options: Namespace, name: str) -> object:
 def _deliver(result: DataFrame, options: Namespace) -> None:
     if options.save_to:
         write_new(result, options.save_to)
+        result = read_parquet(result.sparkSession, result.schema, options.save_to)
     else:
         result.show(options.show, truncate=False)
+    if options.expect_none and not result.isEmpty():
+        raise SystemExit(f"{options.command} has found rows")

@@ -1,5 +1,7 @@
 """The successive changes of each record, in the order in which they happened.
 
+Records are keyed by ``hot.columns``. Of a record's rows with the same time, the greatest counts.
+
 Comparing a row with its neighbours takes a window per record, and a busy record would fill a single task.
 The rows of hot keys are therefore cut into clock hours. Each hour is a window of its own and learns what it
 needs about the others from a summary with one row per hour. All other records stay in one piece.
@@ -19,21 +21,18 @@ from revledger.operators.skew import HotKeys
 from revledger.schemas import CHANGED_AT
 
 _SLICE = "_slice"
+_ALL_BEFORE = (Window.unboundedPreceding, -1)
 
 
 def version_history(log: DataFrame, hot: HotKeys, columns: Sequence[str]) -> DataFrame:
-    """A type 2 history of the records keyed by ``hot.columns``: one numbered version per real change.
-
-    Of rows with the same time the greatest counts. A row that repeats the values before it opens nothing.
-    """
-    openings = _sliced(_real_changes(log, hot, columns).drop("_before"), hot)
+    """A type 2 history with one numbered version per real change. A row that changes nothing opens none."""
+    openings = _real_changes(log, hot, columns).drop("_before")
     version, valid_to = F.row_number().over(_in_slice(hot)), F.lead(CHANGED_AT).over(_in_slice(hot))
     if hot:
-        earlier = _across_slices(hot).rowsBetween(Window.unboundedPreceding, -1)
         openings = _with_slice_summary(
             openings,
             hot,
-            F.sum(F.count("*")).over(earlier).alias("_earlier_versions"),
+            F.sum(F.count("*")).over(_across_slices(hot).rowsBetween(*_ALL_BEFORE)).alias("_earlier_versions"),
             F.lead(F.min(CHANGED_AT)).over(_across_slices(hot)).alias("_next_opening"),
         )
         version, valid_to = version + or_zero("_earlier_versions"), F.coalesce(valid_to, "_next_opening")
@@ -46,39 +45,54 @@ def version_history(log: DataFrame, hot: HotKeys, columns: Sequence[str]) -> Dat
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
+def mark_versions(log: DataFrame, hot: HotKeys, column: str, default: object) -> DataFrame:
+    """Every time at which a record has a row: its ``column``, whether it ``opens_version``, and the next that does.
+
+    The last is ``valid_to``. Null counts as ``default`` when values are compared. Unlike ``version_history`` this
+    drops nothing that a late row could make count, so its result can be versioned again with more rows.
+    """
+    before, after = (F.coalesce(f"{side}.{column}", F.lit(default)) for side in ("_before", "_values"))
+    moments = _moments(log, hot, [column]).withColumn("opens_version", F.isnull("_before") | (before != after))
+    first_opening = F.min(F.when(F.col("opens_version"), F.col(CHANGED_AT)))
+    valid_to = first_opening.over(_in_slice(hot).orderBy(F.desc(CHANGED_AT)).rowsBetween(*_ALL_BEFORE))
+    if hot:
+        later_slices = _across_slices(hot).orderBy(F.desc(_SLICE)).rowsBetween(*_ALL_BEFORE)
+        moments = _with_slice_summary(moments, hot, F.min(first_opening).over(later_slices).alias("_next_opening"))
+        valid_to = F.coalesce(valid_to, "_next_opening")
+    values = unpack("_values", [column])
+    return moments.select(*hot.columns, CHANGED_AT, *values, "opens_version", valid_to.alias("valid_to"))
+
+
 def field_changes(log: DataFrame, hot: HotKeys, columns: Sequence[str]) -> DataFrame:
     """One row per record, time and column whose value changed, with both values as text."""
-    edits = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.col("_before")[name].cast("string").alias("old_value"),
-            F.col("_values")[name].cast("string").alias("new_value"),
-        )
-        for name in columns
-    ]
+
+    def edit(name: str) -> Column:
+        old, new = F.col(f"_before.{name}"), F.col(f"_values.{name}")
+        texts = [old.cast("string").alias("old_value"), new.cast("string").alias("new_value")]
+        return F.when(~old.eqNullSafe(new), F.struct(F.lit(name).alias("column_name"), *texts))
+
     return (
         _real_changes(log, hot, columns)
-        .filter(F.col("_before").isNotNull())
-        .select(*hot.columns, F.col(CHANGED_AT).alias("changed_at"), F.inline(F.array(*edits)))
-        .filter(~F.col("old_value").eqNullSafe(F.col("new_value")))
+        .filter(F.isnotnull("_before"))
+        .select(*hot.columns, F.col(CHANGED_AT).alias("changed_at"), F.inline(F.array(*map(edit, columns))))
+        .filter(F.isnotnull("column_name"))
     )
 
 
 def _real_changes(log: DataFrame, hot: HotKeys, columns: Sequence[str]) -> DataFrame:
-    """The times at which a record's ``_values`` differ from those ``_before``, which are null at first."""
+    return _moments(log, hot, columns).filter(~F.equal_null("_values", "_before"))
+
+
+def _moments(log: DataFrame, hot: HotKeys, columns: Sequence[str]) -> DataFrame:
+    """One row per record and time with its ``_values`` and those ``_before``, which are null at first."""
     moments = hot.colocate(log).groupBy(*hot.columns, CHANGED_AT).agg(F.max(F.struct(*columns)).alias("_values"))
-    moments = _sliced(moments, hot)
     before = F.lag("_values").over(_in_slice(hot))
     if hot:
+        moments = moments.withColumn(_SLICE, F.when(hot.is_hot, hour_start(F.col(CHANGED_AT))))
         carried = F.lag(F.max_by("_values", CHANGED_AT)).over(_across_slices(hot))
         moments = _with_slice_summary(moments, hot, carried.alias("_carried"))
         before = F.coalesce(before, "_carried")
-    compared = moments.select(*hot.columns, CHANGED_AT, "_values", before.alias("_before"))
-    return compared.filter(~F.col("_values").eqNullSafe(F.col("_before")))
-
-
-def _sliced(rows: DataFrame, hot: HotKeys) -> DataFrame:
-    return rows.withColumn(_SLICE, F.when(hot.is_hot, hour_start(F.col(CHANGED_AT)))) if hot else rows
+    return moments.withColumn("_before", before)
 
 
 def _in_slice(hot: HotKeys) -> WindowSpec:

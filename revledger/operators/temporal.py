@@ -1,7 +1,7 @@
 """What was known about a record on each day, as intervals, and joins along that time axis.
 
-An interval runs from ``valid_from`` up to but excluding ``valid_to``; null leaves that end open. Rows are
-reduced to one per record and day before any window, so no window is longer than the calendar.
+An interval runs from ``valid_from`` up to but excluding ``valid_to``; null leaves that end open. The rows
+of busy records are reduced to one per day before any window, so the calendar bounds their windows.
 """
 
 from __future__ import annotations
@@ -57,18 +57,16 @@ def known_states(key: str, seen_on: Column, *sources: tuple[DataFrame, Sequence[
         log.select(key, seen_on.alias("valid_from"), image(log, [key], columns).alias(name))
         for name, (log, columns) in zip(names, sources)
     )
+    known = arrivals.filter(F.isnotnull("valid_from"))
+    if find_hot_keys(arrivals, [key]):
+        known = known.groupBy(key, "valid_from").agg(*[F.max(name).alias(name) for name in names])
     in_order = Window.partitionBy(key).orderBy("valid_from")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    newest = {name: F.max(name).over(so_far) for name in names}
     values = [value for name, (_, columns) in zip(names, sources) for value in unpack(name, columns)]
     return (
-        find_hot_keys(arrivals, [key])
-        .colocate(arrivals.filter(F.col("valid_from").isNotNull()))
-        .groupBy(key, "valid_from")
-        .agg(
-            *[F.max(F.max(name)).over(so_far).alias(name) for name in names],
-            F.lead("valid_from").over(in_order).alias("valid_to"),
-        )
-        .filter(F.col(names[0]).isNotNull())
+        known.withColumns({**newest, "valid_to": F.lead("valid_from").over(in_order)})
+        .filter(F.isnotnull(names[0]) & _before(F.col("valid_from"), F.col("valid_to")))
         .select(key, *values, "valid_from", "valid_to")
     )
 

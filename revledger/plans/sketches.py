@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revledger.functions.dates import seconds_between, year_month
@@ -70,15 +70,11 @@ def heavy_keys(log: DataFrame, columns: Sequence[str], share: float) -> DataFram
     """
     # One task merges the summaries, so their number must follow the cluster's size and not the log's.
     tasks = shuffle_partitions(log.sparkSession)
-    summary = log.select(*columns).coalesce(tasks).freqItems(list(columns), share).toDF(*columns)
-    candidates = summary.unpivot([], list(columns), "column_name", "values").select(
-        "column_name", F.explode("values").alias("value")
-    )
-    counts = (
-        log.unpivot([], list(columns), "column_name", "value")
-        .join(F.broadcast(candidates.withColumn("key_value", F.col("value"))), ["column_name", "value"], "left")
-        .groupBy("column_name", "key_value")
+    candidates = log.select(*columns).coalesce(tasks).freqItems(list(columns), share).first()
+    counts = stack(
+        log.filter(F.col(name).isin(values))
+        .groupBy(F.lit(name).alias("column_name"), F.col(name).alias("key_value"))
         .agg(F.count("*").alias("estimated_rows"))
+        for name, values in zip(columns, candidates)
     )
-    frequent = F.col("estimated_rows") / F.sum("estimated_rows").over(Window.partitionBy("column_name")) >= share
-    return counts.withColumn("_heavy", frequent & F.isnotnull("key_value")).filter("_heavy").drop("_heavy")
+    return counts.filter(F.col("estimated_rows") / max(log.count(), 1) >= share)

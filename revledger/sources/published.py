@@ -1,6 +1,6 @@
 """Changing stored data atomically on plain Parquet: write new folders, then publish a list of them.
 
-    <root>/data/write=<id>/...          written once and never changed
+    <root>/data/write=v<n>-<id>/...     written once for version n, and never changed
     <root>/versions/<n>/manifest.json   the folders that make up version n
 
 Readers follow the newest manifest, so they never see half a change, and a stopped job has changed nothing.
@@ -10,6 +10,7 @@ Only one writer can claim a version number, so nobody overwrites a change that t
 from __future__ import annotations
 
 import json
+import posixpath
 import uuid
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
@@ -25,6 +26,8 @@ from revledger.schemas import Table
 from revledger.sources import files
 from revledger.sources.parquet import read_parquet, write_unpublished
 
+_WRITE = "write=v"
+
 
 @dataclass(frozen=True)
 class Version:
@@ -73,9 +76,9 @@ class PublishedFolder:
             return no_rows(self.spark, schema)
         return read_parquet(self.spark, schema, *map(self.path, folders), basePath=self.path(""))
 
-    def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        """Store rows in a folder of their own, which readers ignore until it is published."""
-        folder = f"write=w{uuid.uuid4().hex}"
+    def write(self, base: Version, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        """Store rows for the version after ``base`` in a folder of their own, which readers don't see yet."""
+        folder = f"{_WRITE}{base.number + 1}-{uuid.uuid4().hex}"
         write_unpublished(rows, self.path(folder), partition_by)
         return folder
 
@@ -96,17 +99,31 @@ class PublishedFolder:
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Publish new content for a table as a whole."""
-        self.publish(self.latest(), {table.name: [self.write(rows)]}, {})
+        base = self.latest()
+        self.publish(base, {table.name: [self.write(base, rows)]}, {})
 
     def read_table(self, table: Table, version: Version | None = None) -> DataFrame:
         """The dataset named after a table, at a version or else the newest."""
         return self.read((version or self.latest()).folders_of(table.name), table.schema)
 
     def superseded(self, keep: int = 1) -> list[str]:
-        """The paths that earlier versions used and none of the last ``keep`` does, for a lifecycle rule to expire."""
-        versions = [self.version(number) for number in range(self.latest().number, 0, -1)]
-        used = [set(version.folders_of(*version.folders)) for version in versions]
-        return [self.path(folder) for folder in sorted(set().union(*used[keep:]).difference(*used[:keep]))]
+        """The paths that none of the last ``keep`` versions uses, for a lifecycle rule to expire.
+
+        They include what stopped and overtaken jobs left behind, but nothing that could still be published.
+        """
+        if keep < 1:
+            raise ValueError("the newest version must be kept")
+        newest = self.latest().number
+        kept = map(self.version, range(newest, max(newest - keep, 0), -1))
+        used = {folder for version in kept for folder in version.folders_of(*version.folders)}
+        partly_used = {posixpath.dirname(folder) for folder in used if "/" in folder}
+        decided = {name for name in self.parts_of("") if int(name.removeprefix(_WRITE).split("-")[0]) <= newest}
+        parts = {f"{folder}/{name}" for folder in partly_used for name in self.parts_of(folder)}
+        return [self.path(folder) for folder in sorted((decided | parts) - used - partly_used)]
+
+    def parts_of(self, folder: str) -> list[str]:
+        """The names of the partitions directly below a folder."""
+        return [name for name in files.names_in(self.spark, self.path(folder)) if "=" in name]
 
     def _version_folder(self, number: int) -> str:
         return f"{self.root}/versions/{number:010d}"

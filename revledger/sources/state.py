@@ -9,6 +9,7 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 
+from revledger.operators.frames import stack
 from revledger.operators.latest import latest_by_key
 from revledger.schemas import ChangeLog, Table
 from revledger.sources.published import PublishedFolder, Version
@@ -50,10 +51,10 @@ class StateTable:
         layers = self.layers(self.store.latest())
         return self.combine(self.read_layers(layers)) if len(layers) > 1 else self.read_layers(layers)
 
-    def upsert(self, changes: DataFrame, size: int | None = None, **notes: Any) -> None:
-        """Apply a batch, wholly or not at all. ``size`` spares counting it; ``notes`` are published with it."""
+    def upsert(self, changes: DataFrame, **notes: Any) -> None:
+        """Apply a batch, wholly or not at all. ``notes`` are published with it."""
         base = self.store.latest()
-        self.publish(base, self.stage(base, changes, size), {}, notes)
+        self.publish(base, self.stage(base, changes), {}, notes)
 
     def layers(self, version: Version) -> list[Layer]:
         """What the table consists of at a version, from oldest to newest."""
@@ -63,15 +64,14 @@ class StateTable:
         """The rows of some layers, not yet combined, for readers that pick some keys first."""
         return self.store.read([layer.folder for layer in layers], self.table.schema)
 
-    def stage(self, base: Version, changes: DataFrame, size: int | None = None) -> list[Layer]:
+    def stage(self, base: Version, changes: DataFrame) -> list[Layer]:
         """The layers after ``changes``, which the last one holds. It is written but not yet published."""
-        kept, merged = self.layers(base), []
-        size = changes.count() if size is None else size
+        kept, merged, size = self.layers(base), [], changes.count()
         while kept and kept[-1].size <= LAYER_RATIO * size:
             merged.append(kept.pop())
             size += merged[-1].size
-        rows = self.combine(changes.select(*self.table.columns).unionByName(self.read_layers(merged)))
-        return [*kept, Layer(self.store.write(rows, self.partition_by), size)]
+        rows = self.combine(stack([changes, self.read_layers(merged)]))
+        return [*kept, Layer(self.store.write(base, rows, self.partition_by), size)]
 
     def publish(
         self, base: Version, layers: Sequence[Layer], others: Mapping[str, Sequence[str]], notes: Mapping[str, Any]

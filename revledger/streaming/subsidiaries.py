@@ -6,19 +6,15 @@ the same. Such a row is no version now, but becomes one when a late change lands
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, LongType, StringType, TimestampNTZType
 
-from revledger.operators.changes import version_history
-from revledger.operators.frames import stack
-from revledger.operators.joins import among, key_set
-from revledger.operators.latest import unpack
+from revledger.operators.changes import mark_versions
 from revledger.operators.skew import find_hot_keys
-from revledger.plans.purchases import or_unknown
+from revledger.plans.purchases import UNKNOWN_SUBSIDIARY, or_unknown
 from revledger.schemas import CHANGED_AT, Table, struct_of
-from revledger.session import checkpointed_with_count
 from revledger.sources.published import PublishedFolder
 from revledger.sources.state import StateTable
 from revledger.streaming.batches import follow_once
@@ -29,32 +25,16 @@ _MOMENTS = Table(
         purchase_id=LongType(),
         transaction_datetime=TimestampNTZType(),
         subsidiary=StringType(),
-        merged_in_batch=LongType(),
         opens_version=BooleanType(),
         valid_to=TimestampNTZType(),
     ),
 )
-_VERDICT = ("merged_in_batch", "opens_version", "valid_to")
 
 
 def maintain_subsidiary_history(extra_info: DataFrame, root: str, interval: str | None = None) -> StreamingQuery:
-    """Merge each batch into the stored history, versioning anew only the purchases that occur in it."""
+    """Merge each batch into the stored history, in which a late change may split or rejoin versions."""
     table = _table(extra_info.sparkSession, root)
-
-    def merge(changes: DataFrame, batch: int) -> None:
-        stored = table.layers(table.store.latest())
-        if stored:
-            changes = stack([changes, among(table.read_layers(stored), key_set(changes, "purchase_id"))])
-        moments, size = checkpointed_with_count(changes.groupBy("purchase_id", CHANGED_AT).agg(_subsidiary()))
-        named = moments.withColumn("subsidiary", or_unknown("subsidiary"))
-        versions = version_history(named, find_hot_keys(moments, ["purchase_id"]), ["subsidiary"])
-        openings = versions.select("purchase_id", F.col("valid_from").alias(CHANGED_AT), "valid_to")
-        revised = stack(
-            [moments.withColumn("opens_version", F.lit(False)), openings.withColumn("opens_version", F.lit(True))]
-        )
-        table.upsert(revised.withColumn("merged_in_batch", F.lit(batch).cast("long")), size, batch=batch)
-
-    return follow_once(extra_info, table.store, merge, interval)
+    return follow_once(extra_info, table.store, table.upsert, interval)
 
 
 def subsidiary_history(spark: SparkSession, root: str) -> DataFrame:
@@ -69,14 +49,8 @@ def subsidiary_history(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _subsidiary() -> Column:
-    """Aggregate: of contradicting rows with the same time, the greatest subsidiary counts."""
-    return F.max("subsidiary").alias("subsidiary")
-
-
 def _table(spark: SparkSession, root: str) -> StateTable:
-    def newest_verdict(rows: DataFrame) -> DataFrame:
-        moments = rows.groupBy("purchase_id", CHANGED_AT).agg(_subsidiary(), F.max(F.struct(*_VERDICT)).alias("_last"))
-        return moments.select("purchase_id", CHANGED_AT, "subsidiary", *unpack("_last", _VERDICT))
+    def version_anew(rows: DataFrame) -> DataFrame:
+        return mark_versions(rows, find_hot_keys(rows, ["purchase_id"]), "subsidiary", UNKNOWN_SUBSIDIARY)
 
-    return StateTable(PublishedFolder(spark, root), _MOMENTS, newest_verdict)
+    return StateTable(PublishedFolder(spark, root), _MOMENTS, version_anew)

@@ -53,6 +53,13 @@ def test_query_prints_its_rows(sample_tables, capsys):
     assert "TOTAL GERAL" in capsys.readouterr().out
 
 
+@pytest.mark.usefixtures("spark")
+def test_a_check_that_finds_rows_can_fail_the_run(odd_tables, empty_tables):
+    run(f"report duplicate-current --history {empty_tables}/gmv_history.parquet --expect-none")
+    with pytest.raises(SystemExit, match="has found rows"):
+        run(f"report duplicate-current --history {odd_tables}/gmv_history.parquet --expect-none")
+
+
 @pytest.mark.parametrize("kind", ["job", "stream", "report", "query"])
 def test_help_lists_the_commands(kind, capsys):
     with pytest.raises(SystemExit) as ended:

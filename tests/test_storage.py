@@ -86,11 +86,14 @@ def test_of_writers_that_publish_at_once_exactly_one_wins(spark, tmp_path):
             assert winners == [store.latest()] and winners[0].number == number
 
 
-def test_only_folders_that_no_kept_version_uses_are_superseded(spark, tmp_path):
-    store = PublishedFolder(spark, str(tmp_path))
-    for folders in (["a", "b"], ["a", "c"], ["a", "d"]):
-        store.publish(store.latest(), {"rows": folders}, {})
-    assert [store.superseded(keep) for keep in (2, 3)] == [[store.path("b")], []]
+def test_only_folders_that_no_kept_or_coming_version_can_use_are_superseded(spark, tmp_path):
+    store, rows = PublishedFolder(spark, str(tmp_path)), spark.range(2).withColumn("part", F.col("id"))
+    first, abandoned = (store.write(store.latest(), rows, ["part"]) for _ in range(2))
+    for parts in ((0, 1), (0,)):
+        store.publish(store.latest(), {"rows": [f"{first}/part={part}" for part in parts]}, {})
+    store.write(store.latest(), rows)
+    assert store.superseded(keep=2) == [store.path(abandoned)]
+    assert set(store.superseded(keep=1)) == {store.path(abandoned), store.path(f"{first}/part=1")}
 
 
 def test_saving_a_snapshot_again_replaces_only_its_partition_even_with_nothing(spark, snapshots, tmp_path):
