@@ -82,7 +82,7 @@ def nested_as_written(text: Column, name: str, value: Column) -> Column:
 def strict_cast(text: Column, data_type: DataType) -> Column:
     """``text`` as a value of the type; null unless it is written in the type's plain form and in range.
 
-    A bare cast would also trim blanks, round a third decimal and read ``2023-7`` as a day.
+    A bare cast would also trim blanks, drop a third decimal and read ``2023-7`` as a day.
     """
     if isinstance(data_type, StringType):
         return text

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLED_ROWS = 20_000
+SAMPLED_ROWS_PER_QUANTILE = 40
 MAX_RANK_BITS = 10
 
 
@@ -18,17 +18,18 @@ def z_order(rows: DataFrame, columns: Sequence[str], partitions: int, row_count:
 
     Values are replaced by the number of their quantile, which keeps their order, works for any sortable type
     and evens out skew. The curve interleaves the bits of those numbers. Rows on one point of the curve are
-    told apart by their hash, so a frequent pair of values spreads over as many partitions as it needs.
+    told apart by their hash and copies by where they were read, so a frequent pair of values spreads out too.
     """
     bits = min(math.ceil(math.log2(partitions) / len(columns)) + 2, MAX_RANK_BITS)
-    sample = rows.select(*columns).sample(min(1.0, SAMPLED_ROWS / max(row_count, 1)), seed=0).collect()
+    fraction = min(1.0, SAMPLED_ROWS_PER_QUANTILE * 2**bits / max(row_count, 1))
+    sample = rows.select(*columns).sample(fraction, seed=0).collect()
     ranks = {
         f"_rank_{name}": _rank(F.col(name), _quantiles([row[name] for row in sample], 2**bits)) for name in columns
     }
     return (
         rows.withColumns(ranks)
         .select(*rows.columns, _interleave([F.col(name) for name in ranks], bits).alias("_z"))
-        .repartitionByRange(partitions, "_z", F.xxhash64(*rows.columns))
+        .repartitionByRange(partitions, "_z", F.xxhash64(*rows.columns), F.spark_partition_id())
         .sortWithinPartitions("_z", *columns)
         .drop("_z")
     )

@@ -15,13 +15,13 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revledger.session import estimated_bytes, shuffle_partitions
+from revledger.session import broadcast_threshold, estimated_bytes, shuffle_partitions
 
 SALT = "_salt"
 
-# An input of up to this size is a moment's work for one task, however its keys are distributed.
-SMALL_INPUT_BYTES = 16 * 2**20
+# The sample takes this part of the rows, or of a smaller input as many as fill this many bytes.
 SAMPLE_FRACTION = 0.001
+MIN_SAMPLE_BYTES = 256 * 2**10
 # Fewer sampled rows than this say nothing about a key's frequency.
 MIN_SAMPLED_ROWS = 10
 # A key outside the most frequent thousand holds under 0.1% of the rows and is processed like any other.
@@ -77,12 +77,14 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
     """Estimate from a sample which keys would overload a task. Null is a key like any other.
 
     This runs one job that reads only ``columns`` and returns at most ``MAX_HOT_KEYS`` counts and their total.
+    An input so small that Spark would hand it whole to every task can overload none, and is not sampled.
     """
-    if estimated_bytes(rows) <= SMALL_INPUT_BYTES:
+    size = max(estimated_bytes(rows), 1)
+    if size <= broadcast_threshold(rows.sparkSession):
         return HotKeys(tuple(columns))
     counts = dict(
         rows.select(*columns)
-        .sample(SAMPLE_FRACTION, seed=0)
+        .sample(min(max(SAMPLE_FRACTION, MIN_SAMPLE_BYTES / size), 1.0), seed=0)
         .select(F.xxhash64(*columns).alias("key"))
         .rollup("key")
         .count()

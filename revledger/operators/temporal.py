@@ -79,6 +79,7 @@ def overlap_join(facts: DataFrame, dimension: DataFrame, hot: HotKeys, spread_by
     values = [name for name in dimension.columns if name not in (*hot.columns, "valid_from", "valid_to")]
     is_first = F.row_number().over(Window.partitionBy(*hot.columns).orderBy("valid_from")) == 1
     known = F.col("_known")
+    # A record's first interval is doubled, and the copy turned into the time before it.
     periods = (
         dimension.withColumn("_first", is_first)
         .withColumn("_known", F.explode(F.when(F.col("_first"), F.lit([False, True])).otherwise(F.lit([True]))))

@@ -33,10 +33,10 @@ def validate(lines: DataFrame) -> DataFrame:
     - ``bad_value``: a field does not fit its column. It is never loaded as null, which would lose revenue.
     - ``accepted``. Fields that the log does not declare are ignored.
     """
-    judged = on_all_cores(lines, "line_id")
+    validated = on_all_cores(lines, "line_id")
     for columns in _validation_steps():
-        judged = judged.withColumns(columns)
-    return judged.drop("_fields")
+        validated = validated.withColumns(columns)
+    return validated.drop("_fields")
 
 
 def schema_drift(lines: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def schema_drift(lines: DataFrame) -> DataFrame:
 
 @cache
 def _validation_steps() -> list[dict[str, Column]]:
-    """Parse, convert and judge. The expressions are large, so a stream should not build them for every batch."""
+    """Parse, convert, decide. The expressions are large, so a stream should not build them for every batch."""
     verdicts = [F.when(F.col("log_name") == log.name, _verdict(log)) for log in CHANGE_LOGS]
     return [
         {"_fields": object_fields(F.col("payload"), [field.name for field in LOG_FIELDS])},

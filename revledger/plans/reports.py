@@ -88,7 +88,8 @@ def record_versions(history: DataFrame, day: date | None, subsidiary: str) -> Da
 
 def monthly_views(history: DataFrame, view_dates: Sequence[date]) -> DataFrame:
     """Monthly GMV per subsidiary as it was believed on each of several days, from one scan."""
-    views = history.withColumn("view_date", F.explode(date_array(view_dates))).filter(believed_on(F.col("view_date")))
+    written = history.filter(F.col("snapshot_date") <= max(view_dates))
+    views = written.withColumn("view_date", F.explode(date_array(view_dates))).filter(believed_on(F.col("view_date")))
     return _by_month(views, "view_date")
 
 

@@ -95,6 +95,7 @@ def late_data_estimate(logs: ChangeLogs, today: date, settled_after: int = 90) -
             F.sum(F.when(recent, 0).otherwise(count)).alias("settled"),
         )
     )
+    # The axis has at most ``settled_after`` + 1 rows, which bounds these windows.
     completeness = F.try_divide(running_total("settled", [], "days"), F.sum("settled").over(Window.partitionBy()))
     return (
         axis.withColumn("completeness", completeness)

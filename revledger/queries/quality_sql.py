@@ -13,7 +13,7 @@ GROUP BY sk_gmv HAVING row_count > 1
 """
 
 INTERVAL_FAULTS = """
-WITH h AS MATERIALIZED (SELECT *, row_number() OVER () AS id FROM gmv_history), judged AS (
+WITH h AS MATERIALIZED (SELECT *, row_number() OVER () AS id FROM gmv_history), compared AS (
     SELECT *, EXISTS (
         FROM h o WHERE o.id <> h.id AND o.subsidiary = h.subsidiary
         AND o.reference_date IS NOT DISTINCT FROM h.reference_date
@@ -22,7 +22,7 @@ WITH h AS MATERIALIZED (SELECT *, row_number() OVER () AS id FROM gmv_history),
 )
 SELECT reference_date, subsidiary, count(*) AS versions, count(*) FILTER (valid_to <= valid_from) AS empty_intervals,
        count(*) FILTER (is_current <> (valid_to IS NULL)) AS wrong_flags, count(*) FILTER (shares_a_day) AS overlapping
-FROM judged GROUP BY 1, 2 HAVING empty_intervals + wrong_flags + overlapping > 0
+FROM compared GROUP BY 1, 2 HAVING empty_intervals + wrong_flags + overlapping > 0
 """
 
 WRONG_RUNNING_TOTALS = f"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -22,15 +23,19 @@ def read_parquet(spark: SparkSession, schema: StructType | None, *paths: str, **
 
     Without a schema, the columns are those of all files together, at the cost of reading every footer.
     """
-    # Spark would otherwise start a task for each partition folder just to list it.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
     reader = spark.read.options(**options)
-    with tuned(spark, listing):
+    with listing_in_few_tasks(spark):
         if schema is None:
             return reader.parquet(*paths, mergeSchema=True)
         return reader.schema(schema).parquet(*paths).selectExpr(*schema.fieldNames())
 
 
+def listing_in_few_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which Spark lists partition folders with a task per core, instead of a task per folder."""
+    cores = spark.sparkContext.defaultParallelism
+    return tuned(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)})
+
+
 def gathered(rows: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str] = ()) -> DataFrame:
     """Arrange rows for a partitioned write: one file for a small partition, several tasks for a large one."""
     return rows.hint("rebalance", _SHUFFLE_BUCKETS, *partition_by).sortWithinPartitions(*partition_by, *sort_by)

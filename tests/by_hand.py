@@ -73,7 +73,7 @@ def json_fields(payload: str | None) -> dict[str, str | None] | None:
     return fields
 
 
-def judge_line(log_name: str, payload: str | None) -> tuple[str, dict[str, object]]:
+def read_line(log_name: str, payload: str | None) -> tuple[str, dict[str, object]]:
     """A delivered line's verdict and its non-null typed fields."""
     log, fields = next((log for log in CHANGE_LOGS if log.name == log_name), None), json_fields(payload)
     if log is None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import SparkSession
 
 from revledger.session import build_session
 from tests import made_up
@@ -22,7 +23,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("tests", settings)
+    session = SparkSession.getActiveSession() or build_session("tests", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -47,9 +47,8 @@ _PRICES = [None, *map(Decimal, ["0.00", "10.00", "-10.00", "0.01", "150.25", "99
 
 
 def notice_all_hot_keys(patch: pytest.MonkeyPatch) -> None:
-    """Have hot keys looked for even in tiny inputs, counting every row."""
-    patch.setattr(skew, "SMALL_INPUT_BYTES", -1)
-    patch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+    """Have hot keys looked for even in tiny inputs."""
+    patch.setattr(skew, "broadcast_threshold", lambda _: -1)
 
 
 def arrow_table(table: Table, rows: Sequence[tuple]) -> pa.Table:

@@ -94,7 +94,7 @@ def test_verdicts_and_values_are_those_of_a_strict_parser(spark, lines, tmp_path
     ingested = IngestedLogs(spark, str(tmp_path))
     ingested.ingest(delivered(spark, lines))
     found = outcomes(ingested.lines())
-    assert [(line, got) for line, got in zip(lines, found, strict=True) if got != by_hand.judge_line(*line)] == []
+    assert [(line, got) for line, got in zip(lines, found, strict=True) if got != by_hand.read_line(*line)] == []
     rejected = Counter(line for line, (verdict, _) in zip(lines, found) if verdict != "accepted")
     assert bag(ingested.quarantine().select("log_name", "payload")) == rejected
 
@@ -113,12 +113,12 @@ def test_restart_after_a_stop_loads_no_line_twice(spark, tmp_path):
         ingested.ingest(delivered(spark, some))
     assert 0 < ingested.lines().count() < len(some)
     ingested.ingest(delivered(spark, some))
-    assert outcomes(ingested.lines()) == [by_hand.judge_line(*line) for line in some]
+    assert outcomes(ingested.lines()) == [by_hand.read_line(*line) for line in some]
 
 
 def test_ingest_of_the_sample_tables(spark, larger_tables):
     lines = sql_rows(larger_tables, "SELECT log_name, payload FROM cdc_landing ORDER BY line_id")
-    assert outcomes(cdc_ingest(spark, larger_tables)) == [by_hand.judge_line(*line) for line in lines]
+    assert outcomes(cdc_ingest(spark, larger_tables)) == [by_hand.read_line(*line) for line in lines]
 
 
 def test_drift_of_the_sample_tables(spark, larger_tables):
@@ -134,7 +134,7 @@ def test_series_takes_in_the_accepted_lines(spark, larger_tables):
     logs = {log.name: sql_rows(larger_tables, f"FROM {log.name}") for log in CHANGE_LOGS}
     for log in CHANGE_LOGS:
         for (text,) in sql_rows(larger_tables, f"SELECT payload FROM cdc_landing WHERE log_name = '{log.name}'"):
-            if fields := by_hand.judge_line(log.name, text)[1]:
+            if fields := by_hand.read_line(log.name, text)[1]:
                 logs[log.name].append(tuple(map(fields.get, log.columns)))
     assert bag(gmv_job_from_landing(spark, larger_tables)) == by_hand.series(*logs.values())
 

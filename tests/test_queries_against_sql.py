@@ -120,7 +120,7 @@ def comparisons(request, spark):
     selected = [
         item.callspec.params["query"]
         for item in request.session.items
-        if "comparisons" in item.fixturenames and item.callspec.params["comparisons"] == request.param
+        if item.function is test_same_rows and item.callspec.params["comparisons"] == request.param
     ]
     with pytest.MonkeyPatch.context() as patch:
         if request.param == "odd_tables":

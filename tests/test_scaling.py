@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from revledger.functions.dates import first_on_or_after
 from revledger.operators import scd2
+from revledger.operators.clustering import z_order
 from revledger.operators.joins import salted_join
 from revledger.operators.ranking import sort_with_ties
 from revledger.operators.skew import find_hot_keys
@@ -83,9 +84,10 @@ def test_joins_on_a_history_full_of_copies_are_split(spark, odd_tables, tmp_path
     assert "skew=true" in physical_plan(result)
 
 
-def test_sorting_spreads_equal_rows(spark):
+def test_sorting_and_clustering_spread_equal_rows(spark):
     rows = spark.range(0, 80_000, numPartitions=16).select(F.least("id", F.lit(20_000)).alias("value"))
     assert largest_share(sort_with_ties(rows, "value")) < 0.4
+    assert largest_share(z_order(rows, ["value"], partitions=4, row_count=80_000)) < 0.4
 
 
 def test_series_reads_only_what_it_needs_and_shuffles_each_log_once_by_purchase(logs):

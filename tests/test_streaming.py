@@ -139,7 +139,7 @@ def test_lines_are_routed_once(spark, inbox, root, sample_tables):
         lake.ingest_lines(inbox.stream(LANDING), root).awaitTermination()
     inbox.deliver(LANDING, lines[1::2])
     lake.ingest_lines(inbox.stream(LANDING), root).awaitTermination()
-    expected = Counter((key, by_hand.judge_line(name, payload)[0]) for key, name, _, payload in lines)
+    expected = Counter((key, by_hand.read_line(name, payload)[0]) for key, name, _, payload in lines)
     assert bag(IngestedLogs(spark, root).lines().select("line_id", "verdict")) == expected
 
 
