@@ -53,7 +53,7 @@ def merge(
 ) -> None:
     """Merge the snapshots that are newer than the history at ROOT."""
     history = LiveHistory(snapshots.sparkSession, root, seed)
-    recovery.catch_up(history, snapshots, recovery.days_after(history.read(), snapshots), versioning)
+    recovery.catch_up(history, snapshots, recovery.days_after(history, snapshots), versioning)
 
 
 def refresh(logs: ChangeLogs, root: str, filed_after: date | None = None) -> None:

@@ -11,7 +11,7 @@ from dataclasses import asdict, dataclass
 from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, DoubleType, IntegerType, LongType, StringType, TimestampNTZType
 
@@ -19,7 +19,7 @@ from revledger.functions.dates import instant, snapshot_date_for
 from revledger.plans import purchases
 from revledger.plans.gmv import as_snapshot, daily_series
 from revledger.schemas import Table, struct_of
-from revledger.session import checkpointed_with_count, side_by_side
+from revledger.session import checkpointed, side_by_side
 from revledger.sources.appended import AppendedFolder
 from revledger.sources.snapshots import SnapshotFolder, check_snapshots
 from revledger.sources.tables import ChangeLogs, conform
@@ -79,7 +79,7 @@ class Stopwatch:
     def computed(self, name: str, *results: DataFrame) -> Sequence[DataFrame]:
         """A stage that computes some results, and stores them so that the next stage's time is its own."""
         with self.stage(name) as stage:
-            storing = [partial(checkpointed_with_count, rows) for rows in results]
+            storing = [partial(_stored_and_counted, rows) for rows in results]
             stored, row_counts = zip(*side_by_side(results[0].sparkSession, *storing))
             stage.rows_out = sum(row_counts)
         return stored
@@ -135,6 +135,12 @@ def _run_stages(logs: ChangeLogs, output: str, run_time: datetime, watch: Stopwa
         stage.rows_out = stage.rows_in
 
 
+def _stored_and_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    observation = Observation()
+    stored = checkpointed(rows.observe(observation, F.count("*").alias("rows")))
+    return stored, observation.get["rows"]
+
+
 def _as_rows(spark: SparkSession, stages: Sequence[Stage], run_time: datetime, deadline: timedelta) -> DataFrame:
     rows = [F.struct(*[F.lit(value).alias(name) for name, value in asdict(stage).items()]) for stage in stages]
     metrics = spark.range(1).select(

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from revledger.operators.checks import require_unique
 from revledger.operators.frames import distinct_days
@@ -34,7 +33,7 @@ def backfill(logs: ChangeLogs, attempts: DataFrame, output: str, first: date, la
 def rebuild_history(logs: ChangeLogs, attempts: DataFrame, target: str) -> DataFrame:
     """Write to a new folder the history that the successful runs should have left, and return it read back.
 
-    Raises ``DuplicateKeyError`` if a key ends up with two current versions.
+    If a key ends up with two current versions, ``DuplicateKeyError`` is raised and the folder does not appear.
     """
     return _write_verified(versions_on(logs, loaded_days(attempts)), target)
 
@@ -45,9 +44,9 @@ def rebuild_from_snapshots(snapshots: DataFrame, target: str, versioning: Versio
     return _write_verified(from_snapshots(snapshots, days, SERIES, versioning), target)
 
 
-def days_after(history: DataFrame, snapshots: DataFrame) -> list[date]:
-    """The dates of those snapshots that are newer than every version of a history."""
-    reached = history.agg(F.max("snapshot_date")).first()[0]
+def days_after(history: LiveHistory, snapshots: DataFrame) -> list[date]:
+    """The dates of those snapshots that are newer than a history."""
+    reached = history.reached()
     return [day for day in distinct_days(snapshots, "snapshot_date") if reached is None or day > reached]
 
 
@@ -70,6 +69,7 @@ def catch_up(
 
 
 def _write_verified(versions: DataFrame, target: str) -> DataFrame:
-    history = write_history(stamp_versions(versions, SERIES), target)
-    require_unique(current(history), SERIES.keys)
-    return history
+    def verify(written: DataFrame) -> None:
+        require_unique(current(written), SERIES.keys)
+
+    return write_history(stamp_versions(versions, SERIES), target, verify)

@@ -73,6 +73,8 @@ def move_into_place(spark: SparkSession, staging: str, folder: str) -> None:
     _, target = _locate(spark, folder)
     file_system.mkdirs(target.getParent())
     moved = not file_system.exists(target) and file_system.rename(source, target)
+    if not file_system.exists(target):
+        raise OSError(f"could not rename {staging} to {folder}")
     # If a rival came between the test and the rename, Hadoop has moved ours into theirs.
     if not moved or exists(spark, f"{folder}/{source.getName()}"):
         raise FileExistsError(folder)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 from revledger.session import tuned
 from revledger.sources import files
 
+# Gets what was written, and raises if that is unfit for use.
+Verify = Callable[[DataFrame], None]
+
 # Opening a file costs the same however few rows it gets, so even a small write should use every core.
 WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
@@ -41,13 +44,15 @@ def gathered(rows: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str
     return rows.hint("rebalance", _SHUFFLE_BUCKETS, *partition_by).sortWithinPartitions(*partition_by, *sort_by)
 
 
-def write_new(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a folder that does not exist yet. It appears complete or not at all."""
+def write_new(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), verify: Verify | None = None) -> None:
+    """Write a folder that does not exist yet. It appears complete and verified, or not at all."""
     spark = rows.sparkSession
     if files.exists(spark, folder):
         raise FileExistsError(folder)
     with files.staging_for(spark, folder) as staging:
         write_unpublished(rows, staging, partition_by)
+        if verify:
+            verify(read_parquet(spark, rows.schema, f"{staging}/*", basePath=staging))
         files.move_into_place(spark, staging, folder)
 
 

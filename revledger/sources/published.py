@@ -49,6 +49,10 @@ class PublishedFolder:
     spark: SparkSession
     root: str
 
+    def exists(self) -> bool:
+        """Whether anything has been written here, published or not."""
+        return files.exists(self.spark, self.path(""))
+
     def latest(self) -> Version:
         """The newest version. Numbers have no gaps, so a few probes find it among any number of them."""
 

@@ -17,7 +17,9 @@ from revledger.jobs.incremental import LiveSeries
 from revledger.jobs.measured import run_daily_measured, stage_metrics
 from revledger.jobs.recovery import backfill
 from revledger.operators import joins, scd2
+from revledger.plans.replay import versions_on
 from revledger.schemas import RUN_ATTEMPTS, SERIES
+from revledger.session import checkpointed
 from revledger.sources.published import PublishedFolder
 from revledger.sources.snapshots import SnapshotFolder
 from tests import by_hand
@@ -71,6 +73,18 @@ def test_stopped_and_faulty_loads_leave_no_trace(spark, rows, logs, tmp_path, lo
     assert {pq.read_metadata(path).row_group(0).column(0).compression for path in first_snapshot} == {"SNAPPY"}
 
 
+def test_a_load_onto_a_seed_may_replace_its_newest_day_but_no_older_one(spark, logs, tmp_path):
+    def history_of(seen):
+        return checkpointed(scd2.stamp_versions(versions_on(seen, [FIRST, SECOND]), SERIES))
+
+    incomplete = replace(logs, extra_info=logs.filed_through(FIRST).extra_info)
+    ledger = Ledger(spark, str(tmp_path), seed=history_of(incomplete))
+    with pytest.raises(OutOfOrderError):
+        ledger.load(logs, run_time_for(FIRST))
+    ledger.load(logs, run_time_for(SECOND))
+    assert bag(ledger.history.read()) == bag(history_of(logs))
+
+
 def test_backfill_fills_only_the_missed_days_and_can_be_repeated(spark, rows, logs, tmp_path):
     loaded, failed, never_run = day("2023-03-30"), day("2023-03-31"), day("2023-04-01")
     attempts = [(key, on, 1, run_time_for(on), None, on == loaded, None) for key, on in enumerate((loaded, failed))]

@@ -102,6 +102,8 @@ def test_series_reads_only_what_it_needs_and_shuffles_each_log_once_by_purchase(
 def test_bucketed_logs_are_not_shuffled_by_purchase_at_all(logs, tmp_path):
     close = day("2023-03-31")
     bucket_logs(logs.filed_through(close), "bucketed_", str(tmp_path), buckets=3)
+    # As in a new session without a persistent catalog, which must find the stored rows and keep them.
+    logs.spark.sql("DROP TABLE bucketed_purchase")
     bucketed = gmv.subsidiary_series(bucket_logs(logs.filed_after(close), "bucketed_", str(tmp_path), buckets=3))
     assert "purchase_id" not in shuffle_keys(bucketed)
     assert bag(bucketed) == bag(gmv.subsidiary_series(logs))

@@ -13,12 +13,13 @@ import pytest
 from pyspark.errors import DateTimeException
 from pyspark.sql import functions as F
 
-from revledger.errors import PublishConflictError
+from revledger.errors import DuplicateKeyError, PublishConflictError
 from revledger.jobs.maintenance import cluster_history, compact_files, file_ranges
+from revledger.operators.checks import require_unique
 from revledger.schemas import HISTORY, PRODUCT_ITEM, SERIES, SNAPSHOT
 from revledger.session import checkpointed, scratch_folder, tuned
 from revledger.sources import catalog, files
-from revledger.sources.history import read_history
+from revledger.sources.history import read_history, write_history
 from revledger.sources.parquet import write_new
 from revledger.sources.published import PublishedFolder
 from revledger.sources.snapshots import SnapshotFolder, check_snapshots
@@ -76,6 +77,12 @@ def test_a_new_folder_appears_whole_and_is_never_overwritten(spark, tmp_path):
     assert spark.read.parquet(str(target)).count() == 3
 
 
+def test_a_folder_that_fails_its_verification_does_not_appear(history, tmp_path):
+    with pytest.raises(DuplicateKeyError):
+        write_history(history, str(tmp_path / "target"), lambda written: require_unique(written, SERIES.keys))
+    assert list(tmp_path.iterdir()) == []
+
+
 def test_of_writers_that_publish_at_once_exactly_one_wins(spark, tmp_path):
     store = PublishedFolder(spark, str(tmp_path))
     with ThreadPoolExecutor(6) as pool:
@@ -178,7 +185,7 @@ def test_clustering_of_odd_and_empty_histories(spark, request, tables, tmp_path)
 
 
 def test_catalog_table_is_declared_once_and_follows_the_history(spark, history, tmp_path):
-    name = "history_in_catalog"
+    name = "analytics.gmv_history"
     for location in ("table", "ignored"):
         catalog.create_history_table(spark, name, str(tmp_path / location))
     columns = spark.catalog.listColumns(name)
