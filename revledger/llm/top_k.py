@@ -8,6 +8,7 @@ before that, and neither side is broadcast or collected.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -35,7 +36,9 @@ def quantized(embedding: Column, scale: int) -> Column:
     return F.transform(embedding, quantize)
 
 
-def top_k_search(queries: DataFrame, candidates: DataFrame, k: int, bins: int = 1024, block_rows: int = 4096) -> DataFrame:
+def top_k_search(
+    queries: DataFrame, candidates: DataFrame, k: int, bins: int = 1024, block_rows: int = 4096
+) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of each query's ``k`` best candidates, or all if fewer.
 
     Both inputs have an integer ``vec_id`` and a ``vector`` of integers. No query finds its own id. Ties go to the
@@ -60,7 +63,8 @@ def top_k_search(queries: DataFrame, candidates: DataFrame, k: int, bins: int =
         # A query's k-th score lies in ``span`` values from ``low`` on, and is the ``wanted``-th highest of those.
         state, span = queries.withColumns({"low": F.lit(-reach).cast("long"), "wanted": F.lit(k)}), 2 * reach + 1
         while span > 1:
-            width = -(-span // bins)
+            # Powers of ``bins`` divide each other, so no bin reaches beyond the one that it refines.
+            width = next(bins**power for power in itertools.count() if bins ** (power + 1) >= span)
             counts = tiles.apply(state, candidates, _histograms(span, width), "row long, bin long, scores long")
             state, span = store(_narrowed(state, counts, width)), width
 
@@ -147,7 +151,8 @@ def _narrowed(state: DataFrame, counts: DataFrame, width: int) -> DataFrame:
     """Move each query's range to the lowest bin of its global histogram that still contributes a result."""
     histogram = counts.groupBy("row", "bin").agg(F.sum("scores").alias("scores"))
     higher = F.sum("scores").over(Window.partitionBy("row").orderBy(F.desc("bin"))) - F.col("scores")
-    bins = histogram.withColumn("higher", higher).groupBy("row").agg(F.collect_list(F.struct("bin", "higher")).alias("bins"))
+    bins = histogram.select("row", F.struct("bin", higher.alias("higher")).alias("bin"))
+    bins = bins.groupBy("row").agg(F.collect_list("bin").alias("bins"))
     lowest = F.array_min(F.filter("bins", lambda each: each["higher"] < F.col("wanted")))
     moved = {"low": F.col("low") + lowest["bin"] * width, "wanted": F.col("wanted") - lowest["higher"]}
     return state.join(bins, "row").withColumns(moved).drop("bins")
