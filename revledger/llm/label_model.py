@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_ITERATIONS = 60
+_MOST_ITERATIONS, _TOLERANCE = 500, 1e-5
 
 # The start, and a prior worth one document: how often a voter fires on a negative and on a positive.
 _PRIOR_FIRING = np.array([0.01, 0.3])
@@ -30,15 +30,16 @@ class LabelModel:
     def fit(cls, votes: np.ndarray, counts: np.ndarray, known: np.ndarray) -> LabelModel:
         """Fit to patterns of votes, the documents that have each, and their label: 0, 1 or NaN for unknown."""
         positive = np.where(np.isnan(known), 1 - 0.2 ** votes.sum(axis=1), known)
-        for iteration in range(_ITERATIONS):
+        for _ in range(_MOST_ITERATIONS):
             mass = np.stack([1 - positive, positive]) * counts
-            # The label gets the first chance to explain why voters agree, and the tree takes what is left.
-            parents = _strongest_tree(votes, mass) if 2 * iteration >= _ITERATIONS else np.full(votes.shape[1], -1)
+            parents = _strongest_tree(votes, mass)
             context = np.eye(2)[_parent_votes(votes, parents)]
             fired, seen = np.einsum("yp,pv,pvc->vyc", mass, votes, context), np.einsum("yp,pvc->vyc", mass, context)
             prevalence = (mass[1].sum() + 0.1) / (counts.sum() + 1)
             model = cls(prevalence, parents, (fired + _PRIOR_FIRING[:, None]) / (seen + 1))
-            positive = np.where(np.isnan(known), model.posterior(votes), known)
+            positive, before = np.where(np.isnan(known), model.posterior(votes), known), positive
+            if np.abs(positive - before).max(initial=0) < _TOLERANCE:
+                break
         return model
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:

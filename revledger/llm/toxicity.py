@@ -18,13 +18,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revledger.llm.arrays import binary_column, flat_bytes
 from revledger.llm.label_model import LabelModel, logistic
 from revledger.llm.runtime import Batches, batch_function, intermediate_tables, lookup, map_batches, whole_text
-from revledger.llm.voters import VOTERS, Lexicon, Voter, terms_in, votes_on
+from revledger.llm.voters import REPEATED, REPEATED_USES, VOTERS, Lexicon, Voter, terms_in, votes_on
 
 # With the mined lexicons, this bounds the patterns of votes that are collected at 2**20 per kind of label.
 _MOST_VOTERS = 16
@@ -35,7 +36,9 @@ _LEAST_SUPPORT, _LEAST_PRECISION = 1.5, 0.7
 # In choosing terms, a clean text that has one weighs as much as this many toxic ones.
 _FALSE_ALARM_COST = 4
 
-_L1_PENALTY, _SWEEPS = 0.3, 25
+# The first drops terms that only coincide with abuse. The second shares weight among those that say the same.
+_L1_PENALTY, _L2_PENALTY = 0.1, 0.1
+_SWEEPS = 50
 
 
 @dataclass(frozen=True)
@@ -73,15 +76,15 @@ def fit_toxicity(
         raise ValueError(f"merge the voters into at most {_MOST_VOTERS}")
     texts = docs.select("doc_id", _readable_text().alias("text"))
     labels = texts.select("doc_id", F.lit(0).alias("toxic")).limit(0) if labels is None else labels
-    known = labels.select("doc_id", F.col("toxic").cast("double")).dropna().groupBy("doc_id").agg(F.max("toxic").alias("known"))
+    known = labels.select("doc_id", F.col("toxic").cast("double")).dropna()
 
     with intermediate_tables(docs.sparkSession) as store:
-        known = store(known)
+        known = store(known.groupBy("doc_id").agg(F.max("toxic").alias("known")))
         sample = store(_sample(texts, known, sample_size))
         everyone = [*voters, *_mined_lexicons(sample.dropna(), sample_size, most_terms)]
 
         voted = lookup(texts.select("doc_id", _packed_votes(texts, everyone)), known, "doc_id", "left")
-        patterns = voted.groupBy("votes", "known").count().toArrow().sort_by([("votes", "ascending"), ("known", "ascending")])
+        patterns = voted.groupBy("votes", "known").count().toArrow().sort_by("known").sort_by("votes")
         votes, counts = _unpacked(patterns["votes"], len(everyone)), patterns["count"].to_numpy()
         label_model = LabelModel.fit(votes, counts, patterns["known"].to_numpy())
 
@@ -89,7 +92,10 @@ def fit_toxicity(
             given = known.to_numpy(zero_copy_only=False)
             return np.where(np.isnan(given), label_model.posterior(votes), given)
 
-        terms = _telling_terms(sample, lambda rows: posterior(votes_on(rows["text"], everyone), rows["known"]), most_terms)
+        def weak_label(rows: pa.RecordBatch) -> np.ndarray:
+            return posterior(votes_on(rows["text"], everyone), rows["known"])
+
+        terms = _telling_terms(sample, weak_label, most_terms)
         features = [*voters, *(Lexicon(term, [term]) for term in terms)]
         training = _collected_votes(sample, [*everyone, *features], sample_size)
 
@@ -135,20 +141,29 @@ def _sample(texts: DataFrame, known: DataFrame, size: int) -> DataFrame:
     return chosen.groupBy("text").agg(F.max("known").alias("known"))
 
 
-def _telling_terms(sample: DataFrame, label: Callable[[pa.RecordBatch], np.ndarray], most: int) -> list[str]:
-    """The terms that mostly occur in the texts that ``label`` holds for toxic, best first."""
+def _telling_terms(sample: DataFrame, label: Callable[[pa.RecordBatch], np.ndarray], most: int) -> dict[str, float]:
+    """The terms that mostly occur in the texts that ``label`` holds for toxic, best first, with their emphasis.
+
+    That is the mean logarithm of how often those texts use the term, 1 for once. Abuse tends to be repeated, and a
+    rare word that is there by chance is not, which tells the two apart when labels are few.
+    """
 
     def tally(batches: Batches) -> Batches:
         for batch in batches:
-            text, term, vocabulary = terms_in(batch["text"])
-            toxic = np.bincount(term, label(batch)[text]).astype(float)
-            yield pa.record_batch({"term": vocabulary, "toxic": toxic, "texts": np.bincount(term)})
-
-    tallies = map_batches(sample, tally, "term string, toxic double, texts long")
-    totals = tallies.groupBy("term").agg(F.round(F.sum("toxic"), 6).alias("toxic"), F.sum("texts").alias("texts"))
-    toxic, clean = F.col("toxic"), F.col("texts") - F.col("toxic")
-    telling = totals.filter((toxic >= _LEAST_SUPPORT) & (toxic >= _LEAST_PRECISION * F.col("texts")))
-    return [row.term for row in telling.orderBy(_FALSE_ALARM_COST * clean - toxic, "term").take(most)]
+            text, term, uses, vocabulary = terms_in(batch["text"])
+            toxic = label(batch)[text]
+            weights = {"toxic": toxic, "clean": 1 - toxic, "evidence": toxic * np.log2(1 + uses)}
+            for suffix, counted in (("", uses > 0), (REPEATED, uses >= REPEATED_USES)):
+                found = np.flatnonzero(np.bincount(term[counted]))
+                sums = {name: np.bincount(term, each * counted)[found].astype(float) for name, each in weights.items()}
+                yield pa.record_batch({"term": pc.binary_join_element_wise(vocabulary.take(found), suffix, ""), **sums})
+
+    tallies = map_batches(sample, tally, "term string, toxic double, clean double, evidence double")
+    totals = tallies.groupBy("term").agg(*(F.round(F.sum(name), 6).alias(name) for name in tallies.columns[1:]))
+    toxic, clean, evidence = map(F.col, tallies.columns[1:])
+    telling = totals.filter((toxic >= _LEAST_SUPPORT) & (toxic >= _LEAST_PRECISION * (toxic + clean)))
+    best = telling.orderBy(_FALSE_ALARM_COST * clean - evidence, "term").take(most)
+    return {row.term: row.evidence / row.toxic for row in best}
 
 
 def _mined_lexicons(labelled: DataFrame, sample_size: int, most_terms: int) -> list[Lexicon]:
@@ -156,26 +171,27 @@ def _mined_lexicons(labelled: DataFrame, sample_size: int, most_terms: int) -> l
 
     Covering keeps out the harmless words of a much-copied toxic text, which its one telling word accounts for.
     """
-    terms = _telling_terms(labelled, lambda rows: rows["known"].to_numpy(), most_terms)
-    training = _collected_votes(labelled, [Lexicon(term, [term]) for term in terms], sample_size)
-    toxic, rows = training["known"].to_numpy(), dict(zip(terms, _firing_rows(training["votes"], 0, len(terms))))
+    emphasis = _telling_terms(labelled, lambda rows: rows["known"].to_numpy(), most_terms)
+    training = _collected_votes(labelled, [Lexicon(term, [term]) for term in emphasis], sample_size)
+    toxic, rows = training["known"].to_numpy(), dict(zip(emphasis, _firing_rows(training["votes"], 0, len(emphasis))))
     cost = {term: _FALSE_ALARM_COST * (1 - toxic[having]).sum() for term, having in rows.items()}
 
-    lexicons = []
-    for name in ("mined_words", "more_mined_words", "mined_stems", "more_mined_stems"):
+    def cover(stems: bool) -> list[str]:
         uncovered, chosen = toxic.copy(), []
-        # Gains only shrink, so a term whose gain is still the one it was queued with is the best.
-        queue = [(-np.inf, place, term) for place, term in enumerate(rows) if term.endswith("*") == name.endswith("stems")]
+        queue = [(-np.inf, place, term) for place, term in enumerate(rows) if ("*" in term) == stems]
         while queue:
             queued, place, term = heapq.heappop(queue)
-            gain = uncovered[rows[term]].sum() - cost[term]
+            gain = emphasis[term] * uncovered[rows[term]].sum() - cost[term]
+            # Gains only shrink, so a term whose gain is still the one it was queued with is the best.
             if gain == -queued:
                 uncovered[rows.pop(term)] = 0
                 chosen.append(term)
             elif gain >= _LEAST_SUPPORT:
                 heapq.heappush(queue, (-gain, place, term))
-        lexicons.append(Lexicon(name, chosen))
-    return lexicons
+        return chosen
+
+    names = ("mined_words", "more_mined_words", "mined_stems", "more_mined_stems")
+    return [Lexicon(name, cover(name.endswith("stems"))) for name in names]
 
 
 def _fit_logistic(firing_rows: Sequence[np.ndarray], targets: np.ndarray) -> tuple[np.ndarray, float]:
@@ -183,12 +199,13 @@ def _fit_logistic(firing_rows: Sequence[np.ndarray], targets: np.ndarray) -> tup
     weights, bias, margins = np.zeros(len(firing_rows)), -2.0, np.zeros(len(targets))
 
     def step(predicted: np.ndarray, wanted: np.ndarray, penalty: float) -> float:
-        slope, curvature = (predicted - wanted).sum() + penalty, (predicted * (1 - predicted)).sum()
-        return max(-1.0, min(1.0, -slope / (curvature + 1e-6)))
+        slope, curvature = (predicted - wanted).sum() + penalty, (predicted * (1 - predicted)).sum() + _L2_PENALTY
+        return max(-1.0, min(1.0, -slope / curvature))
 
     for _ in range(_SWEEPS):
         for feature, rows in enumerate(firing_rows):
-            change = max(-weights[feature], step(logistic(bias + margins[rows]), targets[rows], _L1_PENALTY))
+            penalty = _L1_PENALTY + _L2_PENALTY * weights[feature]
+            change = max(-weights[feature], step(logistic(bias + margins[rows]), targets[rows], penalty))
             weights[feature] += change
             margins[rows] += change
         # One imagined text without features keeps the bias finite when the classes are separable or absent.

@@ -1,6 +1,7 @@
 """Lexicon and pattern voters: cheap, noisy signs that a text is toxic.
 
-A *term* is a word in lower case, or the first four or five letters of one followed by ``*``.
+A *term* is a word in lower case, or the first four to seven letters of one followed by ``*``. With a further ``+``
+it counts only in texts that use it at least three times, which suits words that are harmless on their own.
 """
 
 from __future__ import annotations
@@ -12,9 +13,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from revledger.llm.arrays import bounds_of, distinct, owners, ranges
+from revledger.llm.arrays import bounds_of, owners, ranges
 
-_STEM_LENGTHS = (4, 5)
+_STEM_LENGTHS = (4, 5, 6, 7)
+REPEATED, REPEATED_USES = "+", 3
 
 
 @dataclass(frozen=True)
@@ -54,21 +56,29 @@ VOTERS = (
 def votes_on(texts: pa.Array, voters: Sequence[Voter]) -> np.ndarray:
     """A matrix of texts by voters that is true where the voter fires."""
     votes = np.zeros((len(texts), len(voters)), bool)
-    listed = [(term, place) for place, voter in enumerate(voters) if isinstance(voter, Lexicon) for term in voter.terms]
+    listed = [
+        (term.removesuffix(REPEATED), REPEATED_USES if term.endswith(REPEATED) else 1, place)
+        for place, voter in enumerate(voters)
+        if isinstance(voter, Lexicon)
+        for term in voter.terms
+    ]
     if listed:
-        terms, places = zip(*sorted(listed))
+        terms, least_uses, places = zip(*sorted(listed))
         coded = pa.array(terms, pa.string()).dictionary_encode()
-        text, term, _ = terms_in(texts, coded.dictionary)
+        text, term, uses, _ = terms_in(texts, coded.dictionary)
         pair, entry = _matches(term, coded.indices.to_numpy(), len(coded.dictionary))
-        votes[text[pair], np.array(places)[entry]] = True
+        enough = uses[pair] >= np.array(least_uses)[entry]
+        votes[text[pair[enough]], np.array(places)[entry[enough]]] = True
     for place, voter in enumerate(voters):
         if isinstance(voter, Pattern):
             votes[:, place] = pc.match_substring_regex(texts, voter.expression).to_numpy(zero_copy_only=False)
     return votes
 
 
-def terms_in(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """The distinct pairs of text and term, both by number, and the vocabulary, by default that of all terms found."""
+def terms_in(
+    texts: pa.Array, vocabulary: pa.Array | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    """Which text uses which term how often, both by number; and the vocabulary, by default that of all terms found."""
     # Texts are only split at white space. The costly steps run once per distinct stretch between.
     split = pc.ascii_split_whitespace(texts.cast(pa.string()))
     stretches = split.flatten().dictionary_encode()
@@ -84,8 +94,9 @@ def terms_in(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[np.nd
     term = pc.index_in(terms, value_set=vocabulary).fill_null(-1).to_numpy()
     entries = np.sort(stretch[term >= 0] << 32 | term[term >= 0])
     occurrence, entry = _matches(stretches.indices.to_numpy(), entries >> 32, len(stretches.dictionary))
-    pairs = distinct(owners(split.value_lengths().to_numpy())[occurrence] << 32 | entries[entry] % 2**32)
-    return pairs >> 32, pairs % 2**32, vocabulary
+    text = owners(split.value_lengths().to_numpy())[occurrence]
+    pairs, uses = np.unique(text << 32 | entries[entry] % 2**32, return_counts=True)
+    return pairs >> 32, pairs % 2**32, uses, vocabulary
 
 
 def _matches(keys: np.ndarray, sorted_keys: np.ndarray, n_keys: int) -> tuple[np.ndarray, np.ndarray]:
