@@ -167,10 +167,9 @@ class _OffsetDecoder:
     def __init__(self, definition: str) -> None:
         settings = json.loads(definition)
         self._separator = b"" if settings["decoder"] else b" "
-        spelt = {
-            token: symbols.translate(_STAND_INS).encode("latin-1", "replace") if settings["decoder"] else symbols.encode()
-            for symbols, token in settings["model"]["vocab"].items()
-        } | {token["id"]: token["content"].encode() for token in settings["added_tokens"]}
+        as_bytes = _bytes_behind if settings["decoder"] else str.encode
+        spelt = {token: as_bytes(symbols) for symbols, token in settings["model"]["vocab"].items()}
+        spelt |= {token["id"]: token["content"].encode() for token in settings["added_tokens"]}
         # The last entry is empty and stands for all ids beyond the vocabulary.
         entries = [spelt[token] + self._separator if token in spelt else b"" for token in range(max(spelt) + 2)]
         offsets = bounds_of(np.array([len(entry) for entry in entries]))
@@ -194,9 +193,14 @@ def _decoder(definition: str) -> _OffsetDecoder:
     return _OffsetDecoder(definition)
 
 
+def _bytes_behind(symbols: str) -> bytes:
+    return symbols.translate(_STAND_INS).encode("latin-1", "replace")
+
+
 def _require_byte_level_merges(settings: dict) -> None:
     model, splitter = settings["model"], settings["pre_tokenizer"] or {}
-    if model["type"] != "BPE" or all(step.get("type") != "ByteLevel" for step in splitter.get("pretokenizers", [splitter])):
+    steps = {step.get("type") for step in splitter.get("pretokenizers", [splitter])}
+    if model["type"] != "BPE" or "ByteLevel" not in steps:
         raise ValueError("only byte-level BPE tokenizers are supported")
     options = {name for name in ("dropout", "continuing_subword_prefix", "ignore_merges") if model.get(name)}
     for token in settings["added_tokens"]:

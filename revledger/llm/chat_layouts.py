@@ -76,14 +76,15 @@ class Layout:
 
 
 _SYSTEM = Fields("system", "system", extra=["system_prompt"], optional=True)
+_SPEAKERS = {"human": "user", "gpt": "assistant"}
 
 # The first that fits is taken.
 LAYOUTS = (
     Layout("message_parts", [_SYSTEM, Messages("role", "content", within="messages", part="text")]),
     Layout("messages", [_SYSTEM, Messages("role", "content", within="messages")]),
-    Layout("speakers", [_SYSTEM, Messages("from", "value", "conversations", aliases={"human": "user", "gpt": "assistant"})]),
+    Layout("speakers", [_SYSTEM, Messages("from", "value", "conversations", aliases=_SPEAKERS)]),
     Layout("instruction_output", [_SYSTEM, Fields("user", "instruction", ["input"]), Fields("assistant", "output")]),
-    Layout("instruction_response", [_SYSTEM, Fields("user", "instruction", ["context"]), Fields("assistant", "response")]),
+    Layout("instruction_reply", [_SYSTEM, Fields("user", "instruction", ["context"]), Fields("assistant", "response")]),
     Layout("prompt_completion", [_SYSTEM, Fields("user", "prompt"), Fields("assistant", "completion")]),
     Layout("prompt_response", [_SYSTEM, Fields("user", "prompt"), Fields("assistant", "response")]),
     Layout("question_answer", [_SYSTEM, Fields("user", "question"), Fields("assistant", "answer")]),
@@ -141,8 +142,8 @@ def _paths_in(value: Column, prefix: Column, depth: int) -> Column:
             return F.array(path)
         listed = F.try_variant_get(entry["value"], "$", "array<variant>")
         below = F.concat(path, F.when(listed.isNull(), ".").otherwise("[]."))
-        nested = F.transform(F.coalesce(listed, F.array(entry["value"])), lambda each: _paths_in(each, below, depth - 1))
-        return F.array_prepend(F.flatten(nested), path)
+        inner = F.coalesce(listed, F.array(entry["value"]))
+        return F.array_prepend(F.flatten(F.transform(inner, lambda each: _paths_in(each, below, depth - 1))), path)
 
     entries = F.map_entries(F.try_variant_get(value, "$", "map<string, variant>"))
     return F.coalesce(F.array_distinct(F.flatten(F.transform(entries, paths_from))), F.array())

@@ -143,10 +143,10 @@ def _shared_prefixes(rows: DataFrame) -> DataFrame:
     The sketch only estimates frequencies. Here they are counted, and as a linked row shares ``needed`` columns of
     the prefix, all but the witnesses' number of that many can be left out: the most frequent.
     """
-    entries = rows.select("row", "size", "needed", F.explode("prefix").alias("column"))
+    entries = rows.select("row", F.explode("prefix").alias("column"))
     shared = lookup(entries, entries.groupBy("column").count().filter("count > 1"), "column")
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "column")))["column"]
-    listed = shared.groupBy("row", "size", "needed").agg(rarest_first.alias("columns"))
+    listed = shared.groupBy("row").agg(rarest_first.alias("columns")).join(rows.select("row", "size", "needed"), "row")
     spare, witnesses = F.size("columns") - F.col("needed"), F.least("needed", F.lit(_WITNESSES))
     kept = F.slice("columns", 1, (spare + witnesses).cast("int"))
     return listed.filter(spare >= 0).select("row", "size", witnesses.alias("witnesses"), kept.alias("columns"))

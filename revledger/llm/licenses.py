@@ -85,6 +85,7 @@ def _on_one_line(canonical: Column) -> Column:
 
 
 def _catalogue(spark: SparkSession, known: Sequence[tuple[str, str]]) -> DataFrame:
-    pairs = spark.range(1, numPartitions=1).select(F.explode(F.from_json(F.lit(json.dumps(known)), "array<array<string>>")))
+    listed = F.from_json(F.lit(json.dumps(known)), "array<array<string>>")
+    pairs = spark.range(0, 1, numPartitions=1).select(F.explode(listed))
     canonical = _on_one_line(canonical_lines(F.col("col")[1]))
     return pairs.select(F.col("col")[0].alias("license"), F.sha2(F.nullif(canonical, F.lit("")), 256).alias("digest"))

@@ -41,7 +41,9 @@ class Piece(NamedTuple):
         return self._replace(ids=self.ids[:length]), self._replace(start=self.start + length, ids=self.ids[length:])
 
 
-def pack(docs: DataFrame, tokenizer: str | Path, capacity: int = 1024, end_id: int = 0, top_up: bool = True) -> DataFrame:
+def pack(
+    docs: DataFrame, tokenizer: str | Path, capacity: int = 1024, end_id: int = 0, top_up: bool = True
+) -> DataFrame:
     """Encode each document, end it with ``end_id``, and place every id in one sequence of at most ``capacity``.
 
     Returns a row per piece: ``doc_id``, ``start`` in the document, ``length``, ``doc_tokens``, ``sequence_id``,

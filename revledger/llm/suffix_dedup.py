@@ -172,7 +172,7 @@ def _fetched(distinct: DataFrame, texts: DataFrame) -> DataFrame:
             key, anchor, copies, offsets, sizes = batch["wanted"].flatten().flatten()
             starts = np.repeat(bounds[:-1], batch["wanted"].value_lengths()) + offsets.to_numpy()
             parts = [content[start : start + size].tobytes() for start, size in zip(starts.tolist(), sizes.tolist())]
-            yield pa.record_batch({"key": key, "anchor": anchor, "copies": copies, "content": pa.array(parts, pa.binary())})
+            yield pa.record_batch({"key": key, "anchor": anchor, "copies": copies, "content": parts})
 
     wanted = F.collect_list(F.struct("digest", "anchor", "copies", "first.offset", "size")).alias("wanted")
     sources = distinct.groupBy("first.key").agg(wanted).join(texts.drop("copies").dropDuplicates(["key"]), "key")

@@ -110,7 +110,8 @@ def _read_sentencepiece(path: str | Path) -> tuple[bytes, str]:
     model = Path(path).read_bytes()
     processor = _load_sentencepiece(model)
     prefix = " " if processor.normalize("a") == "▁a" else ""
-    if processor.normalize(PROBE) != (prefix + PROBE).replace(" ", "▁") or processor.unk_id() in processor.encode(PROBE):
+    normalizes = processor.normalize(PROBE) != (prefix + PROBE).replace(" ", "▁")
+    if normalizes or processor.unk_id() in processor.encode(PROBE):
         raise ValueError(f"{path} must leave text unnormalized and fall back to bytes")
     if any(map(_ACROSS_A_CUT.search, processor.id_to_piece(list(range(processor.vocab_size()))))):
         raise ValueError(f"{path} does not split text at spaces and punctuation")
