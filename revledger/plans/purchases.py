@@ -30,7 +30,7 @@ def released(purchases: DataFrame) -> DataFrame:
     return purchases.filter(F.col("release_date").isNotNull())
 
 
-def or_unknown(subsidiary: str) -> Column:
+def or_unknown(subsidiary: Column | str) -> Column:
     """A subsidiary column with the default for null."""
     return F.coalesce(subsidiary, F.lit(UNKNOWN_SUBSIDIARY))
 

@@ -15,7 +15,6 @@ from revledger.functions.dates import year_month
 from revledger.functions.money import difference, sum_amount, sum_where
 from revledger.operators.latest import latest_then_and_now
 from revledger.operators.ranking import best_first, top_n_per_group
-from revledger.plans.gmv import tally
 from revledger.plans.purchases import SALE_COLUMNS, or_unknown, released, with_item
 from revledger.schemas import AMOUNT, FILED_ON
 from revledger.sources.tables import ChangeLogs
@@ -122,12 +121,6 @@ def rank_shift(logs: ChangeLogs, year: int, n: int = 50) -> DataFrame:
     )
 
 
-def tally_changes(logs: ChangeLogs, seen_then: Column) -> DataFrame:
-    """Per day and subsidiary, by how much the rows that don't meet ``seen_then`` change its tallies."""
-    days = _sales(logs, seen_then).groupBy(F.col("order_date").alias("reference_date"), "subsidiary")
-    return days.agg(*tally(F.when(F.col("view") == "now", 1).otherwise(-1)))
-
-
 def _sales(logs: ChangeLogs, seen_then: Column) -> DataFrame:
     """One row per view and purchase released in it, with its order day, subsidiary and value there."""
     return _valued(_each_view(_placed_purchases(logs, seen_then), ["order_date", "subsidiary"]), logs, seen_then)

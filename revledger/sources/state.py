@@ -1,81 +1,73 @@
-"""Stored tables with one row per key, kept up to date from batches of changes."""
+"""Stored tables with one state per key, kept up to date from batches of changes."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import Any, NamedTuple
+from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from revledger.operators.frames import stack
 from revledger.operators.latest import latest_by_key
 from revledger.schemas import ChangeLog, Table
+from revledger.session import shuffle_partitions, tuned
 from revledger.sources.published import PublishedFolder, Version
 
-# Each layer is over this many times as large as the next, so a trillion rows make about a dozen layers at most.
-LAYER_RATIO = 8
-
-
-class Layer(NamedTuple):
-    """A folder with one row per key, and the number of changes that went into it."""
-
-    folder: str
-    size: int
-
 
 @dataclass(frozen=True)
 class StateTable:
-    """A table in which ``combine`` reduces all rows ever given for a key to one.
+    """Parquet partitioned by a hash of ``keys``, in which ``combine`` reduces all rows ever given for a key.
 
     ``combine`` must give the same result in any order and grouping of the rows, as maxima and sums do.
 
-    A batch that is comparable in size to the table is merged with it into a new table. A much smaller one
-    would make that wasteful, so it is stored as a layer on top, which readers combine with the rest. Layers
-    are merged as they grow, and the cost of a batch follows its own size rather than the table's.
+    Every batch is merged when it is written: the buckets in which it has a key are written anew, and the others
+    keep their files. So the published files are the table, and reading it is a plain scan. The table has as many
+    buckets as the session had shuffle partitions at its first batch.
     """
 
     store: PublishedFolder
     table: Table
+    keys: Sequence[str]
     combine: Callable[[DataFrame], DataFrame]
     partition_by: Sequence[str] = ()
 
     @classmethod
     def latest_of(cls, store: PublishedFolder, log: ChangeLog) -> StateTable:
         """The newest row of each record of a change log. Older and repeated rows change nothing."""
-        return cls(store, log, partial(latest_by_key, keys=[log.key]))
+        return cls(store, log, [log.key], partial(latest_by_key, keys=[log.key]))
 
     def read(self) -> DataFrame:
         """The table as last published."""
-        layers = self.layers(self.store.latest())
-        return self.combine(self.read_layers(layers)) if len(layers) > 1 else self.read_layers(layers)
+        return self.store.read_table(self.table)
 
     def upsert(self, changes: DataFrame, **notes: Any) -> None:
         """Apply a batch, wholly or not at all. ``notes`` are published with it."""
         base = self.store.latest()
         self.publish(base, self.stage(base, changes), {}, notes)
 
-    def layers(self, version: Version) -> list[Layer]:
-        """What the table consists of at a version, from oldest to newest."""
-        return list(map(Layer, version.folders_of(self.table.name), version.notes.get(self.table.name, ())))
-
-    def read_layers(self, layers: Sequence[Layer]) -> DataFrame:
-        """The rows of some layers, not yet combined, for readers that pick some keys first."""
-        return self.store.read([layer.folder for layer in layers], self.table.schema)
+    def stage(self, base: Version, changes: DataFrame) -> list[str]:
+        """The folders of all buckets after ``changes``. The new ones are written but not yet published."""
+        buckets = self._bucket_count(base)
+        bucket = F.pmod(F.hash(*self.keys), F.lit(buckets))
+        folders = {int(folder.rpartition("=")[2]): folder for folder in base.folders_of(self.table.name)}
+        touched = {number for (number,) in changes.select(bucket).distinct().collect()} if folders else set()
+        stored = self.store.read([folders.pop(number) for number in touched & folders.keys()], self.table.schema)
 
-    def stage(self, base: Version, changes: DataFrame) -> list[Layer]:
-        """The layers after ``changes``, which the last one holds. It is written but not yet published."""
-        kept, merged, size = self.layers(base), [], changes.count()
-        while kept and kept[-1].size <= LAYER_RATIO * size:
-            merged.append(kept.pop())
-            size += merged[-1].size
-        rows = self.combine(stack([changes, self.read_layers(merged)]))
-        return [*kept, Layer(self.store.write(base, rows, self.partition_by), size)]
+        # The bucket is the partition to which a shuffle by the keys sends a row, so each gets one file from one task.
+        with tuned(changes.sparkSession, {"spark.sql.shuffle.partitions": str(buckets)}):
+            merged = self.combine(stack([changes, stored])).withColumn("bucket", bucket)
+            written = self.store.write(base, merged, ["bucket", *self.partition_by])
+        return [*folders.values(), *(f"{written}/{part}" for part in self.store.parts_of(written))]
 
     def publish(
-        self, base: Version, layers: Sequence[Layer], others: Mapping[str, Sequence[str]], notes: Mapping[str, Any]
+        self, base: Version, staged: Sequence[str], others: Mapping[str, Sequence[str]], notes: Mapping[str, Any]
     ) -> Version:
-        """Publish staged layers, together with other datasets of the same folder."""
-        folders, sizes = zip(*layers)
-        return self.store.publish(base, {self.table.name: folders, **others}, {self.table.name: sizes, **notes})
+        """Publish staged buckets, together with other datasets of the same folder."""
+        notes = {"buckets": self._bucket_count(base), **notes}
+        return self.store.publish(base, {self.table.name: staged, **others}, notes)
+
+    def _bucket_count(self, version: Version) -> int:
+        return version.notes.get("buckets") or shuffle_partitions(self.store.spark)

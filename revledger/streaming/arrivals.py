@@ -71,4 +71,4 @@ def _first_seen(spark: SparkSession, root: str) -> StateTable:
     def earliest(rows: DataFrame) -> DataFrame:
         return rows.groupBy("purchase_id").agg(*[F.min(name).alias(name) for name in ("purchase_at", "info_at")])
 
-    return StateTable(PublishedFolder(spark, root), _FIRST_SEEN, earliest)
+    return StateTable(PublishedFolder(spark, root), _FIRST_SEEN, ["purchase_id"], earliest)

@@ -53,4 +53,4 @@ def _table(spark: SparkSession, root: str) -> StateTable:
     def version_anew(rows: DataFrame) -> DataFrame:
         return mark_versions(rows, find_hot_keys(rows, ["purchase_id"]), "subsidiary", UNKNOWN_SUBSIDIARY)
 
-    return StateTable(PublishedFolder(spark, root), _MOMENTS, version_anew)
+    return StateTable(PublishedFolder(spark, root), _MOMENTS, ["purchase_id"], version_anew)
