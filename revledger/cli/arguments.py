@@ -16,6 +16,7 @@ from revledger.schemas import EXTRA_INFO, HISTORY, LANDING, PRODUCT_ITEM, PURCHA
 from revledger.session import build_session
 from revledger.sources.history import read_history
 from revledger.sources.parquet import read_parquet, write_new
+from revledger.sources.snapshots import SnapshotFolder
 from revledger.sources.tables import ChangeLogs, read_table
 from revledger.streaming.batches import read_stream
 
@@ -43,6 +44,9 @@ VALUES = {
     "location": (str, "folder of the table's files"),
     "name": (str, "name of the catalog table"),
     "prefix": (str, "start of the names of the catalog tables"),
+    "view": (str, "name of a catalog view to keep pointed at the history"),
+    "all_rows": (bool, "also take in the rows filed after the day that is loaded"),
+    "keep_partitions": (bool, "cluster within each snapshot_date and keep those partitions"),
     "subsidiary": (str, "exact name of the subsidiary"),
     "interval": (str, "keep running with a batch this often, such as '1 minute'"),
     "run_time": (datetime.fromisoformat, "when the run starts; it loads the day before (default: now)"),
@@ -111,7 +115,8 @@ def _add_options(command: ArgumentParser, function: Command) -> None:
         presence = {"required": True} if default is parameter.empty else {"default": default}
         for name in {"spark": (), "logs": LOG_OPTIONS}.get(parameter.name, (parameter.name,)):
             convert, text = (str, f"where to read {TABLES[name].name}") if name in TABLES else VALUES[name]
-            command.add_argument(f"--{name.replace('_', '-')}", type=convert, help=text, **presence)
+            reading = {"action": "store_true"} if convert is bool else {"type": convert}
+            command.add_argument(f"--{name.replace('_', '-')}", help=text, **reading, **presence)
 
 
 def _argument(spark: SparkSession, options: Namespace, name: str) -> object:
@@ -124,6 +129,8 @@ def _argument(spark: SparkSession, options: Namespace, name: str) -> object:
         return value
     if options.kind == "stream":
         return read_stream(spark, value, TABLES[name])
+    if TABLES[name] is SNAPSHOT and "/" in value and SnapshotFolder(spark, value).days():
+        return SnapshotFolder(spark, value)
     return read_history(spark, value) if TABLES[name] is HISTORY else read_table(spark, value, TABLES[name])
 
 

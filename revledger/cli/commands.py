@@ -38,22 +38,34 @@ def load(
     run_time: datetime,
     seed: DataFrame | None = None,
     versioning: Versioning = Versioning.CHANGED,
+    view: str | None = None,
 ) -> None:
     """Save the snapshot of the day before the run time in ROOT/snapshots and merge it into ROOT/history."""
-    Ledger(logs.spark, root, versioning, seed).load(logs, run_time)
+    Ledger(logs.spark, root, versioning, seed, view).load(logs, run_time)
 
 
-def load_incrementally(logs: ChangeLogs, root: str, run_time: datetime, seed: DataFrame | None = None) -> None:
+def load_incrementally(
+    logs: ChangeLogs, root: str, run_time: datetime, seed: DataFrame | None = None, view: str | None = None
+) -> None:
     """Like load, but keep the latest states in ROOT/series and read only the rows filed since the last run."""
-    Ledger(logs.spark, root, seed=seed).load_incrementally(logs, run_time)
+    Ledger(logs.spark, root, seed=seed, view=view).load_incrementally(logs, run_time)
 
 
 def merge(
-    snapshots: DataFrame, root: str, seed: DataFrame | None = None, versioning: Versioning = Versioning.CHANGED
+    spark: SparkSession,
+    snapshots: recovery.Snapshots,
+    root: str,
+    seed: DataFrame | None = None,
+    versioning: Versioning = Versioning.CHANGED,
+    view: str | None = None,
 ) -> None:
     """Merge the snapshots that are newer than the history at ROOT."""
-    history = LiveHistory(snapshots.sparkSession, root, seed)
-    recovery.catch_up(history, snapshots, recovery.days_after(history, snapshots), versioning)
+    recovery.catch_up(LiveHistory(spark, root, seed, view), snapshots, versioning=versioning)
+
+
+def point_view(spark: SparkSession, root: str, view: str) -> None:
+    """Create a catalog view of the history at ROOT, or bring it up to date."""
+    LiveHistory(spark, root, view=view).point_view()
 
 
 def refresh(logs: ChangeLogs, root: str, filed_after: date | None = None) -> None:
@@ -135,6 +147,7 @@ JOBS: dict[str, Command] = {
     "bucket": catalog.bucket_logs,
     "superseded": superseded,
     "register": register,
+    "point-view": point_view,
 }
 
 REPORTS: dict[str, Command] = {

@@ -14,6 +14,7 @@ from revledger.schemas import FILED_ON, HISTORY, SERIES, ChangeLog
 from revledger.session import tuned
 from revledger.sources.history import write_history
 from revledger.sources.parquet import read_parquet, write_new
+from revledger.sources.snapshots import PARTITION
 
 MEGABYTE = 2**20
 
@@ -42,14 +43,17 @@ def compact_files(history: DataFrame, target: str, file_bytes: int = 128 * MEGAB
         return write_history(history, target)
 
 
-def cluster_history(history: DataFrame, target: str, rows_per_file: int = 2_000_000, min_files: int = 64) -> DataFrame:
+def cluster_history(
+    history: DataFrame, target: str, rows_per_file: int = 2_000_000, min_files: int = 64, keep_partitions: bool = False
+) -> DataFrame:
     """Write a history in which a filter on the day or on the subsidiary skips most files; return it read back.
 
-    Of n files, such a filter has to read about the square root of n.
+    Of n files, such a filter has to read about the square root of n. With ``keep_partitions`` that holds within each
+    ``snapshot_date``, by which past views then prune as well; it pays once partitions fill several files.
     """
-    row_count = history.count()
+    row_count, partition_by = history.count(), [PARTITION] if keep_partitions else []
     file_count = max(math.ceil(row_count / rows_per_file), min_files)
-    write_new(z_order(history, SERIES.keys, file_count, row_count), target)
+    write_new(z_order(history, SERIES.keys, file_count, row_count, partition_by), target, partition_by)
     return read_parquet(history.sparkSession, HISTORY.schema, target)
 
 

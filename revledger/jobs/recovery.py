@@ -12,12 +12,15 @@ from revledger.operators.frames import distinct_days
 from revledger.operators.scd2 import Versioning, current, from_snapshots, stamp_versions
 from revledger.plans.monitoring import loaded_days, missed_days
 from revledger.plans.replay import snapshots_on, versions_on
-from revledger.schemas import SERIES
+from revledger.schemas import SERIES, SNAPSHOT
 from revledger.session import checkpointed
 from revledger.sources.history import LiveHistory, write_history
 from revledger.sources.snapshots import SnapshotFolder, check_snapshots
 from revledger.sources.tables import ChangeLogs
 
+# Only a folder knows of a snapshot without rows, which closes every version.
+Snapshots = SnapshotFolder | DataFrame
+
 
 def backfill(logs: ChangeLogs, attempts: DataFrame, output: str, first: date, last: date) -> list[date]:
     """Save the snapshots of the days from ``first`` through ``last`` that no run has loaded, and return the days.
@@ -38,34 +41,41 @@ def rebuild_history(logs: ChangeLogs, attempts: DataFrame, target: str) -> DataF
     return _write_verified(versions_on(logs, loaded_days(attempts)), target)
 
 
-def rebuild_from_snapshots(snapshots: DataFrame, target: str, versioning: Versioning = Versioning.CHANGED) -> DataFrame:
-    """Write to a new folder the history of all snapshots, backfilled ones included, and return it read back."""
-    days = distinct_days(snapshots, "snapshot_date")
-    return _write_verified(from_snapshots(snapshots, days, SERIES, versioning), target)
+def rebuild_from_snapshots(snapshots: Snapshots, target: str, versioning: Versioning = Versioning.CHANGED) -> DataFrame:
+    """Write to a new folder the history of all snapshots, backfilled and empty ones included; return it read back."""
+    return _write_verified(from_snapshots(_rows_of(snapshots), _days_of(snapshots), SERIES, versioning), target)
 
 
-def days_after(history: LiveHistory, snapshots: DataFrame) -> list[date]:
-    """The dates of those snapshots that are newer than a history."""
+def days_after(history: LiveHistory, snapshots: Snapshots) -> list[date]:
+    """The dates of those snapshots that are newer than a history or its seed."""
     reached = history.reached()
-    return [day for day in distinct_days(snapshots, "snapshot_date") if reached is None or day > reached]
+    return [day for day in _days_of(snapshots) if reached is None or day > reached]
 
 
 def catch_up(
     history: LiveHistory,
-    snapshots: DataFrame,
+    snapshots: Snapshots,
     days: Sequence[date] | None = None,
     versioning: Versioning = Versioning.CHANGED,
     days_per_commit: int = 31,
 ) -> None:
-    """Merge the snapshots of ``days`` (default: all) that the history does not have yet, oldest first.
+    """Merge those snapshots of ``days`` (default: all newer than the history) that are not merged yet, oldest first.
 
     Several are merged in one pass and published together, with the same result as one by one. After a stop
     the job goes on with the first that was not published.
     """
-    days = distinct_days(snapshots, "snapshot_date") if days is None else days
+    days = days_after(history, snapshots) if days is None else days
     waiting = sorted(set(days).difference(history.runs()))
     for start in range(0, len(waiting), days_per_commit):
-        history.merge(check_snapshots(snapshots, waiting[start : start + days_per_commit]), versioning)
+        history.merge(check_snapshots(_rows_of(snapshots), waiting[start : start + days_per_commit]), versioning)
+
+
+def _rows_of(snapshots: Snapshots) -> DataFrame:
+    return snapshots.read(SNAPSHOT.schema) if isinstance(snapshots, SnapshotFolder) else snapshots
+
+
+def _days_of(snapshots: Snapshots) -> list[date]:
+    return snapshots.days() if isinstance(snapshots, SnapshotFolder) else distinct_days(snapshots, "snapshot_date")
 
 
 def _write_verified(versions: DataFrame, target: str) -> DataFrame:

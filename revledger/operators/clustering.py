@@ -13,12 +13,15 @@ SAMPLED_ROWS_PER_QUANTILE = 40
 MAX_RANK_BITS = 10
 
 
-def z_order(rows: DataFrame, columns: Sequence[str], partitions: int, row_count: int) -> DataFrame:
+def z_order(
+    rows: DataFrame, columns: Sequence[str], partitions: int, row_count: int, within: Sequence[str] = ()
+) -> DataFrame:
     """Cut ``rows`` into partitions along a Z-curve, so that each covers a narrow range of every column.
 
     Values are replaced by the number of their quantile, which keeps their order, works for any sortable type
     and evens out skew. The curve interleaves the bits of those numbers. Rows on one point of the curve are
     told apart by their hash and copies by where they were read, so a frequent pair of values spreads out too.
+    The rows of each value of ``within`` stay together and follow a curve of their own.
     """
     bits = min(math.ceil(math.log2(partitions) / len(columns)) + 2, MAX_RANK_BITS)
     fraction = min(1.0, SAMPLED_ROWS_PER_QUANTILE * 2**bits / max(row_count, 1))
@@ -29,8 +32,8 @@ def z_order(rows: DataFrame, columns: Sequence[str], partitions: int, row_count:
     return (
         rows.withColumns(ranks)
         .select(*rows.columns, _interleave([F.col(name) for name in ranks], bits).alias("_z"))
-        .repartitionByRange(partitions, "_z", F.xxhash64(*rows.columns), F.spark_partition_id())
-        .sortWithinPartitions("_z", *columns)
+        .repartitionByRange(partitions, *within, "_z", F.xxhash64(*rows.columns), F.spark_partition_id())
+        .sortWithinPartitions(*within, "_z", *columns)
         .drop("_z")
     )
 

@@ -57,7 +57,7 @@ def unreleased_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 def gmv_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stamped snapshot that the newest run of the daily job saves."""
     output = scratch_folder(spark, "snapshots")
-    run_daily(ChangeLogs.in_folder(spark, data_dir), output, run_time_for(LAST_LOAD))
+    run_daily(ChangeLogs.in_folder(spark, data_dir), output, run_time_for(LAST_LOAD), all_rows=True)
     return SnapshotFolder(spark, output).read()
 
 

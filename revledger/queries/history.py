@@ -18,6 +18,7 @@ from revledger.schemas import HISTORY, SERIES, SNAPSHOT
 from revledger.session import scratch_folder, side_by_side
 from revledger.sources.catalog import create_history_table, load_history_table
 from revledger.sources.history import LiveHistory, write_history
+from revledger.sources.parquet import shared_by_threads
 from revledger.sources.snapshots import at_version
 from revledger.sources.tables import table_in
 
@@ -41,8 +42,8 @@ def scd2_merge_always(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scd2_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after all waiting snapshots."""
-    history = _continued_history(spark, data_dir)
-    catch_up(history, table_in(spark, data_dir, SNAPSHOT))
+    history, snapshots = _continued_history(spark, data_dir), table_in(spark, data_dir, SNAPSHOT)
+    catch_up(history, snapshots, distinct_days(snapshots, "snapshot_date"))
     return history.read()
 
 
@@ -54,7 +55,8 @@ def history_concurrent_commit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     history, snapshots = _continued_history(spark, data_dir), table_in(spark, data_dir, SNAPSHOT)
     days = distinct_days(snapshots, "snapshot_date")
-    side_by_side(spark, partial(catch_up, history, snapshots, days[:1]), partial(catch_up, history, snapshots, days))
+    with shared_by_threads(spark):
+        side_by_side(spark, *(partial(catch_up, history, snapshots, some) for some in (days[:1], days)))
     return history.read()
 
 

@@ -77,7 +77,11 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 @contextmanager
 def tuned(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply performance settings for the length of a block, then restore the session's own."""
+    """Apply performance settings for the length of a block, then restore the session's own.
+
+    They hold for all threads of the session, so enter the block before starting any. Inside it, asking for the
+    same settings again changes nothing.
+    """
     before = {name: spark.conf.get(name, None) for name in settings}
     changed = [name for name, value in settings.items() if before[name] != value]
     for name in changed:

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -39,6 +39,13 @@ def listing_in_few_tasks(spark: SparkSession) -> AbstractContextManager[None]:
     return tuned(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)})
 
 
+@contextmanager
+def shared_by_threads(spark: SparkSession) -> Iterator[None]:
+    """A block in which several threads may read and write. It makes their settings once, so that none of them does."""
+    with listing_in_few_tasks(spark), tuned(spark, WRITE_SETTINGS):
+        yield
+
+
 def gathered(rows: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str] = ()) -> DataFrame:
     """Arrange rows for a partitioned write: one file for a small partition, several tasks for a large one."""
     return rows.hint("rebalance", _SHUFFLE_BUCKETS, *partition_by).sortWithinPartitions(*partition_by, *sort_by)
