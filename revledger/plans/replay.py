@@ -14,14 +14,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revledger.functions.dates import first_on_or_after
+from revledger.functions.money import or_zero
+from revledger.operators.frames import stack
 from revledger.operators.ranking import running_total
 from revledger.operators.temporal import edges, on_days, overlap_join, to_intervals
 from revledger.plans.gmv import TALLIES, known_amount, series_from_tallies, tally
 from revledger.plans.purchases import purchase_intervals, released, value_intervals
 from revledger.schemas import FILED_ON, SERIES, SNAPSHOT
-from revledger.session import shuffle_partitions
+from revledger.session import checkpointed, shuffle_partitions
 from revledger.sources.tables import ChangeLogs
 
+_PIECES_OF_DAYS = 32
+
 
 def series_steps(logs: ChangeLogs, seen_on: Column) -> DataFrame:
     """How the tallies of each day and subsidiary differ from the snapshot before, wherever they do.
@@ -77,28 +81,22 @@ def versions_on(logs: ChangeLogs, days: Sequence[date]) -> DataFrame:
 def _with_later_days(steps: DataFrame) -> DataFrame:
     """Add a step of zero wherever a snapshot changed an earlier day, since that moves the running total.
 
-    A subsidiary has at most one step per day and snapshot, and the list of its restatements one entry per
-    snapshot, however many purchases it has.
+    That can make a subsidiary's days times its snapshots out of few rows, so both shuffles name their number of
+    tasks. The days are dealt into pieces, each of which meets the earliest changed day of every snapshot.
     """
-    day, snapshot = F.col("reference_date"), F.col("snapshot_date")
-    of_day = Window.partitionBy("subsidiary", day).orderBy(snapshot)
-    is_earliest = F.row_number().over(Window.partitionBy("subsidiary", snapshot).orderBy(day)) == 1
-    steps = (
-        steps.repartition(shuffle_partitions(steps.sparkSession), "subsidiary")
-        .withColumn("_restatement", F.when(is_earliest, F.struct(snapshot.alias("on"), day.alias("since"))))
-        .withColumns({"_previous": F.lag(snapshot).over(of_day), "_next": F.lead(snapshot).over(of_day)})
-        .withColumn("_restatements", F.collect_list("_restatement").over(Window.partitionBy("subsidiary")))
-    )
-
-    def falls_to_this_step(restatement: Column) -> Column:
-        reaches_day = restatement["since"].isNull() | (restatement["since"] <= day)
-        from_here = F.isnull("_previous") | (restatement["on"] >= snapshot)
-        return reaches_day & from_here & (F.isnull("_next") | (restatement["on"] < F.col("_next")))
-
-    return steps.withColumn("_on", F.explode(F.filter("_restatements", falls_to_this_step)["on"])).select(
-        *SERIES.keys,
-        *[F.when(F.col("_on") == snapshot, F.col(name)).otherwise(0).alias(name) for name in TALLIES],
-        F.col("_on").alias("snapshot_date"),
+    steps, tasks = checkpointed(steps), shuffle_partitions(steps.sparkSession)
+    # In a struct, an unknown day sorts before all others instead of being skipped.
+    day = F.struct("reference_date")
+    restatements = steps.groupBy("subsidiary", "snapshot_date").agg(F.min(day).alias("_since"))
+    restatements = restatements.withColumn("_piece", F.explode(F.sequence(F.lit(0), F.lit(_PIECES_OF_DAYS - 1))))
+    days = steps.select(*SERIES.keys, F.pmod(F.hash("reference_date"), F.lit(_PIECES_OF_DAYS)).alias("_piece"))
+    days = days.repartition(tasks, "subsidiary", "_piece").distinct()
+    reached = days.join(restatements.hint("merge"), ["subsidiary", "_piece"]).filter(F.col("_since") < day)
+    return (
+        stack([steps, reached.drop("_piece", "_since")])
+        .repartition(tasks, "subsidiary", "snapshot_date")
+        .groupBy(*SERIES.keys, "snapshot_date")
+        .agg(*[or_zero(F.max(name)).alias(name) for name in TALLIES])
     )
 
 
