@@ -30,7 +30,7 @@ _SEAL = "_seal"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _UP_TO_NEXT_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+)({_NUMBER})(?=\s*+[,\]}}])'
-_TOKEN = rf'{_STRING}|[\[\]{{}}]|[^"\[\]{{}}]++'
+_TOKEN = rf'{_STRING}(?:\s*+:)?|[\[\]{{}}]|[^"\[\]{{}}]++'
 
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"\d\d:\d\d:[0-5]\d"
@@ -59,24 +59,30 @@ def object_fields(text: Column, names: Sequence[str]) -> Column:
 
 
 def nested_as_written(text: Column, name: str, value: Column) -> Column:
-    """``value``, a field from ``object_fields``, with the original spelling if it is an object or array."""
-
-    def quote_nested(state: Column, token: Column) -> Column:
-        before = state["depth"]
-        after = before + F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
-        escaped = F.regexp_extract(F.to_json(F.array(token)), r'(?s)\["(.*)"\]', 1)
-        piece = (
-            F.when(F.greatest(before, after) < 2, token)
-            .when(before == 1, F.concat(F.lit('"'), token))
-            .when(after == 1, F.concat(token, F.lit('"')))
-            .otherwise(escaped)
+    """``value``, a field from ``object_fields``, with the original spelling if it is an object or array.
+
+    One pass over the tokens carries only the depth and the offsets of the field's last value.
+    """
+
+    def advance(state: Column, token: Column) -> Column:
+        depth, named, reached = state["depth"], state["named"], state["offset"] + F.length(token)
+        opens, closes = token.isin("{", "["), token.isin("}", "]")
+        is_key = (depth == 1) & token.endswith(":")
+        is_the_key = is_key & (F.get(F.json_object_keys(F.concat(F.lit("{"), token, F.lit("0}"))), 0) == name)
+        return F.struct(
+            (depth + opens.cast("int") - closes.cast("int")).alias("depth"),
+            reached.alias("offset"),
+            (is_the_key | named & ~is_key).alias("named"),
+            F.when(is_the_key, 0).when(named & opens & (depth == 1), reached).otherwise(state["first"]).alias("first"),
+            F.when(named & closes & (depth == 2), reached).otherwise(state["last"]).alias("last"),
         )
-        return F.struct(after.alias("depth"), F.concat(state["text"], piece).alias("text"))
 
-    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
-    flattened = F.aggregate(F.regexp_extract_all(text, F.lit(_TOKEN), 0), start, quote_nested)["text"]
-    original = F.from_json(flattened, struct_of(**{name: StringType()}))[name]
-    return F.when(F.substring(value, 1, 1).isin("{", "["), original).otherwise(value)
+    def cut_out(state: Column) -> Column:
+        return F.when(state["first"] > 0, F.substring(text, state["first"], state["last"] - state["first"] + 1))
+
+    start = F.expr("named_struct('depth', 0, 'offset', 0, 'named', false, 'first', 0, 'last', 0)")
+    original = F.aggregate(F.regexp_extract_all(text, F.lit(_TOKEN), 0), start, advance, cut_out)
+    return F.coalesce(F.when(F.substring(value, 1, 1).isin("{", "["), original), value)
 
 
 def strict_cast(text: Column, data_type: DataType) -> Column:

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -13,10 +12,8 @@ from revledger.operators.frames import distinct_days, stack
 from revledger.plans.gmv import subsidiary_series
 from revledger.plans.landing import ACCEPTED, LOG_FIELDS, validate
 from revledger.schemas import CHANGE_LOGS, DAILY_SERIES, LANDING
-from revledger.session import scratch_folder, side_by_side
 from revledger.sources import files
-from revledger.sources.appended import AppendedFolder
-from revledger.sources.parquet import read_parquet, write_unpublished
+from revledger.sources.appended import AppendedFolder, write_by_month
 from revledger.sources.published import PublishedFolder
 from revledger.sources.tables import ChangeLogs, per_log
 
@@ -39,17 +36,18 @@ class IngestedLogs:
     root: str
 
     def ingest(self, lines: DataFrame) -> None:
-        """Validate and store the lines that are not stored yet, parsing each once. Run one ingest at a time."""
-        accepted = F.col("verdict") == ACCEPTED
-        routed = validate(self._not_yet_stored(lines)).withColumns(
-            {
-                "destination": F.when(accepted, F.col("log_name")).otherwise(_QUARANTINE),
-                "payload": F.when(~accepted, F.col("payload")),
-            }
-        )
-        with files.staging_for(self.spark, scratch_folder(self.spark, "routed")) as staging:
-            write_unpublished(routed, staging, ["destination"])
-            side_by_side(self.spark, *[partial(self._append, name, staging) for name in _DESTINATIONS])
+        """Validate and store the lines that are not stored yet. Run one ingest at a time.
+
+        Each line is parsed and written once. All folders come from that one write, so their files also name the
+        columns of the others, as nulls.
+        """
+        destination = F.when(F.col("verdict") == ACCEPTED, F.col("log_name")).otherwise(_QUARANTINE)
+        routed = validate(self._not_yet_stored(lines)).withColumn("destination", destination)
+        routed = routed.withColumns({name: _where_declared(name) for name in routed.columns[:-1]})
+        with files.staging_for(self.spark, f"{self.root}/load") as staging:
+            write_by_month(routed, staging, "received_at", "destination")
+            for name in _DESTINATIONS:
+                self._folder(name).adopt(f"{staging}/destination={name}")
 
     def logs(self) -> ChangeLogs:
         """The accepted rows, in the schemas of their logs."""
@@ -76,11 +74,6 @@ class IngestedLogs:
         stored = stack(self._folder(name).read_around(days).select("line_id") for name in _DESTINATIONS)
         return lines.join(stored, "line_id", "left_anti")
 
-    def _append(self, name: str, staging: str) -> None:
-        routed = f"{staging}/destination={name}"
-        if files.exists(self.spark, routed):
-            self._folder(name).append(read_parquet(self.spark, _DESTINATIONS[name], routed))
-
     def _accepted(self) -> ChangeLogs:
         return ChangeLogs(*(self._folder(log.name).read() for log in CHANGE_LOGS))
 
@@ -94,3 +87,8 @@ def ingest_and_total(lines: DataFrame, logs: ChangeLogs, root: str) -> DataFrame
     ingested.ingest(lines)
     series.replace(DAILY_SERIES, subsidiary_series(logs.union(ingested.logs())))
     return series.read_table(DAILY_SERIES)
+
+
+def _where_declared(column: str) -> Column:
+    declaring = [name for name, schema in _DESTINATIONS.items() if column in schema.names]
+    return F.when(F.col("destination").isin(declaring), F.col(column))

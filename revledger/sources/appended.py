@@ -24,6 +24,12 @@ from revledger.sources.parquet import gathered, read_parquet, write_unpublished
 _MONTH = "month"
 
 
+def write_by_month(rows: DataFrame, staging: str, dated_by: str, *tables_by: str) -> None:
+    """Prepare a load. With ``tables_by``, one write prepares those of several tables, each in a partition."""
+    rows, layout = rows.withColumn(_MONTH, F.trunc(dated_by, "month")), [*tables_by, _MONTH]
+    write_unpublished(gathered(rows, layout, [dated_by]), staging, layout)
+
+
 @dataclass(frozen=True)
 class AppendedFolder:
     """A table that is partitioned by the month of the date or time ``dated_by``."""
@@ -35,12 +41,15 @@ class AppendedFolder:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. Each month's appear at once, so after a stop leave out those that ``read_around`` finds."""
+        with files.staging_for(self.spark, f"{self.folder}/load") as staging:
+            write_by_month(rows.select(*self.schema.fieldNames()), staging, self.dated_by)
+            self.adopt(staging)
+
+    def adopt(self, staged: str) -> None:
+        """``append`` the months that ``write_by_month`` has just put into a folder, by renaming them."""
         load = f"load=l{uuid.uuid4().hex}"
-        rows = rows.select(*self.schema.fieldNames(), F.trunc(self.dated_by, "month").alias(_MONTH))
-        with files.staging_for(self.spark, f"{self.folder}/{load}") as staging:
-            write_unpublished(gathered(rows, [_MONTH], [self.dated_by]), staging, [_MONTH])
-            for month in self._months_in(staging):
-                files.move_into_place(self.spark, f"{staging}/{month}", f"{self.folder}/{month}/{load}")
+        for month in self._months_in(staged):
+            files.move_into_place(self.spark, f"{staged}/{month}", f"{self.folder}/{month}/{load}")
 
     def read(self) -> DataFrame:
         """All rows; none before the first append."""
