@@ -1,4 +1,4 @@
-"""The daily job stage by stage, with a record of each stage's time and rows and an alert on its deadline."""
+"""The daily job with a record of each stage's time and rows and an alert on its deadline."""
 
 from __future__ import annotations
 
@@ -19,13 +19,15 @@ from revledger.functions.dates import instant, snapshot_date_for
 from revledger.plans import purchases
 from revledger.plans.gmv import as_snapshot, daily_series
 from revledger.schemas import Table, struct_of
-from revledger.session import checkpointed, side_by_side
+from revledger.session import checkpointed
 from revledger.sources.appended import AppendedFolder
 from revledger.sources.snapshots import SnapshotFolder, check_snapshots
 from revledger.sources.tables import ChangeLogs, conform
 
 LOGGER = logging.getLogger(__name__)
 
+_ROWS_PER_CLOCK_READING = 256
+
 STAGE_METRICS = Table(
     "stage_metrics",
     struct_of(
@@ -47,9 +49,9 @@ STAGE_METRICS = Table(
 class Stage:
     """What is known of one stage. The stage itself reports ``rows_out``."""
 
-    stage_number: int
     stage: str
-    rows_in: int | None
+    stage_number: int = 0
+    rows_in: int | None = None
     rows_out: int | None = None
     seconds: float = 0.0
     elapsed_seconds: float = 0.0
@@ -57,32 +59,46 @@ class Stage:
 
 
 class Stopwatch:
-    """Times the stages of one run, each of which takes in the rows of the one before."""
+    """Times the stages of one run, each of which takes in the rows of the one before and starts when that ends."""
 
     def __init__(self) -> None:
         self.stages: list[Stage] = []
-        self._started = time.monotonic()
+        self._started = time.time()
+        self._observed: dict[str, list[Observation]] = {}
+
+    def observed(self, name: str, rows: DataFrame) -> DataFrame:
+        """Make rows a part of the output of a stage that Spark fuses into the next ``stage``.
+
+        They are counted as they pass, and the stage ends when the last of them has. Nothing is stored or run for it.
+        """
+        self._observed.setdefault(name, []).append(observation := Observation())
+        clock = F.java_method(F.lit("java.lang.System"), F.lit("currentTimeMillis")).cast("long")
+        now_and_then = F.when(F.monotonically_increasing_id() % _ROWS_PER_CLOCK_READING == 0, clock)
+        return rows.observe(observation, F.count("*").alias("rows"), F.max(now_and_then).alias("ended"))
 
     @contextmanager
     def stage(self, name: str) -> Iterator[Stage]:
-        """Time a block, also if it fails."""
-        stage = Stage(len(self.stages) + 1, name, self.stages[-1].rows_out if self.stages else None)
-        self.stages.append(stage)
-        started = time.monotonic()
+        """Time a block, also if it fails. If it succeeds, the observed stages that ran in it are recorded first."""
+        stage = Stage(name)
         try:
             yield stage
+            for fused, observations in self._observed.items():
+                seen = [_metrics_of(observation) for observation in observations]
+                ended = max(each.get("ended") or 0 for each in seen) / 1000
+                self._record(Stage(fused, rows_out=sum(each.get("rows", 0) for each in seen), succeeded=True), ended)
             stage.succeeded = True
         finally:
-            ended = time.monotonic()
-            stage.seconds, stage.elapsed_seconds = ended - started, ended - self._started
-
-    def computed(self, name: str, *results: DataFrame) -> Sequence[DataFrame]:
-        """A stage that computes some results, and stores them so that the next stage's time is its own."""
-        with self.stage(name) as stage:
-            storing = [partial(_stored_and_counted, rows) for rows in results]
-            stored, row_counts = zip(*side_by_side(results[0].sparkSession, *storing))
-            stage.rows_out = sum(row_counts)
-        return stored
+            self._observed.clear()
+            self._record(stage, time.time())
+
+    def _record(self, stage: Stage, ended: float) -> None:
+        previous = self.stages[-1] if self.stages else Stage("start")
+        stage.stage_number = len(self.stages) + 1
+        stage.rows_in = stage.rows_out if previous.rows_out is None else previous.rows_out
+        # An executor's clock may be a little off.
+        stage.elapsed_seconds = max(min(ended, time.time()) - self._started, previous.elapsed_seconds)
+        stage.seconds = stage.elapsed_seconds - previous.elapsed_seconds
+        self.stages.append(stage)
 
 
 def run_daily_measured(
@@ -96,7 +112,7 @@ def run_daily_measured(
     """Save the same snapshot as ``run_daily``, and append one row per stage to ``metrics_folder``.
 
     ``alert`` is called as soon as the run has taken longer than ``deadline``, even if a stage hangs. A run
-    that fails records its stages too. ``run_daily`` lets Spark fuse the stages, and is faster for it.
+    that fails records its stages too. The plan is that of ``run_daily``, with counters between its steps.
     """
     day, watch = snapshot_date_for(run_time), Stopwatch()
     alarm = threading.Timer(deadline.total_seconds(), alert, [f"the run for {day} has not finished within {deadline}"])
@@ -114,31 +130,31 @@ def stage_metrics(spark: SparkSession, metrics_folder: str) -> AppendedFolder:
 
 
 def _run_stages(logs: ChangeLogs, output: str, run_time: datetime, watch: Stopwatch) -> None:
-    day = snapshot_date_for(run_time)
-    with watch.stage("read") as stage:
-        stage.rows_in = stage.rows_out = sum(side_by_side(logs.spark, *[log.count for _, log in logs]))
-        hot_items = logs.hot_items
-    sales, items, subsidiaries = watch.computed(
-        "deduplicate",
-        purchases.purchase_states(logs, *purchases.SALE_COLUMNS),
-        purchases.item_states(logs),
-        purchases.subsidiary_states(logs),
-    )
-    placed = purchases.with_subsidiary(sales, subsidiaries)
-    (consolidated,) = watch.computed("consolidate", purchases.with_item(placed, items, hot_items))
-    (series,) = watch.computed("aggregate", daily_series(consolidated))
+    day, folder = snapshot_date_for(run_time), SnapshotFolder(logs.spark, output)
+    with watch.stage("aggregate") as stage:
+        series = checkpointed(daily_series(_observed_sales(logs.filed_through(day), watch)))
+        stage.rows_out = series.count()
     with watch.stage("stamp_and_check") as stage:
         snapshot = check_snapshots(as_snapshot(series, day), [day], run_time)
         stage.rows_out = snapshot.row_counts[day]
     with watch.stage("write") as stage:
-        SnapshotFolder(logs.spark, output).save(snapshot)
-        stage.rows_out = stage.rows_in
+        folder.save(snapshot)
+        stage.rows_out = folder.read_as_of(day).count()
+
+
+def _observed_sales(logs: ChangeLogs, watch: Stopwatch) -> DataFrame:
+    """The released rows of ``consolidate``, by the same plan."""
+    read = logs.map(partial(watch.observed, "read"))
+    deduplicated = partial(watch.observed, "deduplicate")
+    sales = purchases.released(deduplicated(purchases.purchase_states(read, *purchases.SALE_COLUMNS)))
+    placed = purchases.with_subsidiary(sales, deduplicated(purchases.subsidiary_states(read)))
+    valued = purchases.with_item(placed, deduplicated(purchases.item_states(read)), logs.hot_items)
+    return watch.observed("consolidate", valued)
 
 
-def _stored_and_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    observation = Observation()
-    stored = checkpointed(rows.observe(observation, F.count("*").alias("rows")))
-    return stored, observation.get["rows"]
+def _metrics_of(observation: Observation) -> dict[str, int | None]:
+    """What was observed; nothing if Spark dropped that part of the plan because an input was empty."""
+    return observation.get if observation._jo.getRow().length() else {}
 
 
 def _as_rows(spark: SparkSession, stages: Sequence[Stage], run_time: datetime, deadline: timedelta) -> DataFrame:
