@@ -4,12 +4,14 @@ Records are keyed by ``hot.columns``. Of a record's rows with the same time, the
 
 Comparing a row with its neighbours takes a window per record, and a busy record would fill a single task.
 The rows of hot keys are therefore cut into clock hours. Each hour is a window of its own and learns what it
-needs about the others from a summary with one row per hour. All other records stay in one piece.
+needs about the others from a summary with one row per hour. All other records take the short way, with
+one shuffle, and the two results are put together at the end.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -19,11 +21,26 @@ from revledger.functions.money import or_zero
 from revledger.operators.latest import unpack
 from revledger.operators.skew import HotKeys
 from revledger.schemas import CHANGED_AT
+from revledger.session import checkpointed
 
 _SLICE = "_slice"
 _ALL_BEFORE = (Window.unboundedPreceding, -1)
 
 
+def _hot_records_apart(plan: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Apply a plan to the hot records and to the others, so that it always sees only one of the two kinds."""
+
+    @wraps(plan)
+    def both(log: DataFrame, hot: HotKeys, *arguments: object) -> DataFrame:
+        if not hot:
+            return plan(log, hot, *arguments)
+        ordinary = plan(log.filter(~hot.is_hot), HotKeys(hot.columns), *arguments)
+        return ordinary.unionByName(plan(log.filter(hot.is_hot), hot, *arguments))
+
+    return both
+
+
+@_hot_records_apart
 def version_history(log: DataFrame, hot: HotKeys, columns: Sequence[str]) -> DataFrame:
     """A type 2 history with one numbered version per real change. A row that changes nothing opens none."""
     openings = _real_changes(log, hot, columns).drop("_before")
@@ -45,6 +62,7 @@ def version_history(log: DataFrame, hot: HotKeys, columns: Sequence[str]) -> Dat
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
+@_hot_records_apart
 def mark_versions(log: DataFrame, hot: HotKeys, column: str, default: object) -> DataFrame:
     """Every time at which a record has a row: its ``column``, whether it ``opens_version``, and the next that does.
 
@@ -63,6 +81,7 @@ def mark_versions(log: DataFrame, hot: HotKeys, column: str, default: object) ->
     return moments.select(*hot.columns, CHANGED_AT, *values, "opens_version", valid_to.alias("valid_to"))
 
 
+@_hot_records_apart
 def field_changes(log: DataFrame, hot: HotKeys, columns: Sequence[str]) -> DataFrame:
     """One row per record, time and column whose value changed, with both values as text."""
 
@@ -88,7 +107,7 @@ def _moments(log: DataFrame, hot: HotKeys, columns: Sequence[str]) -> DataFrame:
     moments = hot.colocate(log).groupBy(*hot.columns, CHANGED_AT).agg(F.max(F.struct(*columns)).alias("_values"))
     before = F.lag("_values").over(_in_slice(hot))
     if hot:
-        moments = moments.withColumn(_SLICE, F.when(hot.is_hot, hour_start(F.col(CHANGED_AT))))
+        moments = moments.withColumn(_SLICE, hour_start(F.col(CHANGED_AT)))
         carried = F.lag(F.max_by("_values", CHANGED_AT)).over(_across_slices(hot))
         moments = _with_slice_summary(moments, hot, carried.alias("_carried"))
         before = F.coalesce(before, "_carried")
@@ -104,5 +123,5 @@ def _across_slices(hot: HotKeys) -> WindowSpec:
 
 
 def _with_slice_summary(rows: DataFrame, hot: HotKeys, *summaries: Column) -> DataFrame:
-    slices = rows.filter(hot.is_hot).groupBy(*hot.columns, _SLICE).agg(*summaries)
-    return rows.join(slices, [*hot.columns, _SLICE], "left")
+    rows = checkpointed(rows)
+    return rows.join(rows.groupBy(*hot.columns, _SLICE).agg(*summaries), [*hot.columns, _SLICE], "left")

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections import deque
 from collections.abc import Sequence
-from fractions import Fraction
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+# Far more than doubles can be off by, relative to the limit, once amounts are measured from the least of them.
+_DOUBT = 1e-9
+
 
 def sigma_clip(rows: DataFrame, by: Sequence[str], value: str, sigmas: int = 3) -> DataFrame:
     """The rows that repeated clipping removes from their group, with the pass that does in ``removed_in_round``.
@@ -17,30 +21,34 @@ def sigma_clip(rows: DataFrame, by: Sequence[str], value: str, sigmas: int = 3)
     A pass removes every row whose decimal ``value`` lies more than ``sigmas`` population standard deviations
     from the mean of the remaining rows. Passes go on until one removes nothing.
 
-    A group is handled by one task, so it must be bounded, like one row per day. Its outliers are always at
-    the ends of its sorted values, which makes all passes together linear. The test is done on whole numbers
-    of any size, because squares overflow Spark's decimals and doubles would misjudge a value on the limit.
+    A group is handled by one task, so it must be bounded, like one row per day. Groups in which the first pass
+    can remove nothing never leave the JVM. The others are clipped as arrays of doubles, and a value too close
+    to the limit for those is judged on whole numbers of any size, since squares overflow Spark's decimals.
     """
     unit = 10 ** rows.schema[value].dataType.scale
 
-    def clip(group: pa.Table) -> pa.Table:
-        amounts = [int(Fraction(amount) * unit) for amount in group[value].to_pylist()]
-        remaining = deque(sorted(range(len(amounts)), key=amounts.__getitem__))
-        total, squares = sum(amounts), sum(amount**2 for amount in amounts)
-        removed: dict[int, int] = {}
-        for number in range(1, len(amounts) + 1):
-            count, outliers = len(remaining), []
-            limit = sigmas**2 * (count * squares - total**2)
-            for end, pop in ((0, remaining.popleft), (-1, remaining.pop)):
-                while remaining and (count * amounts[remaining[end]] - total) ** 2 > limit:
-                    outliers.append(pop())
-            if not outliers:
-                break
-            removed.update(dict.fromkeys(outliers, number))
-            total -= sum(amounts[row] for row in outliers)
-            squares -= sum(amounts[row] ** 2 for row in outliers)
-        passes = pa.array(removed.values(), pa.int32())
-        return group.take(pa.array(removed.keys(), pa.int64())).append_column("removed_in_round", passes)
+    def is_outlier(amounts: pa.ChunkedArray) -> np.ndarray:
+        excess = pc.subtract(amounts, pc.min(amounts)).cast(pa.float64()).to_numpy()
+        distance, limit = np.abs(excess - excess.mean()), sigmas * excess.std()
+        beyond = distance > limit
+        if len(doubtful := np.flatnonzero(np.abs(distance - limit) < _DOUBT * limit)):
+            whole = [top * unit // bottom for top, bottom in (each.as_integer_ratio() for each in amounts.to_pylist())]
+            count, total = len(whole), sum(whole)
+            exact_limit = sigmas**2 * (count * sum(each**2 for each in whole) - total**2)
+            beyond[doubtful] = [(count * whole[row] - total) ** 2 > exact_limit for row in doubtful]
+        return beyond
 
+    def clip(group: pa.Table) -> pa.Table:
+        amounts = group[value].cast(pa.decimal256(38, group[value].type.scale))
+        passes, remaining = np.zeros(len(group), np.int32), np.arange(len(group))
+        while len(remaining) and (beyond := is_outlier(amounts.take(remaining))).any():
+            passes[remaining[beyond]] = passes.max() + 1
+            remaining = remaining[~beyond]
+        return group.append_column("removed_in_round", pa.array(passes)).filter(passes > 0)
+
+    group = Window.partitionBy(*by)
+    known = rows.dropna(subset=value).withColumn("_excess", (F.col(value) - F.min(value).over(group)).cast("double"))
+    mean, deviation, most = (summary("_excess").over(group) for summary in (F.avg, F.stddev_pop, F.max))
+    suspect = known.withColumn("_suspect", F.greatest(mean, most - mean) > (1 - _DOUBT) * sigmas * deviation)
     schema = StructType([*rows.schema, StructField("removed_in_round", IntegerType())])
-    return rows.dropna(subset=value).groupBy(*by).applyInArrow(clip, schema)
+    return suspect.filter("_suspect").select(*rows.columns).groupBy(*by).applyInArrow(clip, schema)

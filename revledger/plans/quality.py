@@ -111,12 +111,12 @@ def orphan_records(logs: ChangeLogs) -> DataFrame:
 
 
 def misspelt_subsidiaries(logs: ChangeLogs) -> DataFrame:
-    """The subsidiary names that differ from a more frequent one only in case, accents or surrounding spaces.
+    """The subsidiary names that differ from a more frequent one only in case, accents or white space of any kind.
 
     Names are compared exactly everywhere else, so each such spelling splits off GMV of its own.
     """
     names = subsidiary_states(logs).dropna().groupBy("subsidiary").agg(F.count("*").alias("purchases"))
-    names = names.withColumn("folded", F.collate(F.trim("subsidiary"), "UNICODE_CI_AI"))
+    names = names.withColumn("folded", F.collate(F.regexp_replace("subsidiary", r"(?U)\s+", ""), "UNICODE_CI_AI"))
     most_frequent = F.min_by("subsidiary", F.struct(-F.col("purchases"), "subsidiary"))
     usual = names.groupBy("folded").agg(most_frequent.alias("usual_spelling"))
     variants = names.join(usual, "folded").filter(F.col("subsidiary") != F.col("usual_spelling"))

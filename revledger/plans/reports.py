@@ -19,6 +19,7 @@ from revledger.operators.joins import full_join
 from revledger.operators.ranking import best_first, running_total, sort_with_ties, top_n_per_group
 from revledger.operators.scd2 import as_of, believed_on, current, for_key
 from revledger.schemas import SERIES
+from revledger.session import checkpointed
 
 # Row labels of the executive summary: Portuguese for "per subsidiary" and "grand total".
 PER_SUBSIDIARY = "POR SUBSIDIÁRIA"
@@ -74,8 +75,11 @@ def period_as_of(history: DataFrame, first: date, last: date, seen_on: date) ->
 def compare_views(history: DataFrame, first: date, last: date, seen_on: date) -> DataFrame:
     """A period's daily GMV as believed on ``seen_on`` next to the current one. A missing side counts as 0."""
     period = in_period(history, "reference_date", first, last)
-    then = as_of(period, seen_on).select(*SERIES.keys, F.col("gmv_daily").alias("gmv_then"))
-    now = current(period).select(*SERIES.keys, F.col("gmv_daily").alias("gmv_now"))
+    # The join reads each side three times, so the two views are first taken out of the history in one scan.
+    views = period.select(*SERIES.keys, "gmv_daily", believed_on(F.lit(seen_on)).alias("believed"), "is_current")
+    views = checkpointed(views.filter(F.col("believed") | F.col("is_current")))
+    then = views.filter("believed").select(*SERIES.keys, F.col("gmv_daily").alias("gmv_then"))
+    now = current(views).select(*SERIES.keys, F.col("gmv_daily").alias("gmv_now"))
     compared = full_join(then, now, SERIES.keys).withColumn("difference", difference("gmv_now", "gmv_then"))
     return sort_with_ties(compared, *SERIES.keys)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revledger.functions.dates import seconds_between, year_month
@@ -71,10 +71,12 @@ def heavy_keys(log: DataFrame, columns: Sequence[str], share: float) -> DataFram
     # One task merges the summaries, so their number must follow the cluster's size and not the log's.
     tasks = shuffle_partitions(log.sparkSession)
     candidates = log.select(*columns).coalesce(tasks).freqItems(list(columns), share).first()
-    counts = stack(
-        log.filter(F.col(name).isin(values))
-        .groupBy(F.lit(name).alias("column_name"), F.col(name).alias("key_value"))
-        .agg(F.count("*").alias("estimated_rows"))
+    suspects = [
+        F.struct(F.lit(name).alias("column_name"), F.when(F.col(name).isin(values), F.col(name)).alias("key_value"))
         for name, values in zip(columns, candidates)
-    )
-    return counts.filter(F.col("estimated_rows") / max(log.count(), 1) >= share)
+    ]
+    counts = log.select(F.inline(F.array(*suspects))).groupBy("column_name", "key_value").count()
+    # All other values are counted as null, so each column's counts add up to the number of rows.
+    counts = counts.withColumn("part", F.col("count") / F.sum("count").over(Window.partitionBy("column_name")))
+    heavy = counts.filter(F.isnotnull("key_value") & (F.col("part") >= share))
+    return heavy.select("column_name", "key_value", F.col("count").alias("estimated_rows"))

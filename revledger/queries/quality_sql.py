@@ -51,10 +51,12 @@ RULE_FAILURES = " UNION ALL ".join(
     for log, name, rule in _RULES
 )
 
-MISSPELT_SUBSIDIARIES = f"""
+MISSPELT_SUBSIDIARIES = rf"""
 SELECT subsidiary, first(subsidiary) OVER alike AS usual_spelling, count(*) AS purchases
 FROM {latest(EXTRA_INFO)} GROUP BY subsidiary
-WINDOW alike AS (PARTITION BY lower(strip_accents(trim(subsidiary, ' '))) ORDER BY count(*) DESC, subsidiary)
+WINDOW alike AS (
+    PARTITION BY lower(strip_accents(regexp_replace(subsidiary, '[\s\pZ\x0B\x85]', '', 'g')))
+    ORDER BY count(*) DESC, subsidiary)
 QUALIFY subsidiary <> usual_spelling
 """
 
