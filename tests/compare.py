@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from revledger.queries.index import Query
+from revledger.session import checkpointed
 from tests.made_up import TABLES
 
 _DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
@@ -66,5 +67,12 @@ def data_files(folder: Path | str) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet") if path.is_file()}
 
 
+def checkpointed_plans(patch: pytest.MonkeyPatch, module: object) -> list[str]:
+    """A list to which the plans of all that a module checkpoints from now on are added."""
+    plans = []
+    patch.setattr(module, "checkpointed", lambda rows: plans.append(physical_plan(rows)) or checkpointed(rows))
+    return plans
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -12,6 +12,7 @@ import pytest
 
 from revledger.errors import DuplicateKeyError, OutOfOrderError
 from revledger.functions.dates import run_time_for
+from revledger.jobs import incremental, measured
 from revledger.jobs.daily import Ledger, run_daily
 from revledger.jobs.incremental import LiveSeries
 from revledger.jobs.measured import run_daily_measured, stage_metrics
@@ -23,7 +24,7 @@ from revledger.session import checkpointed
 from revledger.sources.published import PublishedFolder
 from revledger.sources.snapshots import SnapshotFolder
 from tests import by_hand
-from tests.compare import bag, data_files
+from tests.compare import bag, checkpointed_plans, data_files
 from tests.made_up import day, frame, info, item, logs_of, odd_logs, purchase
 from tests.stops import stopped_at
 
@@ -102,15 +103,17 @@ def test_measured_run_reports_its_stages_and_alerts_on_its_deadline(spark, rows,
     output, metrics, alerts = str(tmp_path / "snapshots"), str(tmp_path / "metrics"), []
     run_daily_measured(logs, output, run_time_for(SECOND), metrics, timedelta(milliseconds=1), alerts.append)
 
+    rows = [[row for row in log if row[-1] <= SECOND] for log in rows]
     series = by_hand.series(*rows)
     assert bag(SnapshotFolder(spark, output).read().select(*SERIES.columns)) == series
     read, records = sum(map(len, rows)), [len(by_hand.newest(log)) for log in rows]
+    sales = sum(count for *_, count in series)
     stages = stage_metrics(spark, metrics).read().orderBy("stage_number").collect()
     assert [(stage.stage, stage.rows_in, stage.rows_out) for stage in stages] == [
         ("read", read, read),
         ("deduplicate", read, sum(records)),
-        ("consolidate", sum(records), records[0]),
-        ("aggregate", records[0], len(series)),
+        ("consolidate", sum(records), sales),
+        ("aggregate", sales, len(series)),
         ("stamp_and_check", len(series), len(series)),
         ("write", len(series), len(series)),
     ]
@@ -118,6 +121,17 @@ def test_measured_run_reports_its_stages_and_alerts_on_its_deadline(spark, rows,
     assert len(alerts) == 1
 
 
+def test_measured_run_stores_nothing_but_the_series(spark, logs, tmp_path, monkeypatch):
+    stored = []
+    monkeypatch.setattr(measured, "checkpointed", lambda rows: stored.append(rows.columns) or checkpointed(rows))
+    for number, some in enumerate([logs, replace(logs, purchase=logs.purchase.limit(0))]):
+        output, metrics = str(tmp_path / "snapshots"), str(tmp_path / f"metrics-{number}")
+        run_daily_measured(some, output, run_time_for(SECOND), metrics, timedelta(hours=1))
+        written = stage_metrics(spark, metrics).read().filter("stage = 'write'").first().rows_out
+        assert written == SnapshotFolder(spark, output).read().count()
+    assert stored == [list(SERIES.columns)] * 2
+
+
 def test_measured_run_records_the_stage_that_failed(spark, logs, tmp_path):
     output, metrics, alerts = str(tmp_path / "snapshots"), str(tmp_path / "metrics"), []
     with stopped_at(SnapshotFolder, "save"):
@@ -138,12 +152,19 @@ def test_small_refreshes_restate_old_days_and_may_be_repeated(spark, rows, logs,
     ]
     series, so_far = LiveSeries(spark, str(tmp_path)), rows
     series.refresh(logs)
-    (first_layer,) = series.store.latest().folders_of("records")
     for batch in batches:
         series.refresh(logs_of(spark, *batch))
         so_far = [[*log, *more] for log, more in zip(so_far, batch)]
         assert bag(series.read()) == by_hand.series(*so_far)
         # From here on, take the way meant for key sets too large to broadcast.
         monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
-    assert series.store.latest().folders_of("records")[0] == first_layer
     assert [bag(log) for _, log in series.states()] == [Counter(by_hand.newest(log).values()) for log in so_far]
+
+
+def test_a_refresh_scans_the_stored_purchases_once_and_keeps_untouched_buckets(spark, logs, tmp_path, monkeypatch):
+    series = LiveSeries(spark, str(tmp_path))
+    before = set(series.store.version(series.refresh(logs)).folders_of("records"))
+    plans = checkpointed_plans(monkeypatch, incremental)
+    series.refresh(logs_of(spark, items=[item(0, "2024-01-01", "7.77")]))
+    assert [plan.count("FileScan") for plan in plans] == [1]
+    assert len(set(series.store.latest().folders_of("records")) - before) == 1 < len(before)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import time
 from collections import Counter
 from random import Random
 
 import pytest
 
 from revledger.jobs.ingest import IngestedLogs
-from revledger.plans.landing import LOG_FIELDS, schema_drift
+from revledger.plans.landing import LOG_FIELDS, schema_drift, validate
 from revledger.queries.landing import cdc_ingest, gmv_job_from_landing, landing_schema_drift
 from revledger.schemas import CHANGE_LOGS, LANDING
 from revledger.sources.appended import AppendedFolder
@@ -109,13 +110,24 @@ def test_drift_counts_each_field_once_per_well_formed_line(spark, lines):
 
 def test_restart_after_a_stop_loads_no_line_twice(spark, tmp_path):
     ingested, some = IngestedLogs(spark, str(tmp_path)), awkward_lines()[::7]
-    with stopped_at(AppendedFolder, "append", call=3):
+    with stopped_at(AppendedFolder, "adopt", call=3):
         ingested.ingest(delivered(spark, some))
     assert 0 < ingested.lines().count() < len(some)
     ingested.ingest(delivered(spark, some))
     assert outcomes(ingested.lines()) == [by_hand.read_line(*line) for line in some]
 
 
+def test_a_nested_value_in_a_long_line_takes_linear_time(spark):
+    def seconds(elements: int) -> float:
+        note = ",".join(['"abcde"'] * elements)
+        line = ("purchase_extra_info", f'{{"purchase_id":1,"note":[{note}],"subsidiar\\u0079" :[ "x" ],{TIMES}}}')
+        started = time.perf_counter()
+        assert validate(delivered(spark, [line])).select("subsidiary").collect() == [('[ "x" ]',)]
+        return time.perf_counter() - started
+
+    assert seconds(10_000) * 16 > seconds(160_000)
+
+
 def test_ingest_of_the_sample_tables(spark, larger_tables):
     lines = sql_rows(larger_tables, "SELECT log_name, payload FROM cdc_landing ORDER BY line_id")
     assert outcomes(cdc_ingest(spark, larger_tables)) == [by_hand.read_line(*line) for line in lines]

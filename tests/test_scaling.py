@@ -9,19 +9,20 @@ from pyspark.sql import functions as F
 
 from revledger.functions.dates import first_on_or_after
 from revledger.operators import scd2
+from revledger.operators.changes import version_history
 from revledger.operators.clustering import z_order
 from revledger.operators.joins import salted_join
 from revledger.operators.ranking import sort_with_ties
 from revledger.operators.skew import find_hot_keys
-from revledger.plans import gmv, quality, rankings, reports
+from revledger.plans import gmv, quality, rankings, replay, reports
 from revledger.plans.landing import validate
-from revledger.plans.replay import versions_on
-from revledger.schemas import HISTORY, LANDING, SERIES
+from revledger.plans.sketches import heavy_keys
+from revledger.schemas import FILED_ON, HISTORY, LANDING, PURCHASE, SERIES
 from revledger.session import tuned
 from revledger.sources.catalog import bucket_logs
 from revledger.sources.history import read_history, write_history
 from revledger.sources.tables import ChangeLogs, table_in
-from tests.compare import bag, listed, physical_plan
+from tests.compare import bag, checkpointed_plans, listed, physical_plan
 from tests.made_up import day, frame
 
 # Plan as for tables that are too large to broadcast and partitions that are too large to merge.
@@ -111,9 +112,35 @@ def test_bucketed_logs_are_not_shuffled_by_purchase_at_all(logs, tmp_path):
 
 def test_replay_scans_each_log_once_however_many_days(logs):
     days = [day(f"2023-{month:02}-{number:02}") for month in range(1, 7) for number in range(1, 29)]
-    plan = physical_plan(versions_on(logs, days))
+    plan = physical_plan(replay.series_steps(logs, first_on_or_after(F.col(FILED_ON), days)))
+    plan += physical_plan(replay.versions_on(logs, days))
     assert plan.count("FileScan") == 3
     assert "Cartesian" not in plan and "NestedLoop" not in plan and "SinglePartition" not in plan
+    assert "collect_list" not in plan and not re.search(r"hashpartitioning\(subsidiary#\d+, \d+\)", plan)
+
+
+def test_a_subsidiary_that_every_run_restates_is_spread_over_all_tasks(spark):
+    on, first = F.date_add(F.lit(day("2020-01-01")), F.col("id").cast("int")), F.lit(day("2019-01-01"))
+    steps = spark.range(800).select(on.alias("snapshot_date"), F.explode(F.array(first, on)).alias("reference_date"))
+    steps = steps.withColumns({"subsidiary": F.lit("nacional"), **dict.fromkeys(gmv.TALLIES, F.lit(1))})
+    assert largest_share(replay._with_later_days(steps)) < 0.35
+
+
+@pytest.mark.usefixtures("skew_handling")
+def test_a_hot_record_costs_the_others_no_further_scan(spark, odd_tables):
+    log = table_in(spark, odd_tables, PURCHASE)
+    hot = find_hot_keys(log, [PURCHASE.key])
+    assert hot and physical_plan(version_history(log, hot, PURCHASE.attributes)).count("FileScan") == 1
+
+
+def test_heavy_keys_are_counted_in_one_scan(logs):
+    assert physical_plan(heavy_keys(logs.purchase, ["producer_id", "buyer_id"], 0.002)).count("FileScan") == 1
+
+
+def test_comparing_views_scans_the_history_once(spark, odd_tables, monkeypatch):
+    plans, january = checkpointed_plans(monkeypatch, reports), (day("2023-01-01"), day("2023-01-31"))
+    plans.append(physical_plan(reports.compare_views(table_in(spark, odd_tables, HISTORY), *january, january[1])))
+    assert "".join(plans).count("FileScan") == 1
 
 
 def test_rankings_cut_before_they_shuffle(logs):

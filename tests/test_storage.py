@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
+from itertools import pairwise
 from pathlib import Path
 from random import Random
 from statistics import fmean
@@ -26,7 +27,7 @@ from revledger.sources.snapshots import SnapshotFolder, check_snapshots
 from revledger.sources.state import StateTable
 from revledger.sources.tables import read_table, table_in
 from tests import by_hand
-from tests.compare import bag, data_files, listed
+from tests.compare import bag, data_files, listed, physical_plan
 from tests.made_up import at, day, frame, item, logs_of, odd_logs
 from tests.stops import stopped_at
 
@@ -135,18 +136,23 @@ def test_an_added_column_is_discovered_and_null_in_older_snapshots(spark, snapsh
     assert old_files.items() <= data_files(tmp_path).items()
 
 
-def test_state_table_takes_batches_in_any_order_and_keeps_few_layers(spark, tmp_path):
-    log = odd_logs(Random(4), size=900)[PRODUCT_ITEM.name]
-    table, layer_counts = StateTable.latest_of(PublishedFolder(spark, str(tmp_path)), PRODUCT_ITEM), []
-    for batch in (log[40:], log[:20], log[20:21], log[20:21], log[:40]):
-        table.upsert(frame(spark, PRODUCT_ITEM, batch))
-        layer_counts.append(len(table.layers(table.store.latest())))
-        if layer_counts[-1] == 3:
-            assert bag(table.read()) == Counter(by_hand.newest(log[:21] + log[40:]).values())
+def test_state_table_merges_batches_of_any_size_and_rewrites_only_their_buckets(spark, tmp_path):
+    log, so_far = odd_logs(Random(4), size=900)[PRODUCT_ITEM.name], []
+    table, published = StateTable.latest_of(PublishedFolder(spark, str(tmp_path)), PRODUCT_ITEM), []
+    for batch in (log[200:], [item(0, "2029-01-01", "2.00")], log[:200], [], log[:200]):
+        # The table keeps the number of buckets that it began with.
+        with tuned(spark, {"spark.sql.shuffle.partitions": str(4 + len(published))}):
+            table.upsert(frame(spark, PRODUCT_ITEM, batch))
+        so_far += batch
+        published.append(set(table.read().inputFiles()))
+        in_files = spark.read.parquet(*published[-1]).select(*PRODUCT_ITEM.columns)
+        assert bag(in_files) == Counter(by_hand.newest(so_far).values())
+    assert [len(after - before) for before, after in pairwise([set(), *published])] == [4, 1, 4, 0, 4]
+    assert "Exchange" not in physical_plan(table.read())
+
     with stopped_at(PublishedFolder, "publish"):
         table.upsert(frame(spark, PRODUCT_ITEM, [item(0, "2030-01-01", "1.00")]))
-    assert layer_counts == [1, 2, 3, 3, 1]
-    assert bag(table.read()) == Counter(by_hand.newest(log).values())
+    assert bag(table.read()) == Counter(by_hand.newest(so_far).values())
 
 
 def test_compaction_leaves_one_file_per_small_partition_and_every_row(spark, history, tmp_path):
@@ -184,6 +190,14 @@ def test_clustering_of_odd_and_empty_histories(spark, request, tables, tmp_path)
     assert bag(cluster_history(history, str(tmp_path / "clustered"), min_files=8)) == bag(history)
 
 
+def test_clustering_can_keep_the_partitions(history, tmp_path):
+    clustered = cluster_history(history, str(tmp_path / "clustered"), min_files=8, keep_partitions=True)
+    assert bag(clustered) == bag(history)
+    partitions = {f"snapshot_date={row.snapshot_date}" for row in history.collect()}
+    assert {path.parent.name for path in data_files(tmp_path)} == partitions
+    assert len(data_files(tmp_path)) < 8 + len(partitions)
+
+
 def test_catalog_table_is_declared_once_and_follows_the_history(spark, history, tmp_path):
     name = "analytics.gmv_history"
     for location in ("table", "ignored"):

@@ -117,6 +117,8 @@ def test_late_changes_split_and_rejoin_versions(spark, inbox, root):
         subsidiaries.maintain_subsidiary_history(inbox.stream(EXTRA_INFO), root).awaitTermination()
         versions = subsidiaries.subsidiary_history(spark, root).filter("purchase_id = 1").orderBy("valid_from")
         assert [version.subsidiary for version in versions.collect()] == expected
+        in_files = spark.read.parquet(*versions.inputFiles())
+        assert in_files.filter("purchase_id = 1 AND opens_version AND valid_to IS NULL").count() == 1
 
 
 def test_a_match_is_revised_when_the_other_side_or_an_earlier_change_arrives(spark, inbox, root):
@@ -135,7 +137,7 @@ def test_a_match_is_revised_when_the_other_side_or_an_earlier_change_arrives(spa
 def test_lines_are_routed_once(spark, inbox, root, sample_tables):
     lines = sql_rows(sample_tables, "FROM cdc_landing")
     inbox.deliver(LANDING, lines[::2])
-    with stopped_at(AppendedFolder, "append", call=2):
+    with stopped_at(AppendedFolder, "adopt", call=2):
         lake.ingest_lines(inbox.stream(LANDING), root).awaitTermination()
     inbox.deliver(LANDING, lines[1::2])
     lake.ingest_lines(inbox.stream(LANDING), root).awaitTermination()
