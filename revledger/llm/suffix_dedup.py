@@ -218,7 +218,7 @@ def _merged(spans: DataFrame) -> DataFrame:
     """Per ``key``, the list of maximal runs that its overlapping or touching spans form."""
     in_order = Window.partitionBy("key").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opening = spans.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)))
+    opening = spans.distinct().withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)))
     runs = opening.withColumn("run", F.count_if("opens").over(in_order)).groupBy("key", "run")
     runs = runs.agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
     return runs.groupBy("key").agg(F.sort_array(F.collect_list("span")).alias("spans"))
