@@ -10,6 +10,10 @@ The matrix has a row per distinct set of shingles and a column per shingle, so t
 4. Each tile is multiplied out in full by one task. It returns the number of links of each row and a spanning
    forest, so a large group of near copies is spread over many tasks and its pairs are never emitted.
 
+Components do not need every link. Where a column is crowded, its blocks are first multiplied only with themselves
+and with one hub, and then only with the rows that this has left in other components. So a huge group of copies
+that are close to each other takes linear work, and the components are still exact.
+
 A document without words is linked with nothing. Documents with equal sets, such as repeated rows, are linked.
 """
 
@@ -21,11 +25,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from revledger.llm.arrays import bounds_of, distinct, owners
+from revledger.llm.arrays import bounds_of
 from revledger.llm.components import connected_components
 from revledger.llm.runtime import (
     Batches,
@@ -39,11 +43,14 @@ from revledger.llm.runtime import (
     whole_text,
 )
 from revledger.llm.shingles import counter_of, frequency_sketch, shingle_sets
+from revledger.llm.tiles import multiply_tiles
 
 DEFAULT_BLOCK_ENTRIES = 2**18
 
 _ROWS_PER_BLOCK = 1024
-_COLUMNS_PER_PANEL = 2048
+
+# A column in more blocks than this is crowded, and a component of more rows is large.
+_CROWD = 32
 
 # Prefixes are long enough for linked rows to share this many columns, which unrelated rows hardly ever do.
 _WITNESSES = 3
@@ -79,12 +86,21 @@ def jaccard_join(
     """For every row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links`` to other documents.
 
     ``component_id`` is the smallest id that links lead to, the row's own included; null only if all are null.
-    ``block_entries`` bounds the shingles of a block and changes no result.
+    ``block_entries`` bounds the shingles of a block and changes no result. Counting the links of a group of near
+    copies takes work in the square of its blocks, which ``near_copy_groups`` avoids.
     """
-    joined = _joined(docs, similarity, block_entries)
+    joined = _joined(docs, similarity, block_entries, count_links=True)
     return joined.select("member.doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "n_links")
 
 
+def near_copy_groups(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_entries: int = DEFAULT_BLOCK_ENTRIES
+) -> DataFrame:
+    """``jaccard_join`` without ``n_links``."""
+    joined = _joined(docs, similarity, block_entries)
+    return joined.select("member.doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))
+
+
 def drop_near_copies(
     docs: DataFrame, similarity: Similarity = Similarity(), block_entries: int = DEFAULT_BLOCK_ENTRIES
 ) -> DataFrame:
@@ -95,7 +111,7 @@ def drop_near_copies(
     return once.filter(F.col(place) == 1).join(losers, key, "left_anti").drop(key, place)
 
 
-def _joined(docs: DataFrame, similarity: Similarity, block_entries: int) -> DataFrame:
+def _joined(docs: DataFrame, similarity: Similarity, block_entries: int, count_links: bool = False) -> DataFrame:
     """Per document: itself as ``member``, the ``first`` member of its component, ``n_shingles`` and ``n_links``."""
     member = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", row_key().alias("key"))
     texts = docs.select(member.alias("member"), whole_text().alias("text"))
@@ -108,12 +124,7 @@ def _joined(docs: DataFrame, similarity: Similarity, block_entries: int) -> Data
         rows = members.filter("size > 0").groupBy("digest", "size", "needed")
         rows = rows.agg(F.min("member").alias("first"), F.count("*").alias("copies"), F.first("prefix").alias("prefix"))
         rows = store(rows.withColumn("row", F.monotonically_increasing_id()))
-        blocked = store(_in_blocks(store(_shared_prefixes(rows)), block_entries))
-        blocks = store(_block_contents(blocked, rows, texts))
-
-        tiles = lookup(_tiles(blocked, similarity), blocks.toDF("left_block", "left_rows"), "left_block")
-        tiles = lookup(tiles, blocks.toDF("right_block", "right_rows"), "right_block")
-        links = store(map_batches(tiles, partial(_multiply_tiles, similarity), "row long, root long, links long"))
+        links = _Product(similarity, block_entries, store).links(store(_shared_prefixes(rows)), texts, count_links)
         return stored(_per_member(members, rows, links, store), "near-copies")
 
 
@@ -146,122 +157,98 @@ def _shared_prefixes(rows: DataFrame) -> DataFrame:
     entries = rows.select("row", F.explode("prefix").alias("column"))
     shared = lookup(entries, entries.groupBy("column").count().filter("count > 1"), "column")
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "column")))["column"]
-    listed = shared.groupBy("row").agg(rarest_first.alias("columns")).join(rows.select("row", "size", "needed"), "row")
+    listed = shared.groupBy("row").agg(rarest_first.alias("columns")).join(rows, "row")
     spare, witnesses = F.size("columns") - F.col("needed"), F.least("needed", F.lit(_WITNESSES))
-    kept = F.slice("columns", 1, (spare + witnesses).cast("int"))
-    return listed.filter(spare >= 0).select("row", "size", witnesses.alias("witnesses"), kept.alias("columns"))
+    kept = F.slice("columns", 1, (spare + witnesses).cast("int")).alias("columns")
+    return listed.filter(spare >= 0).select("row", "size", "copies", "first.key", witnesses.alias("witnesses"), kept)
 
 
-def _in_blocks(rows: DataFrame, block_entries: int) -> DataFrame:
-    """Add ``block``. Rows of like size that have the same most frequent column share as few blocks as hold them."""
-    rows = rows.withColumn("kin", F.xxhash64(F.element_at("columns", -1), F.floor(F.log2("size"))))
-    share = F.greatest(F.col("size") / block_entries, F.lit(1 / _ROWS_PER_BLOCK))
-    rows = lookup(rows, rows.groupBy("kin").agg(F.ceil(F.sum(share)).alias("blocks")), "kin")
-    return rows.withColumn("block", F.xxhash64("kin", F.pmod(F.xxhash64("row"), "blocks"))).drop("kin", "blocks")
+def _kin() -> Column:
+    """What similar rows tend to have in common: their most frequent column and the magnitude of their size."""
+    return F.xxhash64(F.element_at("columns", -1), F.floor(F.log2("size")))
 
 
-def _block_contents(blocked: DataFrame, rows: DataFrame, texts: DataFrame) -> DataFrame:
-    """Per ``block``, its rows with one text each. Texts take less room than their sets."""
-    wanted = blocked.select("row", "block").join(rows.select("row", "copies", "first.key"), "row")
-    found = lookup(texts.select("member.key", "text"), wanted, "key")
-    return found.groupBy("block").agg(F.collect_set(F.struct("row", "copies", "text")).alias("rows"))
-
-
-def _tiles(blocked: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of blocks that can hold a link."""
-    cells = blocked.select("block", "size", "witnesses", F.explode("columns").alias("column"))
-    cells = cells.groupBy("column", "block").agg(
+@dataclass(frozen=True)
+class _Product:
+    """The steps from rows with shared prefixes to their links: ``row``, a ``root`` it is connected with, ``links``."""
+
+    similarity: Similarity
+    block_entries: int
+    store: Store
+
+    def links(self, candidates: DataFrame, texts: DataFrame, all_of_them: bool) -> DataFrame:
+        """Every link counted once, or else enough of them to connect the same rows."""
+        blocked = self._in_blocks(candidates.withColumn("kin", _kin())).withColumn("group", F.col("block"))
+        blocks = self._gathered(lookup(texts.select("member.key", "text"), blocked, "key"))
+        cells = _cells(blocked)
+        # Rounding the counts makes most columns choose the same large block.
+        hub = F.max(F.struct(F.floor(F.log2("rows")), "block"))["block"].alias("hub")
+        crowded = cells.groupBy("column").agg(hub, F.count("*").alias("blocks")).filter(F.col("blocks") > _CROWD)
+        if all_of_them or (crowded := self.store(crowded)).isEmpty():
+            return self._multiplied(self._tiles(cells), blocks)
+
+        spokes = self.store(lookup(cells, crowded, "column").select("block", "hub").distinct())
+        tiles = self._tiles(lookup(cells, crowded, "column", "left_anti"))
+        tiles = tiles.union(spokes.select("block", F.explode(F.array("block", "hub")))).distinct()
+        links = self._multiplied(tiles, blocks)
+        crowd = blocked.join(spokes, "block", "left_semi").join(_components(links, self.store), "row", "left")
+        return links.union(self._between_components(self.store(crowd), blocks.select(F.inline("rows")).drop("copies")))
+
+    def _between_components(self, crowd: DataFrame, texts: DataFrame) -> DataFrame:
+        """The links that the rows may still lack. Each large component is a group, within which no tile is formed."""
+        large = crowd.dropna(subset="root").groupBy("root").count().filter(F.col("count") > _CROWD)
+        component = F.when(F.isnotnull("count"), F.col("root"))
+        blocked = self._in_blocks(lookup(crowd, large, "root", "left").withColumn("kin", F.coalesce(component, _kin())))
+        blocked = blocked.withColumn("group", F.coalesce(component, "block"))
+        return self._multiplied(self._tiles(_cells(blocked)), self._gathered(blocked.join(texts, "row")))
+
+    def _in_blocks(self, rows: DataFrame) -> DataFrame:
+        """Set ``block``, so that the rows of one ``kin`` share as few blocks as hold them."""
+        share = F.greatest(F.col("size") / self.block_entries, F.lit(1 / _ROWS_PER_BLOCK))
+        rows = lookup(rows, rows.groupBy("kin").agg(F.ceil(F.sum(share)).alias("blocks")), "kin")
+        block = F.xxhash64("kin", F.pmod(F.xxhash64("row"), "blocks"))
+        return self.store(rows.withColumn("block", block).drop("kin", "blocks"))
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Per ``block``, its rows with one text each. Texts take less room than their sets."""
+        return self.store(rows.groupBy("block").agg(F.collect_set(F.struct("row", "copies", "text")).alias("rows")))
+
+    def _tiles(self, cells: DataFrame) -> DataFrame:
+        """The pairs of blocks that can hold a link: of different groups, or a block that is its own group twice."""
+        groups = cells.select("column", F.col("group").alias("other")).distinct()
+        facing = lookup(cells, groups, "column").filter("group < other OR block = other AND rows > 1")
+        sizes_fit = 100 * F.least("a.most", "b.most") >= self.similarity.percent * F.greatest("a.least", "b.least")
+        meet = F.expr("a.column = b.column AND a.other = b.group") & sizes_fit
+        pairs = facing.alias("a").join(cells.alias("b"), meet).groupBy("a.block", F.col("b.block").alias("partner"))
+        enough = F.count("*") >= F.min(F.least("a.witnesses", "b.witnesses"))
+        return pairs.agg(enough.alias("enough")).filter("enough").drop("enough")
+
+    def _multiplied(self, tiles: DataFrame, blocks: DataFrame) -> DataFrame:
+        tiles = tiles.toDF("left_block", "right_block")
+        for side in ("left", "right"):
+            tiles = lookup(tiles, blocks.toDF(f"{side}_block", f"{side}_rows"), f"{side}_block")
+        multiply = partial(multiply_tiles, self.similarity.words, self.similarity.percent)
+        return self.store(map_batches(tiles, multiply, "row long, root long, links long"))
+
+
+def _cells(blocked: DataFrame) -> DataFrame:
+    """The matrix of blocks by shared columns, with the bounds of the rows behind each entry."""
+    entries = blocked.select("group", "block", "size", "witnesses", F.explode("columns").alias("column"))
+    return entries.groupBy("column", "group", "block").agg(
         F.count("*").alias("rows"),
         F.min("size").alias("least"),
         F.max("size").alias("most"),
         F.min("witnesses").alias("witnesses"),
     )
-    meet = F.expr("a.column = b.column AND (a.block < b.block OR a.block = b.block AND a.rows > 1)")
-    sizes_fit = 100 * F.least("a.most", "b.most") >= similarity.percent * F.greatest("a.least", "b.least")
-    products = cells.alias("a").join(cells.alias("b"), meet & sizes_fit)
-    pairs = products.groupBy(F.col("a.block").alias("left_block"), F.col("b.block").alias("right_block"))
-    enough = F.count("*") >= F.min(F.least("a.witnesses", "b.witnesses"))
-    return pairs.agg(enough.alias("enough")).filter("enough").drop("enough")
 
 
-def _multiply_tiles(similarity: Similarity, batches: Batches) -> Batches:
-    """Per tile and linked row: the least row that the tile connects it with, and the documents it links to there."""
-    for batch in filter(len, batches):
-        sides = [_unpacked(batch[side], similarity.words) for side in ("left_rows", "right_rows")]
-        on_diagonal = batch["left_block"].to_numpy() == batch["right_block"].to_numpy()
-        found = []
-        for left, right, is_diagonal in zip(*sides, on_diagonal):
-            overlap = _overlaps(left, right)
-            linked = 100 * overlap >= similarity.percent * (left.sizes[:, None] + right.sizes - overlap)
-            if is_diagonal:
-                linked &= left.rows[:, None] < right.rows
-            links = np.concatenate([linked @ right.copies, left.copies @ linked])
-            rows = np.concatenate([left.rows, right.rows])
-            found.append(np.stack([rows, _roots(rows, linked), links])[:, links > 0])
-        yield pa.record_batch(list(np.ascontiguousarray(np.hstack(found))), names=["row", "root", "links"])
-
-
-@dataclass(frozen=True)
-class _Block:
-    """Rows of the incidence matrix in compressed form: ``sizes`` of the ``columns`` belong to each."""
-
-    rows: np.ndarray
-    copies: np.ndarray
-    sizes: np.ndarray
-    columns: np.ndarray
-
-
-def _unpacked(blocks: pa.ListArray, words: int) -> list[_Block]:
-    rows, copies, texts = blocks.flatten().flatten()
-    rows, copies, sets = rows.to_numpy(), copies.to_numpy(), shingle_sets(texts, words)
-    sizes, bounds = np.array([len(each) for each in sets]), bounds_of(blocks.value_lengths().to_numpy())
-    parts = map(slice, bounds, bounds[1:])
-    return [_Block(rows[part], copies[part], sizes[part], np.concatenate(sets[part])) for part in parts]
-
-
-def _overlaps(left: _Block, right: _Block) -> np.ndarray:
-    """The product of two blocks, accumulated over dense panels of the columns that both have."""
-    entries = []
-    for block in (left, right):
-        by_column = np.argsort(block.columns)
-        entries.append((block.columns[by_column], owners(block.sizes)[by_column], len(block.rows)))
-    common = np.intersect1d(*(distinct(columns) for columns, _, _ in entries), assume_unique=True)
-
-    overlap = np.zeros((len(left.rows), len(right.rows)), np.int64)
-    for first in range(0, len(common), _COLUMNS_PER_PANEL):
-        upper, lower = (_panel(common[first : first + _COLUMNS_PER_PANEL], *side) for side in entries)
-        overlap += (upper @ lower.T).astype(np.int64)
-    return overlap
-
-
-def _panel(wanted: np.ndarray, columns: np.ndarray, rows: np.ndarray, height: int) -> np.ndarray:
-    """The ``wanted`` columns of a block whose entries are sorted by column, as a matrix of zeros and ones."""
-    within = slice(columns.searchsorted(wanted[0]), columns.searchsorted(wanted[-1], side="right"))
-    places = wanted.searchsorted(columns[within])
-    present = wanted[places] == columns[within]
-    panel = np.zeros((height, len(wanted)), np.float32)
-    panel[rows[within][present], places[present]] = 1
-    return panel
-
-
-def _roots(rows: np.ndarray, linked: np.ndarray) -> np.ndarray:
-    """For the rows of a tile's left and then right block, the least row that its links lead to."""
-    nodes, node_of = np.unique(rows, return_inverse=True)
-    left, right = np.nonzero(linked)
-    left, right, parent = node_of[left], node_of[len(linked) + right], np.arange(len(nodes))
-    while len(left):
-        np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
-        while (parent != parent[parent]).any():
-            parent = parent[parent]
-        left, right = parent[left], parent[right]
-        left, right = left[left != right], right[left != right]
-    return nodes[parent[node_of]]
+def _components(links: DataFrame, store: Store) -> DataFrame:
+    forests = links.filter("row > root").select(F.col("row").alias("high"), F.col("root").alias("low"))
+    return connected_components(forests, store).withColumnRenamed("node", "row")
 
 
 def _per_member(members: DataFrame, rows: DataFrame, links: DataFrame, store: Store) -> DataFrame:
-    forests = links.filter("row > root").select(F.col("row").alias("high"), F.col("root").alias("low"))
-    linked = connected_components(forests, store).withColumnRenamed("node", "row")
-    linked = linked.join(links.groupBy("row").agg(F.sum("links").alias("links")), "row")
+    linked = _components(links, store).join(links.groupBy("row").agg(F.sum("links").alias("links")), "row")
     sets = rows.select("row", "digest", "copies", "first").join(linked, "row", "left")
     sets = store(sets.withColumn("root", F.coalesce("root", "row")))
     sets = lookup(sets.drop("first"), sets.groupBy("root").agg(F.min("first").alias("first")), "root")

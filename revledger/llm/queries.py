@@ -12,7 +12,7 @@ from revledger.llm import bpe
 from revledger.llm.chat import Template, format_conversations
 from revledger.llm.chat_layouts import as_records
 from revledger.llm.exact_dedup import find_copies
-from revledger.llm.jaccard import Similarity, jaccard_join
+from revledger.llm.jaccard import Similarity, near_copy_groups
 from revledger.llm.licenses import scan_licenses
 from revledger.llm.packing import pack
 from revledger.llm.pretokens import ID, tokenizer_file
@@ -59,8 +59,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near copies, which share 90% of their three-word shingles, and its links."""
-    return jaccard_join(_documents(spark, data_dir), Similarity(words=3, percent=90))
+    """Each document's group of near copies, which share 90% of their three-word shingles."""
+    return near_copy_groups(_documents(spark, data_dir), Similarity(words=3, percent=90))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

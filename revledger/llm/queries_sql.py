@@ -13,9 +13,9 @@ WINDOW best AS (PARTITION BY text_sha256 ORDER BY code_points DESC, doc_id NULLS
 
 NEAREST_EMBEDDINGS = """
 WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(256 * x::DOUBLE)) AS vector
+    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector
     FROM embeddings
-    WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding)),
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)),
 scores AS (
     SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector)::BIGINT AS score
     FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id
@@ -50,8 +50,7 @@ reach AS (
     SELECT doc_id, doc_id AS reached FROM documents
     UNION
     SELECT links.doc_id, reached FROM reach JOIN links ON links.other = reach.doc_id AND reached < links.doc_id)
-SELECT doc_id, size AS n_shingles, (SELECT min(reached) FROM reach WHERE reach.doc_id = sizes.doc_id) AS component_id,
-       (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
+SELECT doc_id, size AS n_shingles, (SELECT min(reached) FROM reach WHERE reach.doc_id = sizes.doc_id) AS component_id
 FROM sizes
 """
 

@@ -7,8 +7,9 @@ from collections import Counter
 
 import pytest
 
+from revledger.llm import jaccard
 from revledger.llm.components import connected_components
-from revledger.llm.jaccard import Similarity, drop_near_copies, jaccard_join
+from revledger.llm.jaccard import Similarity, drop_near_copies, jaccard_join, near_copy_groups
 from revledger.llm.runtime import intermediate_tables
 from tests.compare import bag, listed
 from tests.llm import brute_force
@@ -43,6 +44,26 @@ def test_links_and_components(spark, words, percent, block_entries):
     assert bag(found) == Counter(brute_force.near_copies(rows, words, percent))
 
 
+@pytest.mark.parametrize(("words", "percent"), [(3, 90), (1, 60)])
+def test_crowded_columns_lose_no_connection(spark, monkeypatch, words, percent):
+    monkeypatch.setattr(jaccard, "_CROWD", 2)
+    found = near_copy_groups(corpus(spark, families()), Similarity(words, percent), block_entries=300)
+    assert bag(found) == Counter(row[:3] for row in brute_force.near_copies(families(), words, percent))
+
+
+def test_a_huge_group_of_close_copies_takes_few_tiles_per_block(spark, monkeypatch):
+    multiplied, tiles_per_block = jaccard._Product._multiplied, []
+
+    def counting(product, tiles, blocks):
+        tiles_per_block.append(tiles.count() / blocks.count())
+        return multiplied(product, tiles, blocks)
+
+    monkeypatch.setattr(jaccard._Product, "_multiplied", counting)
+    rows = [(number, f"{prose(0, 100)} {number}") for number in range(3000)]
+    found = near_copy_groups(corpus(spark, rows), block_entries=1000)
+    assert listed(found.select("component_id").distinct()) == [(0,)] and sum(tiles_per_block) < 4
+
+
 def test_one_document_of_each_group_stays(spark):
     text = prose(1, 200)
     losers = [(None, text), (21, text.upper().replace("Ü", "ü").replace("ÇÃ", "çã")), (22, f"{text} and more")]
