@@ -12,6 +12,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from revledger.llm.classifier import logistic
+
 _MOST_ITERATIONS, _TOLERANCE = 500, 1e-5
 
 # The start, and a prior worth one document: how often a voter fires on a negative and on a positive.
@@ -37,11 +39,15 @@ class LabelModel:
             fired, seen = np.einsum("yp,pv,pvc->vyc", mass, votes, context), np.einsum("yp,pvc->vyc", mass, context)
             prevalence = (mass[1].sum() + 0.1) / (counts.sum() + 1)
             model = cls(prevalence, parents, (fired + _PRIOR_FIRING[:, None]) / (seen + 1))
-            positive, before = np.where(np.isnan(known), model.posterior(votes), known), positive
+            positive, before = model.labels(votes, known), positive
             if np.abs(positive - before).max(initial=0) < _TOLERANCE:
                 break
         return model
 
+    def labels(self, votes: np.ndarray, known: np.ndarray) -> np.ndarray:
+        """The known label of each row, or else its posterior."""
+        return np.where(np.isnan(known), self.posterior(votes), known)
+
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability of the positive label for each row of votes."""
         firing = self.firing[np.arange(votes.shape[1]), :, _parent_votes(votes, self.parents)]
@@ -49,11 +55,6 @@ class LabelModel:
         return logistic(positive - negative + np.log(self.prevalence / (1 - self.prevalence)))
 
 
-def logistic(log_odds: np.ndarray) -> np.ndarray:
-    """The probability that has these log-odds."""
-    return 0.5 + 0.5 * np.tanh(log_odds / 2)
-
-
 def _parent_votes(votes: np.ndarray, parents: np.ndarray) -> np.ndarray:
     return (votes[:, parents] & (parents >= 0)).astype(np.intp)
 

@@ -89,11 +89,10 @@ def _repeated_spans(texts: DataFrame, length: int, slack: int, shard_bytes: int,
 
     Anchors are ``slack`` bytes shorter than windows.
     """
-    schema = "key binary, copies long, offset long, size long, anchor long, digest binary"
+    schema = "key binary, copies long, offset long, size long, anchor long, echoed boolean, digest binary"
     places = store(map_batches(texts, partial(_segment_places, length, slack), schema))
-    recurring = places.groupBy("anchor").agg(F.sum("copies").alias("copies")).filter("copies > 1").select("anchor")
-    # A segment that holds its anchor twice can repeat within itself, and is listed twice, once with size 0.
-    places = store(lookup(places.filter("size > 0"), recurring, "anchor", "left_semi"))
+    recurring = places.groupBy("anchor").agg(((F.sum("copies") > 1) | F.bool_or("echoed")).alias("recurs"))
+    places = store(lookup(places.drop("echoed"), recurring.filter("recurs"), "anchor", "left_semi"))
 
     first = F.min(F.struct("key", "offset")).alias("first")
     distinct = store(places.groupBy("digest", "anchor", "size").agg(first, F.sum("copies").alias("copies")))
@@ -118,18 +117,28 @@ def _segment_places(length: int, slack: int, batches: Batches) -> Batches:
         runs = [_runs_in_stride(content, bounds, first, length, slack) for first in strides]
         if not runs:
             continue
-        starts, sizes, anchors = map(np.concatenate, zip(*runs))
+        starts, sizes, anchors, echoed = map(np.concatenate, zip(*runs))
         digests = [xxh3_128_digest(view[start : start + size]) for start, size in zip(starts.tolist(), sizes.tolist())]
         text = np.searchsorted(bounds, starts, side="right") - 1
-        columns = {"offset": starts - bounds[text], "size": sizes, "anchor": anchors.view(np.int64)}
-        columns["digest"] = pa.array(digests, pa.binary())
-        yield pa.record_batch({"key": batch["key"].take(text), "copies": batch["copies"].take(text), **columns})
-
-
-def _runs_in_stride(
-    content: np.ndarray, bounds: np.ndarray, first: int, length: int, slack: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, size and anchor of the segments of the windows in one stride, which is small enough for the cache."""
+        yield pa.record_batch(
+            {
+                "key": batch["key"].take(text),
+                "copies": batch["copies"].take(text),
+                "offset": starts - bounds[text],
+                "size": sizes,
+                "anchor": anchors.view(np.int64),
+                "echoed": echoed,
+                "digest": pa.array(digests, pa.binary()),
+            }
+        )
+
+
+def _runs_in_stride(content: np.ndarray, bounds: np.ndarray, first: int, length: int, slack: int) -> list[np.ndarray]:
+    """The segments of the windows in one stride, which is small enough for the cache.
+
+    Returns their starts, sizes and anchors, and whether the stride has the anchor a second time. Such an echo may
+    lie in the same segment, which can then repeat within itself although no other has its anchor.
+    """
     hashes = _BYTE_HASHES.take(content[first : first + _WINDOWS_PER_STRIDE + length - 1])
     for step in _doubling_steps(length - slack):
         hashes = hashes[:-step] * np.uint64(pow(_MULTIPLIER, step, 2**64)) + hashes[step:]
@@ -150,9 +159,8 @@ def _runs_in_stride(
     anchors = least[starts]
 
     low = np.sort(hashes[hashes <= anchors.max(initial=0)])
-    twice = np.searchsorted(low, anchors, side="right") - np.searchsorted(low, anchors) > 1
-    listed = np.concatenate([np.arange(len(starts)), np.flatnonzero(twice)])
-    return first + starts[listed], np.pad(windows + length - 1, (0, twice.sum())), anchors[listed]
+    echoed = np.searchsorted(low, anchors, side="right") - np.searchsorted(low, anchors) > 1
+    return [first + starts, windows + length - 1, anchors, echoed]
 
 
 def _doubling_steps(width: int) -> Iterator[int]:

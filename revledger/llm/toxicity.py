@@ -13,7 +13,7 @@ a null or empty text gets the lowest score.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revledger.llm.arrays import binary_column, flat_bytes
-from revledger.llm.label_model import LabelModel, logistic
+from revledger.llm.classifier import fit_logistic, logistic
+from revledger.llm.label_model import LabelModel
 from revledger.llm.runtime import Batches, batch_function, intermediate_tables, lookup, map_batches, whole_text
 from revledger.llm.voters import REPEATED, REPEATED_USES, VOTERS, Lexicon, Voter, terms_in, votes_on
 
@@ -36,10 +37,6 @@ _LEAST_SUPPORT, _LEAST_PRECISION = 1.5, 0.7
 # In choosing terms, a clean text that has one weighs as much as this many toxic ones.
 _FALSE_ALARM_COST = 4
 
-# The first drops terms that only coincide with abuse. The second shares weight among those that say the same.
-_L1_PENALTY, _L2_PENALTY = 0.1, 0.1
-_SWEEPS = 50
-
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -82,31 +79,24 @@ def fit_toxicity(
         known = store(known.groupBy("doc_id").agg(F.max("toxic").alias("known")))
         sample = store(_sample(texts, known, sample_size))
         everyone = [*voters, *_mined_lexicons(sample.dropna(), sample_size, most_terms)]
+        patterns = _vote_patterns(texts, known, everyone)
+        votes, counts = patterns.of_first(len(everyone)), patterns.table["count"].to_numpy()
+        label_model = LabelModel.fit(votes, counts, patterns.known)
 
-        voted = lookup(texts.select("doc_id", _packed_votes(texts, everyone)), known, "doc_id", "left")
-        patterns = voted.groupBy("votes", "known").count().toArrow().sort_by("known").sort_by("votes")
-        votes, counts = _unpacked(patterns["votes"], len(everyone)), patterns["count"].to_numpy()
-        label_model = LabelModel.fit(votes, counts, patterns["known"].to_numpy())
-
-        def posterior(votes: np.ndarray, known: pa.Array) -> np.ndarray:
-            given = known.to_numpy(zero_copy_only=False)
-            return np.where(np.isnan(given), label_model.posterior(votes), given)
+        def weak_labels(rows: pa.RecordBatch) -> np.ndarray:
+            return label_model.labels(votes_on(rows["text"], everyone), rows["known"].to_numpy(zero_copy_only=False))
 
-        def weak_label(rows: pa.RecordBatch) -> np.ndarray:
-            return posterior(votes_on(rows["text"], everyone), rows["known"])
-
-        terms = _telling_terms(sample, weak_label, most_terms)
-        features = [*voters, *(Lexicon(term, [term]) for term in terms)]
+        features = [*voters, *_one_voter_each(_telling_terms(sample, weak_labels, most_terms))]
         training = _collected_votes(sample, [*everyone, *features], sample_size)
 
-    targets = posterior(_unpacked(training["votes"], len(everyone)), training["known"])
-    weights, bias = _fit_logistic(_firing_rows(training["votes"], len(everyone), len(features)), targets)
-    fired, rightly = counts @ votes, counts * posterior(votes, patterns["known"]) @ votes
+    targets = label_model.labels(training.of_first(len(everyone)), training.known)
+    weights, bias = fit_logistic(training.firing_rows()[len(everyone) :], targets)
+    fired, rightly = counts @ votes, counts * label_model.labels(votes, patterns.known) @ votes
     return ToxicityModel(
         features=[feature for feature, weight in zip(features, weights) if weight > 0],
         weights=weights[weights > 0].tolist(),
         bias=bias,
-        accuracies={voter.name: float(hits / all_) for voter, hits, all_ in zip(everyone, rightly, fired) if all_},
+        accuracies={voter.name: float(hits / times) for voter, hits, times in zip(everyone, rightly, fired) if times},
         correlated=[(everyone[at].name, voter.name) for voter, at in zip(everyone, label_model.parents) if at >= 0],
     )
 
@@ -172,8 +162,8 @@ def _mined_lexicons(labelled: DataFrame, sample_size: int, most_terms: int) -> l
     Covering keeps out the harmless words of a much-copied toxic text, which its one telling word accounts for.
     """
     emphasis = _telling_terms(labelled, lambda rows: rows["known"].to_numpy(), most_terms)
-    training = _collected_votes(labelled, [Lexicon(term, [term]) for term in emphasis], sample_size)
-    toxic, rows = training["known"].to_numpy(), dict(zip(emphasis, _firing_rows(training["votes"], 0, len(emphasis))))
+    training = _collected_votes(labelled, _one_voter_each(emphasis), sample_size)
+    toxic, rows = training.known, dict(zip(emphasis, training.firing_rows()))
     cost = {term: _FALSE_ALARM_COST * (1 - toxic[having]).sum() for term, having in rows.items()}
 
     def cover(stems: bool) -> list[str]:
@@ -194,51 +184,49 @@ def _mined_lexicons(labelled: DataFrame, sample_size: int, most_terms: int) -> l
     return [Lexicon(name, cover(name.endswith("stems"))) for name in names]
 
 
-def _fit_logistic(firing_rows: Sequence[np.ndarray], targets: np.ndarray) -> tuple[np.ndarray, float]:
-    """Sparse non-negative weights of binary features and a bias, by damped Newton steps on one at a time."""
-    weights, bias, margins = np.zeros(len(firing_rows)), -2.0, np.zeros(len(targets))
+def _one_voter_each(terms: Iterable[str]) -> list[Lexicon]:
+    return [Lexicon(term, [term]) for term in terms]
 
-    def step(predicted: np.ndarray, wanted: np.ndarray, penalty: float) -> float:
-        slope, curvature = (predicted - wanted).sum() + penalty, (predicted * (1 - predicted)).sum() + _L2_PENALTY
-        return max(-1.0, min(1.0, -slope / curvature))
 
-    for _ in range(_SWEEPS):
-        for feature, rows in enumerate(firing_rows):
-            penalty = _L1_PENALTY + _L2_PENALTY * weights[feature]
-            change = max(-weights[feature], step(logistic(bias + margins[rows]), targets[rows], penalty))
-            weights[feature] += change
-            margins[rows] += change
-        # One imagined text without features keeps the bias finite when the classes are separable or absent.
-        bias += step(logistic(bias + np.append(margins, 0)), np.append(targets, 0.25), 0)
-    return weights, float(bias)
+@dataclass(frozen=True)
+class _Votes:
+    """Collected rows with their ``known`` label and ``votes``, one bit for each of so many voters."""
 
+    table: pa.Table
+    voters: int
 
-def _packed_votes(texts: DataFrame, voters: Sequence[Voter]) -> Column:
-    """``votes``: one bit per voter."""
+    @property
+    def known(self) -> np.ndarray:
+        return self.table["known"].to_numpy()
 
-    def pack(column: pa.Array) -> pa.Array:
-        bits = np.packbits(votes_on(column, voters), axis=1)
-        return binary_column(bits.ravel(), np.arange(len(bits) + 1) * bits.shape[1])
+    def of_first(self, voters: int) -> np.ndarray:
+        """The matrix of rows by the first so many voters."""
+        return np.unpackbits(self._bytes(), axis=1, count=voters).astype(bool)
 
-    return batch_function(texts.sparkSession, pack, "binary")("text").alias("votes")
+    def firing_rows(self) -> list[np.ndarray]:
+        """For each voter, the rows on which it fired."""
+        by_byte = np.ascontiguousarray(self._bytes().T)
+        return [np.flatnonzero(by_byte[voter // 8] & (128 >> voter % 8)) for voter in range(self.voters)]
 
+    def _bytes(self) -> np.ndarray:
+        content, _ = flat_bytes(self.table["votes"].combine_chunks())
+        return content.reshape(len(self.table), -(-self.voters // 8))
 
-def _collected_votes(sample: DataFrame, voters: Sequence[Voter], sample_size: int) -> pa.Table:
-    voted = sample.select(_packed_votes(sample, voters), "known", F.xxhash64("text").alias("order"))
-    return voted.orderBy("order").limit(3 * sample_size).toArrow()
 
+def _vote_patterns(texts: DataFrame, known: DataFrame, voters: Sequence[Voter]) -> _Votes:
+    """The ``count`` of the documents, all of them, with each pattern of votes and kind of label."""
+    voted = lookup(texts.select("doc_id", _packed_votes(texts, voters)), known, "doc_id", "left")
+    return _Votes(voted.groupBy("votes", "known").count().toArrow().sort_by("known").sort_by("votes"), len(voters))
 
-def _as_matrix(packed: pa.ChunkedArray, voters: int) -> np.ndarray:
-    content, _ = flat_bytes(packed.combine_chunks())
-    return content.reshape(len(packed), -1) if len(content) else np.zeros((len(packed), -(-voters // 8)), np.uint8)
 
+def _collected_votes(sample: DataFrame, voters: Sequence[Voter], sample_size: int) -> _Votes:
+    voted = sample.select(_packed_votes(sample, voters), "known", F.xxhash64("text").alias("order"))
+    return _Votes(voted.orderBy("order").limit(3 * sample_size).toArrow(), len(voters))
 
-def _unpacked(packed: pa.ChunkedArray, voters: int) -> np.ndarray:
-    """The votes of the first so many voters."""
-    return np.unpackbits(_as_matrix(packed, voters), axis=1, count=voters).astype(bool)
 
+def _packed_votes(texts: DataFrame, voters: Sequence[Voter]) -> Column:
+    def pack(column: pa.Array) -> pa.Array:
+        bits = np.packbits(votes_on(column, voters), axis=1)
+        return binary_column(bits.ravel(), np.arange(len(bits) + 1) * bits.shape[1])
 
-def _firing_rows(packed: pa.ChunkedArray, first: int, voters: int) -> list[np.ndarray]:
-    """For so many voters from the ``first`` on, the rows on which each fired."""
-    by_byte = np.ascontiguousarray(_as_matrix(packed, first + voters).T)
-    return [np.flatnonzero(by_byte[voter // 8] & (128 >> voter % 8)) for voter in range(first, first + voters)]
+    return batch_function(texts.sparkSession, pack, "binary")("text").alias("votes")

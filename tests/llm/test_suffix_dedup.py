@@ -44,6 +44,10 @@ def test_passages_of_all_lengths_and_a_crowded_anchor(spark, length, shard_bytes
     assert found_in(spark, rows, length, shard_bytes) == Counter(brute_force.repeats(rows, length))
 
 
+def test_a_lone_segment_that_repeats_within_itself(spark):
+    assert found_in(spark, [(1, "z" * 401)]) == Counter([(1, ((0, 401),), b"")])
+
+
 def test_dropping_keeps_whole_characters_and_clean_documents(spark):
     passage = "a passage that is long enough to count"
     clean = [(1, None), (2, ""), (None, "nothing here is said twice at such a length")]
