@@ -2,19 +2,26 @@
 
 Each stage takes the documents that the one before has kept. Its result is written as Parquet to the shared folder
 and read again, so that a lost executor never costs more than a part of one stage.
+
+    spark-submit corpus_pipeline.py DATA_DIR TARGET
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revledger.llm.exact_dedup import drop_copies
 from revledger.llm.jaccard import Similarity, drop_near_copies
+from revledger.llm.packing import sequences
 from revledger.llm.queries import toxicity_model, training_pieces
 from revledger.llm.runtime import spread, stored
 from revledger.llm.suffix_dedup import drop_repeats
 from revledger.llm.toxicity import drop_toxic
+from revledger.session import build_session
+from revledger.sources.parquet import write_new
 
 # Shorter than any ordinary passage of 50 words, and longer than a stock phrase or a line of boilerplate.
 PASSAGE_BYTES = 200
@@ -61,3 +68,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and write its padded sequences."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("target", help="folder to create")
+    options = parser.parse_args()
+    write_new(sequences(run(build_session("corpus pipeline"), options.data_dir)), options.target)
+
+
+if __name__ == "__main__":
+    main()
