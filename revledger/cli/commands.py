@@ -176,6 +176,7 @@ REPORTS: dict[str, Command] = {
     "repeated-keys": quality.repeated_surrogate_keys,
     "faulty-intervals": faulty_intervals,
     "wrong-running-totals": quality.wrong_running_totals,
+    "reconciliation": quality.reconciliation,
     "rule-failures": quality.rule_failures,
     "misspelt-subsidiaries": quality.misspelt_subsidiaries,
     "pending-arrivals": quality.pending_arrivals,

@@ -11,9 +11,11 @@ from revledger.functions.money import difference, or_zero
 from revledger.operators.checks import check_rules, duplicate_keys
 from revledger.operators.frames import stack
 from revledger.operators.joins import equi_join
+from revledger.operators.latest import unpack
 from revledger.operators.ranking import running_total
 from revledger.operators.scd2 import current
 from revledger.operators.skew import find_hot_keys
+from revledger.plans.gmv import subsidiary_series
 from revledger.plans.purchases import purchase_states, subsidiary_states, with_item
 from revledger.schemas import CHANGED_AT, EXTRA_INFO, FILED_ON, PRODUCT_ITEM, PURCHASE, SERIES, ChangeLog
 from revledger.sources.tables import ChangeLogs, per_log
@@ -146,3 +148,29 @@ def wrong_running_totals(history: DataFrame) -> DataFrame:
         .filter(~F.col("gmv_accumulated").eqNullSafe(F.col("expected_accumulated")))
         .withColumn("difference", difference("gmv_accumulated", "expected_accumulated"))
     )
+
+
+def reconciliation(history: DataFrame, logs: ChangeLogs) -> DataFrame:
+    """The series recomputed for the history's newest snapshot, and per day and subsidiary how the stored one compares.
+
+    The ``status`` is the first that applies: ``missing`` from the history, ``unexpected`` there, ``duplicated``,
+    ``different`` in any figure, or ``equal``. The sides meet in an aggregate, so a much-copied key is no burden.
+    """
+    (reached,) = history.agg(F.max("snapshot_date")).first()
+    figures = F.struct(*SERIES.tracked)
+    sides = {"computed": subsidiary_series(logs.filed_through(reached)), "stored": current(history)}
+    keys = stack(rows.select(*SERIES.keys, figures.alias(side)) for side, rows in sides.items()).groupBy(*SERIES.keys)
+    compared = keys.agg(
+        F.count("stored").alias("current_rows"),
+        F.sum("stored.gmv_daily").alias("stored_daily"),
+        *[F.max(side).alias(side) for side in sides],
+    )
+    status = (
+        F.when(F.isnull("stored"), "missing")
+        .when(F.isnull("computed"), "unexpected")
+        .when(F.col("current_rows") > 1, "duplicated")
+        .when(F.col("stored") != F.col("computed"), "different")
+        .otherwise("equal")
+    )
+    recomputed = unpack("computed", SERIES.tracked)
+    return compared.select(*SERIES.keys, *recomputed, "current_rows", "stored_daily", status.alias("status"))

@@ -83,6 +83,12 @@ def history_zorder_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_ranges(cluster_history(table_in(spark, data_dir, HISTORY), scratch_folder(spark, "clustered")))
 
 
+def history_clustered_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A copy of the history that is partitioned by snapshot date, and clustered on day and subsidiary within each."""
+    history = table_in(spark, data_dir, HISTORY)
+    return cluster_history(history, scratch_folder(spark, "clustered"), keep_partitions=True)
+
+
 def history_table_create(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create and load a catalog table twice, as a retried deployment would, and sum up its partitions."""
     name, location = f"gmv_history_{uuid.uuid4().hex}", scratch_folder(spark, "table")

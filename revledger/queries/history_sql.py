@@ -76,3 +76,5 @@ SELECT snapshot_date, count(*) AS row_count, count(*) FILTER (is_current) AS cur
        count(DISTINCT subsidiary) AS subsidiaries, sum(gmv_daily) AS gmv_daily_sum
 FROM gmv_history GROUP BY 1
 """
+
+WHOLE_HISTORY = "FROM gmv_history"

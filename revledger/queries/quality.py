@@ -31,6 +31,11 @@ def check_accumulated(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.wrong_running_totals(table_in(spark, data_dir, HISTORY))
 
 
+def history_reconcile_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which current figures of the history are missing, unexpected, duplicated or not what the logs give."""
+    return quality.reconciliation(table_in(spark, data_dir, HISTORY), ChangeLogs.in_folder(spark, data_dir))
+
+
 def check_log_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each log fail each of its rules."""
     return quality.rule_failures(ChangeLogs.in_folder(spark, data_dir))

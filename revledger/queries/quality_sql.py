@@ -1,6 +1,6 @@
 """The results of ``queries.quality`` in DuckDB SQL."""
 
-from revledger.queries.common_sql import CURRENT, FIRST_QUARTER_CLOSE, latest
+from revledger.queries.common_sql import CURRENT, FIRST_QUARTER_CLOSE, latest, series
 from revledger.schemas import CHANGE_LOGS, EXTRA_INFO, PRODUCT_ITEM, PURCHASE
 
 DUPLICATE_CURRENT = f"""
@@ -51,6 +51,21 @@ RULE_FAILURES = " UNION ALL ".join(
     for log, name, rule in _RULES
 )
 
+RECONCILIATION = f"""
+WITH computed AS {series("(SELECT max(snapshot_date) FROM gmv_history)")}
+SELECT coalesce(c.reference_date, h.reference_date) AS reference_date,
+       coalesce(c.subsidiary, h.subsidiary) AS subsidiary, c.gmv_daily, c.gmv_accumulated, c.transaction_count,
+       count(h.subsidiary) AS current_rows, sum(h.gmv_daily) AS stored_daily,
+       CASE WHEN current_rows = 0 THEN 'missing' WHEN c.transaction_count IS NULL THEN 'unexpected'
+            WHEN current_rows > 1 THEN 'duplicated'
+            WHEN bool_or(c.gmv_daily IS DISTINCT FROM h.gmv_daily OR c.transaction_count <> h.transaction_count
+                         OR c.gmv_accumulated IS DISTINCT FROM h.gmv_accumulated) THEN 'different'
+            ELSE 'equal' END AS status
+FROM computed c FULL JOIN {CURRENT} h
+ON c.reference_date IS NOT DISTINCT FROM h.reference_date AND c.subsidiary = h.subsidiary
+GROUP BY 1, 2, 3, 4, 5
+"""
+
 MISSPELT_SUBSIDIARIES = rf"""
 SELECT subsidiary, first(subsidiary) OVER alike AS usual_spelling, count(*) AS purchases
 FROM {latest(EXTRA_INFO)} GROUP BY subsidiary

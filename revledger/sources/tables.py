@@ -82,8 +82,8 @@ class ChangeLogs:
         """Each log extended by its counterpart."""
         return ChangeLogs(*(own.unionByName(more) for (_, own), (_, more) in zip(self, other)))
 
-    def filed_through(self, day: date) -> ChangeLogs:
-        """The logs as the run that loads ``day`` saw them."""
+    def filed_through(self, day: date | None) -> ChangeLogs:
+        """The logs as the run that loads ``day`` saw them; empty without a day."""
         return self.map(lambda log: log.filter(F.col(FILED_ON) <= day))
 
     def filed_after(self, day: date) -> ChangeLogs:

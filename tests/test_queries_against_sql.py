@@ -73,6 +73,7 @@ STATEMENTS = {
     history.history_repair: history_sql.REPAIRED,
     history.history_rollback: history_sql.ROLLED_BACK,
     history.history_retention: history_sql.RETAINED,
+    history.history_clustered_partitions: history_sql.WHOLE_HISTORY,
     history.history_table_create: history_sql.PARTITION_SUMMARY,
     snapshots.scd2_from_snapshots: snapshots_sql.INTERVALS,
     snapshots.snapshot_change_feed: snapshots_sql.CHANGE_FEED,
@@ -82,6 +83,7 @@ STATEMENTS = {
     quality.check_surrogate_keys: quality_sql.REPEATED_SURROGATE_KEYS,
     quality.check_scd2_intervals: quality_sql.INTERVAL_FAULTS,
     quality.check_accumulated: quality_sql.WRONG_RUNNING_TOTALS,
+    quality.history_reconcile_logs: quality_sql.RECONCILIATION,
     quality.check_log_rules: quality_sql.RULE_FAILURES,
     quality.check_subsidiary_spellings: quality_sql.MISSPELT_SUBSIDIARIES,
     quality.cdc_duplicate_profile: quality_sql.DUPLICATE_PROFILE,

@@ -173,14 +173,19 @@ def test_compaction_splits_a_partition_that_exceeds_the_file_size(spark, larger_
     assert 1 < len(sizes) < 10 and max(sizes) <= 50_000
 
 
+def shares_of_files_read(history):
+    """For the day and for the subsidiary, the share of the files that a filter on each value must read."""
+    ranges = file_ranges(history).dropna().collect()
+    for column, label in zip(SERIES.keys, ("date", "subsidiary")):
+        values = {value for (value,) in history.select(column).dropna().collect()}
+        yield [fmean(file[f"first_{label}"] <= value <= file[f"last_{label}"] for file in ranges) for value in values]
+
+
 def test_clustering_keeps_all_rows_and_lets_either_filter_skip_most_files(spark, larger_tables, tmp_path):
     history = table_in(spark, larger_tables, HISTORY)
     clustered = cluster_history(history, str(tmp_path / "clustered"))
     assert bag(clustered) == bag(history)
-    ranges = file_ranges(clustered).dropna().collect()
-    for column, label in zip(SERIES.keys, ("date", "subsidiary")):
-        values = {value for (value,) in history.select(column).dropna().collect()}
-        read = [fmean(file[f"first_{label}"] <= value <= file[f"last_{label}"] for file in ranges) for value in values]
+    for read in shares_of_files_read(clustered):
         assert fmean(read) < 1 / 3 and max(read) < 1 / 2
 
 
@@ -190,12 +195,15 @@ def test_clustering_of_odd_and_empty_histories(spark, request, tables, tmp_path)
     assert bag(cluster_history(history, str(tmp_path / "clustered"), min_files=8)) == bag(history)
 
 
-def test_clustering_can_keep_the_partitions(history, tmp_path):
-    clustered = cluster_history(history, str(tmp_path / "clustered"), min_files=8, keep_partitions=True)
+def test_clustering_within_partitions_lets_either_filter_skip_files_of_each(spark, larger_tables, tmp_path):
+    history = table_in(spark, larger_tables, HISTORY).withColumn("snapshot_date", F.trunc("snapshot_date", "quarter"))
+    clustered = cluster_history(history, str(tmp_path / "clustered"), keep_partitions=True)
     assert bag(clustered) == bag(history)
-    partitions = {f"snapshot_date={row.snapshot_date}" for row in history.collect()}
-    assert {path.parent.name for path in data_files(tmp_path)} == partitions
-    assert len(data_files(tmp_path)) < 8 + len(partitions)
+    partitions = {path.parent.name.removeprefix("snapshot_date=") for path in data_files(tmp_path)}
+    assert partitions == {"2023-01-01", "2023-04-01"}
+    for partition in partitions:
+        for read in shares_of_files_read(clustered.filter(F.col("snapshot_date") == partition)):
+            assert fmean(read) < 1 / 2
 
 
 def test_catalog_table_is_declared_once_and_follows_the_history(spark, history, tmp_path):

@@ -122,6 +122,20 @@ def test_merge_preview(spark):
     assert bag(reports.merge_preview(history, snapshot)) == Counter([(HOME, 2, 1, 1, 1, 7, 57)])
 
 
+def test_reconciliation_sees_the_logs_as_the_newest_snapshot_did(spark, logs):
+    stored = [
+        (day(JAN_10), HOME, Decimal(150), Decimal("150.01"), 2),
+        (day(JAN_30), HOME, None, Decimal(150), 1),
+        (day(FEB_9), HOME, Decimal(30), Decimal(180), 1),
+    ]
+    copies = [(day(JAN_20), UNKNOWN, Decimal(50), Decimal(50), 1)] * 2
+    expected = [(day(JAN_10), 1, 150, "different"), (day(JAN_30), 1, None, "equal"), (day(FEB_9), 1, 30, "unexpected")]
+    for rows, other in ((stored, (0, None, "missing")), (stored + copies, (2, 100, "duplicated"))):
+        history = frame(spark, DAILY_SERIES, rows).selectExpr("*", "true is_current", f"DATE '{CLOSE}' snapshot_date")
+        found = quality.reconciliation(history, logs).select("reference_date", "current_rows", "stored_daily", "status")
+        assert bag(found) == Counter([*expected, (day(JAN_20), *other)])
+
+
 def test_spellings_that_differ_in_any_white_space_case_or_accent(spark):
     variants = ["são  paulo", "são paulo\t", "são paulo", " SAO PAULO", "sãopaulo"]
     names = ["são paulo", "são paulo", "são pedro", *variants]

@@ -26,15 +26,15 @@ def logs(spark):
     return logs_of(
         spark,
         [
-            purchase(55, "2023-01-20 22:00", 5, "2023-01-20", "2023-01-20", producer=1),
-            purchase(56, "2023-01-26 00:01", 7, "2023-01-25", None, producer=2),
-            purchase(69, "2023-02-05 10:00", 5, "2023-01-20", "2023-01-20", producer=1),
-            purchase(69, "2023-02-26 03:00", 18, "2023-02-26", "2023-02-28", producer=3),
-            purchase(55, "2023-07-15 09:00", 5, "2023-01-20", "2023-03-01", producer=1),
+            purchase(55, "2023-01-20 22:00", 5, "2023-01-20", "2023-01-20", producer=852852),
+            purchase(56, "2023-01-26 00:01", 746520, "2023-01-25", None, producer=963963),
+            purchase(69, "2023-02-05 10:00", 5, "2023-01-20", "2023-01-20", producer=852852),
+            purchase(69, "2023-02-26 03:00", 18, "2023-02-26", "2023-02-28", producer=96967),
+            purchase(55, "2023-07-15 09:00", 5, "2023-01-20", "2023-03-01", producer=852852),
         ],
         [
             item(5, "2023-01-20 21:00", "150.00", product=101),
-            item(7, "2023-01-25 20:00", "200.00", product=102),
+            item(746520, "2023-01-25 20:00", "200.00", product=102),
             item(18, "2023-02-26 02:00", "350.00", product=103),
         ],
         [
@@ -109,5 +109,5 @@ def test_summary_ends_with_the_total(history):
 
 
 def test_rankings_count_each_purchase_once(logs):
-    assert listed(rankings.top_producers(logs, 2023)) == [(3, 350), (1, 150)]
-    assert listed(rankings.top_products(logs)) == [(1, 101, 150), (2, 102, 200), (3, 103, 350)]
+    assert listed(rankings.top_producers(logs, 2023)) == [(96967, 350), (852852, 150)]
+    assert listed(rankings.top_products(logs)) == [(96967, 103, 350), (852852, 101, 150), (963963, 102, 200)]
