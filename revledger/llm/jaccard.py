@@ -123,7 +123,7 @@ def _joined(docs: DataFrame, similarity: Similarity, block_entries: int, count_l
 
         rows = members.filter("size > 0").groupBy("digest", "size", "needed")
         rows = rows.agg(F.min("member").alias("first"), F.count("*").alias("copies"), F.first("prefix").alias("prefix"))
-        rows = store(rows.withColumn("row", F.monotonically_increasing_id()))
+        rows = store(rows.withColumns({"row": F.monotonically_increasing_id(), "prefix_length": F.size("prefix")}))
         links = _Product(similarity, block_entries, store).links(store(_shared_prefixes(rows)), texts, count_links)
         return stored(_per_member(members, rows, links, store), "near-copies")
 
@@ -153,6 +153,9 @@ def _shared_prefixes(rows: DataFrame) -> DataFrame:
 
     The sketch only estimates frequencies. Here they are counted, and as a linked row shares ``needed`` columns of
     the prefix, all but the witnesses' number of that many can be left out: the most frequent.
+
+    ``reach`` is the size without the columns that no other prefix has. It bounds the overlap with any row whose
+    prefix ends later in the order of the columns.
     """
     entries = rows.select("row", F.explode("prefix").alias("column"))
     shared = lookup(entries, entries.groupBy("column").count().filter("count > 1"), "column")
@@ -160,7 +163,10 @@ def _shared_prefixes(rows: DataFrame) -> DataFrame:
     listed = shared.groupBy("row").agg(rarest_first.alias("columns")).join(rows, "row")
     spare, witnesses = F.size("columns") - F.col("needed"), F.least("needed", F.lit(_WITNESSES))
     kept = F.slice("columns", 1, (spare + witnesses).cast("int")).alias("columns")
-    return listed.filter(spare >= 0).select("row", "size", "copies", "first.key", witnesses.alias("witnesses"), kept)
+    reach = F.col("size") - F.col("prefix_length") + F.size("columns")
+    return listed.filter(spare >= 0).select(
+        "row", "size", "copies", "first.key", reach.alias("reach"), witnesses.alias("witnesses"), kept
+    )
 
 
 def _kin() -> Column:
@@ -217,8 +223,9 @@ class _Product:
         """The pairs of blocks that can hold a link: of different groups, or a block that is its own group twice."""
         groups = cells.select("column", F.col("group").alias("other")).distinct()
         facing = lookup(cells, groups, "column").filter("group < other OR block = other AND rows > 1")
-        sizes_fit = 100 * F.least("a.most", "b.most") >= self.similarity.percent * F.greatest("a.least", "b.least")
-        meet = F.expr("a.column = b.column AND a.other = b.group") & sizes_fit
+        overlap = F.least(F.greatest("a.reach", "b.reach"), "a.most", "b.most")
+        union = F.greatest(F.col("a.least") + F.col("b.least") - overlap, "a.least", "b.least")
+        meet = F.expr("a.column = b.column AND a.other = b.group") & (100 * overlap >= self.similarity.percent * union)
         pairs = facing.alias("a").join(cells.alias("b"), meet).groupBy("a.block", F.col("b.block").alias("partner"))
         enough = F.count("*") >= F.min(F.least("a.witnesses", "b.witnesses"))
         return pairs.agg(enough.alias("enough")).filter("enough").drop("enough")
@@ -233,11 +240,12 @@ class _Product:
 
 def _cells(blocked: DataFrame) -> DataFrame:
     """The matrix of blocks by shared columns, with the bounds of the rows behind each entry."""
-    entries = blocked.select("group", "block", "size", "witnesses", F.explode("columns").alias("column"))
+    entries = blocked.select("group", "block", "size", "reach", "witnesses", F.explode("columns").alias("column"))
     return entries.groupBy("column", "group", "block").agg(
         F.count("*").alias("rows"),
         F.min("size").alias("least"),
         F.max("size").alias("most"),
+        F.max("reach").alias("reach"),
         F.min("witnesses").alias("witnesses"),
     )
 

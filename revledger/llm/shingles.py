@@ -14,7 +14,8 @@ from revledger.llm.arrays import binary_column, bounds_of, distinct
 from revledger.llm.runtime import Batches, map_batches, whole_text
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C13)
-_COUNTER_BITS, _STRIPES = 20, 64
+_COUNTER_BITS, _STRIPES = 20, 256
+_TASKS_PER_CORE = 8
 
 
 def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
@@ -57,7 +58,9 @@ def frequency_sketch(docs: DataFrame, words: int) -> np.ndarray:
             yield pa.record_batch({"stripe": list(totals), "counters": [each.tobytes() for each in totals.values()]})
 
     schema = "stripe long, counters binary"
-    tallies = map_batches(docs.select(whole_text().alias("text")), tally, schema)
+    # Every task sends a whole sketch, so their number must follow the cluster's size and not the corpus's.
+    tasks = _TASKS_PER_CORE * docs.sparkSession.sparkContext.defaultParallelism
+    tallies = map_batches(docs.select(whole_text().alias("text")).coalesce(tasks), tally, schema)
     sketch = np.zeros((_STRIPES, 2**_COUNTER_BITS // _STRIPES), np.int64)
     for stripe, counters in map_batches(tallies.repartition("stripe"), add_up, schema).collect():
         sketch[stripe] = np.frombuffer(counters, np.int64)

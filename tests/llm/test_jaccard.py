@@ -51,17 +51,30 @@ def test_crowded_columns_lose_no_connection(spark, monkeypatch, words, percent):
     assert bag(found) == Counter(row[:3] for row in brute_force.near_copies(families(), words, percent))
 
 
-def test_a_huge_group_of_close_copies_takes_few_tiles_per_block(spark, monkeypatch):
-    multiplied, tiles_per_block = jaccard._Product._multiplied, []
+@pytest.fixture
+def products(monkeypatch) -> list[tuple[int, int]]:
+    """The numbers of tiles and of blocks in each product that is formed."""
+    multiplied, seen = jaccard._Product._multiplied, []
 
     def counting(product, tiles, blocks):
-        tiles_per_block.append(tiles.count() / blocks.count())
+        seen.append((tiles.count(), blocks.count()))
         return multiplied(product, tiles, blocks)
 
     monkeypatch.setattr(jaccard._Product, "_multiplied", counting)
+    return seen
+
+
+def test_a_huge_group_of_close_copies_takes_few_tiles_per_block(spark, products):
     rows = [(number, f"{prose(0, 100)} {number}") for number in range(3000)]
     found = near_copy_groups(corpus(spark, rows), block_entries=1000)
-    assert listed(found.select("component_id").distinct()) == [(0,)] and sum(tiles_per_block) < 4
+    assert listed(found.select("component_id").distinct()) == [(0,)]
+    assert sum(tiles / blocks for tiles, blocks in products) < 4
+
+
+def test_texts_that_share_a_template_but_differ_too_much_are_never_multiplied(spark, products):
+    rows = [(number, f"{prose(0, 172)} {number} {prose(number + 1, 31)}") for number in range(500)]
+    assert near_copy_groups(corpus(spark, rows)).filter("component_id != doc_id").isEmpty()
+    assert [tiles for tiles, _ in products] == [0]
 
 
 def test_one_document_of_each_group_stays(spark):
