@@ -9,29 +9,20 @@ from pyspark.sql import functions as F
 
 from revledger.operators.frames import stack
 from revledger.operators.skew import SALT, HotKeys
-from revledger.session import checkpointed
 
-# As a hash table, this many rows of a few fixed-width columns take about 100 MB.
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 100 * 2**20
+# What a row of a few fixed-width columns takes in a hash table.
+_BYTES_PER_ROW = 64
 
 
 def lookup_side(rows: DataFrame) -> DataFrame:
-    """Compute narrow ``rows`` once and count them, to broadcast them if they are few and shuffle them if not.
+    """Measure narrow ``rows`` that are cheap to read twice, to broadcast them if they are small and else shuffle them.
 
     Adaptive execution makes the same choice, but only after it has shuffled the large side of the join too.
     """
-    rows = checkpointed(rows)
-    return rows.hint("broadcast" if rows.count() <= MAX_BROADCAST_ROWS else "merge")
-
-
-def key_set(rows: DataFrame, column: str) -> DataFrame:
-    """The values that occur in a column, for use with ``among``."""
-    return lookup_side(rows.select(column).distinct())
-
-
-def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that carry one of the keys."""
-    return rows.join(keys, keys.columns, "left_semi").select(*rows.columns)
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string"]
+    (size,) = rows.agg(F.sum(sum(texts, F.lit(_BYTES_PER_ROW)))).first()
+    return rows.hint("broadcast" if (size or 0) <= MAX_BROADCAST_BYTES else "merge")
 
 
 def equi_join(

@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "3g",
+        # The tests are many short queries, for which the optimizing compiler costs more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
         # A zone with daylight saving time, which no result may depend on.
         "spark.sql.session.timeZone": "America/New_York",

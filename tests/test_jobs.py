@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from dataclasses import replace
 from datetime import timedelta
@@ -157,7 +158,7 @@ def test_small_refreshes_restate_old_days_and_may_be_repeated(spark, rows, logs,
         so_far = [[*log, *more] for log, more in zip(so_far, batch)]
         assert bag(series.read()) == by_hand.series(*so_far)
         # From here on, take the way meant for key sets too large to broadcast.
-        monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     assert [bag(log) for _, log in series.states()] == [Counter(by_hand.newest(log).values()) for log in so_far]
 
 
@@ -166,5 +167,7 @@ def test_a_refresh_scans_the_stored_purchases_once_and_keeps_untouched_buckets(s
     before = set(series.store.version(series.refresh(logs)).folders_of("records"))
     plans = checkpointed_plans(monkeypatch, incremental)
     series.refresh(logs_of(spark, items=[item(0, "2024-01-01", "7.77")]))
-    assert [plan.count("FileScan") for plan in plans] == [1]
+    (plan,) = plans
+    scanned = re.findall(r"PartitionFilters: \[[^]]*keyed_by#\d+ = (\w+)", plan)
+    assert scanned == ["purchase_id", "prod_item_id"] and plan.count("FileScan") == 2
     assert len(set(series.store.latest().folders_of("records")) - before) == 1 < len(before)
