@@ -70,6 +70,7 @@ class Stopwatch:
         """Make rows a part of the output of a stage that Spark fuses into the next ``stage``.
 
         They are counted as they pass, and the stage ends when the last of them has. Nothing is stored or run for it.
+        A stage that streams in the same tasks as the one before therefore shows next to no time of its own.
         """
         self._observed.setdefault(name, []).append(observation := Observation())
         clock = F.java_method(F.lit("java.lang.System"), F.lit("currentTimeMillis")).cast("long")
