@@ -77,7 +77,7 @@ def format_conversations(
     template: Template = Template(),
     layouts: Sequence[Layout] = LAYOUTS,
     trained_roles: Sequence[str] = ("assistant",),
-    turns_per_part: int = 4096,
+    turns_per_part: int | None = 4096,
 ) -> DataFrame:
     """Format records (``conv_id``, ``turn``, JSON ``record``) that each hold one or more turns of a conversation.
 
@@ -86,12 +86,13 @@ def format_conversations(
     no turn and are counted in ``n_unmapped``.
 
     A part holds ``turns_per_part`` consecutive numbers of ``turn``, so an endless conversation does not land in one
-    task; its parts in order are the whole. Turns are ordered by ``turn`` (null last, in a null part), then by their
-    place in the record, role and text. Repeated rows are repeated turns. Rows without ``conv_id`` form one
-    conversation.
+    task; its parts in order are the whole. With ``None`` every conversation is one part.
+
+    Turns are ordered by ``turn`` (null last, in a null part), then by their place in the record, role and text.
+    Repeated rows are repeated turns. Rows without ``conv_id`` form one conversation.
     """
     mapped = canonical_turns(records.select("conv_id", "turn", "record"), layouts)
-    part = F.floor(F.col("turn") / turns_per_part).alias("part")
+    part = (F.floor(F.col("turn") / turns_per_part) if turns_per_part else F.lit(0).cast("long")).alias("part")
     turns = mapped.select("conv_id", part, "turn", "layout", F.posexplode_outer("turns").alias("place", "said"))
 
     head = F.concat(F.lit(template.opening), template.escape(F.col("said.role")), F.lit(template.separator))

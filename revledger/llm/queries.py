@@ -101,26 +101,21 @@ def training_pieces(docs: DataFrame) -> DataFrame:
 
 
 def conversation_digests(rows: DataFrame) -> DataFrame:
-    """Format conversations of any known layout, and report the turns and the trained text that the output holds."""
-    template = Template()
-    turns = template.turns_of(F.col("formatted"))
-    lines = F.transform(turns, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    parts = format_conversations(as_records(rows), template).withColumns(
-        {"lines": lines, "trained": template.texts_under(F.col("formatted"), F.col("loss_spans"))}
-    )
-    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("part"), "part", "lines", "trained")))
-    whole = parts.groupBy("conv_id").agg(
-        F.flatten(in_order["lines"]).alias("lines"),
-        F.array_join(F.flatten(in_order["trained"]), "").alias("trained"),
-        F.sum(F.length("formatted")).alias("formatted_chars"),
-    )
-    return whole.select(
+    """Format conversations of any known layout, and report the turns and the trained text that the output holds.
+
+    A digest needs its whole conversation in one place, so here they are not cut into parts.
+    """
+    template, formatted = Template(), F.col("formatted")
+    trained = F.array_join(template.texts_under(formatted, F.col("loss_spans")), "")
+    output = format_conversations(as_records(rows), template, turns_per_part=None)
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return output.withColumns({"turns": template.turns_of(formatted), "trained": trained}).select(
         "conv_id",
-        F.size("lines").cast("long").alias("n_turns"),
-        F.sha2(F.array_join("lines", ""), 256).alias("turns_sha256"),
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
         F.length("trained").cast("long").alias("loss_chars"),
         F.sha2("trained", 256).alias("loss_sha256"),
-        "formatted_chars",
+        F.length(formatted).cast("long").alias("formatted_chars"),
     )
 
 

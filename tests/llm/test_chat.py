@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from revledger.llm.chat import Template, format_conversations
 from revledger.llm.chat_layouts import Fields, Layout, as_records, canonical_turns, layout_census
 from revledger.llm.queries import conversation_digests
-from tests.compare import listed
+from tests.compare import listed, physical_plan
 from tests.llm.brute_force import sha256
 
 RECORDS, TURNS = "conv_id long, turn long, record string", "conv_id long, turn long, role string, text string"
@@ -70,7 +70,11 @@ def test_odd_turns_and_a_conversation_of_several_parts(spark):
     long = [(2, turn, "assistant", str(turn)) for turn in range(9000)]
     rows = spark.createDataFrame([*odd, *long, (None, 0, "assistant", "é" * 300_000)], TURNS)
     rows = rows.withColumns({name: F.lit(1) for name in ("record", "part", "said", "end")})
-    assert format_conversations(as_records(rows)).filter("conv_id = 2").count() == 3
+    parts = format_conversations(as_records(rows)).filter("conv_id = 2").orderBy("part").collect()
+    whole = format_conversations(as_records(rows), turns_per_part=None).filter("conv_id = 2").first()
+    assert len(parts) == 3 and "".join(part.formatted for part in parts) == whole.formatted
+    plan = physical_plan(conversation_digests(rows))
+    assert plan.count("Exchange hashpartitioning") == 1 and "Python" not in plan and "Arrow" not in plan
 
     found = {row.conv_id: row for row in conversation_digests(rows).collect()}
     assert found[1][1:5] == (5, sha256("user\na\nuser\na\nuser\nb\n\n\nuser\nlast\n"), 0, sha256(""))
