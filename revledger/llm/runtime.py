@@ -6,7 +6,7 @@ import io
 import itertools
 import zipfile
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
 import pyarrow as pa
@@ -88,10 +88,9 @@ def batch_function(spark: SparkSession, function: Callable[..., pa.Array], resul
     return F.arrow_udf(lambda *columns: function(*columns), result_type).asNondeterministic()
 
 
-def _written(rows: DataFrame, folder: str) -> DataFrame:
-    with tuned(rows.sparkSession, _STEP_SETTINGS):
-        rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+def smaller_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block for running functions that need even more memory per byte of text."""
+    return tuned(spark, {_BATCH_SETTING: str(_BATCH_BYTES // 3)})
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -110,3 +109,9 @@ def prepare_workers(spark: SparkSession) -> None:
         files.write_bytes(spark, path, content.getvalue())
         spark.sparkContext.addPyFile(path)
     _prepared_applications.add(spark.sparkContext.applicationId)
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    with tuned(rows.sparkSession, _STEP_SETTINGS):
+        rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -25,7 +25,15 @@ from pyspark.sql import functions as F
 from revledger.llm.arrays import binary_column, flat_bytes
 from revledger.llm.classifier import fit_logistic, logistic
 from revledger.llm.label_model import LabelModel
-from revledger.llm.runtime import Batches, batch_function, intermediate_tables, lookup, map_batches, whole_text
+from revledger.llm.runtime import (
+    Batches,
+    batch_function,
+    intermediate_tables,
+    lookup,
+    map_batches,
+    smaller_batches,
+    whole_text,
+)
 from revledger.llm.voters import REPEATED, REPEATED_USES, VOTERS, Lexicon, Voter, terms_in, votes_on
 
 # With the mined lexicons, this bounds the patterns of votes that are collected at 2**20 per kind of label.
@@ -152,7 +160,8 @@ def _telling_terms(sample: DataFrame, label: Callable[[pa.RecordBatch], np.ndarr
     totals = tallies.groupBy("term").agg(*(F.round(F.sum(name), 6).alias(name) for name in tallies.columns[1:]))
     toxic, clean, evidence = map(F.col, tallies.columns[1:])
     telling = totals.filter((toxic >= _LEAST_SUPPORT) & (toxic >= _LEAST_PRECISION * (toxic + clean)))
-    best = telling.orderBy(_FALSE_ALARM_COST * clean - evidence, "term").take(most)
+    with smaller_batches(sample.sparkSession):
+        best = telling.orderBy(_FALSE_ALARM_COST * clean - evidence, "term").take(most)
     return {row.term: row.evidence / row.toxic for row in best}
 
 
