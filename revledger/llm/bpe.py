@@ -6,6 +6,9 @@ automaton finds at its position, tries shorter ones until one is compatible with
 none is. A position that has failed is not entered again, which makes the time linear in the length of the text.
 
 Tokenizers are files of the ``tokenizers`` library, of which only the normalizer and the pre-tokenizer are run.
+
+Every row gives one row, whatever its id, and texts of any length are encoded whole. Further columns are handed
+through, unless they are named like the result. No rows give no rows.
 """
 
 from __future__ import annotations

@@ -1,4 +1,8 @@
-"""Formatting conversations for training, with a loss mask and an exact way back. Built-in functions only."""
+"""Formatting conversations for training, with a loss mask and an exact way back. Built-in functions only.
+
+A null role or text is empty, and texts of any length are kept whole. Further columns are ignored, and no records
+give no conversations.
+"""
 
 from __future__ import annotations
 

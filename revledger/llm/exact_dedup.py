@@ -7,6 +7,8 @@ are shuffled, and none of them has more than the share ``support`` of the rows.
 Texts are equal if they are identical without their ASCII white space, so null, empty and blank texts form one
 group. The row with the most code points stays, then that with the smallest ``doc_id``, null last. If that row is
 repeated, one of its repeats stays.
+
+Texts of any length are compared whole. Further columns play no part, and no rows give no rows.
 """
 
 from __future__ import annotations

@@ -15,6 +15,8 @@ and with one hub, and then only with the rows that this has left in other compon
 that are close to each other takes linear work, and the components are still exact.
 
 A document without words is linked with nothing. Documents with equal sets, such as repeated rows, are linked.
+
+A null text has no words, and long ones are read whole. Further columns play no part, and no rows give no rows.
 """
 
 from __future__ import annotations

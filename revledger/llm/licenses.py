@@ -4,6 +4,9 @@ A text and a known wording match if they are equal apart from case, punctuation,
 lines and equivalent spellings. The entire text is looked up, and so is each entire paragraph and line, which finds
 a notice or header inside a document. Nothing matches in part: a sentence that only mentions a licence is no
 finding, and neither is a licence with a word changed.
+
+Texts of any length are read whole, and a null one is empty. A null id is an id like any other, further columns are
+ignored, and no rows give no rows.
 """
 
 from __future__ import annotations

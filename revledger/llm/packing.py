@@ -3,6 +3,9 @@
 Each task packs its own documents as they stream by. A document first fills as many whole sequences as it can. Its
 rest goes to the fill level that minimises the sum, over all levels, of the squared number of partly filled windows.
 That keeps a gap of every size in stock, so that most rests complete a window and few documents are cut.
+
+Documents of any length are packed whole, also without an id. Further columns are ignored, and no rows give no
+pieces.
 """
 
 from __future__ import annotations

@@ -11,6 +11,9 @@ Equal windows have equal anchors, so they meet if windows are dealt out by ancho
 
 Texts count as UTF-8 bytes. Every occurrence of a repeated window is removed, also within one text and where
 occurrences overlap. A repeated row repeats its text.
+
+A null text is empty, and long ones are searched whole. A null id is no obstacle. Further columns are handed
+through, unless they are named like the result, and no rows give no rows.
 """
 
 from __future__ import annotations

@@ -3,6 +3,9 @@
 Each distinct pre-token of the corpus is encoded once, and only its number of pieces is kept. A document's count is
 the sum of those numbers, weighted by how often it has each pre-token. The most frequent pre-tokens, which would be
 the hot keys of that join, are broadcast and joined where the documents are read. Only the rare ones are shuffled.
+
+Texts of any length count whole. Rows with a null or repeated id are counted like any other, further columns are
+ignored, and no rows give no rows.
 """
 
 from __future__ import annotations

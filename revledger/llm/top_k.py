@@ -4,6 +4,8 @@ Queries and candidates are cut into blocks, and every pair of blocks is a tile t
 product. Each pass adds up the tiles' histograms per query and narrows the range that holds its k-th score to one
 bin, until that is a single value. A last pass keeps the scores from there up. Scores never leave their task
 before that, and neither side is broadcast or collected.
+
+Further columns are ignored. Without queries or without candidates the result has no rows.
 """
 
 from __future__ import annotations

@@ -8,6 +8,9 @@
 
 A score depends on the text alone. No weight is negative, so harmless text around an insult does not dilute it, and
 a null or empty text gets the lowest score.
+
+Long texts are scored whole, and repeated rows or null ids like any other. Further columns are handed through. A
+corpus without rows gives a model that accepts everything.
 """
 
 from __future__ import annotations
