@@ -3,6 +3,10 @@
 Each stage takes the documents that the one before has kept. Its result is written as Parquet to the shared folder
 and read again, so that a lost executor never costs more than a part of one stage.
 
+A null text counts as empty and is not toxic. Of all null, empty and blank texts one stays, and so does one of each
+repeated row; ties go to the smallest ``doc_id``, null last. Long texts are processed whole, further columns are
+handed on until packing, and no documents give no pieces.
+
     spark-submit corpus_pipeline.py DATA_DIR TARGET
 """
 
