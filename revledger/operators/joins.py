@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revledger.operators.frames import stack
-from revledger.operators.skew import SALT, HotKeys
+from revledger.operators.skew import SALT, HotKeys, find_hot_keys
 
 MAX_BROADCAST_BYTES = 100 * 2**20
 # What a row of a few fixed-width columns takes in a hash table.
@@ -47,19 +47,29 @@ def equi_join(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def spread_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Join ``rows``, any share of which may be copies of one, to a table with few rows per key. Null is a value."""
+    rows, table, salts = _salted(rows, table, find_hot_keys(rows, on), SALT)
+    return equi_join(rows, table, [*on, *salts], how, nulls_match=True).drop(*salts)
+
+
 def full_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """A full outer join, with null as a value, in which adaptive execution can split a hot key.
+    """A full outer join, with null as a value, in which the hot keys of either side are split.
 
-    It cannot in Spark's own. So each side gets a row of nulls for the keys it lacks, and the join is inner.
+    They cannot be in Spark's own. So each side gets a row of nulls for the keys it lacks, and the join is inner.
+    A key that is hot on both sides is joined as a grid of their pieces.
     """
+    hot_left, hot_right = find_hot_keys(left, on), find_hot_keys(right, on)
     sides = stack([left.select(*on, F.lit(1).alias("_left")), right.select(*on, F.lit(1).alias("_right"))])
     keys = sides.groupBy(*on).agg(F.max("_left").alias("_left"), F.max("_right").alias("_right"))
     one_sided = keys.filter(F.isnull("_left") != F.isnull("_right"))
-    padded = [
+    left, right = (
         stack([rows, one_sided.filter(F.isnull(side)).select(*on)])
         for rows, side in ((left, "_left"), (right, "_right"))
-    ]
-    return equi_join(*padded, on, "inner", nulls_match=True)
+    )
+    left, right, down = _salted(left, right, hot_left, "_down")
+    right, left, across = _salted(right, left, hot_right, "_across")
+    return equi_join(left, right, [*on, *down, *across], "inner", nulls_match=True).drop(*down, *across)
 
 
 def salted_join(
@@ -81,3 +91,18 @@ def salted_join(
     if hot:
         facts, dimension, on = hot.scatter(facts, spread_by), hot.replicate(dimension), [*on, SALT]
     return equi_join(facts, dimension, on, how, condition=condition).drop(SALT)
+
+
+def _salted(rows: DataFrame, other: DataFrame, hot: HotKeys, salt: str) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides of a join with the hot keys of ``rows`` in pieces, and the further columns to join on.
+
+    Copies differ in no column, so the salt includes the partition that they come from.
+    """
+    if not hot:
+        return rows, other, []
+    # Equal values of different types, such as decimals of two precisions, need not have the same hash.
+    original = {name: F.col(f"_original.{name}") for name in hot.columns}
+    alike = {name: F.col(name).try_cast(rows.schema[name].dataType) for name in hot.columns}
+    repeated = hot.replicate(other.withColumns({"_original": F.struct(*hot.columns), **alike})).withColumns(original)
+    scattered = hot.scatter(rows, [*rows.columns, F.spark_partition_id()])
+    return scattered.withColumnRenamed(SALT, salt), repeated.drop("_original").withColumnRenamed(SALT, salt), [salt]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from revledger.functions.dates import first_after, instant, scheduled_run_time
 from revledger.operators.frames import stack
-from revledger.operators.joins import equi_join
+from revledger.operators.joins import equi_join, spread_join
 from revledger.operators.latest import latest_by_key
 from revledger.operators.ranking import repeats_previous
 from revledger.schemas import Dimension
@@ -114,8 +114,8 @@ def merge(
 
     A current version whose figures the first snapshot repeats lives on until that stretch of snapshots ends.
     Every other current version is closed on the first day, and every other stretch becomes a new version.
-    Closed versions pass through without a join. The current ones reach theirs straight from a shuffle, so
-    adaptive execution splits the rows of a key that a damaged history holds very often.
+    Closed versions pass through without a join. A current one that a damaged history holds very often is spread
+    over many tasks.
     """
     if not days:
         return history
@@ -131,7 +131,7 @@ def merge(
             *dimension.columns, F.struct("valid_to").alias("_stretch")
         )
         closes_on = F.when(F.col("_stretch").isNull(), first_day).otherwise(F.col("_stretch.valid_to"))
-        matched = equi_join(current(history), repeated, dimension.columns, "left", nulls_match=True)
+        matched = spread_join(current(history), repeated, dimension.columns, "left")
         open_versions = matched.withColumn("_closes_on", closes_on)
         held = current(history).select(*dimension.columns).distinct().withColumn("valid_from", first_day)
         new_versions = equi_join(stretches, held, held.columns, "left_anti", nulls_match=True)

@@ -56,7 +56,7 @@ class HotKeys:
         """Whether a row has one of the keys."""
         return self.piece_count > 1
 
-    def scatter(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    def scatter(self, rows: DataFrame, spread_by: Sequence[Column | str]) -> DataFrame:
         """Assign each row to one piece of its key. The salt is a hash, so a retried task repeats it."""
         return rows.withColumn(SALT, F.pmod(F.xxhash64(*spread_by), self.piece_count).cast("int"))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from revledger.functions.money import difference, or_zero
 from revledger.operators.checks import check_rules, duplicate_keys
 from revledger.operators.frames import stack
-from revledger.operators.joins import equi_join
+from revledger.operators.joins import spread_join
 from revledger.operators.latest import unpack
 from revledger.operators.ranking import running_total
 from revledger.operators.scd2 import current
@@ -144,7 +144,7 @@ def wrong_running_totals(history: DataFrame) -> DataFrame:
     expected = versions.groupBy(*SERIES.keys).agg(so_far.alias("expected_accumulated"))
     stored = versions.select(*SERIES.keys, "snapshot_date", "gmv_accumulated")
     return (
-        equi_join(stored, expected, SERIES.keys, "inner", nulls_match=True)
+        spread_join(stored, expected, SERIES.keys, "inner")
         .filter(~F.col("gmv_accumulated").eqNullSafe(F.col("expected_accumulated")))
         .withColumn("difference", difference("gmv_accumulated", "expected_accumulated"))
     )

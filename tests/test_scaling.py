@@ -8,12 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from revledger.functions.dates import first_on_or_after
-from revledger.operators import scd2
+from revledger.operators import joins, scd2
 from revledger.operators.changes import version_history
 from revledger.operators.clustering import z_order
-from revledger.operators.joins import salted_join
+from revledger.operators.joins import full_join, salted_join, spread_join
 from revledger.operators.ranking import sort_with_ties
-from revledger.operators.skew import find_hot_keys
+from revledger.operators.skew import HotKeys, find_hot_keys
 from revledger.plans import gmv, quality, rankings, replay, reports
 from revledger.plans.landing import validate
 from revledger.plans.sketches import heavy_keys
@@ -65,7 +65,7 @@ def test_a_key_with_a_third_of_the_rows_is_found_and_spread(spark, hot_key):
         assert largest_share(joined) < 0.15
 
 
-@pytest.mark.parametrize(
+history_joins = pytest.mark.parametrize(
     "plan",
     [
         lambda history: scd2.merge(history, history.distinct(), [day("2023-03-31")], SERIES),
@@ -74,17 +74,55 @@ def test_a_key_with_a_third_of_the_rows_is_found_and_spread(spark, hot_key):
     ],
     ids=["merge", "compare_views", "running_totals"],
 )
-def test_joins_on_a_history_full_of_copies_are_split(spark, odd_tables, tmp_path, plan):
+
+
+@pytest.fixture
+def history_full_of_copies(spark, odd_tables, tmp_path):
     history = table_in(spark, odd_tables, HISTORY)
     one = history.filter("is_current AND reference_date = '2023-01-20' AND snapshot_date > '2023-01-31'").first()
     copies = frame(spark, HISTORY, [tuple(one)] * 20_000).repartition(8)
     history.union(copies).write.parquet(f"{tmp_path}/history")
+    return read_history(spark, f"{tmp_path}/history")
+
+
+def overlook_hot_keys(monkeypatch) -> None:
+    monkeypatch.setattr(joins, "find_hot_keys", lambda rows, columns: HotKeys(tuple(columns)))
+
+
+@history_joins
+def test_joins_on_a_history_full_of_copies_are_salted(history_full_of_copies, monkeypatch, plan):
+    # The final sort would hide where the join has left the rows.
+    monkeypatch.setattr(reports, "sort_with_ties", lambda rows, *columns: rows)
+    salted = plan(history_full_of_copies)
+    overlook_hot_keys(monkeypatch)
+    plain = plan(history_full_of_copies)
+    assert bag(salted) == bag(plain)
+    assert largest_share(salted) < 0.7 < 0.9 < largest_share(plain)
+
+
+@history_joins
+def test_copies_that_the_sample_misses_are_split_at_run_time(spark, history_full_of_copies, monkeypatch, plan):
+    overlook_hot_keys(monkeypatch)
     with tuned(spark, TINY_PARTITIONS):
-        result = plan(read_history(spark, f"{tmp_path}/history"))
+        result = plan(history_full_of_copies)
         result.collect()
     assert "skew=true" in physical_plan(result)
 
 
+def test_full_join_of_keys_that_are_hot_on_one_side_or_both(spark):
+    left = spark.range(300).select(F.when(F.col("id") >= 100, F.col("id") % 2).alias("key"), F.col("id").alias("a"))
+    right = spark.range(90).select(F.when(F.col("id") >= 30, F.col("id") % 2 + 1).alias("key"), F.lit(1).alias("b"))
+    assert find_hot_keys(left, ["key"]) and find_hot_keys(right, ["key"])
+    expected = left.join(right.toDF("other", "b"), F.equal_null("key", "other"), "full")
+    assert bag(full_join(left, right, ["key"])) == bag(expected.select(F.coalesce("key", "other"), "a", "b"))
+
+
+def test_a_hot_key_finds_its_equal_of_another_precision(spark):
+    rows = spark.range(400).select((F.col("id") % 2).cast("decimal(28,2)").alias("amount"), "id")
+    table = spark.range(3).select(F.col("id").cast("decimal(10,2)").alias("amount"))
+    assert find_hot_keys(rows, ["amount"]) and bag(spread_join(rows, table, ["amount"], "inner")) == bag(rows)
+
+
 def test_sorting_and_clustering_spread_equal_rows(spark):
     rows = spark.range(0, 80_000, numPartitions=16).select(F.least("id", F.lit(20_000)).alias("value"))
     assert largest_share(sort_with_ties(rows, "value")) < 0.4
