@@ -24,17 +24,17 @@ DEFAULT_SUPPORT = 1e-4
 
 def find_copies(docs: DataFrame, support: float = DEFAULT_SUPPORT) -> DataFrame:
     """For every row: ``doc_id``, ``keep_id`` of the row that stays, ``group_size``, ``kept`` and ``text_sha256``."""
-    claims = _claims(docs)
+    # The stored number tells repeats of one row apart, so that even those of a winner are settled without a shuffle.
+    claims = _claims(docs, _claim().withField("row", F.monotonically_increasing_id()))
     marked = claims.join(F.broadcast(_frequent_winners(claims, support)), "digest", "left")
-    beaten = _is_beaten(F.col("claim"), F.col("winner"))
 
     group = Window.partitionBy("digest").orderBy("claim")
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    settled = marked.filter(beaten).withColumn("kept", F.lit(False))
-    contested = marked.filter(~beaten).withColumns(
+    settled = marked.filter(F.isnotnull("winner")).withColumn("kept", F.col("claim") == F.col("winner"))
+    contested = marked.filter(F.isnull("winner")).withColumns(
         {
             "winner": F.first("claim").over(whole_group),
-            "group_size": F.coalesce("group_size", F.count("*").over(whole_group)),
+            "group_size": F.count("*").over(whole_group),
             "kept": F.row_number().over(group) == 1,
         }
     )
@@ -50,9 +50,9 @@ def find_copies(docs: DataFrame, support: float = DEFAULT_SUPPORT) -> DataFrame:
 def drop_copies(docs: DataFrame, support: float = DEFAULT_SUPPORT) -> DataFrame:
     """The rows that stay, with all their columns. The texts of a frequent digest's losers are never shuffled."""
     digest, claim, winner, place = (free_name(name, docs) for name in ("digest", "claim", "winner", "place"))
-    winners = _frequent_winners(_claims(docs), support).select("digest", "winner").toDF(digest, winner)
+    winners = _frequent_winners(_claims(docs, _claim()), support).select("digest", "winner").toDF(digest, winner)
     marked = docs.withColumns({digest: _digest(), claim: _claim()}).join(F.broadcast(winners), digest, "left")
-    contested = marked.filter(~_is_beaten(F.col(claim), F.col(winner)))
+    contested = marked.filter(F.isnull(winner) | (F.col(claim) == F.col(winner)))
     ranked = contested.withColumn(place, F.row_number().over(Window.partitionBy(digest).orderBy(claim)))
     return ranked.filter(F.col(place) == 1).drop(digest, claim, winner, place)
 
@@ -66,12 +66,8 @@ def _claim() -> Column:
     return F.struct((-F.length(whole_text())).alias("shortness"), F.isnull("doc_id").alias("unnamed"), "doc_id")
 
 
-def _is_beaten(claim: Column, winner: Column) -> Column:
-    return winner.isNotNull() & (claim != winner)
-
-
-def _claims(docs: DataFrame) -> DataFrame:
-    return stored(docs.select(_digest().alias("digest"), _claim().alias("claim")), "digests")
+def _claims(docs: DataFrame, claim: Column) -> DataFrame:
+    return stored(docs.select(_digest().alias("digest"), claim.alias("claim")), "digests")
 
 
 def _frequent_winners(claims: DataFrame, support: float) -> DataFrame:

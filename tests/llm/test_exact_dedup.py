@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from revledger.llm import exact_dedup
 from revledger.llm.exact_dedup import drop_copies, find_copies
@@ -26,10 +27,17 @@ def test_result_does_not_depend_on_which_digests_count_as_frequent(spark, suppor
 
 
 def test_only_verified_heavy_hitters_are_broadcast(spark):
-    winners = exact_dedup._frequent_winners(exact_dedup._claims(corpus(spark, ROWS)), support=0.2)
+    claims = exact_dedup._claims(corpus(spark, ROWS), exact_dedup._claim())
+    winners = exact_dedup._frequent_winners(claims, support=0.2)
     assert listed(winners.select("winner.doc_id", "group_size")) == [(102, 63)]
 
 
+def test_repeats_of_a_winning_row_stay_where_they_are_read(spark):
+    docs = spark.range(0, 4000, numPartitions=4).select(F.lit(7).alias("doc_id"), F.lit("same").alias("text"))
+    per_task = find_copies(docs).groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if("kept")).collect()
+    assert max(rows for _, rows, _ in per_task) < 4000 and sum(kept for _, _, kept in per_task) == 1
+
+
 def test_no_python_runs_in_tasks(spark):
     plan = physical_plan(drop_copies(corpus(spark, ROWS)))
     assert "BroadcastHashJoin" in plan and "Python" not in plan and "Arrow" not in plan
