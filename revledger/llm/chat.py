@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from revledger.llm.chat_layouts import LAYOUTS, Layout, canonical_turns
 
+TURNS_PER_PART = 4096
+
 _ESCAPE = "\\"
 _PAGE = 1024
 
@@ -81,7 +83,7 @@ def format_conversations(
     template: Template = Template(),
     layouts: Sequence[Layout] = LAYOUTS,
     trained_roles: Sequence[str] = ("assistant",),
-    turns_per_part: int | None = 4096,
+    turns_per_part: int | None = TURNS_PER_PART,
 ) -> DataFrame:
     """Format records (``conv_id``, ``turn``, JSON ``record``) that each hold one or more turns of a conversation.
 

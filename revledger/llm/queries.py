@@ -9,14 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revledger.llm import bpe
-from revledger.llm.chat import Template, format_conversations
+from revledger.llm.chat import TURNS_PER_PART, Template, format_conversations
 from revledger.llm.chat_layouts import as_records
 from revledger.llm.exact_dedup import find_copies
 from revledger.llm.jaccard import Similarity, near_copy_groups
 from revledger.llm.licenses import scan_licenses
 from revledger.llm.packing import pack
 from revledger.llm.pretokens import ID, tokenizer_file
-from revledger.llm.runtime import spread, whole_text
+from revledger.llm.runtime import lookup, spread, stored, whole_text
 from revledger.llm.suffix_dedup import find_repeats
 from revledger.llm.token_counts import count_tokens
 from revledger.llm.top_k import quantized, top_k_search
@@ -103,22 +103,51 @@ def training_pieces(docs: DataFrame) -> DataFrame:
 def conversation_digests(rows: DataFrame) -> DataFrame:
     """Format conversations of any known layout, and report the turns and the trained text that the output holds.
 
-    A digest needs its whole conversation in one place, so here they are not cut into parts.
+    Every part of a conversation is formatted and read back on its own. SHA-256 cannot be taken in pieces, so the
+    finished texts of a conversation in several parts are then joined for it. All others are shuffled only once.
     """
+    records = as_records(rows)
+    beyond_first_part = F.isnull("turn") | ~F.col("turn").between(0, TURNS_PER_PART - 1)
+    divided = records.filter(beyond_first_part).select("conv_id")
+    if divided.isEmpty():
+        whole = _read_back(records)
+    else:
+        divided = stored(divided.distinct(), "divided-conversations")
+        single, parts = (_read_back(lookup(records, divided, "conv_id", how)) for how in ("left_anti", "left_semi"))
+        whole = single.drop("part").unionByName(_rejoined(parts))
+    return whole.select(
+        "conv_id",
+        "n_turns",
+        F.sha2("lines", 256).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
+def _read_back(records: DataFrame) -> DataFrame:
+    """Per formatted part, its roles and texts as ``lines`` and the ``trained`` text under its loss mask."""
     template, formatted = Template(), F.col("formatted")
-    trained = F.array_join(template.texts_under(formatted, F.col("loss_spans")), "")
-    output = format_conversations(as_records(rows), template, turns_per_part=None)
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return output.withColumns({"turns": template.turns_of(formatted), "trained": trained}).select(
+    parts = format_conversations(records, template).withColumn("turns", template.turns_of(formatted))
+    return parts.select(
         "conv_id",
+        "part",
         F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("trained").cast("long").alias("loss_chars"),
-        F.sha2("trained", 256).alias("loss_sha256"),
+        F.array_join(lines, "").alias("lines"),
+        F.array_join(template.texts_under(formatted, F.col("loss_spans")), "").alias("trained"),
         F.length(formatted).cast("long").alias("formatted_chars"),
     )
 
 
+def _rejoined(parts: DataFrame) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("part"), "part", "lines", "trained")))
+    return parts.groupBy("conv_id").agg(
+        *(F.sum(name).alias(name) for name in ("n_turns", "formatted_chars")),
+        *(F.array_join(in_order[name], "").alias(name) for name in ("lines", "trained")),
+    )
+
+
 def _is_held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
 

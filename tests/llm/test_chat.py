@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,11 +75,15 @@ def test_odd_turns_and_a_conversation_of_several_parts(spark):
     whole = format_conversations(as_records(rows), turns_per_part=None).filter("conv_id = 2").first()
     assert len(parts) == 3 and "".join(part.formatted for part in parts) == whole.formatted
     plan = physical_plan(conversation_digests(rows))
-    assert plan.count("Exchange hashpartitioning") == 1 and "Python" not in plan and "Arrow" not in plan
+    assert len(re.findall(r"Exchange hashpartitioning\(conv_id#\w+, part#", plan)) == 2
+    assert "Python" not in plan and "Arrow" not in plan
+    assert physical_plan(conversation_digests(rows.filter("turn < 100"))).count("Exchange hashpartitioning") == 1
 
     found = {row.conv_id: row for row in conversation_digests(rows).collect()}
     assert found[1][1:5] == (5, sha256("user\na\nuser\na\nuser\nb\n\n\nuser\nlast\n"), 0, sha256(""))
     assert found[2].loss_sha256 == sha256("".join(map(str, range(9000))))
+    assert found[2].turns_sha256 == sha256("".join(f"assistant\n{turn}\n" for turn in range(9000)))
+    assert (found[2].n_turns, found[2].formatted_chars) == (9000, len(whole.formatted))
     assert found[None][3:5] == (300_000, sha256("é" * 300_000))
 
 
