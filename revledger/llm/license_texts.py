@@ -1,4 +1,4 @@
-"""The licences that a scan knows by default, as pairs of SPDX identifier and wording."""
+"""The licences that a scan knows by default, as pairs of SPDX identifier and wording or digest."""
 
 from __future__ import annotations
 
@@ -84,6 +84,29 @@ _FULL_TEXTS = {
     "MIT": _MIT,
 }
 
+# The ``canonical_sha256`` of licences that are too long to quote. A second digest is that of the text up to and
+# including "END OF TERMS AND CONDITIONS", since projects often leave out the appendix on how to apply it.
+LONG_LICENSE_DIGESTS = (
+    ("Apache-2.0", "f60f8d2e92e99fe178d9276783a2fd857f8a3f6edf37446a099e0483cebce6d2"),
+    ("Apache-2.0", "e5973be2bfbeb124ea99d765ba259a425d123f4b33b3acb078ceb3a802d757fa"),
+    ("CC0-1.0", "2fcc0a733ca86eb3d1d620d7edf798a1d8fb5566e70adccc61d5e430c420b60f"),
+    ("GFDL-1.2", "a52ade75e42029c853f718f5ffdc321c3101f428e723035dd126c8c1248ca8f9"),
+    ("GFDL-1.3", "45858bdb704677188cab58efff17aad91bb01b805d8084b20f2dadf451fa4103"),
+    ("GPL-1.0", "841e66f7614bf678ee540fc193654edc5fe67379e7645340d6e08b56e246b926"),
+    ("GPL-1.0", "b22d0014afa3d8206ec00cbd7a0f9e8e23f9791a5f46503216030214cb375911"),
+    ("GPL-2.0", "8e82fba5a143a26bc28aa8637f3d6d50d4e1a5f2148954b0cd670a0b2e1632ae"),
+    ("GPL-2.0", "f7eff6292492707fab3a3277d4686cf29741010e825652bc6290276be5f88017"),
+    ("GPL-3.0", "2cec5bbcdf84f9205da1e98922cbafd1c1b08ca9d0bceba9392cfbaa541c2404"),
+    ("GPL-3.0", "de7fe357fe0ccc36c0a68935aef73787663833d5fe6074731adb684d8bbafb0a"),
+    ("LGPL-2.0", "9c605ac1baafe7fecfa5992647a430501a3e1d758205af8d28443f7b487d6cd4"),
+    ("LGPL-2.0", "8e47f47c0d29da672548a42b493f9daa7feda94b5e786242cf6886d175bd5674"),
+    ("LGPL-2.1", "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce"),
+    ("LGPL-2.1", "0ee3efb78dfadae0e3b326d8c0d94336441c1fe32fbd6fbdbc4e4e87750bb6d9"),
+    ("LGPL-3.0", "a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98"),
+    ("MPL-1.1", "e10e6e5a21acddb3e89628a53a15c92496e8e385914b91c1b892a05106746c2c"),
+    ("MPL-2.0", "8634c42508452655a2ebcde0805ce2f94498dba6c0d3d4c998a10575633b395d"),
+)
+
 # Standard headers, and the opening paragraphs that identify a licence inside a longer text.
 _HEADERS = [
     ("Apache-2.0", _APACHE_HEADER),

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revledger.llm.license_texts import known_licenses
+from revledger.llm.license_texts import LONG_LICENSE_DIGESTS, known_licenses
 from revledger.llm.runtime import whole_text
 
 # "Copyright" begins such a line only before a sign, year or placeholder; a wrapped sentence can begin with it too.
@@ -49,14 +49,19 @@ _SPELLINGS = {
 }
 
 
-def scan_licenses(docs: DataFrame, known: Sequence[tuple[str, str]] | None = None) -> DataFrame:
+def scan_licenses(
+    docs: DataFrame,
+    known: Sequence[tuple[str, str]] | None = None,
+    known_digests: Sequence[tuple[str, str]] = LONG_LICENSE_DIGESTS,
+) -> DataFrame:
     """``doc_id``, ``canonical_sha256``, ``whole_text_license`` and ``licenses`` of every document.
 
     ``whole_text_license`` is the licence that the entire text is, or null; of several with the same wording, the
     first in the alphabet. ``licenses`` lists all that the text, a paragraph or a line is, in order. A text without
     letters or digits matches nothing. Rows that are equal in id and canonical text give one row.
 
-    ``known`` holds pairs of identifier and wording. Their digests are broadcast, and no text is shuffled.
+    ``known`` holds pairs of identifier and wording, and ``known_digests`` pairs of identifier and the
+    ``canonical_sha256`` that a scan gave for a wording. Only digests are broadcast, and no text is shuffled.
     """
     lines, joined = F.split("canonical", "\n"), F.concat(F.array("canonical"), F.split("canonical", "\n\n"))
     units = F.array_distinct(F.concat(F.transform(joined, _on_one_line), lines))
@@ -65,7 +70,7 @@ def scan_licenses(docs: DataFrame, known: Sequence[tuple[str, str]] | None = Non
     digests = digests.withColumn("canonical_sha256", F.col("digests")[0])
     digests = digests.select("doc_id", "canonical_sha256", F.explode_outer("digests").alias("digest"))
 
-    catalogue = _catalogue(docs.sparkSession, known_licenses() if known is None else known)
+    catalogue = _catalogue(docs.sparkSession, known_licenses() if known is None else known, known_digests)
     is_whole = F.col("digest") == F.col("canonical_sha256")
     found = digests.join(F.broadcast(catalogue), "digest", "left").filter(is_whole | F.col("license").isNotNull())
     return found.groupBy("doc_id", "canonical_sha256").agg(
@@ -87,8 +92,12 @@ def _on_one_line(canonical: Column) -> Column:
     return F.replace(canonical, F.lit("\n"))
 
 
-def _catalogue(spark: SparkSession, known: Sequence[tuple[str, str]]) -> DataFrame:
-    listed = F.from_json(F.lit(json.dumps(known)), "array<array<string>>")
-    pairs = spark.range(0, 1, numPartitions=1).select(F.explode(listed))
-    canonical = _on_one_line(canonical_lines(F.col("col")[1]))
-    return pairs.select(F.col("col")[0].alias("license"), F.sha2(F.nullif(canonical, F.lit("")), 256).alias("digest"))
+def _catalogue(spark: SparkSession, texts: Sequence[tuple[str, str]], digests: Sequence[tuple[str, str]]) -> DataFrame:
+    def table(pairs: Sequence[tuple[str, str]], name: str) -> DataFrame:
+        listed = F.from_json(F.lit(json.dumps(pairs)), "array<array<string>>")
+        rows = spark.range(0, 1, numPartitions=1).select(F.explode(listed))
+        return rows.select(F.col("col")[0].alias("license"), F.col("col")[1].alias(name))
+
+    canonical = F.nullif(_on_one_line(canonical_lines(F.col("text"))), F.lit(""))
+    digested = table(texts, "text").select("license", F.sha2(canonical, 256).alias("digest"))
+    return digested.union(table(digests, "digest"))

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from revledger.llm import queries
 from revledger.llm.license_texts import known_licenses
@@ -16,6 +19,13 @@ MIT, BSD, APACHE = (FULL_TEXTS[name] for name in ("MIT", "BSD-3-Clause", "Apache
 IS_BSD = "BSD-3-Clause", ["BSD-3-Clause"]
 NOTICES = "// SPDX-License-Identifier: MPL-2.0\nReleased under the MIT licence!"
 
+# Where Debian and its derivatives keep the texts of common licences, and the identifiers of some files there.
+SYSTEM_TEXTS = Path("/usr/share/common-licenses")
+LONG_TEXTS = {
+    **{name: name for name in ("Apache-2.0", "CC0-1.0", "GFDL-1.2", "GFDL-1.3", "LGPL-2.1", "MPL-1.1", "MPL-2.0")},
+    **{name: f"{name}.0" for name in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3")},
+}
+
 # A text, the licence that it is, and those that it carries.
 CASES = [
     (f"MIT License\n\nCopyright (c) 2031 Example Ltd\n{MIT}", "MIT", ["MIT"]),
@@ -35,6 +45,19 @@ def test_variants_match_and_changed_wordings_do_not(spark):
     assert listed(found.orderBy("doc_id").select("whole_text_license", "licenses")) == [case[1:] for case in CASES]
 
 
+@pytest.mark.skipif(not SYSTEM_TEXTS.is_dir(), reason="this system has no folder of licence texts")
+def test_long_licences_match_with_or_without_their_appendix_but_not_with_a_word_changed(spark):
+    cases = []
+    for name, identifier in LONG_TEXTS.items():
+        text = (SYSTEM_TEXTS / name).read_text()
+        terms = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        commented = textwrap.indent(f"Copyright 2031 Example Ltd\n{text.upper().replace('LICENSE', 'LICENCE')}", "# ")
+        cases += [(variant, identifier) for variant in (text, terms, commented)]
+        cases.append((text.replace(" not ", " also ", 1), None))
+    found = scan_licenses(corpus(spark, [(number, text) for number, (text, _) in enumerate(cases)]))
+    assert listed(found.orderBy("doc_id").select("whole_text_license")) == [case[1:] for case in cases]
+
+
 def test_odd_rows_with_a_catalogue_of_ones_own(spark):
     known = [("House-2", "One ID."), ("House-1", "one-id"), ("Blank", "...")]
     found = listed(scan_licenses(corpus(spark, ODD_ROWS), known))
