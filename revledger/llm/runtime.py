@@ -19,9 +19,6 @@ from revledger.sources import files
 Batches = Iterator[pa.RecordBatch]
 Store = Callable[[DataFrame], DataFrame]
 
-# Once a step is written, nothing can need its shuffle files again.
-_STEP_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
 # A Python worker needs a few dozen times the memory of the batch of texts that it is given.
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
 
@@ -41,6 +38,11 @@ def intermediate_tables(spark: SparkSession) -> Iterator[Store]:
         yield lambda rows: _written(rows, f"{folder}/{next(numbers)}")
 
 
+def dropping_shuffle_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block for writing a step. Once that is written, nothing can need its shuffle files again."""
+    return tuned(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``rows``, any share of which may have the same key, to a table with few rows per key.
 
@@ -112,6 +114,6 @@ def prepare_workers(spark: SparkSession) -> None:
 
 
 def _written(rows: DataFrame, folder: str) -> DataFrame:
-    with tuned(rows.sparkSession, _STEP_SETTINGS):
+    with dropping_shuffle_files(rows.sparkSession):
         rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
