@@ -1,18 +1,21 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before has kept. Its result is written as Parquet to the shared folder
-and read again, so that a lost executor never costs more than a part of one stage.
+and read again, so that a lost executor never costs more than a part of one stage. With a work folder, a run that
+was stopped altogether goes on after its last finished stage when it is started again.
 
 A null text counts as empty and is not toxic. Of all null, empty and blank texts one stays, and so does one of each
 repeated row; ties go to the smallest ``doc_id``, null last. Long texts are processed whole, further columns are
 handed on until packing, and no documents give no pieces.
 
-    spark-submit corpus_pipeline.py DATA_DIR TARGET
+    spark-submit corpus_pipeline.py DATA_DIR TARGET [--work-dir FOLDER]
 """
 
 from __future__ import annotations
 
 from argparse import ArgumentParser
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +24,12 @@ from revledger.llm.exact_dedup import drop_copies
 from revledger.llm.jaccard import Similarity, drop_near_copies
 from revledger.llm.packing import sequences
 from revledger.llm.queries import toxicity_model, training_pieces
-from revledger.llm.runtime import spread, stored
+from revledger.llm.resuming import input_version, stored_once
+from revledger.llm.runtime import spread
 from revledger.llm.suffix_dedup import drop_repeats
 from revledger.llm.toxicity import drop_toxic
-from revledger.session import build_session
+from revledger.session import build_session, scratch_folder
+from revledger.sources import files
 from revledger.sources.parquet import write_new
 
 # Shorter than any ordinary passage of 50 words, and longer than a stock phrase or a line of boilerplate.
@@ -66,21 +71,39 @@ STAGES = [
 ]
 
 
+def stage_results(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> Iterator[tuple[str, DataFrame]]:
+    """The name and result of each stage in turn.
+
+    Results that an earlier run has left in ``work_dir`` are reused, unless a file of the documents or labels has
+    changed since. After changing a stage's code or the tokenizer, take a new folder.
+    """
+    documents, labels = f"{sf_dir}/documents.parquet", f"{sf_dir}/labels.parquet"
+    root = f"{work_dir}/{input_version(spark, [documents, labels])}" if work_dir else scratch_folder(spark, "pipeline")
+    docs = spark.read.parquet(documents)
+    for name, stage in STAGES:
+        docs = stored_once(spark, f"{root}/{name}", partial(stage, spark, docs, sf_dir))
+        yield name, docs
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+    *_, (_, pieces) = stage_results(spark, sf_dir)
+    return pieces
 
 
-def main() -> None:
-    """Run the pipeline and write its padded sequences."""
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline, report the rows that each stage leaves, and write the padded sequences."""
     parser = ArgumentParser(description=main.__doc__)
     parser.add_argument("data_dir", help="folder that holds documents.parquet and labels.parquet")
     parser.add_argument("target", help="folder to create")
-    options = parser.parse_args()
-    write_new(sequences(run(build_session("corpus pipeline"), options.data_dir)), options.target)
+    parser.add_argument("--work-dir", help="shared folder that keeps finished stages, so that a stopped run can go on")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session("corpus pipeline")
+    if files.exists(spark, options.target):
+        parser.error(f"{options.target} exists already")
+    for name, result in stage_results(spark, options.data_dir, options.work_dir):
+        print(f"{name}: {result.count()} rows", flush=True)
+    write_new(sequences(result), options.target)
 
 
 if __name__ == "__main__":
