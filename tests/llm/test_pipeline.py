@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import re
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from revledger.llm.packing import sequences
 from revledger.llm.runtime import stored
+from tests.compare import listed
 from tests.llm.corpora import CLASHING, ODD_ROWS, corpus, prose
 
 PASSAGE = prose(1, 51, vocabulary=100)
@@ -43,3 +47,44 @@ def test_each_stage_removes_its_cases_and_no_others(spark, tables):
 def test_no_documents(spark, tables):
     corpus(spark, []).write.parquet(f"{tables}/documents.parquet")
     assert corpus_pipeline.run(spark, tables).collect() == []
+
+
+@pytest.fixture
+def started(spark, tables, monkeypatch) -> list[str]:
+    """The stages that are started in a short pipeline, whose second stage fails while it is first written."""
+    corpus(spark, [*CLEAN.items(), *COPIES.items()]).write.parquet(f"{tables}/documents.parquet")
+    names = []
+
+    def distinct(spark, docs, sf_dir):
+        names.append("distinct")
+        return corpus_pipeline.without_exact_copies(spark, docs, sf_dir)
+
+    def packed(spark, docs, sf_dir):
+        names.append("packed")
+        pieces = corpus_pipeline.packed(spark, docs, sf_dir)
+        return pieces.filter("assert_true(doc_id != 150, 'stopped') IS NULL") if len(names) == 2 else pieces
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("distinct", distinct), ("packed", packed)])
+    return names
+
+
+def test_a_stopped_run_goes_on_unless_its_input_has_changed(spark, tables, started, capsys):
+    def start(target: str) -> None:
+        corpus_pipeline.main([tables, f"{tables}/{target}", "--work-dir", f"{tables}/work"])
+
+    with pytest.raises(Exception, match="stopped"):
+        start("first")
+    start("first")
+    assert started == ["distinct", "packed", "packed"]
+    written, unbroken = spark.read.parquet(f"{tables}/first"), sequences(corpus_pipeline.run(spark, tables))
+    assert sorted(listed(written.select("ids"))) == sorted(listed(unbroken.select("ids")))
+
+    corpus(spark, [(1, "one more")]).write.parquet(f"{tables}/documents.parquet", mode="append")
+    start("second")
+    assert re.findall(r"distinct: (\d+) rows", capsys.readouterr().out) == ["100", "100", "101"]
+
+
+def test_an_existing_target_is_refused_before_any_work(tables, started):
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main([tables, tables])
+    assert not started

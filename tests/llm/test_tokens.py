@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 from collections import Counter
 
 import numpy as np
@@ -101,6 +102,18 @@ def test_counts_of_odd_rows_do_not_depend_on_the_broadcast(spark, name, broadcas
     assert bag(count_tokens(corpus(spark, ODD_ROWS), tokenizer_file(name), broadcast)) == Counter(expected)
 
 
+def test_random_awkward_texts_are_encoded_decoded_and_counted_like_the_libraries(spark):
+    chance, symbols = random.Random(5), [*AWKWARD, "<|ENDOFTEXT|>", "<s>", "</w>", "the", "İ", "ﬁ", "😀", "\0", "    "]
+    rows = [(number, "".join(chance.choices(symbols, k=chance.randrange(25)))) for number in range(5000)]
+    docs, words = corpus(spark, rows), tokenizer_file(WORDS)
+    for row in bpe.decode(bpe.encode(docs, words), words).collect():
+        ids = library_ids(WORDS, row.text)
+        assert np.frombuffer(row.ids, ID).tolist() == ids
+        assert row.decoded == LIBRARY[WORDS].decode(ids, skip_special_tokens=False)
+    counts = count_tokens(docs, tokenizer_file(PIECES)).select("doc_id", "n_tokens")
+    assert dict(listed(counts)) == {number: len(library_ids(PIECES, text)) for number, text in rows}
+
+
 def test_counting_query(spark, sample_tables):
     rows = documents_in(sample_tables)
     counts = [(doc_id, len(text.encode()), len(library_ids(PIECES, text))) for doc_id, text in rows]
