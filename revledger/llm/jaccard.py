@@ -41,6 +41,7 @@ from revledger.llm.runtime import (
     lookup,
     map_batches,
     row_key,
+    smaller_batches,
     stored,
     whole_text,
 )
@@ -117,7 +118,7 @@ def _joined(docs: DataFrame, similarity: Similarity, block_entries: int, count_l
     """Per document: itself as ``member``, the ``first`` member of its component, ``n_shingles`` and ``n_links``."""
     member = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", row_key().alias("key"))
     texts = docs.select(member.alias("member"), whole_text().alias("text"))
-    with intermediate_tables(docs.sparkSession) as store:
+    with intermediate_tables(docs.sparkSession) as store, smaller_batches(docs.sparkSession):
         sketch = docs.sparkSession.sparkContext.broadcast(frequency_sketch(docs, similarity.words))
         schema = f"member {texts.dtypes[0][1]}, digest binary, size long, needed long, prefix array<long>"
         members = store(map_batches(texts, partial(_profiles, similarity, sketch), schema))

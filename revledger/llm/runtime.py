@@ -79,8 +79,15 @@ def spread(docs: DataFrame) -> DataFrame:
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for functions that use this package."""
+
+    def run_task(batches: Batches) -> Batches:
+        yield from function(batches)
+        # Workers are reused, and both allocators would keep what the most demanding task so far has needed.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
     prepare_workers(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(run_task, schema)
 
 
 def batch_function(spark: SparkSession, function: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
