@@ -30,6 +30,9 @@ _TOKENS_PER_BATCH = 2**20
 _MOST_WAITING_TOKENS = 2**24
 _COUNTS = ("start", "length", "doc_tokens", "sequence_id", "offset")
 
+# The pre-tokens that a worker remembers. They take up its memory during later jobs too.
+_CACHE_SIZE = 250_000
+
 
 class Piece(NamedTuple):
     """Consecutive ids of a document."""
@@ -157,7 +160,7 @@ class _OpenWindows:
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> CachingEncoder:
     encode = load_tokenizer(definition).encode_batch_fast
-    return CachingEncoder(lambda texts: [each.ids for each in encode(texts, add_special_tokens=False)])
+    return CachingEncoder(lambda texts: [each.ids for each in encode(texts, add_special_tokens=False)], _CACHE_SIZE)
 
 
 def _documents(batches: Batches, encoder: CachingEncoder, end_id: int) -> Iterator[Piece]:

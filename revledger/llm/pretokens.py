@@ -91,8 +91,8 @@ def load_tokenizer(definition: str) -> Tokenizer:
 class CachingEncoder:
     """Encodes columns of texts, and asks ``encode`` only for the pre-tokens that it does not remember."""
 
-    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]]) -> None:
-        self._encode = encode
+    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], size: int = _CACHED_PRE_TOKENS) -> None:
+        self._encode, self._size = encode, size
         self._known: dict[bytes, bytes] = {}
 
     def __call__(self, texts: pa.Array) -> pa.Array:
@@ -106,7 +106,7 @@ class CachingEncoder:
         ids = list(map(self._known.get, wanted))
         missing = [place for place, found in enumerate(ids) if found is None]
         # Frequent pre-tokens turn up early, so it is the newest that make room.
-        for _ in range(min(len(self._known), len(self._known) + len(missing) - _CACHED_PRE_TOKENS)):
+        for _ in range(min(len(self._known), len(self._known) + len(missing) - self._size)):
             self._known.popitem()
         for first in range(0, len(missing), 1024):
             places = missing[first : first + 1024]
