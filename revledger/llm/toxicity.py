@@ -16,8 +16,9 @@ corpus without rows gives a model that accepts everything.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revledger.llm.arrays import binary_column, flat_bytes
+from revledger.llm.arrays import binary_column, bounds_of
 from revledger.llm.classifier import fit_logistic, logistic
 from revledger.llm.label_model import LabelModel
 from revledger.llm.runtime import (
@@ -37,7 +38,7 @@ from revledger.llm.runtime import (
     smaller_batches,
     whole_text,
 )
-from revledger.llm.voters import REPEATED, REPEATED_USES, VOTERS, Lexicon, Voter, terms_in, votes_on
+from revledger.llm.voters import REPEATED, REPEATED_USES, VOTERS, Lexicon, Voter, sparse_votes_on, terms_in, votes_on
 
 # With the mined lexicons, this bounds the patterns of votes that are collected at 2**20 per kind of label.
 _MOST_VOTERS = 16
@@ -63,7 +64,7 @@ class ToxicityModel:
 
     def scores(self, texts: pa.Array) -> pa.Array:
         """The probability that each text is toxic."""
-        text, feature = np.nonzero(votes_on(texts, self.features))
+        text, feature = sparse_votes_on(texts, self.features)
         return pa.array(logistic(self.bias + np.bincount(text, np.array(self.weights)[feature], len(texts))))
 
 
@@ -72,13 +73,12 @@ def fit_toxicity(
     labels: DataFrame | None = None,
     voters: Sequence[Voter] = VOTERS,
     sample_size: int = 20_000,
-    most_terms: int = 2048,
 ) -> ToxicityModel:
     """Learn a model from a corpus and optional ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
     The label model sees every document and label. Lexicons and classifier are fitted on the distinct texts of about
-    ``sample_size`` labelled and as many arbitrary documents, never more than three times that in all, and on at most
-    ``most_terms`` terms. Null labels are ignored, and of conflicting ones toxic counts.
+    ``sample_size`` labelled and as many arbitrary documents, never more than three times that in all, and on every
+    term that mostly occurs in the toxic ones. Null labels are ignored, and of conflicting ones toxic counts.
     """
     if len(voters) > _MOST_VOTERS:
         raise ValueError(f"merge the voters into at most {_MOST_VOTERS}")
@@ -89,7 +89,7 @@ def fit_toxicity(
     with intermediate_tables(docs.sparkSession) as store:
         known = store(known.groupBy("doc_id").agg(F.max("toxic").alias("known")))
         sample = store(_sample(texts, known, sample_size))
-        everyone = [*voters, *_mined_lexicons(sample.dropna(), sample_size, most_terms)]
+        everyone = [*voters, *_mined_lexicons(sample.dropna(), sample_size)]
         patterns = _vote_patterns(texts, known, everyone)
         votes, counts = patterns.of_first(len(everyone)), patterns.table["count"].to_numpy()
         label_model = LabelModel.fit(votes, counts, patterns.known)
@@ -97,7 +97,7 @@ def fit_toxicity(
         def weak_labels(rows: pa.RecordBatch) -> np.ndarray:
             return label_model.labels(votes_on(rows["text"], everyone), rows["known"].to_numpy(zero_copy_only=False))
 
-        features = [*voters, *_one_voter_each(_telling_terms(sample, weak_labels, most_terms))]
+        features = [*voters, *_one_voter_each(_telling_terms(sample, weak_labels))]
         training = _collected_votes(sample, [*everyone, *features], sample_size)
 
     targets = label_model.labels(training.of_first(len(everyone)), training.known)
@@ -142,11 +142,13 @@ def _sample(texts: DataFrame, known: DataFrame, size: int) -> DataFrame:
     return chosen.groupBy("text").agg(F.max("known").alias("known"))
 
 
-def _telling_terms(sample: DataFrame, label: Callable[[pa.RecordBatch], np.ndarray], most: int) -> dict[str, float]:
+def _telling_terms(sample: DataFrame, label: Callable[[pa.RecordBatch], np.ndarray]) -> dict[str, float]:
     """The terms that mostly occur in the texts that ``label`` holds for toxic, best first, with their emphasis.
 
     That is the mean logarithm of how often those texts use the term, 1 for once. Abuse tends to be repeated, and a
     rare word that is there by chance is not, which tells the two apart when labels are few.
+
+    All of them are needed, because the harmless words of a much-copied toxic text outrank the abuse in rarer ones.
     """
 
     def tally(batches: Batches) -> Batches:
@@ -163,17 +165,18 @@ def _telling_terms(sample: DataFrame, label: Callable[[pa.RecordBatch], np.ndarr
     totals = tallies.groupBy("term").agg(*(F.round(F.sum(name), 6).alias(name) for name in tallies.columns[1:]))
     toxic, clean, evidence = map(F.col, tallies.columns[1:])
     telling = totals.filter((toxic >= _LEAST_SUPPORT) & (toxic >= _LEAST_PRECISION * (toxic + clean)))
+    rank, emphasis = (_FALSE_ALARM_COST * clean - evidence).alias("rank"), (evidence / toxic).alias("emphasis")
     with smaller_batches(sample.sparkSession):
-        best = telling.orderBy(_FALSE_ALARM_COST * clean - evidence, "term").take(most)
-    return {row.term: row.evidence / row.toxic for row in best}
+        ranked = telling.select("term", rank, emphasis).toArrow().sort_by("term").sort_by("rank")
+    return dict(zip(ranked["term"].to_pylist(), ranked["emphasis"].to_pylist()))
 
 
-def _mined_lexicons(labelled: DataFrame, sample_size: int, most_terms: int) -> list[Lexicon]:
+def _mined_lexicons(labelled: DataFrame, sample_size: int) -> list[Lexicon]:
     """Two lexicons of words and two of stems, each a greedy cover of the toxic texts by terms not taken before.
 
     Covering keeps out the harmless words of a much-copied toxic text, which its one telling word accounts for.
     """
-    emphasis = _telling_terms(labelled, lambda rows: rows["known"].to_numpy(), most_terms)
+    emphasis = _telling_terms(labelled, lambda rows: rows["known"].to_numpy())
     training = _collected_votes(labelled, _one_voter_each(emphasis), sample_size)
     toxic, rows = training.known, dict(zip(emphasis, training.firing_rows()))
     cost = {term: _FALSE_ALARM_COST * (1 - toxic[having]).sum() for term, having in rows.items()}
@@ -202,7 +205,7 @@ def _one_voter_each(terms: Iterable[str]) -> list[Lexicon]:
 
 @dataclass(frozen=True)
 class _Votes:
-    """Collected rows with their ``known`` label and ``votes``, one bit for each of so many voters."""
+    """Collected rows with their ``known`` label and ``votes``, the numbers of those of so many voters that fired."""
 
     table: pa.Table
     voters: int
@@ -213,16 +216,26 @@ class _Votes:
 
     def of_first(self, voters: int) -> np.ndarray:
         """The matrix of rows by the first so many voters."""
-        return np.unpackbits(self._bytes(), axis=1, count=voters).astype(bool)
+        votes = np.zeros((len(self.table), voters), bool)
+        for row, fired in enumerate(self._fired()):
+            votes[row, fired[fired < voters]] = True
+        return votes
 
     def firing_rows(self) -> list[np.ndarray]:
         """For each voter, the rows on which it fired."""
-        by_byte = np.ascontiguousarray(self._bytes().T)
-        return [np.flatnonzero(by_byte[voter // 8] & (128 >> voter % 8)) for voter in range(self.voters)]
+        counts = np.zeros(self.voters, np.int64)
+        for fired in self._fired():
+            counts[fired] += 1
+        bounds = bounds_of(counts)
+        # Filled row by row, since sorting all votes at once would take several times their memory.
+        rows, free = np.empty(bounds[-1], np.int32), bounds[:-1].copy()
+        for row, fired in enumerate(self._fired()):
+            rows[free[fired]] = row
+            free[fired] += 1
+        return [rows[start:end] for start, end in pairwise(bounds)]
 
-    def _bytes(self) -> np.ndarray:
-        content, _ = flat_bytes(self.table["votes"].combine_chunks())
-        return content.reshape(len(self.table), -(-self.voters // 8))
+    def _fired(self) -> Iterator[np.ndarray]:
+        return (np.frombuffer(votes.as_py(), np.int32) for votes in self.table["votes"])
 
 
 def _vote_patterns(texts: DataFrame, known: DataFrame, voters: Sequence[Voter]) -> _Votes:
@@ -238,7 +251,8 @@ def _collected_votes(sample: DataFrame, voters: Sequence[Voter], sample_size: in
 
 def _packed_votes(texts: DataFrame, voters: Sequence[Voter]) -> Column:
     def pack(column: pa.Array) -> pa.Array:
-        bits = np.packbits(votes_on(column, voters), axis=1)
-        return binary_column(bits.ravel(), np.arange(len(bits) + 1) * bits.shape[1])
+        text, voter = sparse_votes_on(column, voters)
+        fired, bounds = voter.astype(np.int32), bounds_of(np.bincount(text, minlength=len(column)))
+        return binary_column(fired.view(np.uint8), bounds * fired.itemsize)
 
     return batch_function(texts.sparkSession, pack, "binary")("text").alias("votes")

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from revledger.llm.arrays import bounds_of, owners, ranges
+from revledger.llm.arrays import bounds_of, distinct, owners, ranges
 
 _STEM_LENGTHS = (4, 5, 6, 7)
 REPEATED, REPEATED_USES = "+", 3
@@ -56,6 +56,13 @@ VOTERS = (
 def votes_on(texts: pa.Array, voters: Sequence[Voter]) -> np.ndarray:
     """A matrix of texts by voters that is true where the voter fires."""
     votes = np.zeros((len(texts), len(voters)), bool)
+    votes[sparse_votes_on(texts, voters)] = True
+    return votes
+
+
+def sparse_votes_on(texts: pa.Array, voters: Sequence[Voter]) -> tuple[np.ndarray, np.ndarray]:
+    """On which text which voter fires, both by number and sorted in that order. A silent voter takes no room."""
+    fired = [np.empty(0, np.int64)]
     listed = [
         (term.removesuffix(REPEATED), REPEATED_USES if term.endswith(REPEATED) else 1, place)
         for place, voter in enumerate(voters)
@@ -68,11 +75,13 @@ def votes_on(texts: pa.Array, voters: Sequence[Voter]) -> np.ndarray:
         text, term, uses, _ = terms_in(texts, coded.dictionary)
         pair, entry = _matches(term, coded.indices.to_numpy(), len(coded.dictionary))
         enough = uses[pair] >= np.array(least_uses)[entry]
-        votes[text[pair[enough]], np.array(places)[entry[enough]]] = True
+        fired.append(text[pair[enough]] << 32 | np.array(places)[entry[enough]])
     for place, voter in enumerate(voters):
         if isinstance(voter, Pattern):
-            votes[:, place] = pc.match_substring_regex(texts, voter.expression).to_numpy(zero_copy_only=False)
-    return votes
+            found = pc.match_substring_regex(texts, voter.expression).to_numpy(zero_copy_only=False)
+            fired.append(np.flatnonzero(found) << 32 | place)
+    pairs = distinct(np.concatenate(fired))
+    return pairs >> 32, pairs % 2**32
 
 
 def terms_in(

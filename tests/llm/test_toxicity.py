@@ -5,6 +5,7 @@ The insults, and the word "grumkin", are made up for the tests.
 
 from __future__ import annotations
 
+import string
 import zlib
 
 import numpy as np
@@ -71,6 +72,35 @@ def test_odd_rows_and_labels_and_a_much_copied_toxic_text(spark):
     assert {row.score for row in scores if not row.text} == {min(row.score for row in scores)}
 
 
+def near_copies_of_a_long_text(ending: str) -> list[tuple[int, str]]:
+    """300 texts of the same 2000 made-up words, of which each leaves out another one."""
+    words = ["".join(word) for word in np.random.default_rng(2).choice(list(string.ascii_lowercase), (2000, 6))]
+    return [(1000 + at, " ".join([*words[:at], *words[at + 1 :], ending])) for at in range(300)]
+
+
+def test_near_copies_of_a_long_toxic_text_do_not_hide_abuse_in_other_languages(spark):
+    # The abusive texts are made up for the test.
+    abuse = ["dummkopf", "crétin", "estúpido", "дурак"]
+    toxic = [(seed, f"{prose(seed, 30, 300)} {abuse[seed % 4]}") for seed in range(100, 140)]
+    toxic += near_copies_of_a_long_text("grumkin")
+    clean = [(seed, prose(seed, 30, 300)) for seed in range(200, 700)]
+    labels = [*((doc_id, 1) for doc_id, _ in toxic), *((doc_id, 0) for doc_id, _ in clean)]
+    unlabelled = [(seed, f"{prose(seed, 30, 300)} {abuse[seed % 4]}") for seed in range(140, 148)]
+    docs = corpus(spark, toxic + unlabelled + clean)
+    model = fit_toxicity(docs, spark.createDataFrame(labels, LABELS))
+    assert sorted(row.doc_id for row in drop_toxic(docs, model).collect()) == [doc_id for doc_id, _ in clean]
+    assert min(model.scores(pa.array(abuse)).to_pylist()) > 0.5
+
+
+def test_near_copies_of_a_long_toxic_text_do_not_hide_a_word_learnt_without_labels(spark):
+    # The abusive texts are made up for the test.
+    toxic = [(seed, f"{prose(seed, 30, 300)} stupid idiot grumkin") for seed in range(100, 160)]
+    clean = [(seed, prose(seed, 30, 300)) for seed in range(200, 700)]
+    model = fit_toxicity(corpus(spark, toxic + near_copies_of_a_long_text("stupid idiot") + clean))
+    learnt, empty = model.scores(pa.array(["grumkin", ""])).to_pylist()
+    assert learnt > empty
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_nothing_to_learn_from(spark, rows):
     model = fit_toxicity(corpus(spark, rows), spark.createDataFrame([], LABELS))
