@@ -171,3 +171,19 @@ def test_a_refresh_scans_the_stored_purchases_once_and_keeps_untouched_buckets(s
     scanned = re.findall(r"PartitionFilters: \[[^]]*keyed_by#\d+ = (\w+)", plan)
     assert scanned == ["purchase_id", "prod_item_id"] and plan.count("FileScan") == 2
     assert len(set(series.store.latest().folders_of("records")) - before) == 1 < len(before)
+
+
+@pytest.mark.parametrize("as_if_small", [False, True])
+def test_large_batches_restate_the_series_without_storing_their_sales(spark, rows, tmp_path, monkeypatch, as_if_small):
+    if as_if_small:
+        monkeypatch.setattr(incremental, "_SMALL_BATCH_SHARE", 1)
+    keyless = [[purchase(None, "2024-01-01")], [], [info(None, "2024-01-01", "nova")]]
+    delivered = [[*log, *more] for log, more in zip(rows, keyless)]
+    series, plans = LiveSeries(spark, str(tmp_path)), checkpointed_plans(monkeypatch, incremental)
+    so_far = [[], [], []]
+    for part in (0, 1, 2, 1):
+        batch = [log[part::3] for log in delivered]
+        series.refresh(logs_of(spark, *batch))
+        so_far = [[*log, *more] for log, more in zip(so_far, batch)]
+        assert bag(series.read()) == by_hand.series(*so_far)
+    assert len(plans) == (4 if as_if_small else 0)
