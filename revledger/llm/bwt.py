@@ -15,15 +15,18 @@ from revledger.llm.arrays import ranges
 _BITS = 21
 MOST_SYMBOLS = 2**_BITS
 
-_END, _SEPARATOR, _FIRST_BYTE = 0, 1, 2
+_END, _SEPARATOR, _FIRST_SYMBOL = 0, 1, 2
 
 
 def starts_of_repeats(content: np.ndarray, bounds: np.ndarray, copies: np.ndarray, length: int) -> np.ndarray:
-    """The positions in ``content`` at which a string of ``length`` bytes starts that also starts elsewhere.
+    """The positions in ``content`` at which a string of ``length`` symbols starts that also starts elsewhere.
 
     ``bounds`` divide the content into texts, across which no string reaches. Each stands for ``copies`` texts.
     """
-    symbols = np.append(np.insert(content.astype(np.uint16) + _FIRST_BYTE, bounds[1:], _SEPARATOR), np.uint16(_END))
+    if content.dtype != np.uint8:
+        content = np.unique(content, return_inverse=True)[1]
+    code = np.uint16 if int(content.max(initial=0)) + _FIRST_SYMBOL < 2**16 else np.uint32
+    symbols = np.append(np.insert(content.astype(code) + _FIRST_SYMBOL, bounds[1:], _SEPARATOR), code(_END))
     rank = suffix_ranks(symbols)
     transform = np.empty_like(symbols)
     transform[rank] = np.roll(symbols, 1)
@@ -35,11 +38,14 @@ def starts_of_repeats(content: np.ndarray, bounds: np.ndarray, copies: np.ndarra
 
 
 def suffix_ranks(symbols: np.ndarray) -> np.ndarray:
-    """The inverse suffix array of 9-bit symbols that end in a unique least one, by prefix doubling."""
+    """The inverse suffix array of symbols of up to 21 bits that end in a unique least one, by prefix doubling."""
     if len(symbols) > MOST_SYMBOLS:
         raise ValueError(f"a shard can hold {MOST_SYMBOLS} symbols")
-    depth, padded = 4, np.concatenate([symbols, np.zeros(3, np.int64)])
-    keys = padded[:-3] << 27 | padded[1:-2] << 18 | padded[2:-1] << 9 | padded[3:]
+    width = max(int(symbols.max()).bit_length(), 9)
+    depth, keys = 2 * _BITS // width, symbols.astype(np.int64)
+    for place in range(1, depth):
+        keys <<= width
+        keys[:-place] |= symbols[place:]
     rank = np.empty(len(symbols), np.int32)
     tied = rows = np.arange(len(symbols))
     while len(tied):

@@ -79,14 +79,19 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeated strings of 400 bytes, and the digest of the rest."""
+    """How much of each document lies in repeated strings of 400 bytes, and the digest of the rest.
+
+    ``n_repeated_words`` counts its words in repeated passages of over 50 words, also those too short to be removed.
+    """
     n_bytes = F.octet_length(whole_text()).cast("long")
-    return find_repeats(_documents(spark, data_dir), min_length=400).select(
+    n_words = F.aggregate("word_spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return find_repeats(_documents(spark, data_dir), min_length=400, min_words=51).select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.length("kept_bytes")).alias("n_removed"),
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        n_words.alias("n_repeated_words"),
     )
 
 

@@ -24,20 +24,25 @@ def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     Words are what ASCII white space separates, with A to Z in lower case. A text of fewer words than a shingle has
     them all as its one shingle, and a text without words has none.
     """
-    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    coded = split.flatten().cast(pa.large_binary()).dictionary_encode()
-    vocabulary, codes = coded.dictionary, coded.indices.to_numpy()
-    is_word = (pc.binary_length(vocabulary).to_numpy() > 0)[codes]
-    bounds = bounds_of(is_word)[bounds_of(split.value_lengths().to_numpy())].tolist()
-    hashes = np.fromiter(map(xxh3_64_intdigest, vocabulary.to_numpy(zero_copy_only=False)), np.uint64)[codes[is_word]]
-
-    shingles = _joined(hashes, words)
+    hashes, bounds = word_hashes(pc.ascii_lower(texts))
+    shingles, bounds = _joined(hashes, words), bounds.tolist()
     return [
         distinct(shingles[start : end - words + 1]) if end - start >= words else _joined(hashes[start:end], end - start)
         for start, end in zip(bounds, bounds[1:])
     ]
 
 
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all that ASCII white space separates, in order, and the offsets that bound those of each text."""
+    split = pc.ascii_split_whitespace(texts)
+    coded = split.flatten().cast(pa.large_binary()).dictionary_encode()
+    vocabulary, codes = coded.dictionary, coded.indices.to_numpy()
+    is_word = (pc.binary_length(vocabulary).to_numpy() > 0)[codes]
+    bounds = bounds_of(is_word)[bounds_of(split.value_lengths().to_numpy())]
+    hashes = np.fromiter(map(xxh3_64_intdigest, vocabulary.to_numpy(zero_copy_only=False)), np.uint64)[codes[is_word]]
+    return hashes, bounds
+
+
 def frequency_sketch(docs: DataFrame, words: int) -> np.ndarray:
     """A fixed number of counters (8 MB), over which the shingles of all documents are tallied by ``counter_of``."""
 

@@ -10,7 +10,8 @@ Equal windows have equal anchors, so they meet if windows are dealt out by ancho
    the end the anchor is the window itself, so every group is split and none is capped.
 
 Texts count as UTF-8 bytes. Every occurrence of a repeated window is removed, also within one text and where
-occurrences overlap. A repeated row repeats its text.
+occurrences overlap. A repeated row repeats its text. Passages of so many words are found in the same way, with the
+64-bit hash of each word in place of a byte.
 
 A null text is empty, and long ones are searched whole. A null id is no obstacle. Further columns are handed
 through, unless they are named like the result, and no rows give no rows.
@@ -19,7 +20,8 @@ through, unless they are named like the result, and no rows give no rows.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -41,24 +43,40 @@ from revledger.llm.runtime import (
     stored,
     whole_text,
 )
+from revledger.llm.shingles import word_hashes
 
 DEFAULT_SHARD_BYTES = 2**19
 
 _WINDOWS_PER_STRIDE = 2**16
 _BYTE_HASHES = np.array([xxh3_64_intdigest(bytes([byte])) for byte in range(256)], np.uint64)
 _MULTIPLIER = 0x9E3779B97F4A7C15
+_BYTE, _WORD = np.dtype(np.uint8), np.dtype(np.uint64)
 
 
-def find_repeats(docs: DataFrame, min_length: int = 400, shard_bytes: int = DEFAULT_SHARD_BYTES) -> DataFrame:
+class _Passage(NamedTuple):
+    """What a search looks for: ``length`` symbols in a row. Its offsets and sizes count such symbols."""
+
+    length: int
+    symbol: np.dtype
+
+
+def find_repeats(
+    docs: DataFrame, min_length: int = 400, shard_bytes: int = DEFAULT_SHARD_BYTES, min_words: int | None = None
+) -> DataFrame:
     """Add ``removed_spans`` and ``kept_bytes``, the bytes outside of those.
 
     The spans are the maximal runs of repeated bytes, in order, each from ``start`` up to but excluding ``end``.
     ``shard_bytes`` bounds the memory of a task and changes no result.
+
+    ``min_words`` also adds ``word_spans``: the maximal runs of words, numbered from 0, that lie in repeated passages
+    of so many words, however few bytes these take and whatever ASCII white space parts them. It removes nothing.
     """
-    marked = _with_spans(docs.drop("removed_spans"), "removed_spans", min_length, shard_bytes)
-    spans = F.col("removed_spans")
-    marked = marked.withColumn("kept_bytes", _outside(marked, spans, bytes))
-    return marked.withColumn("removed_spans", F.coalesce(spans, F.array()))
+    passages = {"removed_spans": _Passage(min_length, _BYTE)}
+    if min_words is not None:
+        passages["word_spans"] = _Passage(min_words, _WORD)
+    marked = _with_spans(docs.drop(*passages), passages, shard_bytes)
+    marked = marked.withColumn("kept_bytes", _outside(marked, F.col("removed_spans"), bytes))
+    return marked.withColumns({name: F.coalesce(name, F.array()) for name in passages})
 
 
 def drop_repeats(docs: DataFrame, min_length: int = 400, shard_bytes: int = DEFAULT_SHARD_BYTES) -> DataFrame:
@@ -67,55 +85,69 @@ def drop_repeats(docs: DataFrame, min_length: int = 400, shard_bytes: int = DEFA
     A document of which only white space is left goes. Those without repeats stay as they are, empty or not.
     """
     spans = free_name("spans", docs)
-    marked = _with_spans(docs, spans, min_length, shard_bytes)
+    marked = _with_spans(docs, {spans: _Passage(min_length, _BYTE)}, shard_bytes)
     rest = _outside(marked, F.col(spans), lambda part: part.decode(errors="ignore").encode()).cast("string")
     trimmed = marked.withColumn("text", F.when(F.col("text").isNotNull(), rest))
     return trimmed.filter(F.isnull(spans) | F.col("text").rlike(r"\S")).drop(spans)
 
 
-def _with_spans(docs: DataFrame, name: str, min_length: int, shard_bytes: int) -> DataFrame:
-    """Add the maximal repeated spans of each text under ``name``, null if it has none."""
-    if min_length < 1 or 4 * max(shard_bytes, 2 * min_length) > bwt.MOST_SYMBOLS:
-        raise ValueError("min_length must be positive, and neither it nor shard_bytes may outgrow a suffix array")
-    texts = docs.filter(F.octet_length("text") >= min_length).select(
-        row_key().alias("key"), F.col("text").cast("binary").alias("content"), F.lit(1).cast("long").alias("copies")
+def _with_spans(docs: DataFrame, passages: dict[str, _Passage], shard_bytes: int) -> DataFrame:
+    """Add, under the name of each kind of passage, the maximal repeated spans of each text, null if it has none."""
+    if any(length < 1 or 4 * max(shard_bytes, 2 * length) > bwt.MOST_SYMBOLS for length, _ in passages.values()):
+        raise ValueError("min_length and min_words must be positive and, like shard_bytes, fit in a suffix array")
+    texts = docs.filter(F.octet_length("text") >= min(length for length, _ in passages.values())).select(
+        row_key().alias("key"), F.col("text").alias("content"), F.lit(1).cast("long").alias("copies")
     )
-    key = free_name("key", docs)
-    with intermediate_tables(docs.sparkSession) as store:
-        spans = _repeated_spans(texts, min_length, min_length * 5 // 6, shard_bytes, store)
-        spans = stored(_merged(spans), "repeated-spans").toDF(key, name)
+    key, found = free_name("key", docs), []
+    with intermediate_tables(docs.sparkSession) as keep:
+        for name, passage in passages.items():
+            # The steps of one search leave the disk before the next begins.
+            with intermediate_tables(docs.sparkSession) as store:
+                spans = _repeated_spans(texts, passage, passage.length * 5 // 6, shard_bytes, store)
+                found.append(keep(_merged(spans)).toDF(key, name))
+        spans = stored(reduce(lambda left, right: left.join(right, key, "full"), found), "repeated-spans")
     return lookup(docs.withColumn(key, row_key()), spans, key, "left").drop(key)
 
 
-def _repeated_spans(texts: DataFrame, length: int, slack: int, shard_bytes: int, store: Store) -> DataFrame:
+def _flat_symbols(contents: pa.Array, symbol: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols of texts, or of segments, which hold them in binary; and the offsets that bound those of each."""
+    if symbol == _WORD and contents.type in (pa.string(), pa.large_string()):
+        return word_hashes(contents)
+    content, bounds = flat_bytes(contents)
+    return content.view(symbol), bounds // symbol.itemsize
+
+
+def _repeated_spans(texts: DataFrame, passage: _Passage, slack: int, shard_bytes: int, store: Store) -> DataFrame:
     """Spans (``key``, ``start``, ``end``) that cover the repeats of texts (``key``, ``content``, ``copies``).
 
-    Anchors are ``slack`` bytes shorter than windows.
+    Anchors are ``slack`` symbols shorter than windows.
     """
     schema = "key binary, copies long, offset long, size long, anchor long, echoed boolean, digest binary"
-    places = store(map_batches(texts, partial(_segment_places, length, slack), schema))
+    places = store(map_batches(texts, partial(_segment_places, passage, slack), schema))
     recurring = places.groupBy("anchor").agg(((F.sum("copies") > 1) | F.bool_or("echoed")).alias("recurs"))
     places = store(lookup(places.drop("echoed"), recurring.filter("recurs"), "anchor", "left_semi"))
 
     first = F.min(F.struct("key", "offset")).alias("first")
     distinct = store(places.groupBy("digest", "anchor", "size").agg(first, F.sum("copies").alias("copies")))
-    crowded = store(distinct.groupBy("anchor").agg(F.sum("size").alias("load")).filter(F.col("load") > shard_bytes))
-    segments = _fetched(distinct, texts)
+    load = F.sum("size") * passage.symbol.itemsize
+    crowded = store(distinct.groupBy("anchor").agg(load.alias("load")).filter(F.col("load") > shard_bytes))
+    segments = _fetched(distinct, texts, passage.symbol)
     if slack == 0 or crowded.isEmpty():
-        found = _search(segments, length, shard_bytes)
+        found = _search(segments, passage, shard_bytes)
     else:
         segments = store(segments)
         too_many = lookup(segments, crowded, "anchor", "left_semi").drop("anchor")
-        found = _search(lookup(segments, crowded, "anchor", "left_anti"), length, shard_bytes)
-        found = found.unionByName(_repeated_spans(too_many, length, slack // 3, shard_bytes, store))
+        found = _search(lookup(segments, crowded, "anchor", "left_anti"), passage, shard_bytes)
+        found = found.unionByName(_repeated_spans(too_many, passage, slack // 3, shard_bytes, store))
 
     in_texts = lookup(places, found.withColumnRenamed("key", "digest"), "digest")
     return in_texts.select("key", *((F.col("offset") + F.col(name)).alias(name) for name in ("start", "end")))
 
 
-def _segment_places(length: int, slack: int, batches: Batches) -> Batches:
+def _segment_places(passage: _Passage, slack: int, batches: Batches) -> Batches:
+    length, symbol = passage
     for batch in batches:
-        content, bounds = flat_bytes(batch["content"])
+        content, bounds = _flat_symbols(batch["content"], symbol)
         view, strides = memoryview(content), range(0, len(content) - length + 1, _WINDOWS_PER_STRIDE)
         runs = [_runs_in_stride(content, bounds, first, length, slack) for first in strides]
         if not runs:
@@ -142,7 +174,8 @@ def _runs_in_stride(content: np.ndarray, bounds: np.ndarray, first: int, length:
     Returns their starts, sizes and anchors, and whether the stride has the anchor a second time. Such an echo may
     lie in the same segment, which can then repeat within itself although no other has its anchor.
     """
-    hashes = _BYTE_HASHES.take(content[first : first + _WINDOWS_PER_STRIDE + length - 1])
+    symbols = content[first : first + _WINDOWS_PER_STRIDE + length - 1]
+    hashes = _BYTE_HASHES.take(symbols) if symbols.dtype == _BYTE else symbols
     for step in _doubling_steps(length - slack):
         hashes = hashes[:-step] * np.uint64(pow(_MULTIPLIER, step, 2**64)) + hashes[step:]
     least = hashes
@@ -174,12 +207,12 @@ def _doubling_steps(width: int) -> Iterator[int]:
         covered *= 2
 
 
-def _fetched(distinct: DataFrame, texts: DataFrame) -> DataFrame:
+def _fetched(distinct: DataFrame, texts: DataFrame, symbol: np.dtype) -> DataFrame:
     """The distinct segments as texts of their own, keyed by digest and with their ``anchor``."""
 
     def cut_out(batches: Batches) -> Batches:
         for batch in batches:
-            content, bounds = flat_bytes(batch["content"])
+            content, bounds = _flat_symbols(batch["content"], symbol)
             key, anchor, copies, offsets, sizes = batch["wanted"].flatten().flatten()
             starts = np.repeat(bounds[:-1], batch["wanted"].value_lengths()) + offsets.to_numpy()
             parts = [content[start : start + size].tobytes() for start, size in zip(starts.tolist(), sizes.tolist())]
@@ -190,19 +223,33 @@ def _fetched(distinct: DataFrame, texts: DataFrame) -> DataFrame:
     return map_batches(sources.drop("key"), cut_out, "key binary, anchor long, copies long, content binary")
 
 
-def _search(segments: DataFrame, length: int, shard_bytes: int) -> DataFrame:
+def _search(segments: DataFrame, passage: _Passage, shard_bytes: int) -> DataFrame:
     """The runs of repeated windows in each segment."""
+    length, symbol = passage
+
+    def runs_in(shard: pa.RecordBatch) -> pa.RecordBatch:
+        content, bounds = _flat_symbols(shard["content"], symbol)
+        starts = bwt.starts_of_repeats(content, bounds, shard["copies"].to_numpy(), length)
+        segment = owners(np.diff(bounds))[starts]
+        breaks = np.flatnonzero(np.diff(starts + segment, prepend=-2, append=-2) != 1)
+        opening, closing = breaks[:-1], breaks[1:] - 1
+        origin = bounds[segment[opening]]
+        spans = {"start": starts[opening] - origin, "end": starts[closing] + length - origin}
+        return pa.record_batch({"key": shard["key"].take(segment[opening]), **spans})
+
+    def all_of(shard: pa.RecordBatch) -> pa.RecordBatch:
+        sizes = np.diff(_flat_symbols(shard["content"], symbol)[1])
+        return pa.record_batch({"key": shard["key"], "start": np.zeros_like(sizes), "end": sizes})
 
     def search(batches: Batches) -> Batches:
         for shard in _shards(batches, shard_bytes):
-            content, bounds = flat_bytes(shard["content"])
-            starts = bwt.starts_of_repeats(content, bounds, shard["copies"].to_numpy(), length)
-            segment = owners(np.diff(bounds))[starts]
-            breaks = np.flatnonzero(np.diff(starts + segment, prepend=-2, append=-2) != 1)
-            opening, closing = breaks[:-1], breaks[1:] - 1
-            origin = bounds[segment[opening]]
-            spans = {"start": starts[opening] - origin, "end": starts[closing] + length - origin}
-            yield pa.record_batch({"key": shard["key"].take(segment[opening]), **spans})
+            # A segment with copies repeats as a whole. Only the single ones with its anchor need it in a suffix array.
+            anchors = shard["anchor"].to_numpy()
+            needed = np.isin(anchors, anchors[shard["copies"].to_numpy() == 1])
+            if needed.any():
+                yield runs_in(shard.filter(needed))
+            if not needed.all():
+                yield all_of(shard.filter(~needed))
 
     by_anchor = segments.repartition("anchor").sortWithinPartitions("anchor")
     return map_batches(by_anchor, search, "key binary, start long, end long")

@@ -52,3 +52,17 @@ def repeats(rows: Rows, length: int) -> list[tuple]:
         edges = [0, *itertools.chain(*spans), len(content)]
         result.append((doc_id, tuple(spans), b"".join(content[a:b] for a, b in zip(edges[::2], edges[1::2]))))
     return result
+
+
+def repeated_words(rows: Rows, length: int) -> list[tuple]:
+    """Per row: its id and the maximal runs of words that lie in repeated passages."""
+    texts = [tuple((text or "").encode().split()) for _, text in rows]
+    seen = Counter(each[at : at + length] for each in texts for at in range(len(each) - length + 1))
+    result = []
+    for (doc_id, _), words in zip(rows, texts):
+        spans = []
+        for at in range(len(words) - length + 1):
+            if seen[words[at : at + length]] > 1:
+                spans.append((spans.pop()[0] if spans and at <= spans[-1][1] else at, at + length))
+        result.append((doc_id, tuple(spans)))
+    return result

@@ -61,8 +61,43 @@ def test_query(spark, sample_tables):
         (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(spans), brute_force.sha256(kept))
         for (_, text), (doc_id, spans, kept) in zip(rows, brute_force.repeats(rows, 400))
     ]
+    words = [sum(end - start for start, end in spans) for _, spans in brute_force.repeated_words(rows, 51)]
+    expected = [(*row, repeated) for row, repeated in zip(expected, words)]
     assert bag(queries.repeated_passages(spark, sample_tables)) == Counter(expected)
 
 
+def test_query_reports_passages_of_over_fifty_words_that_are_too_short_to_remove(spark, tmp_path):
+    words = [f"w{number}" for number in range(51)]
+    passages = [" ".join(words), "\r\n".join(words), " ".join(words[:50]), " ".join(words[1:])]
+    texts = [f"{prose(seed, 60)} {passage} {prose(10 + seed, 60)}" for seed, passage in enumerate(passages)]
+    corpus(spark, list(enumerate([*texts, None]))).write.parquet(f"{tmp_path}/documents.parquet")
+    result = queries.repeated_passages(spark, str(tmp_path)).select("doc_id", "n_removed", "n_repeated_words")
+    assert bag(result) == Counter([(0, 0, 51), (1, 0, 51), (2, 0, 0), (3, 0, 0), (4, 0, 0)])
+
+
+@pytest.mark.parametrize(("words", "shard_bytes"), [(12, 2**19), (12, 1500), (1, 4000)])
+def test_passages_counted_in_words_and_a_crowded_anchor(spark, words, shard_bytes):
+    chance, common = random.Random(3), prose(0, 30).split()
+    quotes = [chance.choice(" \t\n").join(common[chance.randrange(8) :][: chance.randrange(9, 18)]) for _ in range(150)]
+    texts = [f" {prose(seed, 20)} {quote}  {prose(1000 + seed, 9)}\n" for seed, quote in enumerate(quotes, start=1)]
+    texts += ["x " * words, "y " * (words + 1), "a b " * words, " ".join("z" * words), " ".join("z" * words), " " * 99]
+    rows = [*ODD_ROWS, *enumerate(texts, start=100), (10, prose(9, 70_000)), (11, prose(9, 66_000)[-9000:])]
+    result = find_repeats(corpus(spark, rows), 400, shard_bytes, min_words=words).collect()
+    found = Counter((row.doc_id, tuple(map(tuple, row.word_spans))) for row in result)
+    assert found == Counter(brute_force.repeated_words(rows, words))
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, " " * 500)]])
+def test_no_words_give_no_passages(spark, rows):
+    assert [row.word_spans for row in find_repeats(corpus(spark, rows), min_words=3).collect()] == [[]] * len(rows)
+
+
+@pytest.mark.parametrize("largest", [511, 512, 2**14 - 1, 2**16, bwt.MOST_SYMBOLS - 1])
+def test_suffixes_are_ranked_over_large_alphabets(largest):
+    symbols = [*random.Random(largest).choices([1, largest - 1, largest], k=300), 0]
+    order = sorted(range(len(symbols)), key=lambda start: symbols[start:])
+    assert bwt.suffix_ranks(np.array(symbols, np.uint32))[order].tolist() == list(range(len(symbols)))
+
+
 def test_empty_corpus(spark):
     assert not found_in(spark, [])
