Shuffle the history once less in history_repair

Symptom: history_repair wrote and read 57 MB of shuffle data to repair a 5 MB history.
Evidence: Whole rows crossed three shuffles: to drop repeated versions (21 MB), to find each key's next start (19 MB) and to write by snapshot_date (17 MB). The first one's map-side reduction left 352,356 of 353,208 rows.
Fix: One shuffle and sort by key now serves the first two steps. A sample finds hot keys, whose repeats are dropped beforehand so that they cannot fill one task. Other keys' repeats now cross the shuffle, which costs more if most rows are repeats.
Effect: at 1 GB of input CPU 230 -> 224 s, shuffle 0.65 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 572 -> 562 s, shuffle 4.04 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.80 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 453 -> 537 MB; with hot keys, at 1 GB of input CPU 246 -> 252 s, shuffle 0.65 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -19,6 +19,7 @@ from revledger.operators.frames import stack
 from revledger.operators.joins import equi_join, spread_join
 from revledger.operators.latest import latest_by_key
 from revledger.operators.ranking import repeats_previous
+from revledger.operators.skew import find_hot_keys
 from revledger.schemas import Dimension
 from revledger.session import checkpointed
 
@@ -166,11 +167,20 @@ def repair(history: DataFrame, dimension: Dimension) -> DataFrame:
 
     Of versions that start together the one updated last stays. Each ends no later than the next one starts.
     Gaps remain, because a key may really have been absent.
+
+    One shuffle by key serves both steps. Hot keys, which a sample finds when this is called, lose their repeated
+    versions ahead of it, so that the calendar bounds what they send to a task.
     """
+
+    def one_per_start(versions: DataFrame) -> DataFrame:
+        return latest_by_key(versions, [*dimension.keys, "valid_from"], order_by="updated_at")
+
     non_empty = history.filter(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from")))
+    if hot := find_hot_keys(non_empty, dimension.keys):
+        non_empty = non_empty.filter(~hot.is_hot).unionByName(one_per_start(non_empty.filter(hot.is_hot)))
     next_start = F.lead("valid_from").over(Window.partitionBy(*dimension.keys).orderBy("valid_from"))
     return (
-        latest_by_key(non_empty, [*dimension.keys, "valid_from"], order_by="updated_at")
+        one_per_start(non_empty.repartition(*dimension.keys))
         .withColumn("valid_to", F.least("valid_to", next_start))
         .withColumn("is_current", F.col("valid_to").isNull())
         .select(*history.columns)

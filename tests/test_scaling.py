@@ -21,7 +21,7 @@ from revledger.schemas import FILED_ON, HISTORY, LANDING, PURCHASE, SERIES
 from revledger.session import tuned
 from revledger.sources.catalog import bucket_logs
 from revledger.sources.history import read_history, write_history
-from revledger.sources.tables import ChangeLogs, table_in
+from revledger.sources.tables import ChangeLogs, conform, table_in
 from tests.compare import bag, checkpointed_plans, listed, physical_plan
 from tests.made_up import day, frame
 
@@ -54,6 +54,19 @@ def shuffle_keys(rows) -> list[str]:
     return re.findall(r"Exchange hashpartitioning\((\w+)", physical_plan(rows))
 
 
+def shuffled_rows(rows) -> list[int]:
+    """Run a plan and count the rows that go through each of its shuffles."""
+    with tuned(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows.collect()
+
+    def below(node) -> list[int]:
+        own = [node.metrics().apply("shuffleRecordsWritten").value()] if node.nodeName() == "Exchange" else []
+        children = node.children()
+        return own + [count for index in range(children.size()) for count in below(children.apply(index))]
+
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 @pytest.mark.parametrize("hot_key", [7, None])
 def test_a_key_with_a_third_of_the_rows_is_found_and_spread(spark, hot_key):
     size = 3_000_000
@@ -109,6 +122,34 @@ def test_copies_that_the_sample_misses_are_split_at_run_time(spark, history_full
     assert "skew=true" in physical_plan(result)
 
 
+@pytest.fixture
+def even_history(spark, tmp_path):
+    """500 keys with four overlapping versions each. One of the keys has no day."""
+    first, number = F.lit(day("2023-01-01")), F.col("id").cast("int")
+    snapshots = spark.range(0, 2000, numPartitions=4).select(
+        F.date_add(first, number % 4).alias("snapshot_date"),
+        F.when(number >= 4, F.date_sub(first, (number / 4).cast("int"))).alias("reference_date"),
+        F.lit("nacional").alias("subsidiary"),
+        *[number.alias(name) for name in SERIES.tracked],
+    )
+    return write_history(conform(scd2.stamp_snapshot(snapshots, SERIES), HISTORY), f"{tmp_path}/history")
+
+
+def test_repair_shuffles_and_sorts_each_row_once(even_history):
+    repaired = scd2.repair(even_history, SERIES)
+    assert shuffled_rows(repaired) == [even_history.count()]
+    assert physical_plan(repaired).count("Sort [") == 1
+
+
+@pytest.mark.parametrize("hot_day", [day("2022-12-31"), None])
+def test_repair_drops_a_hot_keys_copies_before_they_are_shuffled(even_history, hot_day):
+    hot_versions = scd2.for_key(even_history, reference_date=hot_day)
+    copies = hot_versions.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(500)))).drop("copy")
+    repaired = scd2.repair(even_history.union(copies), SERIES)
+    assert sum(shuffled_rows(repaired)) < 1.1 * even_history.count()
+    assert bag(repaired) == bag(scd2.repair(even_history, SERIES))
+
+
 def test_full_join_of_keys_that_are_hot_on_one_side_or_both(spark):
     left = spark.range(300).select(F.when(F.col("id") >= 100, F.col("id") % 2).alias("key"), F.col("id").alias("a"))
     right = spark.range(90).select(F.when(F.col("id") >= 30, F.col("id") % 2 + 1).alias("key"), F.lit(1).alias("b"))
